@@ -1,0 +1,72 @@
+"""Many slices of the measures as one long table, which is the form that dashboard tools import."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame
+
+from campuslake.analytics.measures import measures_of
+from campuslake.analytics.slicing import Filters, evaluate
+from campuslake.functions.quoting import literal
+from campuslake.operators.frames import project, union_all
+from campuslake.sources.tables import Tables
+
+
+@dataclass(frozen=True)
+class Slice:
+    """A named request for ``slicing.evaluate``."""
+
+    name: str
+    measures: Sequence[str]
+    by: Sequence[str] = ()
+    filters: Filters = field(default_factory=dict)
+
+
+DASHBOARD = (
+    Slice(
+        "academic_by_department",
+        measures_of("academic_performance"),
+        by=["academic_performance.department"],
+    ),
+    Slice("billing_by_currency", measures_of("invoice_financial"), by=["invoice_financial.currency"]),
+    Slice(
+        "sales_by_currency_and_category",
+        measures_of("product_sales"),
+        by=["product_sales.currency", "product_sales.product_category"],
+    ),
+    Slice(
+        "subscriptions_by_student_country",
+        measures_of("subscription_portfolio"),
+        by=["student_360.student_country"],
+    ),
+    Slice("opportunities_by_industry", measures_of("crm_opportunity"), by=["crm_opportunity.industry"]),
+    Slice("leads_by_source", measures_of("crm_lead"), by=["crm_lead.lead_source"]),
+    Slice("students_by_segment", measures_of("student_360"), by=["student_360.customer_segment"]),
+)
+
+
+def measure_listing(marts: Tables, slices: Sequence[Slice] = DASHBOARD) -> DataFrame:
+    """One row per slice, group and measure.
+
+    ``group_values`` is a JSON object of the group's fields, and ``currency`` repeats the group's currency if
+    it has one. ``measure_value`` is a double; sums of money are also given exactly, in ``exact_amount``.
+    """
+    return union_all(_listing(marts, requested) for requested in slices)
+
+
+def _listing(marts: Tables, requested: Slice) -> DataFrame:
+    wide = evaluate(marts, requested.measures, requested.by, requested.filters)
+    groups = wide.columns[: len(requested.by)]
+    cells = ", ".join(
+        f"struct({literal(name)} AS measure, double({name}) AS measure_value, "
+        f"CAST({name if kind.startswith('decimal') else 'NULL'} AS decimal(38,2)) AS exact_amount)"
+        for name, kind in wide.dtypes[len(groups) :]
+    )
+    described = f"to_json(struct({', '.join(groups)}), map('ignoreNullFields', 'false'))"
+    return project(
+        wide,
+        f"{literal(requested.name)} AS slice_name",
+        f"{described} AS group_values",
+        f"string({'currency' if 'currency' in groups else 'NULL'}) AS currency",
+        f"inline(array({cells}))",
+    )

@@ -1,0 +1,45 @@
+"""Plain DuckDB SQL for each query, written apart from the Spark code so that one can check the other.
+
+Each ``sql/<name>.sql`` file beside a module is one SELECT over the datasets of an extract. It may write
+``$name`` to use another file as a table, ``$date(column)`` for date text read as a timestamp, and
+``$two_places(column)`` for a number rounded half-even.
+"""
+
+import re
+from collections.abc import Iterable
+from pathlib import Path
+
+_SHORTHANDS = {
+    "date": (
+        "CASE WHEN regexp_full_match(@, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3])(:[0-5][0-9]){2})?')"
+        " AND @ NOT LIKE '0000%' THEN TRY_CAST(@ AS TIMESTAMP) END"
+    ),
+    "two_places": (
+        "round(@::DECIMAL(28, 10)"
+        " - CASE WHEN abs(@::DECIMAL(28, 10)) % 0.02 = 0.005 THEN sign(@)::INTEGER * 0.001 ELSE 0 END, 2)"
+    ),
+}
+
+
+def statement(name: str, other_folders: Iterable[Path] = ()) -> str:
+    """The SQL file ``name`` as one statement, with the files that it uses as common table expressions.
+
+    Files in ``<folder>/*/sql/`` of the other folders are found too, and replace those of the same name.
+    """
+    folders = (Path(__file__).parent, *other_folders)
+    paths = {path.stem: path for folder in folders for path in folder.glob("*/sql/*.sql")}
+    selects: dict[str, str] = {}
+
+    def expand(mention: re.Match) -> str:
+        word, argument = mention.groups()
+        return _SHORTHANDS[word].replace("@", argument) if argument else load(word)
+
+    def load(used: str) -> str:
+        if used not in selects:
+            text = paths[used].read_text(encoding="utf-8")
+            selects[used] = re.sub(r"\$(\w+)(?:\(([\w.]+)\))?", expand, text)
+        return used
+
+    load(name)
+    definitions = ",\n".join(f"{used} AS (\n{select})" for used, select in selects.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}"
