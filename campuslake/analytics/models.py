@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from campuslake.functions.logic import first_label
 from campuslake.functions.quoting import literal
 from campuslake.operators.frames import derive, project, summarise
-from campuslake.operators.joins import lookup, splittable
+from campuslake.operators.joins import lookup
 from campuslake.runtime import new_work_folder
 from campuslake.sources.files import write_parquet
 
@@ -115,7 +115,7 @@ def _scored(examples: DataFrame, key: str, features: Sequence[str]) -> DataFrame
     blended = f"(sum(label) + {PRIOR_ROWS * base_rate!r}D) / (count(*) + {PRIOR_ROWS})"
     effects = summarise(training, "category", effect=f"ln({blended} / (1 - {blended}))")
     encoded = derive(
-        lookup(examples, splittable(effects), "category"),
+        lookup(examples, effects, "category"),
         effect=f"coalesce(effect, {math.log(base_rate / (1 - base_rate))!r}D)",
     )
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from campuslake.analytics.measures import measures_of
-from campuslake.analytics.slicing import Filters, evaluate
+from campuslake.analytics.slicing import Filters, evaluate, filtered_currency
 from campuslake.functions.quoting import literal
 from campuslake.operators.frames import project, union_all
 from campuslake.sources.tables import Tables
@@ -48,8 +48,8 @@ DASHBOARD = (
 def measure_listing(marts: Tables, slices: Sequence[Slice] = DASHBOARD) -> DataFrame:
     """One row per slice, group and measure.
 
-    ``group_values`` is a JSON object of the group's fields, and ``currency`` repeats the group's currency if
-    it has one. ``measure_value`` is a double; sums of money are also given exactly, in ``exact_amount``.
+    ``group_values`` is a JSON object of the group's fields, and ``currency`` is the one that the slice is grouped
+    by or filtered to, if any. ``measure_value`` is a double; sums of money are also given in ``exact_amount``.
     """
     return union_all(_listing(marts, requested) for requested in slices)
 
@@ -63,10 +63,11 @@ def _listing(marts: Tables, requested: Slice) -> DataFrame:
         for name, kind in wide.dtypes[len(groups) :]
     )
     described = f"to_json(struct({', '.join(groups)}), map('ignoreNullFields', 'false'))"
+    currency = "currency" if "currency" in groups else literal(filtered_currency(requested.filters))
     return project(
         wide,
         f"{literal(requested.name)} AS slice_name",
         f"{described} AS group_values",
-        f"string({'currency' if 'currency' in groups else 'NULL'}) AS currency",
+        f"string({currency}) AS currency",
         f"inline(array({cells}))",
     )

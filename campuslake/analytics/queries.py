@@ -4,17 +4,21 @@ Each report gets only as much of a mart as it needs. Lookups that it does not us
 itself drops the joins to summaries that it does not use.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from campuslake.analytics import breakdowns, kpis, models
-from campuslake.analytics.pages import DASHBOARD, measure_listing
+from campuslake.analytics.measures import all_measures
+from campuslake.analytics.pages import DASHBOARD, Slice, measure_listing
 from campuslake.marts.academic import course_enrollments, enrollment_facts
 from campuslake.marts.billing import invoice_facts, invoice_financial, sales_facts
-from campuslake.marts.crm import crm_lead, opportunity_facts
+from campuslake.marts.crm import crm_lead, crm_opportunity, opportunity_facts
 from campuslake.marts.dimensions import with_customer, with_product, with_semester
 from campuslake.marts.registry import mart_views
 from campuslake.marts.students import student_360
 from campuslake.marts.subscriptions import subscription_facts, subscription_portfolio
+from campuslake.operators.ranking import most_frequent
 from campuslake.sources.extract import silver_tables
 
 
@@ -143,11 +147,54 @@ def student_filtered_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def measures_any_slice(spark: SparkSession, data_dir: str, slices=DASHBOARD) -> DataFrame:
+def measures_any_slice(spark: SparkSession, data_dir: str, slices: Sequence[Slice] = DASHBOARD) -> DataFrame:
     """Chosen measures under chosen groupings and filters; by default all of them, as the dashboard slices them."""
     return measure_listing(mart_views(silver_tables(spark, data_dir)), slices)
 
 
+def measures_academic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All academic measures per semester."""
+    silver = silver_tables(spark, data_dir)
+    return all_measures(with_semester(enrollment_facts(silver), silver), "academic_performance", "semester_code")
+
+
+def measures_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All billing measures per currency and invoice status."""
+    invoices = invoice_facts(silver_tables(spark, data_dir))
+    return all_measures(invoices, "invoice_financial", "currency", "invoice_status")
+
+
+def measures_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sales measures per currency and product."""
+    return all_measures(sales_facts(silver_tables(spark, data_dir)), "product_sales", "currency", "product_id", "sku")
+
+
+def measures_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All subscription measures per customer segment."""
+    silver = silver_tables(spark, data_dir)
+    return all_measures(with_customer(subscription_facts(silver), silver), "subscription_portfolio", "customer_segment")
+
+
+def measures_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All opportunity measures per industry of the account."""
+    return all_measures(crm_opportunity(silver_tables(spark, data_dir)), "crm_opportunity", "industry")
+
+
+def measures_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All lead measures per source."""
+    return all_measures(crm_lead(silver_tables(spark, data_dir)), "crm_lead", "lead_source")
+
+
+def measures_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All student measures per country."""
+    return all_measures(student_360(silver_tables(spark, data_dir)), "student_360", "student_country")
+
+
+def main_sales_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The currency with the most invoice lines, in which product sales are ranked."""
+    return most_frequent(sales_facts(silver_tables(spark, data_dir)), "currency")
+
+
 def grade_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grades and active students by course, department, semester and professor."""
     return breakdowns.grade_by_dimension(course_enrollments(silver_tables(spark, data_dir)))

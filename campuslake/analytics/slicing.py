@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from campuslake.analytics.measures import MEASURES, formulas
 from campuslake.errors import MixedCurrencyError
+from campuslake.marts.registry import MARTS
 from campuslake.operators.frames import derive, side_by_side, summarise
-from campuslake.operators.joins import splittable
+from campuslake.operators.joins import lookup
 from campuslake.sources.tables import Tables
 
 Filters = Mapping[str, Sequence | Column]
@@ -36,7 +37,7 @@ def evaluate(
     field does not reach is repeated for each value listed in that field's filter. Money measures must be
     grouped by currency or filtered to one.
     """
-    filters = {field: [kept] if isinstance(kept, str) else kept for field, kept in (filters or {}).items()}
+    filters = _as_lists(filters or {})
     _validate(measures, by, filters)
     columns = [_column(field) for field in by]
 
@@ -58,6 +59,17 @@ def evaluate(
     return merged.selectExpr(*(f"{_alias(field)} AS {name}" for field, name in zip(by, columns)), *measures)
 
 
+def filtered_currency(filters: Filters) -> str | None:
+    """The one currency to which the filters narrow a request, if they do."""
+    lists = (kept for field, kept in _as_lists(filters).items() if _column(field) == "currency")
+    return next((kept[0] for kept in lists if not isinstance(kept, Column) and len(set(kept)) == 1), None)
+
+
+def _as_lists(filters: Filters) -> Filters:
+    """A single text is one value, not a sequence of characters."""
+    return {field: [kept] if isinstance(kept, str) else kept for field, kept in filters.items()}
+
+
 def _selection(marts: Tables, mart: str, by: Sequence[str], filters: Filters) -> DataFrame:
     """The rows of a mart that pass every filter reaching it, with every ``by`` field reaching it."""
     rows = marts[mart]
@@ -70,8 +82,8 @@ def _selection(marts: Tables, mart: str, by: Sequence[str], filters: Filters) ->
     inherited = [_alias(field) for field in by if _reaches(field, parent)]
     narrowed = any(_reaches(field, parent) for field in filters)
     if inherited or narrowed:
-        parents = splittable(_selection(marts, parent, by, filters).select(key, *inherited))
-        rows = rows.join(parents, key, "inner" if narrowed else "left")
+        parents = _selection(marts, parent, by, filters).select(key, *inherited)
+        rows = lookup(rows, parents, key, "inner" if narrowed else "left")
     return rows
 
 
@@ -81,13 +93,13 @@ def _is_among(column: str, values: Sequence) -> Column:
 
 
 def _validate(measures: Sequence[str], by: Sequence[str], filters: Filters) -> None:
-    known_marts = {measure.mart for measure in MEASURES.values()}
-    if unknown := [name for name in measures if name not in MEASURES]:
-        raise ValueError(f"Unknown measures: {unknown}")
-    if unknown := [field for field in (*by, *filters) if _mart(field) not in known_marts or not _column(field).isidentifier()]:
-        raise ValueError(f"Fields must be written mart.column: {unknown}")
     if not measures:
         raise ValueError("Name at least one measure")
+    if unknown := [name for name in measures if name not in MEASURES]:
+        raise ValueError(f"Unknown measures: {unknown}")
+    for field in (*by, *filters):
+        if _mart(field) not in MARTS or not _column(field).isidentifier():
+            raise ValueError(f"The field {field} is not written as mart.column")
 
     listed = {field: set(kept) for field, kept in filters.items() if not isinstance(kept, Column)}
     fixed = [*by, *(field for field, values in listed.items() if len(values) == 1)]

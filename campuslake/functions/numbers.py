@@ -68,7 +68,7 @@ def total_amount(amount: str) -> str:
 
 
 def mean(value: str) -> str:
-    """Aggregate: the unrounded mean of non-null values. ``avg`` would round the mean of decimals."""
+    """Aggregate: the unrounded mean of non-null values. ``avg`` of decimals keeps only a few more places."""
     return quotient(f"sum({value})", f"count({value})")
 
 

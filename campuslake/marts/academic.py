@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from campuslake.functions.numbers import TOLERANCE, beyond, total
 from campuslake.marts.dimensions import student_customers, with_course, with_professor, with_semester
 from campuslake.operators.frames import derive, project, summarise
-from campuslake.operators.joins import lookup, splittable
+from campuslake.operators.joins import lookup
 from campuslake.sources.tables import Tables
 
 COLUMNS = """
@@ -43,15 +43,7 @@ def grade_summary(grades: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFram
 
 def enrollment_facts(silver: Tables) -> DataFrame:
     """Enrollments with their grades, before any lookup. Without grades the weight sum and grade are null."""
-    enrollments = silver["enrollments"].selectExpr(
-        "enrollment_id", "student_id", "course_id", "semester_id", "enrolled_at", "status AS enrollment_status"
-    )
-    return derive(
-        lookup(enrollments, grade_summary(silver["grades"]), "enrollment_id"),
-        has_grades="assessment_count IS NOT NULL",
-        assessment_count="coalesce(assessment_count, 0)",
-        has_invalid_weight_sum="coalesce(has_invalid_weight_sum, false)",
-    )
+    return _graded(_enrollments(silver), silver)
 
 
 def course_enrollments(silver: Tables) -> DataFrame:
@@ -61,11 +53,25 @@ def course_enrollments(silver: Tables) -> DataFrame:
 
 def academic_performance(silver: Tables) -> DataFrame:
     """The mart. The small catalog lookups come last, so that only narrow rows are shuffled."""
-    customers = splittable(student_customers(silver["customers"]).select("student_id", "customer_id"))
+    customers = student_customers(silver["customers"]).select("student_id", "customer_id")
     return (
-        lookup(enrollment_facts(silver), customers, "student_id")
+        _graded(lookup(_enrollments(silver), customers, "student_id"), silver)
         .transform(with_course, silver)
         .transform(with_professor, silver)
         .transform(with_semester, silver)
         .selectExpr(*COLUMNS)
     )
+
+
+def _enrollments(silver: Tables) -> DataFrame:
+    own = ("enrollment_id", "student_id", "course_id", "semester_id", "enrolled_at")
+    return project(silver["enrollments"], *own, enrollment_status="status")
+
+
+def _graded(enrollments: DataFrame, silver: Tables) -> DataFrame:
+    return derive(
+        enrollments.join(grade_summary(silver["grades"]), "enrollment_id", "left"),
+        has_grades="assessment_count IS NOT NULL",
+        assessment_count="coalesce(assessment_count, 0)",
+        has_invalid_weight_sum="coalesce(has_invalid_weight_sum, false)",
+    )

@@ -13,6 +13,7 @@ from campuslake.functions.logic import any_of, holds
 from campuslake.functions.numbers import beyond, rounded_mean, rounded_quotient, row_sum
 from campuslake.marts.students import ACADEMIC_COUNTS, BILLING_COUNTS, SUBSCRIPTION_COUNTS
 from campuslake.model import ACTIVITY_TYPES, ENROLLMENT_STATUSES, LEAD_STATUSES
+from campuslake.operators.joins import lookup
 from campuslake.sources.tables import Tables
 
 
@@ -57,7 +58,7 @@ def _wrong_flag(flag: str, definition: str) -> str:
 def _billed_to_students(table: str) -> Callable[[Tables], DataFrame]:
     def source_rows(silver: Tables) -> DataFrame:
         students = silver["customers"].where("external_ref IS NOT NULL")
-        return silver[table].join(students, "customer_id", "left_semi")
+        return lookup(silver[table], students, "customer_id", "left_semi")
 
     return source_rows
 

@@ -40,9 +40,19 @@ def contact_summary(opportunity_contacts: DataFrame) -> DataFrame:
 
 
 def opportunity_facts(silver: Tables) -> DataFrame:
-    """Opportunities with their follow-up, before the account lookup. Whatever is not closed is open."""
+    """Opportunities with their follow-up, before the account lookup."""
+    return _followed_up(_opportunities(silver), silver)
+
+
+def crm_opportunity(silver: Tables) -> DataFrame:
+    """One row per opportunity. Its amount has no currency and is never combined with billing."""
+    return _followed_up(with_account(_opportunities(silver), silver), silver).selectExpr(*OPPORTUNITY_COLUMNS)
+
+
+def _opportunities(silver: Tables) -> DataFrame:
+    """Whatever is not closed is open, so a null or unknown stage is open too."""
     closed = is_one_of("stage", "won", "lost")
-    opportunities = project(
+    return project(
         silver["opportunities"],
         "opportunity_id",
         "account_id",
@@ -57,6 +67,9 @@ def opportunity_facts(silver: Tables) -> DataFrame:
         is_lost=is_one_of("stage", "lost"),
         invalid_close_date_flag="NOT close_date_quality_valid",
     )
+
+
+def _followed_up(opportunities: DataFrame, silver: Tables) -> DataFrame:
     with_activities = attach_summary(
         opportunities,
         activity_summary(silver["activities"]),
@@ -70,11 +83,6 @@ def opportunity_facts(silver: Tables) -> DataFrame:
     )
 
 
-def crm_opportunity(silver: Tables) -> DataFrame:
-    """One row per opportunity. Its amount has no currency and is never combined with billing."""
-    return with_account(opportunity_facts(silver), silver).selectExpr(*OPPORTUNITY_COLUMNS)
-
-
 def crm_lead(silver: Tables) -> DataFrame:
     """One row per lead, with funnel flags. A lead with an unknown status is neither open nor closed."""
     return project(

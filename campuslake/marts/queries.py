@@ -1,11 +1,57 @@
-"""Audits of the marts, built from the Parquet extract in ``data_dir``. They report and publish nothing."""
+"""The marts' audits and building blocks, over the Parquet extract in ``data_dir``. Nothing is published."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campuslake.marts.registry import MARTS
+from campuslake.marts import academic, billing, crm, students, subscriptions
+from campuslake.marts.registry import MARTS, lookup_key_report
 from campuslake.sources.extract import silver_tables
 
 
+def grades_per_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weighted grade and weight total of every enrollment id that has grades, known or not."""
+    return academic.grade_summary(silver_tables(spark, data_dir)["grades"])
+
+
+def lines_per_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and total of the lines of every invoice id that has any, known or not."""
+    return billing.line_summary(silver_tables(spark, data_dir)["invoice_items"])
+
+
+def payments_per_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number, total and date range of the payments of every invoice id that has any, known or not."""
+    return billing.payment_summary(silver_tables(spark, data_dir)["payments"])
+
+
+def activities_per_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activities of every opportunity id that has any, with one column per activity type."""
+    return crm.activity_summary(silver_tables(spark, data_dir)["activities"])
+
+
+def contacts_per_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct contacts of every opportunity id that has a contact row."""
+    return crm.contact_summary(silver_tables(spark, data_dir)["opportunity_contacts"])
+
+
+def enrollments_per_student(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Courses, credits and mean grade of every student id that is enrolled, known or not."""
+    return students.academic_summary(academic.course_enrollments(silver_tables(spark, data_dir)))
+
+
+def invoices_per_student(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice counts by status and anomaly for every student id that is billed, known or not."""
+    return students.billing_summary(billing.invoice_financial(silver_tables(spark, data_dir)))
+
+
+def subscriptions_per_student(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscription counts and mean duration for every student id that has subscribed, known or not."""
+    return students.subscription_summary(subscriptions.subscription_portfolio(silver_tables(spark, data_dir)))
+
+
+def check_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every join in the marts is really many-to-one or one-to-one."""
+    return lookup_key_report(silver_tables(spark, data_dir))
+
+
 def audit_academic_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grain, failed lookups and impossible grades in the enrollment mart."""
     return _audit(spark, data_dir, "academic_performance")

@@ -1,6 +1,6 @@
 """The seven marts in publishing order, with what is needed to build, check and audit each."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,8 +9,8 @@ from campuslake.functions.logic import all_of
 from campuslake.functions.numbers import total
 from campuslake.marts import academic, audits, billing, crm, students, subscriptions
 from campuslake.model import TABLES
-from campuslake.operators.frames import project, side_by_side, summarise
-from campuslake.operators.keys import Key, repeated_keys
+from campuslake.operators.frames import derive, label_counts, project, side_by_side, summarise
+from campuslake.operators.keys import Key, key_counts
 from campuslake.sources.tables import Tables, TableSet
 
 
@@ -34,31 +34,28 @@ class Mart:
         """The mart's primary key."""
         return TABLES[self.grain].key[0]
 
-    def repeated_lookup_keys(self, silver: Tables) -> dict[str, int]:
-        """The surplus rows of each lookup key that is not unique, from a single job."""
-        keys = {}
-        for name in self.lookup_keys:
-            table, column = name.split(".")
-            keys[name] = Key(silver[table], [column])
-        return repeated_keys(keys)
-
     def audit(self, rows: DataFrame, silver: Tables) -> DataFrame:
-        """One row with the audit's counters and ``is_valid``, from one aggregation over ``rows``."""
+        """One row with the audit's counters and ``is_valid``.
+
+        The key is checked apart from the other counters, so that nothing but the key has to be shuffled.
+        """
         controls = self.checks.control_totals
         found = summarise(
             rows,
             actual_rows="count(*)",
-            **self._blocking,
+            **self.checks.blocking,
             **{control.name: total(control.column) for control in controls},
             **self.checks.informational,
         )
+        grain = summarise(key_counts([Key(rows, [self.key])]), **self._grain_counters)
         expected = [summarise(silver[self.grain], expected_rows="count(*)")]
         expected += [summarise(c.source_rows(silver), **{c.expectation: "count(*)"}) for c in controls]
         return project(
-            side_by_side([found, *expected]),
+            side_by_side([found, grain, *expected]),
             "actual_rows",
             "expected_rows",
-            *self._blocking,
+            *self._grain_counters,
+            *self.checks.blocking,
             *(name for control in controls for name in (control.name, control.expectation)),
             *self.checks.informational,
             is_valid=all_of(f"{name} = {target or 0}" for name, target in self._targets.items()),
@@ -70,20 +67,15 @@ class Mart:
         return [f"{name} is {result[name]}, not {n}" for name, n in wanted.items() if result[name] != n]
 
     @property
-    def _blocking(self) -> dict[str, str]:
-        nulls = f"count_if({self.key} IS NULL)"
-        return {
-            f"null_{self.key}s": nulls,
-            f"duplicated_{self.key}s": f"count(*) - count(DISTINCT {self.key}) - least({nulls}, 1)",
-            **self.checks.blocking,
-        }
+    def _grain_counters(self) -> dict[str, str]:
+        return {f"null_{self.key}s": total("null_rows"), f"duplicated_{self.key}s": total("duplicated_rows")}
 
     @property
     def _targets(self) -> dict[str, str | None]:
         """Each checked counter with the counter that it must equal, or None if it must be 0."""
         return {
             "actual_rows": "expected_rows",
-            **dict.fromkeys(self._blocking),
+            **dict.fromkeys([*self._grain_counters, *self.checks.blocking]),
             **{control.name: control.expectation for control in self.checks.control_totals},
         }
 
@@ -141,3 +133,24 @@ MARTS = {mart.name: mart for mart in _MARTS}
 def mart_views(silver: Tables) -> TableSet:
     """The marts as views over Silver, for questions that do not justify publishing them."""
     return TableSet("the marts", dict.fromkeys(MARTS, "gold"), lambda name: MARTS[name].build(silver))
+
+
+def lookup_keys(silver: Tables, marts: Iterable[Mart]) -> dict[str, Key]:
+    """The non-null values of every key that these marts' joins expect to be unique, by ``table.column``."""
+    keys = {}
+    for name in dict.fromkeys(name for mart in marts for name in mart.lookup_keys):
+        table, column = name.split(".")
+        keys[name] = Key(silver[table].where(f"{column} IS NOT NULL"), [column])
+    return keys
+
+
+def lookup_key_report(silver: Tables) -> DataFrame:
+    """Per lookup key: the marts that join on it, and the surplus rows that would multiply their rows."""
+    keys = lookup_keys(silver, MARTS.values())
+    labels = [
+        (*name.split("."), ", ".join(mart.name for mart in MARTS.values() if name in mart.lookup_keys))
+        for name in keys
+    ]
+    counts = key_counts(list(keys.values())).drop("null_rows")
+    report = label_counts(counts, labels, "table_name string, column_name string, marts string")
+    return derive(report, is_valid="duplicated_rows = 0")

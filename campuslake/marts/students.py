@@ -12,7 +12,7 @@ from campuslake.marts.dimensions import student_customers
 from campuslake.marts.subscriptions import subscription_portfolio
 from campuslake.model import ENROLLMENT_STATUSES, INVOICE_STATUSES, SUBSCRIPTION_STATUSES
 from campuslake.operators.frames import derive, project, summarise
-from campuslake.operators.joins import attach_summary, lookup
+from campuslake.operators.joins import attach_summary
 from campuslake.sources.tables import Tables
 
 COLUMNS = """
@@ -100,7 +100,7 @@ def student_360(
     """
     own = ("first_name", "last_name", "email", "enrolled_at", "country")
     students = project(silver["students"], "student_id", "birth_date", **{f"student_{c}": c for c in own})
-    students = lookup(students, student_customers(silver["customers"]), "student_id")
+    students = students.join(student_customers(silver["customers"]), "student_id", "left")
     for summary in (
         academic_summary(course_enrollments(silver) if enrollments is None else enrollments),
         billing_summary(invoice_financial(silver) if invoices is None else invoices),

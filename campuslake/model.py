@@ -50,6 +50,11 @@ class Table:
         """The types in a Parquet delivery, where numbers are typed and dates are still text."""
         return {name: TEXT if kind == MOMENT else kind for name, kind in self.columns.items()}
 
+    @property
+    def silver_types(self) -> dict[str, str]:
+        """The types in Silver, including the flag that the repair adds."""
+        return {**self.columns, **({self.repair.flag: FLAG} if self.repair else {})}
+
 
 _PERSON = {"first_name": TEXT, "last_name": TEXT}
 

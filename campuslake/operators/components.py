@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 
 from campuslake.functions.quoting import quoted
 from campuslake.operators.frames import project, summarise
-from campuslake.operators.joins import lookup, splittable
-from campuslake.runtime import new_work_folder
+from campuslake.operators.joins import lookup
+from campuslake.runtime import checkpointed, new_work_folder
+from campuslake.sources.files import write_parquet
 
 
 def linked_groups(records: DataFrame, key: str, link_columns: Sequence[str]) -> DataFrame:
@@ -19,9 +20,9 @@ def linked_groups(records: DataFrame, key: str, link_columns: Sequence[str]) ->
     """
     members = connected_components(_edges(records, key, link_columns))
     groups = summarise(members, "component", group_id="min(node)", group_size="count(*)")
-    linked = members.join(splittable(groups), "component").withColumnRenamed("node", key)
+    linked = lookup(members, groups, "component").withColumnRenamed("node", key)
     return project(
-        lookup(records.select(key), linked, key),
+        records.select(key).join(linked, key, "left"),
         quoted(key),
         group_id=f"coalesce(group_id, {quoted(key)})",
         group_size="coalesce(group_size, 1L)",
@@ -30,11 +31,10 @@ def linked_groups(records: DataFrame, key: str, link_columns: Sequence[str]) ->
 
 def _edges(records: DataFrame, key: str, link_columns: Sequence[str]) -> DataFrame:
     """Link every holder of a value to its first holder: n - 1 edges where all pairs would be n²."""
-    texts = ", ".join(f"string({quoted(column)})" for column in link_columns)
-    values = records.selectExpr(f"{quoted(key)} AS a", f"posexplode(array({texts})) AS (kind, value)")
-    values = values.where("value != ''")
-    shared = summarise(values, "kind", "value", b="min(a)", holders="count(*)").where("holders > 1")
-    return values.join(splittable(shared), ["kind", "value"]).where("a != b").select("a", "b")
+    tagged = (f"'{kind}:' || nullif(string({quoted(column)}), '')" for kind, column in enumerate(link_columns))
+    values = project(records, a=quoted(key), value=f"explode(array({', '.join(tagged)}))").where("value IS NOT NULL")
+    shared = summarise(values, "value", b="min(a)", holders="count(*)").where("holders > 1")
+    return lookup(values, shared, "value", "inner").where("a != b").select("a", "b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -45,18 +45,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of n records takes about log n passes, each on less data than the one before. Every pass is written to the
     shared folder, so plans stay short and a lost executor costs only its own tasks.
     """
-    spark = edges.sparkSession
-    folder = new_work_folder(spark, "components")
-
-    def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
-
+    folder = new_work_folder(edges.sparkSession, "components")
     merges = []
-    remaining = stored(edges, "edges")
-    for step in count():
-        merges.append(stored(_merge_targets(remaining, seed=step), f"merges-{step}"))
-        remaining = stored(_contracted(remaining, merges[-1]), f"edges-{step}")
+    remaining = write_parquet(edges, f"{folder}/0")
+    for step in count(1):
+        merges.append(checkpointed(_merge_targets(remaining, seed=step)))
+        remaining = write_parquet(_contracted(remaining, merges[-1]), f"{folder}/{step}")
         if remaining.isEmpty():
             break
 
@@ -65,7 +59,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for earlier in reversed(merges):
         later = project(labels, target="node", final="target")
         labels = project(lookup(earlier, later, "target"), "node", target="coalesce(final, target)")
-    return stored(project(labels, "node", component="target"), "components")
+    return write_parquet(project(labels, "node", component="target"), f"{folder}/labels")
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
@@ -77,6 +71,6 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contracted(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """The distinct edges that still join different nodes after a merge."""
-    moved = edges.join(project(targets, a="node", new_a="target"), "a")
-    moved = moved.join(project(targets, b="node", new_b="target"), "b").where("new_a != new_b")
+    moved = lookup(edges, project(targets, a="node", new_a="target"), "a")
+    moved = lookup(moved, project(targets, b="node", new_b="target"), "b", keys_like=edges).where("new_a != new_b")
     return project(moved, a="least(new_a, new_b)", b="greatest(new_a, new_b)").distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from campuslake.functions.quoting import quoted
+from campuslake.functions.quoting import Value, literal, quoted
 
 
 def named(**expressions: str) -> list[Column]:
@@ -53,7 +53,7 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 
 
 def label_counts(counts: DataFrame, labels: Sequence[Sequence], schema: str) -> DataFrame:
-    """Replace the ``position`` column by the labels at that position.
+    """In a summary with one row per ``position``, replace that column by the labels at that position.
 
     Jobs that cover many tables or rules shuffle a small number and name it only at the end. Every label
     gets a row, with counts of 0 if its table was empty.
@@ -61,4 +61,9 @@ def label_counts(counts: DataFrame, labels: Sequence[Sequence], schema: str) ->
     rows = [(position, *label) for position, label in enumerate(labels)]
     names = literal_table(counts.sparkSession, rows, f"position int, {schema}")
     counters = [name for name, kind in counts.dtypes if kind == "bigint"]
-    return names.join(counts, "position", "left").fillna(0, counters).drop("position")
+    return names.join(counts.coalesce(1), "position", "left").fillna(0, counters).drop("position")
+
+
+def labels_at_position(labels: Sequence[Sequence[Value]], *names: str) -> dict[str, str]:
+    """Expressions that pick each row's labels by its ``position`` column, for frames of any size."""
+    return {name: f"array({', '.join(map(literal, choices))})[position]" for name, choices in zip(names, zip(*labels))}

@@ -1,9 +1,7 @@
 """Joins that keep the grain of their left side and stay balanced when one key is hot.
 
-Two shapes cover every mart. Child rows are aggregated to their parent's key before they are joined, so a
-hot parent collapses inside each task. Lookups are plain equi-joins without hints: Spark broadcasts the
-dimension while its measured size allows it, and beyond that adaptive execution splits the partitions of hot
-and null keys over many tasks.
+Two shapes cover every mart. Child rows are aggregated to their parent's key before ``attach_summary`` joins
+them, so a hot parent collapses inside each task. In the other direction, ``lookup`` salts the hot keys.
 """
 
 from typing import Literal
@@ -13,18 +11,32 @@ from pyspark.sql import functions as F
 
 from campuslake.errors import RepeatedKeyError
 from campuslake.functions.quoting import quoted
+from campuslake.operators import skew
 from campuslake.operators.frames import derive
 from campuslake.operators.keys import Key, repeated_keys
 
 Cardinality = Literal["many_to_one", "one_to_one"]
+JoinType = Literal["left", "inner", "left_semi", "left_anti"]
 
 # At most about 100 MB as a hash table of 64-bit ids.
 BROADCAST_KEY_LIMIT = 2_000_000
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Add the dimension's columns to each row; they are null where the key is null or unknown."""
-    return rows.join(dimension, key, "left")
+def lookup(
+    rows: DataFrame, dimension: DataFrame, key: str, how: JoinType = "left", *, keys_like: DataFrame | None = None
+) -> DataFrame:
+    """Join many rows to one dimension row each. By default a null or unknown key gives null columns.
+
+    If either side is small this is a plain join, and Spark broadcasts what fits. Otherwise a quick pass over the
+    key column first finds the hot keys, whose rows are then spread over the cluster. If ``rows`` is costly to
+    compute, pass in ``keys_like`` a cheaper frame in which the same keys are hot.
+    """
+    comparable = rows.schema[key].dataType == dimension.schema[key].dataType
+    if comparable and not skew.is_small(dimension) and not skew.is_small(rows):
+        if hot := skew.hot_keys(rows if keys_like is None else keys_like, key):
+            rows, dimension = skew.salted(rows, dimension, key, hot)
+            return rows.join(dimension, [key, skew.SALT], how).drop(skew.SALT)
+    return rows.join(dimension, key, how)
 
 
 def checked_lookup(
@@ -40,44 +52,26 @@ def checked_lookup(
     return lookup(rows, dimension, key)
 
 
-def splittable(summary: DataFrame) -> DataFrame:
-    """Prepare a per-key summary for a join to rows in which that key may be hot.
-
-    A summary is already partitioned by its key, so Spark would join it in place, and adaptive execution
-    only splits a hot partition when both sides come straight from a shuffle of the join's own.
-    """
-    return summary.hint("rebalance")
-
-
-def attach_summary(parents: DataFrame, summary: DataFrame, key: str, *, nullable: tuple = ()) -> DataFrame:
+def attach_summary(parents: DataFrame, summary: DataFrame, key: str, *, nullable: tuple[str, ...] = ()) -> DataFrame:
     """Add a one-row-per-key summary of child rows. Childless parents get 0, or null in ``nullable``."""
-    defaults = {
-        name: f"coalesce({quoted(name)}, 0)" for name in summary.columns if name not in (key, *nullable)
-    }
-    return derive(lookup(parents, summary, key), **defaults)
+    defaults = {name: f"coalesce({quoted(name)}, 0)" for name in summary.columns if name not in (key, *nullable)}
+    return derive(parents.join(summary, key, "left"), **defaults)
 
 
 def having_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in ``others``."""
-    return rows.join(_distinct_keys(others, key), key, "left_semi")
+    return lookup(rows, others.select(key).distinct(), key, "left_semi")
 
 
 def lacking_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key is null or does not occur in ``others``."""
-    return rows.join(_distinct_keys(others, key), key, "left_anti")
+    return lookup(rows, others.select(key).distinct(), key, "left_anti")
 
 
 def touched_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table whose key occurs in a batch of changes.
+    """The rows of a large table, unique by key, whose key occurs in a batch of changes.
 
-    The batch is counted first. If it is small its keys are broadcast, so the table is scanned but not
-    shuffled; otherwise this is ``having_key``.
+    The batch is counted first. If it is small its keys are broadcast, so the table is scanned but not shuffled.
     """
-    if batch.count() > BROADCAST_KEY_LIMIT:
-        return having_key(table, batch, key)
-    return table.join(F.broadcast(batch.select(key)), key, "left_semi")
-
-
-def _distinct_keys(frame: DataFrame, key: str) -> DataFrame:
-    """The right side of a semi or anti join cannot be split, so its hot keys are collapsed."""
-    return splittable(frame.select(key).distinct())
+    keys = batch.select(key)
+    return table.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEY_LIMIT else keys.distinct(), key, "left_semi")

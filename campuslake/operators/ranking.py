@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from campuslake.operators.frames import summarise
+from campuslake.functions.quoting import quoted
+from campuslake.operators.frames import derive, project, summarise
+from campuslake.runtime import checkpointed
 
 
 def ranked(groups: DataFrame, *order: Column | str, within: tuple[str, ...] = ()) -> DataFrame:
@@ -15,6 +17,20 @@ def ranked(groups: DataFrame, *order: Column | str, within: tuple[str, ...] = ()
     return groups.withColumn("ranking", F.row_number().over(window).cast("bigint"))
 
 
+def ranked_in_ranges(rows: DataFrame, *order: Column | str, within: str) -> DataFrame:
+    """Like ``ranked``, for groups of any size. The ``within`` column must not be null.
+
+    The rows are sorted across the cluster, and each range continues the numbering of the ranges before it. The
+    sorted rows are checkpointed, because a second evaluation could draw the range boundaries differently.
+    """
+    ordered = rows.orderBy(within, *order)
+    placed = checkpointed(derive(ordered, _range="spark_partition_id()", _place="monotonically_increasing_id()"))
+    ranges = summarise(placed, within, "_range", _first="min(_place)", _rows="count(*)")
+    earlier_rows = f"sum(_rows) OVER (PARTITION BY {quoted(within)} ORDER BY _range) - _rows"
+    offsets = project(ranges, quoted(within), "_range", _offset=f"{earlier_rows} - _first + 1")
+    return project(placed.join(offsets, [within, "_range"]), *map(quoted, rows.columns), ranking="_place + _offset")
+
+
 def top_k(rows: DataFrame, k: int, *order: Column | str) -> DataFrame:
     """The first ``k`` rows, with their ``ranking`` as first column. Each task keeps only ``k`` rows."""
     return ranked(rows.orderBy(*order).limit(k), *order).select("ranking", *rows.columns)

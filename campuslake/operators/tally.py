@@ -47,7 +47,7 @@ def tally(probes: Iterable[Probe], label_schema: str) -> DataFrame:
     sums = _sum_per_scan(scans)
     layout = literal_table(sums.sparkSession, slots, f"scan int, slot int, counter string, {label_schema}")
     counters = {name: total(f"if(counter = {literal(name)}, sums[slot], 0)") for name in counter_names}
-    return summarise(layout.join(sums, "scan", "left"), *layout.columns[3:], **counters)
+    return summarise(layout.join(sums.coalesce(1), "scan", "left"), *layout.columns[3:], **counters)
 
 
 def _sum_per_scan(scans: Mapping[DataFrame, list[str]]) -> DataFrame:

@@ -8,9 +8,9 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from campuslake.errors import PublishError
-from campuslake.marts.registry import MARTS, Mart
+from campuslake.marts.registry import MARTS, Mart, lookup_keys
 from campuslake.operators.frames import literal_table, project
-from campuslake.operators.keys import Key, key_counts
+from campuslake.operators.keys import Key, key_counts, repeated_keys
 from campuslake.operators.tally import EVERY_ROW, Probe, tally
 from campuslake.runtime import concurrently
 from campuslake.sources import files
@@ -96,7 +96,8 @@ def publish_mart(
 
     rows = mart.build(silver, *((upstream or {}).get(source) for source in mart.upstream))
     try:
-        note([f"{key} has {surplus} surplus row(s)" for key, surplus in mart.repeated_lookup_keys(silver).items()])
+        repeats = repeated_keys(lookup_keys(silver, [mart]))
+        note([f"{key} has {surplus} surplus row(s)" for key, surplus in repeats.items()])
         staged = lake.warehouse.stage(mart.name, rows)
         record.audit = mart.audit(staged.rows, silver).first().asDict()
         note(mart.audit_failures(record.audit))

@@ -13,7 +13,7 @@ from campuslake.operators.frames import derive, project, summarise
 from campuslake.operators.joins import lookup
 from campuslake.operators.tally import EVERY_ROW, Probe, tally
 from campuslake.quality.rules import RULES, ForeignKey, PrimaryKey, RowRule, Rule, of_kind
-from campuslake.runtime import concurrently, shared_folder
+from campuslake.runtime import checkpointed, concurrently
 from campuslake.sources.lake import Lake
 from campuslake.sources.tables import Tables, TableSet
 
@@ -36,19 +36,18 @@ def quarantine(bronze: TableSet, lake: Lake, rules: Sequence[Rule] = RULES) -> D
     for rule in of_kind(ForeignKey, blocking):
         order.add(rule.table, rule.parent)
 
-    shared_folder(lake.spark)
     judged: dict[str, DataFrame] = {}
+    kept: dict[str, DataFrame] = {}
 
-    def judge(name: str) -> DataFrame:
+    def settle(name: str) -> DataFrame:
         own_rules = [rule for rule in blocking if rule.table == name]
-        return _judged(bronze[name], name, own_rules, judged).checkpoint()
+        judged[name] = checkpointed(_judged(bronze[name], name, own_rules, kept))
+        return lake.silver.write(f"{bronze.domains[name]}/{name}", _kept(judged[name]))
 
     order.prepare()
     while ready := order.get_ready():
-        judged.update(concurrently(lake.spark, judge, ready))
+        kept.update(concurrently(lake.spark, settle, ready))
         order.done(*ready)
-
-    kept = lake.silver.write_all(TableSet(bronze.place, bronze.domains, lambda name: _kept(judged[name])))
     aside = lake.quarantine.write_all(TableSet(bronze.place, bronze.domains, lambda name: _aside(judged[name])))
 
     by_stage = {f"{stage}_rows": f"quarantine_stage = '{stage}'" for stage in STAGES}
@@ -71,21 +70,22 @@ def _judged(delivered: DataFrame, name: str, rules: Sequence[Rule], parents: Tab
         _delivered=f"struct({', '.join(columns)})",
         _invalid=first_label(breaches["bronze"]),
     )
-    rows = cleanse(rows, TABLES[name]) if name in TABLES else rows
-    silver_columns = [quoted(column) for column in rows.drop("_copies", "_delivered", "_invalid").columns]
+    typed = delivered
+    if name in TABLES:
+        rows, typed = cleanse(rows, TABLES[name]), cleanse(delivered, TABLES[name])
     rows = derive(rows, _invalid=f"coalesce(_invalid, {first_label(breaches['silver'])})")
 
     orphaned = {}
     for number, rule in enumerate(of_kind(ForeignKey, rules)):
         column, found = quoted(rule.column), f"_found_{number}"
-        rows = lookup(rows, project(_kept(parents[rule.parent]), column, **{found: "true"}), rule.column)
+        rows = lookup(rows, project(parents[rule.parent], column, **{found: "true"}), rule.column, keys_like=typed)
         excused = f"{column} IS NULL" if rule.allow_nulls else "false"
         orphaned[f"{rule.name}: {rule.column}"] = f"{found} IS NULL AND NOT {excused}"
 
     reason = f"coalesce(_invalid, {first_label(orphaned)})"
     return project(
         derive(rows, _reason=reason),
-        *silver_columns,
+        *map(quoted, typed.columns),
         "_copies",
         "_reason",
         _stage=first_label({"invalid": "_invalid IS NOT NULL", "orphan": "_reason IS NOT NULL"}),
@@ -98,16 +98,22 @@ def _kept(judged: DataFrame) -> DataFrame:
 
 
 def _aside(judged: DataFrame) -> DataFrame:
-    """Every row that is not kept. Repeats are spelled out in chunks, so a flood of copies is spread out."""
-    rejected = judged.where("_stage IS NOT NULL").select("_delivered", "_stage", "_reason")
-    chunks = judged.where("_copies > 1").selectExpr(
-        "_delivered", "_copies", f"explode(sequence(2L, _copies, {COPIES_PER_CHUNK})) AS _first"
-    )
-    tasks = judged.sparkSession.sparkContext.defaultParallelism
-    copies = chunks.repartition(tasks, "_delivered", "_first").selectExpr(
-        "_delivered", f"explode(sequence(_first, least(_first + {COPIES_PER_CHUNK - 1}, _copies)))"
+    """Every copy of every row that is not kept. A flood of copies is spelled out in chunks by many tasks."""
+    rows = judged.where("_stage IS NOT NULL OR _copies > 1").select("_delivered", "_copies", "_stage", "_reason")
+    first_chunks = derive(rows, _chunk="0L")
+    later_chunks = derive(
+        rows.where(f"_copies > {COPIES_PER_CHUNK}"),
+        _chunk=f"explode(sequence(1L, (_copies - 1) div {COPIES_PER_CHUNK}))",
+    ).repartition(judged.sparkSession.sparkContext.defaultParallelism, "_chunk", "_delivered")
+
+    start = f"_chunk * {COPIES_PER_CHUNK}"
+    copies = derive(
+        first_chunks.unionByName(later_chunks),
+        _copy=f"explode(sequence({start} + 1, least({start} + {COPIES_PER_CHUNK}, _copies)))",
     )
-    repeats = project(copies, "_delivered", _stage="'repeat'", _reason="'copy of another row'")
     return project(
-        rejected.unionByName(repeats), "_delivered.*", quarantine_stage="_stage", quarantine_reason="_reason"
+        copies.where("_copy > 1 OR _stage IS NOT NULL"),
+        "_delivered.*",
+        quarantine_stage="if(_copy = 1, _stage, 'repeat')",
+        quarantine_reason="if(_copy = 1, _reason, 'copy of another row')",
     )

@@ -9,10 +9,12 @@ from campuslake.errors import DataError
 from campuslake.marts.registry import MARTS
 from campuslake.operators.tally import EVERY_ROW, Probe, tally
 from campuslake.plans.gold import mart_inventory
-from campuslake.profiling.tables import dataset_profile
+from campuslake.profiling.columns import detected_types, exact_profile
+from campuslake.profiling.tables import dataset_profile, delivery_inventory
 from campuslake.quality import checks, findings, reconciliation
 from campuslake.runtime import concurrently
 from campuslake.sources.lake import Folder
+from campuslake.sources.raw import raw_tables
 from campuslake.sources.tables import Tables, TableSet
 
 _STATUS_MARTS = ("academic_performance", "invoice_financial", "subscription_portfolio", "crm_opportunity")
@@ -37,6 +39,17 @@ KPI_REPORTS = {
 }
 
 
+def save_discovery(raw_root: str, reports: Folder) -> DataFrame:
+    """Save the inventory, column profiles and detected types of a CSV delivery, and return the inventory."""
+    delivered = raw_tables(reports.spark, raw_root)
+    pack = {
+        "source_inventory": delivery_inventory(reports.spark, raw_root),
+        "discover_raw_files": exact_profile(delivered),
+        "profile_types": detected_types(delivered),
+    }
+    return concurrently(reports.spark, lambda name: reports.write(name, pack[name]), pack)["source_inventory"]
+
+
 def save_kpis(marts: Tables, silver: Tables, reports: Folder) -> DataFrame:
     """Save the fifteen KPI reports of the published marts, and return the shape of each.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from campuslake.operators.frames import project, summarise, union_all
+from campuslake.operators.joins import lookup
 from campuslake.sources.tables import Tables
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -23,7 +24,8 @@ def amount_quantiles(silver: Tables) -> DataFrame:
             project(silver["invoice_items"], "invoice_id", amount="line_total", is_line="true"),
             project(silver["payments"], "invoice_id", "amount", is_line="false"),
         ]
-    ).join(invoices, "invoice_id")
+    )
+    details = lookup(details, invoices, "invoice_id", "inner")
     amounts = union_all(
         [
             project(invoices, "currency", amount="total", amount_name="'invoice_total'"),

@@ -9,8 +9,8 @@ from campuslake.functions.quoting import literal, quoted
 from campuslake.model import TABLES
 from campuslake.operators.cleansing import apply_types
 from campuslake.operators.components import linked_groups
-from campuslake.operators.frames import literal_table, project, summarise, union_all
-from campuslake.operators.joins import splittable
+from campuslake.operators.frames import labels_at_position, project, summarise, union_all
+from campuslake.operators.joins import lookup
 from campuslake.operators.tally import Probe, tally
 from campuslake.quality.checks import match_references
 from campuslake.quality.rules import RULES, DateOrder, ForeignKey, Rule, of_kind
@@ -21,16 +21,10 @@ def orphan_keys(silver: Tables, rules: Iterable[Rule] = RULES) -> DataFrame:
     """Each non-null value that a reference holds and its parent table lacks, with the rows that hold it."""
     chosen = of_kind(ForeignKey, rules)
     orphans = match_references(silver, chosen).where("value IS NOT NULL AND NOT has_parent")
-    references = literal_table(
-        orphans.sparkSession,
-        [(position, rule.table, rule.column, rule.parent) for position, rule in enumerate(chosen)],
-        "position int, child_table string, child_column string, parent_table string",
-    )
+    labels = [(rule.table, rule.column, rule.parent) for rule in chosen]
     return project(
-        orphans.join(references, "position"),
-        "child_table",
-        "child_column",
-        "parent_table",
+        orphans,
+        **labels_at_position(labels, "child_table", "child_column", "parent_table"),
         missing_key="value",
         orphan_rows="child_rows",
     )
@@ -75,8 +69,9 @@ def email_collisions(contacts: DataFrame) -> DataFrame:
     Emails are counted and joined back rather than windowed: a placeholder address can be on any share of
     the contacts, and a window would send them all to one task.
     """
-    emails = summarise(contacts.where("email IS NOT NULL"), "email", contacts_with_email="count(*)")
-    shared = contacts.join(splittable(emails.where("contacts_with_email > 1")), "email")
+    addressed = contacts.where("email IS NOT NULL")
+    emails = summarise(addressed, "email", contacts_with_email="count(*)")
+    shared = lookup(addressed, emails.where("contacts_with_email > 1"), "email", "inner")
     return shared.selectExpr("contact_id", "email", "account_id", "phone", "title", "contacts_with_email")
 
 

@@ -23,6 +23,12 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.foreign_keys(source_tables(spark, data_dir))
 
 
+def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of each table before and after cleansing, which must be equal."""
+    bronze = source_tables(spark, data_dir)
+    return checks.row_counts(bronze, cleansed(bronze))
+
+
 def check_date_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unreadable values in each of the 19 date columns."""
     return checks.parsing(source_tables(spark, data_dir))
@@ -103,3 +109,15 @@ def identity_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.identity_bridge(
         tables["customers"], tables["students"], tables["enrollments"], strict=False
     )
+
+
+def students_without_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The students whom billing does not know, who keep the student mart from passing its audit."""
+    silver = silver_tables(spark, data_dir)
+    return reconciliation.students_without_customer(silver["students"], silver["customers"])
+
+
+def unattributed_student_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoices that are billed to a student id that the university does not know."""
+    silver = silver_tables(spark, data_dir)
+    return reconciliation.unattributed_invoices(silver["invoices"], silver["customers"], silver["students"])

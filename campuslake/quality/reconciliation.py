@@ -6,7 +6,7 @@ from campuslake.errors import RepeatedKeyError
 from campuslake.functions.numbers import beyond, total, within
 from campuslake.marts import billing
 from campuslake.operators.frames import derive, project, summarise, union_all
-from campuslake.operators.joins import attach_summary
+from campuslake.operators.joins import attach_summary, having_key, lacking_key
 from campuslake.operators.keys import Key, repeated_keys
 
 
@@ -89,3 +89,18 @@ def identity_bridge(
         enrollment_count="count_if(is_enrollment)",
     )
     return derive(per_id.where("customer_count > 0"), extra_join_rows="enrollment_count * (customer_count - 1)")
+
+
+def students_without_customer(students: DataFrame, customers: DataFrame) -> DataFrame:
+    """The students to whom no customer refers."""
+    return lacking_key(students, project(customers, student_id="external_ref"), "student_id")
+
+
+def unattributed_invoices(invoices: DataFrame, customers: DataFrame, students: DataFrame) -> DataFrame:
+    """The invoices of customers who refer to an unknown student.
+
+    They count as student invoices in billing but reach no row of the student mart, so they are exactly the gap
+    that its audit reports between the two totals.
+    """
+    claims = project(customers.where("external_ref IS NOT NULL"), "customer_id", student_id="external_ref")
+    return having_key(invoices, lacking_key(claims, students, "student_id"), "customer_id").select(*invoices.columns)

@@ -48,8 +48,8 @@ class AppendTable:
 
     def _committed(self, pattern: str, before: int | None = None) -> dict[int, str]:
         """The complete folders that match a pattern, by the batch number in their marker."""
-        markers = (path.split(f"/{_MARKER}-") for path in files.matching(self.spark, self.root, f"{pattern}/{_MARKER}-*"))
-        folders = sorted((int(number), folder) for folder, number in markers)
+        markers = files.matching(self.spark, self.root, f"{pattern}/{_MARKER}-*")
+        folders = sorted((int(marker.rpartition("-")[2]), marker.partition("/")[0]) for marker in markers)
         return {number: folder for number, folder in folders if before is None or number < before}
 
     def _store(self, rows: DataFrame, folder: str, batch: int) -> None:

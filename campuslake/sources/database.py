@@ -12,9 +12,9 @@ from pyspark.sql.types import DecimalType, IntegralType, StringType
 
 from campuslake.errors import PublishError
 from campuslake.functions.quoting import schema_text
-from campuslake.operators.frames import summarise
 
 ROWS_PER_INSERT = 1_000
+LOAD_ATTEMPTS = 3
 
 _REQUIRED_VARIABLES = ("POSTGRES_USER", "POSTGRES_PASSWORD", "POSTGRES_DB")
 _DERBY_MAX_PRECISION = 31
@@ -44,22 +44,20 @@ class Database:
     def load(self, rows: DataFrame, table: str, key: str, expected_rows: int) -> None:
         """Replace a table, with ``key`` as its primary key.
 
-        The rows go to a staging table, which is read back and checked before one transaction puts it in
-        place. A failed load, or a retried task that inserted its rows twice, leaves the old table as it was.
+        The rows go to a staging table, which is read back and checked before one transaction puts it in place,
+        so a failed load leaves the old table as it was. A task that is retried after its inserts were committed
+        leaves surplus rows; the staging table is then filled again.
         """
         spark, staging = rows.sparkSession, f"{table}_staging"
         if not self._lists(spark):
             self._execute(spark, f"CREATE SCHEMA {self.schema}")
 
-        options = {"batchsize": str(ROWS_PER_INSERT), "numPartitions": str(self.connections)}
-        if types := self._column_types(rows, key):
-            options["createTableColumnTypes"] = schema_text(types)
-        rows.write.jdbc(self.url, f"{self.schema}.{staging}", "overwrite", {**self.properties, **options})
-
-        found = summarise(self.read(spark, staging, key), held="count(*)", keys=f"count(DISTINCT {key})").first()
-        if found.held != expected_rows or found.keys != expected_rows:
-            problem = f"the database got {found.held} rows and {found.keys} keys, not {expected_rows}"
-            raise PublishError(table, [problem])
+        for _ in range(LOAD_ATTEMPTS):
+            held, keys = self._fill(rows, staging, key)
+            if held <= expected_rows:
+                break
+        if held != expected_rows or keys != expected_rows:
+            raise PublishError(table, [f"the database got {held} rows and {keys} keys, not {expected_rows}"])
 
         rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
         self._execute(
@@ -83,6 +81,19 @@ class Database:
                 )
         return reader.load(dbtable=name)
 
+    def _fill(self, rows: DataFrame, table: str, key: str) -> tuple[int, int]:
+        """Replace a table's contents, and return the rows and distinct keys that it then holds."""
+        options = {"batchsize": str(ROWS_PER_INSERT), "numPartitions": str(self.connections)}
+        if types := self._column_types(rows, key):
+            options["createTableColumnTypes"] = schema_text(types)
+        rows.write.jdbc(self.url, f"{self.schema}.{table}", "overwrite", {**self.properties, **options})
+        with self._connection(rows.sparkSession) as connection:
+            counts = connection.createStatement().executeQuery(
+                f'SELECT COUNT(*), COUNT(DISTINCT "{key}") FROM {self.schema}.{table}'
+            )
+            counts.next()
+            return counts.getLong(1), counts.getLong(2)
+
     @property
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")

@@ -6,6 +6,7 @@
     warehouse/<mart>              the files behind the published catalog tables
     gold/<mart>                   Parquet exports of the published marts
     reports/<report>              gate results, audits, findings and KPIs
+    streams/<job>                 the progress and tables of streaming jobs
     journal/                      which layers each refresh has started and finished
 """
 
@@ -15,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campuslake.runtime import concurrently, new_work_folder
 from campuslake.sources import files
-from campuslake.sources.tables import TableSet
+from campuslake.sources.tables import Tables, TableSet
 from campuslake.sources.warehouse import Warehouse
 
+_VISIBLE = "[!_.]*"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -49,7 +52,7 @@ class Layer(Folder):
         """The tables that the layer holds now, be they folders or single ``<table>.parquet`` files."""
         paths = {
             path.split("/")[1].removesuffix(".parquet"): path
-            for path in files.matching(self.spark, self.root, "[!_.]*/[!_.]*")
+            for path in files.matching(self.spark, self.root, f"{_VISIBLE}/{_VISIBLE}")
         }
         domains = {name: path.split("/")[0] for name, path in paths.items()}
         return TableSet(self.root, domains, lambda name: self.read(paths[name]))
@@ -82,3 +85,10 @@ class Lake:
             exports=Folder(spark, f"{root}/gold"),
             reports=Folder(spark, f"{root}/reports"),
         )
+
+    def marts(self) -> Tables:
+        """The published marts: the catalog's tables or, in a session whose catalog lacks them, their exports."""
+        if self.spark.catalog.databaseExists(self.warehouse.namespace):
+            return self.warehouse
+        names = files.matching(self.spark, self.exports.root, _VISIBLE)
+        return TableSet(self.exports.root, dict.fromkeys(names, "gold"), self.exports.read)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from campuslake.functions.quoting import schema_text
-from campuslake.model import TABLES
+from campuslake.model import Table
+from campuslake.sources.lake import Lake
 
 # The ids seen so far grow without bound, so state is kept on disk and only its changes are checkpointed.
 STATE_SETTINGS = {
@@ -16,38 +17,41 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-BYTES_PER_BATCH = 64 * 2**30
+BYTES_PER_BATCH = 16 * 2**30
 
 
-def arriving_rows(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The stream of Parquet files that appear anywhere below ``inbox``, with a source table's declared schema.
+class StreamJob(ABC):
+    """A job that keeps one table of a lake current from the arriving Parquet files of the table ``source``.
 
-    A backlog is worked off in batches of bounded size.
+    Its saved progress lives in ``streams/<name>`` below the lake's root.
     """
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    reader = spark.readStream.schema(schema_text(TABLES[table].delivered_types))
-    return reader.options(recursiveFileLookup=True, **limit).parquet(inbox)
 
+    def __init__(self, lake: Lake, name: str, source: Table) -> None:
+        self.spark = lake.spark
+        self.root = f"{lake.root}/streams/{name}"
+        self.source = source
 
-class StreamJob(ABC):
-    """A job that keeps one table current. The table and the saved progress are stored below ``root``."""
+    def start(self, inbox: str, *, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+        """Start or resume reading the files that appear anywhere below ``inbox``, with the declared schema.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self.root = root.rstrip("/")
+        A backlog is worked off in batches of bounded size. With an ``interval``, such as "1 minute", the query
+        keeps running; without one it ends once it has caught up.
+        """
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+        reader = self.spark.readStream.schema(schema_text(self.source.delivered_types))
+        arrivals = reader.options(recursiveFileLookup=True, **limit).parquet(inbox)
 
-    def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume. Without an ``interval``, such as "1 minute", the query ends once it has caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(arrivals).option("checkpointLocation", f"{self.root}/progress").trigger(**trigger)
-        with _default_settings(arrivals.sparkSession, STATE_SETTINGS):
+        with _default_settings(self.spark, STATE_SETTINGS):
             return writer.start()
 
-    def catch_up(self, arrivals: DataFrame) -> DataFrame:
+    def catch_up(self, inbox: str, *, files_per_batch: int | None = None) -> DataFrame:
         """Process all files that have arrived since the last run, and return the table."""
-        self.start(arrivals).awaitTermination()
+        self.start(inbox, files_per_batch=files_per_batch).awaitTermination()
         return self.read()
 
     @abstractmethod

@@ -1,11 +1,12 @@
 """The four streaming jobs. They use the same cleansing, rules and formulas as the batch jobs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from campuslake.functions.dates import parse_timestamp
 from campuslake.functions.logic import first_label
 from campuslake.functions.numbers import total
+from campuslake.functions.quoting import schema_text
 from campuslake.marts import billing
 from campuslake.model import TABLES
 from campuslake.operators.cleansing import cleanse
@@ -14,31 +15,34 @@ from campuslake.operators.joins import lookup, touched_by
 from campuslake.quality.rules import RULES, NumericRange, of_kind
 from campuslake.sources import files
 from campuslake.sources.batches import AppendTable, UpsertTable
+from campuslake.sources.lake import Lake
 from campuslake.sources.tables import Tables
 from campuslake.streaming.base import StreamJob
 
 
 class SilverStream(StreamJob):
-    """Cleanse the arriving rows of one source table and append them to its Silver table. Keeps no state."""
+    """Cleanse the arriving rows of one source table and append them to its Silver table. Keeps no state.
 
-    def __init__(self, spark: SparkSession, root: str, table: str) -> None:
-        super().__init__(spark, root)
-        self.table = TABLES[table]
-        self.path = f"{self.root}/silver/{self.table.domain}/{table}"
+    A Silver table is fed either by this job or by the batch refresh, which would replace it.
+    """
+
+    def __init__(self, lake: Lake, table: str) -> None:
+        super().__init__(lake, f"silver_{table}", TABLES[table])
+        self._path = f"{lake.silver.root}/{self.source.domain}/{table}"
 
     def read(self) -> DataFrame:
         """The Silver table. Spark's file sink lists only the files of finished batches."""
-        return files.read_parquet(self.spark, self.path)
+        return files.read_parquet(self.spark, self._path, schema_text(self.source.silver_types))
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return cleanse(arrivals, self.table).writeStream.format("parquet").option("path", self.path)
+        return cleanse(arrivals, self.source).writeStream.format("parquet").option("path", self._path)
 
 
 class _EnrichingJob(StreamJob):
-    """A job whose batches are joined to static Silver tables before they are stored."""
+    """A job whose rows are combined with static Silver tables."""
 
-    def __init__(self, spark: SparkSession, root: str, silver: Tables) -> None:
-        super().__init__(spark, root)
+    def __init__(self, lake: Lake, name: str, source: str, silver: Tables) -> None:
+        super().__init__(lake, name, TABLES[source])
         self.silver = silver
 
     def _landed(self, batch: DataFrame) -> DataFrame:
@@ -61,9 +65,9 @@ class ProductSalesStream(_EnrichingJob):
         "line_total decimal(18,2)"
     )
 
-    def __init__(self, spark: SparkSession, root: str, silver: Tables) -> None:
-        super().__init__(spark, root, silver)
-        self._sales = AppendTable(spark, f"{self.root}/table", self._SCHEMA)
+    def __init__(self, lake: Lake, silver: Tables) -> None:
+        super().__init__(lake, "product_sales", "invoice_items", silver)
+        self._sales = AppendTable(self.spark, f"{self.root}/table", self._SCHEMA)
 
     def read(self) -> DataFrame:
         """One row per distinct invoice line."""
@@ -91,9 +95,9 @@ class InvoiceBalanceStream(_EnrichingJob):
         "first_payment_at timestamp_ntz, last_payment_at timestamp_ntz"
     )
 
-    def __init__(self, spark: SparkSession, root: str, silver: Tables) -> None:
-        super().__init__(spark, root, silver)
-        self._totals = UpsertTable(spark, f"{self.root}/table", self._SCHEMA, key=["invoice_id"])
+    def __init__(self, lake: Lake, silver: Tables) -> None:
+        super().__init__(lake, "invoice_balances", "payments", silver)
+        self._totals = UpsertTable(self.spark, f"{self.root}/table", self._SCHEMA, key=["invoice_id"])
 
     def read(self) -> DataFrame:
         """One row per known invoice that has a payment."""
@@ -107,7 +111,7 @@ class InvoiceBalanceStream(_EnrichingJob):
         return derive(derive(paid, balance_amount=billing.BALANCE), balance_state=first_label(states))
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        payments = cleanse(arrivals, TABLES["payments"]).dropDuplicates(["payment_id"])
+        payments = cleanse(arrivals, self.source).dropDuplicates(["payment_id"])
         changed = billing.payment_summary(payments).writeStream.outputMode("update")
         return changed.foreachBatch(lambda batch, number: self._totals.commit(number, self._landed(batch)))
 
@@ -117,10 +121,10 @@ class GradeQualityMonitor(_EnrichingJob):
 
     _COUNTERS = ("row_count", "duplicated_rows", "invalid_scores", "invalid_weights", "orphan_rows")
 
-    def __init__(self, spark: SparkSession, root: str, silver: Tables) -> None:
-        super().__init__(spark, root, silver)
+    def __init__(self, lake: Lake, silver: Tables) -> None:
+        super().__init__(lake, "grade_quality", "grades", silver)
         schema = ", ".join(["graded_day string", *(f"{name} bigint" for name in self._COUNTERS)])
-        self._days = UpsertTable(spark, f"{self.root}/table", schema, key=["graded_day"])
+        self._days = UpsertTable(self.spark, f"{self.root}/table", schema, key=["graded_day"])
 
     def read(self) -> DataFrame:
         """One row per day, or per "missing" and "unreadable" date, with an ``alert`` if it would fail the gate."""
