@@ -16,8 +16,7 @@ from campuslake.functions.logic import first_label
 from campuslake.functions.quoting import literal
 from campuslake.operators.frames import derive, project, summarise
 from campuslake.operators.joins import lookup
-from campuslake.runtime import new_work_folder
-from campuslake.sources.files import write_parquet
+from campuslake.runtime import materialised
 
 HOLD_OUT_FROM = date(2025, 1, 1)
 
@@ -88,8 +87,7 @@ def dropout_risk(enrollments: DataFrame, hold_out_from: date = HOLD_OUT_FROM) ->
         category="course_id",
         **{name: f"coalesce({feature}, 0D)" for name, feature in features.items()},
     )
-    folder = new_work_folder(enrollments.sparkSession, "dropout-examples")
-    return _scored(write_parquet(_split(examples, hold_out_from), folder), "enrollment_id", list(features))
+    return _scored(materialised(_split(examples, hold_out_from)), "enrollment_id", list(features))
 
 
 def _split(examples: DataFrame, hold_out_from: date) -> DataFrame:

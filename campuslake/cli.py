@@ -11,6 +11,7 @@ from campuslake.analytics import slicing
 from campuslake.analytics.measures import MEASURES
 from campuslake.errors import DataError, MissingTableError, MixedCurrencyError
 from campuslake.marts.registry import MARTS
+from campuslake.model import TABLES, with_text_keys
 from campuslake.plans import gold, reports
 from campuslake.plans.bronze import build_bronze
 from campuslake.plans.quarantine import quarantine
@@ -28,7 +29,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("campuslake").setLevel(logging.INFO)
-    lake = Lake.at(spark or build_session(), options.lake, options.namespace)
+    declared = with_text_keys(TABLES) if options.text_keys else TABLES
+    lake = Lake.at(spark or build_session(), options.lake, options.namespace, declared)
     try:
         options.job(lake, options).show(options.show, truncate=False)
     except (DataError, MissingTableError, MixedCurrencyError) as error:
@@ -97,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     common, raw, mode, database = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     common.add_argument("--lake", required=True, help="root of all written layers and reports")
     common.add_argument("--namespace", default="gold", help="catalog namespace of the marts (default: gold)")
+    common.add_argument("--text-keys", action="store_true", help="keep ids as text instead of reading them as numbers")
     common.add_argument("--show", type=int, default=100, metavar="ROWS", help="rows to print (default: 100)")
     raw.add_argument("--raw", required=True, help="root of the delivered CSV files")
     mode.add_argument("--report", dest="strict", action="store_false", help="record failed checks and go on")

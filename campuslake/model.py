@@ -1,7 +1,7 @@
 """The 18 source tables: their domains, keys, Silver types and the values their systems use."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 TEXT = "string"
 WHOLE = "bigint"
@@ -32,13 +32,18 @@ class DateRepair:
 
 @dataclass(frozen=True)
 class Table:
-    """A declared source table. ``columns`` maps each column to the type it has in Silver."""
+    """A declared source table.
+
+    ``columns`` maps each column to the type it has in Silver, and ``aliases`` maps other names under which a
+    column may be delivered to its own.
+    """
 
     domain: str
     name: str
     key: tuple[str, ...]
     columns: Mapping[str, str]
     repair: DateRepair | None = None
+    aliases: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def date_columns(self) -> list[str]:
@@ -89,6 +94,7 @@ _UNIVERSITY = (
             start_date=MOMENT,
             end_date=MOMENT,
         ),
+        aliases={"year": "semester_year", "half": "semester_half"},
     ),
     Table(
         "university",
@@ -245,3 +251,12 @@ _CRM = (
 )
 
 TABLES = {table.name: table for table in (*_UNIVERSITY, *_BILLING, *_CRM)}
+
+
+def with_text_keys(tables: Mapping[str, Table]) -> dict[str, Table]:
+    """The same declarations for source systems whose ids are codes, such as INV-0042, rather than numbers."""
+    keys = {column for table in tables.values() for column in table.key}
+    return {
+        name: replace(table, columns={**table.columns, **dict.fromkeys(keys & table.columns.keys(), TEXT)})
+        for name, table in tables.items()
+    }

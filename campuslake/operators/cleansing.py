@@ -48,5 +48,6 @@ def repair_date_order(frame: DataFrame, repair: DateRepair, granularity: Granula
 
 def cleanse(frame: DataFrame, table: Table) -> DataFrame:
     """The Silver form of a Bronze table or stream: one projection, no shuffle."""
-    typed = apply_types(frame, table.columns)
+    renamed = frame.withColumnsRenamed(dict(table.aliases)) if table.aliases else frame
+    typed = apply_types(renamed, table.columns)
     return repair_date_order(typed, table.repair) if table.repair else typed

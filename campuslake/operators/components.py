@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from campuslake.functions.quoting import quoted
 from campuslake.operators.frames import project, summarise
 from campuslake.operators.joins import lookup
-from campuslake.runtime import checkpointed, new_work_folder
-from campuslake.sources.files import write_parquet
+from campuslake.runtime import materialised
 
 
 def linked_groups(records: DataFrame, key: str, link_columns: Sequence[str]) -> DataFrame:
@@ -40,17 +39,16 @@ def _edges(records: DataFrame, key: str, link_columns: Sequence[str]) -> DataFra
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected edges ``a``, ``b`` with a ``component`` label.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges into
-    the neighbour with the smallest hash, which shrinks any graph by a constant factor in expectation. A chain
-    of n records takes about log n passes, each on less data than the one before. Every pass is written to the
-    shared folder, so plans stay short and a lost executor costs only its own tasks.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges into a nearby
+    node with a small hash, which shrinks the graph by a constant factor in expectation. A chain of n records takes
+    about log n passes, each on less data than the one before. Every pass is written to the shared folder, so plans
+    stay short and a lost executor costs only its own tasks.
     """
-    folder = new_work_folder(edges.sparkSession, "components")
     merges = []
-    remaining = write_parquet(edges, f"{folder}/0")
-    for step in count(1):
-        merges.append(checkpointed(_merge_targets(remaining, seed=step)))
-        remaining = write_parquet(_contracted(remaining, merges[-1]), f"{folder}/{step}")
+    remaining = materialised(edges)
+    for seed in count():
+        merges.append(materialised(_merge_targets(remaining, seed)))
+        remaining = materialised(_contracted(remaining, merges[-1]))
         if remaining.isEmpty():
             break
 
@@ -59,14 +57,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for earlier in reversed(merges):
         later = project(labels, target="node", final="target")
         labels = project(lookup(earlier, later, "target"), "node", target="coalesce(final, target)")
-    return write_parquet(project(labels, "node", component="target"), f"{folder}/labels")
+    return materialised(project(labels, "node", component="target"))
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``target``: itself or a neighbour, whichever has the smallest hash."""
-    winners = project(edges, "a", "b", winner=f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)")
-    offers = winners.selectExpr("explode(array(a, b)) AS node", "winner")
-    return summarise(offers, "node", target=f"min_by(winner, xxhash64({seed}, winner))")
+    """Each node's ``target``: its neighbour with the smallest hash, or that one's, whichever hashes smaller.
+
+    The second step lets a hub and all its leaves agree on one target at once, however many leaves there are.
+    """
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    nearest = summarise(both_ways, "node", near=f"min_by(neighbour, xxhash64({seed}, neighbour))")
+    two_steps = lookup(nearest, project(nearest, near="node", far="near"), "near")
+    return project(two_steps, "node", target=f"if(xxhash64({seed}, near) < xxhash64({seed}, far), near, far)")
 
 
 def _contracted(edges: DataFrame, targets: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from campuslake.functions.numbers import total
 from campuslake.functions.quoting import Value, literal, quoted
 
 
@@ -18,6 +19,8 @@ def named(**expressions: str) -> list[Column]:
 
 def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns in one projection."""
+    if columns.keys().isdisjoint(frame.columns):
+        return project(frame, "*", **columns)
     return frame.withColumns({name: F.expr(expression) for name, expression in columns.items()})
 
 
@@ -53,15 +56,16 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 
 
 def label_counts(counts: DataFrame, labels: Sequence[Sequence], schema: str) -> DataFrame:
-    """In a summary with one row per ``position``, replace that column by the labels at that position.
+    """One row per label, with the figures that ``counts`` holds for the label's ``position`` in the list.
 
-    Jobs that cover many tables or rules shuffle a small number and name it only at the end. Every label
-    gets a row, with counts of 0 if its table was empty.
+    Jobs that cover many tables or rules shuffle a small number and name it only at the end. Whole-number figures
+    are added up per position, so they are 0 for a label whose table was empty; others are then null.
     """
     rows = [(position, *label) for position, label in enumerate(labels)]
-    names = literal_table(counts.sparkSession, rows, f"position int, {schema}")
-    counters = [name for name, kind in counts.dtypes if kind == "bigint"]
-    return names.join(counts.coalesce(1), "position", "left").fillna(0, counters).drop("position")
+    stacked = union_all([literal_table(counts.sparkSession, rows, f"position int, {schema}"), counts])
+    merged = {name: f"any_value({quoted(name)}, true)" for name in stacked.columns[1:]}
+    merged.update({name: total(quoted(name)) for name, kind in counts.dtypes if kind == "bigint"})
+    return summarise(stacked, "position", **merged).drop("position")
 
 
 def labels_at_position(labels: Sequence[Sequence[Value]], *names: str) -> dict[str, str]:

@@ -1,13 +1,13 @@
-"""Any number of row counters over any number of tables, in one scan per table and one small shuffle."""
+"""Any number of row counters over any number of tables, in one scan per table and two small shuffles."""
 
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from campuslake.functions.numbers import row_sum, total
+from campuslake.functions.numbers import row_sum
 from campuslake.functions.quoting import literal, quoted
-from campuslake.operators.frames import literal_table, summarise, union_all
+from campuslake.operators.frames import label_counts, project, summarise, union_all
 
 EVERY_ROW = "1"
 
@@ -23,6 +23,14 @@ class Probe(NamedTuple):
     counters: Mapping[str, str]
 
 
+class _Slot(NamedTuple):
+    """One sum over a frame, and the report row and column that it goes to."""
+
+    expression: str
+    position: int
+    counter: str
+
+
 def null_cells(frame: DataFrame) -> str:
     """The counter of a frame's null values over all its columns."""
     return row_sum(f"{quoted(name)} IS NULL" for name in frame.columns)
@@ -34,29 +42,30 @@ def tally(probes: Iterable[Probe], label_schema: str) -> DataFrame:
     Probes of the same frame share a scan, and probes with the same labels share a row. Counters are never
     null, also for empty tables.
     """
-    scans: dict[DataFrame, list[str]] = {}
-    counter_names: dict[str, None] = {}
-    slots = []
+    positions: dict[tuple, int] = {}
+    scans: dict[DataFrame, list[_Slot]] = {}
+    columns: dict[str, str] = {}
     for probe in probes:
-        expressions = scans.setdefault(probe.frame, [])
-        for name, expression in probe.counters.items():
-            slots.append((list(scans).index(probe.frame), len(expressions), name, *probe.labels))
-            expressions.append(expression)
-            counter_names[name] = None
-
-    sums = _sum_per_scan(scans)
-    layout = literal_table(sums.sparkSession, slots, f"scan int, slot int, counter string, {label_schema}")
-    counters = {name: total(f"if(counter = {literal(name)}, sums[slot], 0)") for name in counter_names}
-    return summarise(layout.join(sums.coalesce(1), "scan", "left"), *layout.columns[3:], **counters)
-
-
-def _sum_per_scan(scans: Mapping[DataFrame, list[str]]) -> DataFrame:
-    """Pad each frame's counters to one width, so that a single aggregation serves all frames."""
-    width = max(map(len, scans.values()))
-    padded = []
-    for scan, (frame, expressions) in enumerate(scans.items()):
-        values = expressions + ["0"] * (width - len(expressions))
-        columns = (f"CAST({value} AS bigint) AS slot_{slot}" for slot, value in enumerate(values))
-        padded.append(frame.selectExpr(f"{scan} AS scan", *columns))
-    sums = ", ".join(f"sum(slot_{slot})" for slot in range(width))
-    return summarise(union_all(padded), "scan", sums=f"array({sums})")
+        position = positions.setdefault(probe.labels, len(positions))
+        for counter, expression in probe.counters.items():
+            scans.setdefault(probe.frame, []).append(_Slot(expression, position, counter))
+            columns[counter] = f"if(counter = {literal(counter)}, amount, 0)"
+    return label_counts(project(_sum_slots(scans), "position", **columns), list(positions), label_schema)
+
+
+def _sum_slots(scans: Mapping[DataFrame, list[_Slot]]) -> DataFrame:
+    """The ``position``, ``counter`` and ``amount`` of every slot.
+
+    The frames are stacked before they are summed, so that a single aggregation serves them all.
+    """
+    counted, targets = [], []
+    for scan, (frame, slots) in enumerate(scans.items()):
+        values = {f"slot_{place}": f"CAST({slot.expression} AS bigint)" for place, slot in enumerate(slots)}
+        counted.append(project(frame, scan=str(scan), **values))
+        targets.append([f"({slot.position} AS position, {literal(slot.counter)} AS counter)" for slot in slots])
+
+    sums = ", ".join(f"sum(slot_{place})" for place in range(max(map(len, targets))))
+    per_scan = summarise(union_all(counted), "scan", sums=f"array({sums})")
+    all_targets = ", ".join(f"array({', '.join(listed)})" for listed in targets)
+    per_slot = per_scan.selectExpr("sums", f"posexplode(array({all_targets})[scan]) AS (place, target)")
+    return project(per_slot, "target.*", amount="sums[place]")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from campuslake.functions.logic import any_of, first_label
 from campuslake.functions.quoting import quoted
-from campuslake.model import TABLES
+from campuslake.model import Table
 from campuslake.operators.cleansing import cleanse
 from campuslake.operators.frames import derive, project, summarise
 from campuslake.operators.joins import lookup
@@ -41,7 +41,7 @@ def quarantine(bronze: TableSet, lake: Lake, rules: Sequence[Rule] = RULES) -> D
 
     def settle(name: str) -> DataFrame:
         own_rules = [rule for rule in blocking if rule.table == name]
-        judged[name] = checkpointed(_judged(bronze[name], name, own_rules, kept))
+        judged[name] = checkpointed(_judged(bronze[name], lake.declared.get(name), own_rules, kept))
         return lake.silver.write(f"{bronze.domains[name]}/{name}", _kept(judged[name]))
 
     order.prepare()
@@ -56,7 +56,7 @@ def quarantine(bronze: TableSet, lake: Lake, rules: Sequence[Rule] = RULES) -> D
     return tally(probes, "table_name string")
 
 
-def _judged(delivered: DataFrame, name: str, rules: Sequence[Rule], parents: Tables) -> DataFrame:
+def _judged(delivered: DataFrame, table: Table | None, rules: Sequence[Rule], parents: Tables) -> DataFrame:
     """One row per distinct row, in Silver form, with its ``_copies`` and the reason to set it aside, if any."""
     columns = [quoted(column) for column in delivered.columns]
     breaches = {"bronze": {}, "silver": {}}
@@ -71,8 +71,8 @@ def _judged(delivered: DataFrame, name: str, rules: Sequence[Rule], parents: Tab
         _invalid=first_label(breaches["bronze"]),
     )
     typed = delivered
-    if name in TABLES:
-        rows, typed = cleanse(rows, TABLES[name]), cleanse(delivered, TABLES[name])
+    if table:
+        rows, typed = cleanse(rows, table), cleanse(delivered, table)
     rows = derive(rows, _invalid=f"coalesce(_invalid, {first_label(breaches['silver'])})")
 
     orphaned = {}

@@ -54,7 +54,8 @@ def refresh_lake(
         "silver": lambda: build_silver(lake.bronze.tables(), lake, strict=strict, rules=rules),
         "gold": lambda: build_gold(lake.silver.tables(), lake, strict=strict, database=database),
     }
-    run = Run.open(lake.spark, f"{lake.root}/journal", _fingerprint(lake.spark, raw_root, strict, tuple(rules)))
+    fingerprint = _fingerprint(lake.spark, raw_root, strict, tuple(rules), lake.declared)
+    run = Run.open(lake.spark, f"{lake.root}/journal", fingerprint)
     for layer in LAYERS:
         if run.has_finished(layer):
             log.info("Keeping the finished %s layer", layer)

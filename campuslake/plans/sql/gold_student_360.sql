@@ -61,6 +61,6 @@ SELECT s.student_id, c.customer_id,
     active_subscription_count > 0 AS has_active_subscription
 FROM $silver_students s
 LEFT JOIN first_customers c ON c.external_ref = s.student_id
-JOIN academic a ON a.student_id = s.student_id
-JOIN billing b ON b.student_id = s.student_id
-JOIN portfolio p ON p.student_id = s.student_id
+JOIN academic a ON a.student_id IS NOT DISTINCT FROM s.student_id
+JOIN billing b ON b.student_id IS NOT DISTINCT FROM s.student_id
+JOIN portfolio p ON p.student_id IS NOT DISTINCT FROM s.student_id

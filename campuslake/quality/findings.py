@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from campuslake.functions.dates import elapsed_days, ends_before_start
 from campuslake.functions.quoting import literal, quoted
-from campuslake.model import TABLES
+from campuslake.model import MOMENT, TABLES
 from campuslake.operators.cleansing import apply_types
 from campuslake.operators.components import linked_groups
 from campuslake.operators.frames import labels_at_position, project, summarise, union_all
@@ -41,7 +41,7 @@ def invalid_date_rows(bronze: Tables, rules: Iterable[Rule] = RULES) -> DataFram
     """Every source row that breaks a date-order rule, as delivered and before any repair."""
     return union_all(
         inverted_ranges(
-            _typed(bronze, rule.table),
+            _unrepaired(bronze, rule.table),
             rule.not_before,
             rule.column,
             f"{literal(rule.table)} AS table_name",
@@ -58,7 +58,7 @@ def repair_audit(bronze: Tables, silver: Tables) -> DataFrame:
         if repair := table.repair:
             inverted = ends_before_start(repair.start, repair.end)
             after = {"silver_invalid_rows": inverted, "quality_flags_false": f"NOT {repair.flag}"}
-            probes.append(Probe(_typed(bronze, name), (name,), {"source_invalid_rows": inverted}))
+            probes.append(Probe(_unrepaired(bronze, name), (name,), {"source_invalid_rows": inverted}))
             probes.append(Probe(silver[name], (name,), after))
     return tally(probes, "table_name string")
 
@@ -80,5 +80,6 @@ def duplicate_contacts(contacts: DataFrame) -> DataFrame:
     return linked_groups(contacts, "contact_id", ("email", "phone"))
 
 
-def _typed(bronze: Tables, name: str) -> DataFrame:
-    return apply_types(bronze[name], TABLES[name].columns)
+def _unrepaired(bronze: Tables, name: str) -> DataFrame:
+    """A Bronze table with its dates read, but not repaired."""
+    return apply_types(bronze[name], dict.fromkeys(TABLES[name].date_columns, MOMENT))

@@ -10,10 +10,13 @@
     journal/                      which layers each refresh has started and finished
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from campuslake.model import TABLES, Table
 from campuslake.runtime import concurrently, new_work_folder
 from campuslake.sources import files
 from campuslake.sources.tables import Tables, TableSet
@@ -28,14 +31,17 @@ class Folder:
 
     spark: SparkSession
     root: str
+    _schemas: dict[str, StructType] = field(default_factory=dict, repr=False)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, and return it as it is read back."""
-        return files.write_parquet(rows, f"{self.root}/{name}")
+        written = files.write_parquet(rows, f"{self.root}/{name}")
+        self._schemas[name] = rows.schema
+        return written
 
     def read(self, name: str) -> DataFrame:
-        """A table that was written earlier."""
-        return files.read_parquet(self.spark, f"{self.root}/{name}")
+        """A table that was written earlier. Its schema is looked up in the files only if others wrote them."""
+        return files.read_parquet(self.spark, f"{self.root}/{name}", self._schemas.get(name))
 
 
 class Layer(Folder):
@@ -60,10 +66,11 @@ class Layer(Folder):
 
 @dataclass(frozen=True)
 class Lake:
-    """Everything that jobs write below one root, and the catalog namespace of its marts."""
+    """Everything that jobs write below one root, and how the source tables that feed it are ``declared``."""
 
     spark: SparkSession
     root: str
+    declared: Mapping[str, Table]
     bronze: Layer
     silver: Layer
     quarantine: Layer
@@ -72,12 +79,19 @@ class Lake:
     reports: Folder
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str | None = None, namespace: str = "gold") -> "Lake":
+    def at(
+        cls,
+        spark: SparkSession,
+        root: str | None = None,
+        namespace: str = "gold",
+        declared: Mapping[str, Table] = TABLES,
+    ) -> "Lake":
         """The lake below ``root``, or below a new folder in ``spark.checkpoint.dir`` for a trial run."""
         root = root.rstrip("/") if root else new_work_folder(spark, "lake")
         return cls(
             spark,
             root,
+            declared,
             bronze=Layer(spark, f"{root}/bronze"),
             silver=Layer(spark, f"{root}/silver"),
             quarantine=Layer(spark, f"{root}/quarantine"),

@@ -1,14 +1,13 @@
 """What the streaming jobs share: reading a folder of arriving files, and starting and resuming a query."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from campuslake.functions.quoting import schema_text
 from campuslake.model import Table
+from campuslake.runtime import session_settings
 from campuslake.sources.lake import Lake
 
 # The ids seen so far grow without bound, so state is kept on disk and only its changes are checkpointed.
@@ -34,11 +33,19 @@ class StreamJob(ABC):
         self.root = f"{lake.root}/streams/{name}"
         self.source = source
 
-    def start(self, inbox: str, *, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+    def start(
+        self,
+        inbox: str,
+        *,
+        interval: str | None = None,
+        files_per_batch: int | None = None,
+        state_partitions: int | None = None,
+    ) -> StreamingQuery:
         """Start or resume reading the files that appear anywhere below ``inbox``, with the declared schema.
 
         A backlog is worked off in batches of bounded size. With an ``interval``, such as "1 minute", the query
-        keeps running; without one it ends once it has caught up.
+        keeps running; without one it ends once it has caught up. ``state_partitions``, by default the session's
+        shuffle partitions, is fixed for good by the first start.
         """
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
         reader = self.spark.readStream.schema(schema_text(self.source.delivered_types))
@@ -46,12 +53,17 @@ class StreamJob(ABC):
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(arrivals).option("checkpointLocation", f"{self.root}/progress").trigger(**trigger)
-        with _default_settings(self.spark, STATE_SETTINGS):
+
+        settings = {name: self.spark.conf.get(name, default) for name, default in STATE_SETTINGS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        # A query copies the session's settings as it starts, so they need not stay changed.
+        with session_settings(self.spark, settings):
             return writer.start()
 
-    def catch_up(self, inbox: str, *, files_per_batch: int | None = None) -> DataFrame:
-        """Process all files that have arrived since the last run, and return the table."""
-        self.start(inbox, files_per_batch=files_per_batch).awaitTermination()
+    def catch_up(self, inbox: str, **limits: int | None) -> DataFrame:
+        """Process all files that have arrived since the last run, and return the table. See ``start``."""
+        self.start(inbox, **limits).awaitTermination()
         return self.read()
 
     @abstractmethod
@@ -61,16 +73,3 @@ class StreamJob(ABC):
     @abstractmethod
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         """The query from the arriving rows to the table."""
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the caller has not made. A query copies them as it starts, so they can go again."""
-    applied = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in applied:
-            spark.conf.unset(name)

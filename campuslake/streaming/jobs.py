@@ -27,7 +27,7 @@ class SilverStream(StreamJob):
     """
 
     def __init__(self, lake: Lake, table: str) -> None:
-        super().__init__(lake, f"silver_{table}", TABLES[table])
+        super().__init__(lake, f"silver_{table}", lake.declared[table])
         self._path = f"{lake.silver.root}/{self.source.domain}/{table}"
 
     def read(self) -> DataFrame:

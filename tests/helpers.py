@@ -1,9 +1,6 @@
 """Small tools for building frames and looking at results."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 
 
 def only_row(frame: DataFrame) -> Row:
@@ -28,19 +25,3 @@ def values(row: Row, names: str) -> tuple:
 def executed_plan(frame: DataFrame) -> str:
     """The physical plan as text: the final adaptive one if the frame has been collected."""
     return frame._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -8,8 +8,9 @@ import pytest
 from campuslake.functions import dates, logic, numbers, text
 from campuslake.functions.quoting import literal, quoted
 from campuslake.operators.frames import literal_table, project, summarise
+from campuslake.runtime import session_settings
 from tests.extracts import AWKWARD_TEXTS, BAD_DATES
-from tests.helpers import only_row, settings
+from tests.helpers import only_row
 
 
 def evaluate(spark, *expressions):
@@ -27,7 +28,7 @@ def test_only_whole_real_dates_are_readable(spark, zone):
     }
     expected = {**readable, **dict.fromkeys([*BAD_DATES, None])}
     texts = literal_table(spark, [(value,) for value in expected], "text string")
-    with settings(spark, {"spark.sql.session.timeZone": zone}):
+    with session_settings(spark, {"spark.sql.session.timeZone": zone}):
         assert dict(project(texts, "text", dates.parse_timestamp("text")).collect()) == expected
 
 
@@ -44,7 +45,7 @@ def test_only_whole_real_dates_are_readable(spark, zone):
 )
 def test_elapsed_days_round_down_and_ignore_clock_changes(spark, end, days):
     span = dates.elapsed_days("TIMESTAMP_NTZ '2024-03-09 12:00:00'", f"TIMESTAMP_NTZ '{end}'")
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         assert evaluate(spark, span) == (days,)
 
 

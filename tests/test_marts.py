@@ -5,9 +5,11 @@ from decimal import Decimal
 import pytest
 
 from campuslake.marts.registry import MARTS
+from campuslake.model import TABLES, with_text_keys
 from campuslake.operators.frames import derive, literal_table, summarise, union_all
+from campuslake.sources.tables import TableSet, cleansed
 from tests.helpers import by_key, only_row, values
-from tests.school import silver_school
+from tests.school import bronze_school, silver_school
 
 
 def mart(spark, name, **changes):
@@ -207,3 +209,18 @@ def test_invoices_of_an_unknown_student_fail_the_control_total(spark):
     result = only_row(students.audit(students.build(silver), silver))
     assert not result.is_valid
     assert students.audit_failures(result.asDict()) == ["student_invoice_total is 1, not 2"]
+
+
+def test_the_marts_work_on_coded_ids_and_short_semester_columns(spark):
+    school, declared = bronze_school(spark), with_text_keys(TABLES)
+
+    def coded(name):
+        ids = [column for column in school[name].columns if column.endswith("_id") and column != "student_id"]
+        rows = derive(school[name], **{column: f"'ID-' || {column}" for column in ids})
+        return rows.withColumnsRenamed({"semester_year": "year", "semester_half": "half"})
+
+    silver = cleansed(TableSet(school.place, school.domains, coded), declared)
+    for name in ("academic_performance", "product_sales", "crm_opportunity"):
+        rows = MARTS[name].build(silver)
+        assert only_row(rows)[MARTS[name].key] == "ID-1"
+        assert only_row(MARTS[name].audit(rows, silver)).is_valid

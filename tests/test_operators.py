@@ -12,7 +12,8 @@ from campuslake.operators.frames import literal_table, side_by_side
 from campuslake.operators.keys import Key, Link, key_counts, reference_counts
 from campuslake.operators.ranking import most_frequent, ranked_in_ranges, top_k
 from campuslake.operators.tally import EVERY_ROW, Probe, tally
-from tests.helpers import by_key, executed_plan, only_row, settings, values
+from campuslake.runtime import session_settings
+from tests.helpers import by_key, executed_plan, only_row, values
 
 
 def ids(spark, *numbers):
@@ -60,7 +61,7 @@ def test_semi_and_anti_joins_split_the_rows_between_them(spark):
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(3, True), (2, False)])
 def test_batch_keys_are_broadcast_only_up_to_the_limit(spark, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(joins, "BROADCAST_KEY_LIMIT", limit)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         touched = joins.touched_by(spark.range(10), ids(spark, 4, 4, 7), "id")
         assert sorted(row.id for row in touched.collect()) == [4, 7]
     assert ("Broadcast" in executed_plan(touched)) == is_broadcast
@@ -87,7 +88,7 @@ def test_one_row_summaries_merge_without_a_join(spark):
 
 def test_ranking_in_ranges_numbers_across_many_tasks(spark):
     rows = spark.range(3_000).selectExpr("least(id % 9, 2) AS part", "hash(id) AS value", "id")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         numbered = ranked_in_ranges(rows, F.desc("value"), "id", within="part").collect()
     seen = Counter()
     assert len(numbered) == 3_000

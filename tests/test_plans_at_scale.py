@@ -12,9 +12,10 @@ from campuslake.marts import queries as marts
 from campuslake.marts.registry import MARTS
 from campuslake.operators.joins import lookup
 from campuslake.quality import queries as quality
+from campuslake.runtime import session_settings
 from campuslake.sources.extract import silver_tables
 from tests.comparison import DATASETS, assert_matches_sql, connect
-from tests.helpers import executed_plan, settings
+from tests.helpers import executed_plan
 
 # A third of the rows of each of these datasets get one and the same value in these columns.
 HOT_COLUMNS = {
@@ -69,7 +70,7 @@ HOT_JOINS = {
 @pytest.mark.parametrize("name", HOT_JOINS)
 def test_joins_on_a_hot_key_are_salted_and_give_the_same_result(spark, hot_extract, name):
     query, hot_keys = HOT_JOINS[name]
-    with settings(spark, NOTHING_IS_SMALL):
+    with session_settings(spark, NOTHING_IS_SMALL):
         result = query(spark, hot_extract)
         assert set(re.findall(r"Join \[(\w+)#\w+, _salt#", executed_plan(result))) >= hot_keys
         assert_matches_sql(result, statement(name), hot_extract)
@@ -79,7 +80,7 @@ def test_joins_on_a_hot_key_are_salted_and_give_the_same_result(spark, hot_extra
 def test_a_lookup_spreads_identical_rows_over_its_tasks(spark, hot_key):
     rows = spark.range(60_000, numPartitions=32).selectExpr(f"if(id % 3 = 0, {hot_key}, id + 10) AS key")
     dimension = spark.range(70_000).selectExpr("id AS key", "id * 2 AS value")
-    with settings(spark, {**NOTHING_IS_SMALL, "spark.sql.shuffle.partitions": 32}):
+    with session_settings(spark, {**NOTHING_IS_SMALL, "spark.sql.shuffle.partitions": 32}):
         joined = lookup(rows, dimension, "key").where("value <=> key * 2")
         loads = Counter(joined.selectExpr("spark_partition_id()").collect()).values()
     assert sum(loads) == 60_000 and max(loads) < 3 * 60_000 / 32
@@ -98,7 +99,7 @@ def test_a_lookup_spreads_identical_rows_over_its_tasks(spark, hot_key):
     ],
 )
 def test_plans_stay_in_the_jvm_and_force_no_broadcast_or_cross_join(spark, extracts, query):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         plan = executed_plan(query(spark, extracts["realistic"]))
     assert not re.search("Python|Arrow|Pandas|ExistingRDD|Cartesian|Broadcast", plan)
 
@@ -110,7 +111,7 @@ def scans(frame):
 
 
 def test_a_report_reads_only_the_tables_and_columns_that_it_uses(spark, extracts):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
         assert scans(analytics.kpi_billing_by_currency(spark, extracts["realistic"])) == [
             ("invoice_items", "invoice_id,line_total"),
             ("invoices", "invoice_id,status,currency,total"),
@@ -126,6 +127,6 @@ def test_a_report_reads_only_the_tables_and_columns_that_it_uses(spark, extracts
 
 
 def test_the_rules_of_a_table_share_one_scan(spark, extracts):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
         read = scans(quality.check_numeric_ranges(spark, extracts["realistic"]))
     assert [columns for dataset, columns in read if dataset == "invoice_items"] == ["quantity,unit_price,line_total"]
