@@ -20,6 +20,7 @@ from campuslake.plans.silver import build_silver, cleansing_summary
 from campuslake.runtime import build_session
 from campuslake.sources.database import Database
 from campuslake.sources.lake import Lake
+from campuslake.sources.tables import with_typed_numbers
 
 Job = Callable[[Lake, argparse.Namespace], DataFrame]
 
@@ -73,7 +74,8 @@ def _inventory(lake: Lake, _: argparse.Namespace) -> DataFrame:
 
 
 def _findings(lake: Lake, _: argparse.Namespace) -> DataFrame:
-    return reports.save_findings(lake.bronze.tables(), lake.silver.tables(), lake.reports)
+    bronze = with_typed_numbers(lake.bronze.tables(), lake.declared)
+    return reports.save_findings(bronze, lake.silver.tables(), lake.reports)
 
 
 def _kpis(lake: Lake, _: argparse.Namespace) -> DataFrame:

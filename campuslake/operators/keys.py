@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from campuslake.functions.logic import any_of
 from campuslake.functions.quoting import quoted
-from campuslake.operators.frames import project, summarise, union_all
+from campuslake.operators.frames import derive, project, summarise, union_all
 
 _WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
 
@@ -87,7 +87,7 @@ def reference_counts(links: Sequence[Link]) -> DataFrame:
     """One row per ``position`` in ``links`` and value of the child column, null included.
 
     ``value`` is the value as text, ``child_rows`` its frequency, and ``has_parent`` tells whether the parent
-    holds it. Null has no parent.
+    holds it. Null, marked by ``is_null``, has no parent.
     """
     by_type = defaultdict(list)
     for position, link in enumerate(links):
@@ -110,5 +110,5 @@ def reference_counts(links: Sequence[Link]) -> DataFrame:
             child_rows="count_if(is_child)",
             has_parent="value IS NOT NULL AND bool_or(NOT is_child)",
         )
-        matches.append(project(grouped, "position", "child_rows", "has_parent", value="string(value)"))
+        matches.append(derive(grouped, is_null="value IS NULL", value="string(value)"))
     return union_all(matches).where("child_rows > 0")

@@ -11,6 +11,7 @@ from campuslake.model import Table
 from campuslake.operators.cleansing import cleanse
 from campuslake.operators.frames import derive, project, summarise
 from campuslake.operators.joins import lookup
+from campuslake.operators.keys import Key, repeated_keys
 from campuslake.operators.tally import EVERY_ROW, Probe, tally
 from campuslake.quality.rules import RULES, ForeignKey, PrimaryKey, RowRule, Rule, of_kind
 from campuslake.runtime import checkpointed, concurrently
@@ -22,6 +23,8 @@ STAGES = ("repeat", "invalid", "orphan")
 # The most copies of one row that are spelled out in one piece.
 COPIES_PER_CHUNK = 100_000
 
+_HAS_COPY_ASIDE = "_stage IS NOT NULL OR _copies > 1"
+
 
 def quarantine(bronze: TableSet, lake: Lake, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Write the rows that pass every blocking rule to Silver and all others to the quarantine.
@@ -32,22 +35,21 @@ def quarantine(bronze: TableSet, lake: Lake, rules: Sequence[Rule] = RULES) -> D
     follows a defect to any depth. Returns the rows of each table by stage.
     """
     blocking = [rule for rule in rules if rule.severity == "blocking"]
-    order = TopologicalSorter({name: () for name in bronze})
-    for rule in of_kind(ForeignKey, blocking):
-        order.add(rule.table, rule.parent)
-
+    keys = {rule.table: rule.columns for rule in of_kind(PrimaryKey, blocking)}
     judged: dict[str, DataFrame] = {}
     kept: dict[str, DataFrame] = {}
 
-    def settle(name: str) -> DataFrame:
-        own_rules = [rule for rule in blocking if rule.table == name]
-        judged[name] = checkpointed(_judged(bronze[name], lake.declared.get(name), own_rules, kept))
-        return lake.silver.write(f"{bronze.domains[name]}/{name}", _kept(judged[name]))
+    def verdicts(name: str) -> DataFrame:
+        return _judged(bronze[name], lake.declared.get(name), [rule for rule in blocking if rule.table == name], kept)
 
-    order.prepare()
-    while ready := order.get_ready():
-        kept.update(concurrently(lake.spark, settle, ready))
-        order.done(*ready)
+    def settle(name: str, rows: DataFrame) -> None:
+        judged[name] = checkpointed(derive(rows, _delivered=f"if({_HAS_COPY_ASIDE}, _delivered, NULL)"))
+        kept[name] = lake.silver.write(f"{bronze.domains[name]}/{name}", _kept(judged[name]))
+
+    for names in _parents_first(bronze, blocking):
+        concurrently(lake.spark, lambda name: settle(name, verdicts(name)), names)
+        for name in repeated_keys({name: Key(kept[name], keys[name]) for name in names if name in keys}):
+            settle(name, _without_key_conflicts(verdicts(name), keys[name]))
     aside = lake.quarantine.write_all(TableSet(bronze.place, bronze.domains, lambda name: _aside(judged[name])))
 
     by_stage = {f"{stage}_rows": f"quarantine_stage = '{stage}'" for stage in STAGES}
@@ -56,12 +58,28 @@ def quarantine(bronze: TableSet, lake: Lake, rules: Sequence[Rule] = RULES) -> D
     return tally(probes, "table_name string")
 
 
+def _parents_first(tables: Tables, rules: Sequence[Rule]) -> list[tuple[str, ...]]:
+    """The table names in groups whose members refer only to tables of earlier groups."""
+    order = TopologicalSorter(dict.fromkeys(tables, ()))
+    for rule in of_kind(ForeignKey, rules):
+        order.add(rule.table, rule.parent)
+    order.prepare()
+    groups = []
+    while ready := order.get_ready():
+        groups.append(ready)
+        order.done(*ready)
+    return groups
+
+
 def _judged(delivered: DataFrame, table: Table | None, rules: Sequence[Rule], parents: Tables) -> DataFrame:
-    """One row per distinct row, in Silver form, with its ``_copies`` and the reason to set it aside, if any."""
+    """One row per distinct row, in Silver form, with its ``_delivered`` values and its number of ``_copies``.
+
+    ``_stage`` and ``_reason`` say why the row is rejected, and are null if it is sound.
+    """
     columns = [quoted(column) for column in delivered.columns]
     breaches = {"bronze": {}, "silver": {}}
     for rule in of_kind(PrimaryKey, rules):
-        breaches["silver"][rule.name] = any_of(f"{quoted(part)} IS NULL" for part in rule.columns)
+        breaches["silver"][f"{rule.name}: null"] = any_of(f"{quoted(part)} IS NULL" for part in rule.columns)
     for rule in of_kind(RowRule, rules):
         breaches[rule.layer][f"{rule.name}: {rule.column}"] = rule.violation
 
@@ -82,24 +100,34 @@ def _judged(delivered: DataFrame, table: Table | None, rules: Sequence[Rule], pa
         excused = f"{column} IS NULL" if rule.allow_nulls else "false"
         orphaned[f"{rule.name}: {rule.column}"] = f"{found} IS NULL AND NOT {excused}"
 
-    reason = f"coalesce(_invalid, {first_label(orphaned)})"
     return project(
-        derive(rows, _reason=reason),
+        derive(rows, _reason=f"coalesce(_invalid, {first_label(orphaned)})"),
         *map(quoted, typed.columns),
+        "_delivered",
         "_copies",
         "_reason",
         _stage=first_label({"invalid": "_invalid IS NOT NULL", "orphan": "_reason IS NOT NULL"}),
-        _delivered="if(_copies > 1 OR _reason IS NOT NULL, _delivered, NULL)",
     )
 
 
+def _without_key_conflicts(judged: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Reject the sound rows that differ but share a key. Nothing tells which of them is right, so all go."""
+    keyed = derive(judged, _key=f"if(_stage IS NULL, struct({', '.join(map(quoted, key))}), NULL)")
+    conflicts = summarise(keyed.where("_key IS NOT NULL"), "_key", _rivals="count(*)").where("_rivals > 1")
+    return derive(
+        lookup(keyed, conflicts, "_key"),
+        _stage="if(_rivals > 1, 'invalid', _stage)",
+        _reason=f"if(_rivals > 1, '{PrimaryKey.name}: conflict', _reason)",
+    ).drop("_key", "_rivals")
+
+
 def _kept(judged: DataFrame) -> DataFrame:
     return judged.where("_stage IS NULL").drop("_copies", "_reason", "_stage", "_delivered")
 
 
 def _aside(judged: DataFrame) -> DataFrame:
     """Every copy of every row that is not kept. A flood of copies is spelled out in chunks by many tasks."""
-    rows = judged.where("_stage IS NOT NULL OR _copies > 1").select("_delivered", "_copies", "_stage", "_reason")
+    rows = judged.where(_HAS_COPY_ASIDE).select("_delivered", "_copies", "_stage", "_reason")
     first_chunks = derive(rows, _chunk="0L")
     later_chunks = derive(
         rows.where(f"_copies > {COPIES_PER_CHUNK}"),

@@ -1,11 +1,9 @@
 """Jobs that take the Parquet extract in ``data_dir`` as their Bronze layer and report what they wrote.
 
-Output goes below ``output_root``, or below a new folder in ``spark.checkpoint.dir`` if none is given. Unless
-a job says otherwise it runs in report mode: failed checks are recorded and stop nothing.
+Output goes to ``lake``. By default that is a new folder in ``spark.checkpoint.dir``, with its marts in the
+namespace ``gold``. Unless a job says otherwise it runs in report mode: failed checks are recorded and stop nothing.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from campuslake.functions.numbers import total
@@ -19,95 +17,93 @@ from campuslake.sources.lake import Lake
 from campuslake.sources.tables import cleansed
 
 
-def silver_refresh(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def silver_refresh(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write all Silver tables, run the gate, and tell what cleansing did to each table."""
     bronze = source_tables(spark, data_dir)
-    written = silver.build_silver(bronze, Lake.at(spark, output_root), strict=False)
-    return silver.cleansing_summary(bronze, written)
+    return silver.cleansing_summary(bronze, silver.build_silver(bronze, lake or Lake.at(spark), strict=False))
 
 
-def silver_subscriptions(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def silver_subscriptions(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write and return subscriptions with typed dates and impossible end dates blanked and flagged."""
-    return silver.build_silver_table(source_tables(spark, data_dir), Lake.at(spark, output_root), "subscriptions")
+    return silver.build_silver_table(source_tables(spark, data_dir), lake or Lake.at(spark), "subscriptions")
 
 
-def silver_opportunities(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def silver_opportunities(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write and return opportunities with typed dates and impossible close dates blanked and flagged."""
-    return silver.build_silver_table(source_tables(spark, data_dir), Lake.at(spark, output_root), "opportunities")
+    return silver.build_silver_table(source_tables(spark, data_dir), lake or Lake.at(spark), "opportunities")
 
 
-def quarantine_blocking_rows(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def quarantine_blocking_rows(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Set aside the rows that fail the gate and all that depend on them, and count them by stage."""
-    return quarantine(source_tables(spark, data_dir), Lake.at(spark, output_root))
+    return quarantine(source_tables(spark, data_dir), lake or Lake.at(spark))
 
 
-def gold_refresh(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def gold_refresh(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build, audit, publish, verify and export all seven marts."""
-    publications = gold.build_gold(silver_tables(spark, data_dir), Lake.at(spark, output_root), strict=False)
+    publications = gold.build_gold(silver_tables(spark, data_dir), lake or Lake.at(spark), strict=False)
     return gold.publication_summary(spark, publications)
 
 
-def gold_academic_performance(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def gold_academic_performance(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish and return one row per enrollment, with course, professor, semester, customer and grade."""
-    return _published(spark, data_dir, output_root, "academic_performance")
+    return _published("academic_performance", data_dir, lake or Lake.at(spark))
 
 
-def gold_invoice_financial(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def gold_invoice_financial(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish and return one row per invoice, reconciled with its lines and payments."""
-    return _published(spark, data_dir, output_root, "invoice_financial")
+    return _published("invoice_financial", data_dir, lake or Lake.at(spark))
 
 
-def gold_product_sales(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def gold_product_sales(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish and return one row per invoice line, with invoice, product and customer."""
-    return _published(spark, data_dir, output_root, "product_sales")
+    return _published("product_sales", data_dir, lake or Lake.at(spark))
 
 
-def gold_subscription_portfolio(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def gold_subscription_portfolio(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish and return one row per subscription, with product, customer and duration."""
-    return _published(spark, data_dir, output_root, "subscription_portfolio")
+    return _published("subscription_portfolio", data_dir, lake or Lake.at(spark))
 
 
-def gold_crm_opportunity(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def gold_crm_opportunity(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish and return one row per opportunity, with account, activities and contacts."""
-    return _published(spark, data_dir, output_root, "crm_opportunity")
+    return _published("crm_opportunity", data_dir, lake or Lake.at(spark))
 
 
-def gold_crm_lead(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def gold_crm_lead(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish and return one row per lead, with its funnel flags."""
-    return _published(spark, data_dir, output_root, "crm_lead")
+    return _published("crm_lead", data_dir, lake or Lake.at(spark))
 
 
-def gold_student_360(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def gold_student_360(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish and return one row per student, across academics, billing and subscriptions."""
-    return _published(spark, data_dir, output_root, "student_360")
+    return _published("student_360", data_dir, lake or Lake.at(spark))
 
 
-def refresh_stops_on_failure(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Rehearse a strict refresh in a new, empty namespace, and tell at which step it stops."""
-    lake = Lake.at(spark, output_root, namespace=f"gold_{uuid.uuid4().hex}")
-    return refresh.strict_refresh_outcomes(source_tables(spark, data_dir), lake)
+def refresh_stops_on_failure(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Run a strict refresh, by default into a new, empty namespace, and tell at which step it stops."""
+    return refresh.strict_refresh_outcomes(source_tables(spark, data_dir), lake or Lake.empty(spark))
 
 
-def quality_findings_report(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def quality_findings_report(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Save all twelve reports on source quality, and count the findings of each."""
-    bronze = source_tables(spark, data_dir)
-    return reports.save_findings(bronze, cleansed(bronze), Lake.at(spark, output_root).reports)
+    bronze, lake = source_tables(spark, data_dir), lake or Lake.at(spark)
+    return reports.save_findings(bronze, cleansed(bronze), lake.reports)
 
 
-def kpi_report(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def kpi_report(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish the marts, then save the whole KPI pack from the published tables."""
-    tables, lake = silver_tables(spark, data_dir), Lake.at(spark, output_root)
+    tables, lake = silver_tables(spark, data_dir), lake or Lake.at(spark)
     gold.build_gold(tables, lake, strict=False)
     return reports.save_kpis(lake.warehouse, tables, lake.reports)
 
 
-def mart_database_load(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def mart_database_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Rehearse the database load of the subscription mart, and summarise the table as it comes back.
 
     The target is an embedded database, which only a local session can reach. On a cluster, pass
     ``Database.from_environment()`` to ``build_gold`` instead.
     """
-    tables, mart = silver_tables(spark, data_dir), MARTS["subscription_portfolio"]
+    tables, mart, lake = silver_tables(spark, data_dir), MARTS["subscription_portfolio"], lake or Lake.at(spark)
     expected_rows = tables[mart.grain].count()
     with embedded_database(spark) as database:
         database.load(mart.build(tables), mart.name, mart.key, expected_rows)
@@ -122,10 +118,9 @@ def mart_database_load(spark: SparkSession, data_dir: str, output_root: str | No
             latest_start_date="max(start_date)",
         )
         verdict = derive(loaded, is_valid="database_rows = expected_rows AND distinct_keys = expected_rows")
-        return Lake.at(spark, output_root).reports.write("mart_database_load", verdict)
+        return lake.reports.write("mart_database_load", verdict)
 
 
-def _published(spark: SparkSession, data_dir: str, output_root: str | None, name: str) -> DataFrame:
-    lake = Lake.at(spark, output_root)
-    gold.publish_mart(MARTS[name], silver_tables(spark, data_dir), lake, strict=False)
+def _published(name: str, data_dir: str, lake: Lake) -> DataFrame:
+    gold.publish_mart(MARTS[name], silver_tables(lake.spark, data_dir), lake, strict=False)
     return lake.warehouse[name]

@@ -170,6 +170,6 @@ def count_orphans(silver: Tables, rules: list[ForeignKey]) -> DataFrame:
         match_references(silver, rules),
         "position",
         child_rows="sum(child_rows)",
-        null_rows="sum(if(value IS NULL, child_rows, 0))",
-        orphan_rows=f"sum(if(has_parent OR (value IS NULL AND {nulls_allowed}), 0, child_rows))",
+        null_rows="sum(if(is_null, child_rows, 0))",
+        orphan_rows=f"sum(if(has_parent OR (is_null AND {nulls_allowed}), 0, child_rows))",
     )

@@ -20,7 +20,7 @@ from campuslake.sources.tables import Tables
 def orphan_keys(silver: Tables, rules: Iterable[Rule] = RULES) -> DataFrame:
     """Each non-null value that a reference holds and its parent table lacks, with the rows that hold it."""
     chosen = of_kind(ForeignKey, rules)
-    orphans = match_references(silver, chosen).where("value IS NOT NULL AND NOT has_parent")
+    orphans = match_references(silver, chosen).where("NOT is_null AND NOT has_parent")
     labels = [(rule.table, rule.column, rule.parent) for rule in chosen]
     return project(
         orphans,

@@ -10,6 +10,7 @@
     journal/                      which layers each refresh has started and finished
 """
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -86,7 +87,7 @@ class Lake:
         namespace: str = "gold",
         declared: Mapping[str, Table] = TABLES,
     ) -> "Lake":
-        """The lake below ``root``, or below a new folder in ``spark.checkpoint.dir`` for a trial run."""
+        """The lake below ``root``, or below a new folder in ``spark.checkpoint.dir``."""
         root = root.rstrip("/") if root else new_work_folder(spark, "lake")
         return cls(
             spark,
@@ -100,6 +101,11 @@ class Lake:
             reports=Folder(spark, f"{root}/reports"),
         )
 
+    @classmethod
+    def empty(cls, spark: SparkSession) -> "Lake":
+        """A lake for a rehearsal, in a new folder and a new namespace, so that nothing published is touched."""
+        return cls.at(spark, namespace=f"gold_{uuid.uuid4().hex}")
+
     def marts(self) -> Tables:
         """The published marts: the catalog's tables or, in a session whose catalog lacks them, their exports."""
         if self.spark.catalog.databaseExists(self.warehouse.namespace):

@@ -1,6 +1,7 @@
 """Sets of named tables, the unit that jobs hand to each other."""
 
 from collections.abc import Callable, Iterator, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -47,3 +48,9 @@ def cleansed(bronze: TableSet, declared: Mapping[str, Table] = TABLES) -> TableS
         return cleanse(bronze[name], declared[name]) if name in declared else bronze[name]
 
     return TableSet(bronze.place, bronze.domains, open_table)
+
+
+def with_typed_numbers(bronze: TableSet, declared: Mapping[str, Table] = TABLES) -> TableSet:
+    """A Bronze layer of text as a Parquet extract would deliver it: numbers typed, dates still text."""
+    delivered = {name: replace(table, columns=table.delivered_types, repair=None) for name, table in declared.items()}
+    return cleansed(bronze, delivered)

@@ -86,34 +86,33 @@ class ProductSalesStream(_EnrichingJob):
 class InvoiceBalanceStream(_EnrichingJob):
     """Keep each invoice's paid amount and balance current, counting each arriving payment once.
 
-    Totals are stored for every invoice id that is paid, and headers are added as the table is read, so a
-    payment that arrives before its invoice shows up as soon as the invoice does.
+    The running totals are streaming state, and each batch upserts only the invoices whose totals it changed.
     """
 
     _SCHEMA = (
-        "invoice_id bigint, payment_count bigint, paid_amount decimal(38,2), "
-        "first_payment_at timestamp_ntz, last_payment_at timestamp_ntz"
+        "invoice_id bigint, currency string, invoice_total decimal(18,2), payment_count bigint, "
+        "paid_amount decimal(38,2), first_payment_at timestamp_ntz, last_payment_at timestamp_ntz, "
+        "balance_amount decimal(38,2), balance_state string"
     )
+    _STATES = {"outstanding": billing.IS_OUTSTANDING, "overpaid": billing.IS_OVERPAID, "balanced": billing.IS_BALANCED}
 
     def __init__(self, lake: Lake, silver: Tables) -> None:
         super().__init__(lake, "invoice_balances", "payments", silver)
-        self._totals = UpsertTable(self.spark, f"{self.root}/table", self._SCHEMA, key=["invoice_id"])
+        self._balances = UpsertTable(self.spark, f"{self.root}/table", self._SCHEMA, key=["invoice_id"])
 
     def read(self) -> DataFrame:
         """One row per known invoice that has a payment."""
-        headers = project(self.silver["invoices"], "invoice_id", "currency", invoice_total="total")
-        paid = headers.join(self._totals.read().drop("batch"), "invoice_id")
-        states = {
-            "outstanding": billing.IS_OUTSTANDING,
-            "overpaid": billing.IS_OVERPAID,
-            "balanced": billing.IS_BALANCED,
-        }
-        return derive(derive(paid, balance_amount=billing.BALANCE), balance_state=first_label(states))
+        return self._balances.read().drop("batch")
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         payments = cleanse(arrivals, self.source).dropDuplicates(["payment_id"])
-        changed = billing.payment_summary(payments).writeStream.outputMode("update")
-        return changed.foreachBatch(lambda batch, number: self._totals.commit(number, self._landed(batch)))
+        return billing.payment_summary(payments).writeStream.outputMode("update").foreachBatch(self._upsert)
+
+    def _upsert(self, batch: DataFrame, number: int) -> None:
+        totals = self._landed(batch)
+        headers = touched_by(billing.invoice_headers(self.silver["invoices"]), totals, "invoice_id")
+        balances = derive(headers.join(totals, "invoice_id"), balance_amount=billing.BALANCE)
+        self._balances.commit(number, derive(balances, balance_state=first_label(self._STATES)))
 
 
 class GradeQualityMonitor(_EnrichingJob):

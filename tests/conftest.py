@@ -1,7 +1,6 @@
 """One Spark session for all tests, and the extracts and lakes that they work on."""
 
 import os
-import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -50,6 +49,5 @@ def extracts(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> dict[
 
 
 @pytest.fixture
-def lake(spark: SparkSession, tmp_path: Path) -> Lake:
-    """An empty lake with a namespace of its own."""
-    return Lake.at(spark, str(tmp_path / "lake"), namespace=f"gold_{uuid.uuid4().hex}")
+def lake(spark: SparkSession) -> Lake:
+    return Lake.empty(spark)

@@ -57,3 +57,14 @@ def test_a_flood_of_copies_is_written_whole_by_several_tasks(spark, lake, monkey
     tables, rules = part_of(bronze_school(spark, leads=copies), "leads")
     assert values(job.quarantine(tables, lake, rules).first(), "repeat_rows kept_rows") == (132, 4)
     assert len(lake.quarantine.read("crm/leads").inputFiles()) > 2
+
+
+def test_sound_rows_that_contradict_each_other_are_all_set_aside(spark, lake):
+    customers = [{}, {}, {"customer_id": 2, "segment": "institution"}, {"customer_id": 1, "created_at": "never"}]
+    school = bronze_school(spark, customers=customers, invoices=[{}, {"customer_id": 2}])
+    tables, rules = part_of(school, "customers", "invoices")
+    summary = by_key(job.quarantine(tables, lake, rules), "table_name")
+    assert values(summary["customers"], "invalid_rows kept_rows") == (3, 1)
+    assert values(summary["invoices"], "orphan_rows kept_rows") == (1, 1)
+    conflicting = lake.quarantine.read("billing/customers").where("quarantine_reason = 'primary_key: conflict'")
+    assert sorted(row.segment for row in conflicting.collect()) == ["individual", "institution"]

@@ -1,7 +1,5 @@
 """The saved report packs hold the same rows as the reports run on their own."""
 
-from pathlib import Path
-
 import pytest
 
 from campuslake.crosscheck import statement
@@ -10,9 +8,8 @@ from tests.comparison import assert_matches_sql
 
 
 @pytest.mark.parametrize(("pack", "size"), [(kpi_report, 15), (quality_findings_report, 12)])
-def test_each_saved_report_matches_its_sql(spark, extracts, tmp_path, pack, size):
-    names = [row.report_name for row in pack(spark, extracts["awkward"], str(tmp_path)).collect()]
+def test_each_saved_report_matches_its_sql(spark, extracts, lake, pack, size):
+    names = [row.report_name for row in pack(spark, extracts["awkward"], lake).collect()]
     assert len(names) == size
     for name in names:
-        saved = spark.read.parquet(str(Path(tmp_path, "reports", name)))
-        assert_matches_sql(saved, statement(name), extracts["awkward"])
+        assert_matches_sql(lake.reports.read(name), statement(name), extracts["awkward"])
