@@ -184,7 +184,8 @@ def insights(
     enrollments: DataFrame, invoices: DataFrame, subscriptions: DataFrame, leads: DataFrame, students: DataFrame
 ) -> DataFrame:
     """Six headline findings, each with its figure and a sentence for a management summary."""
-    grade_of = "max(if({}has_active_subscription, average_grade, NULL))".format
+    grade_with = "max(average_grade) FILTER (WHERE has_active_subscription)"
+    grade_without = "max(average_grade) FILTER (WHERE NOT has_active_subscription)"
     return union_all(
         [
             _insight(
@@ -227,7 +228,7 @@ def insights(
             _insight(
                 "student_360",
                 grade_by_subscription(students),
-                value=f"{grade_of('')} - {grade_of('NOT ')}",
+                value=f"{grade_with} - {grade_without}",
                 shown=as_decimal("metric_value"),
                 sentence="Mean grades with and without an active subscription differ by %s points, "
                 "which shows an association and not a cause.",

@@ -39,6 +39,12 @@ DASHBOARD = (
         measures_of("subscription_portfolio"),
         by=["student_360.student_country"],
     ),
+    Slice(
+        "dollar_billing_by_student_segment",
+        ["total_invoices", "invoiced_amount", "overdue_invoice_rate", "total_students"],
+        by=["student_360.customer_segment"],
+        filters={"invoice_financial.currency": ["USD"]},
+    ),
     Slice("opportunities_by_industry", measures_of("crm_opportunity"), by=["crm_opportunity.industry"]),
     Slice("leads_by_source", measures_of("crm_lead"), by=["crm_lead.lead_source"]),
     Slice("students_by_segment", measures_of("student_360"), by=["student_360.customer_segment"]),

@@ -10,6 +10,7 @@ from campuslake.operators.frames import derive, project, summarise
 from campuslake.operators.joins import lookup
 from campuslake.sources.tables import Tables
 
+# The mart's published columns, in order.
 COLUMNS = """
     enrollment_id student_id customer_id
     course_id course_code course_name department credits professor_id professor_name

@@ -9,6 +9,7 @@ from campuslake.operators.frames import derive, project, summarise
 from campuslake.operators.joins import attach_summary, lookup
 from campuslake.sources.tables import Tables
 
+# The marts' published columns, in order.
 INVOICE_COLUMNS = """
     invoice_id customer_id student_id customer_segment customer_country
     issued_at due_at invoice_status currency invoice_total

@@ -10,6 +10,7 @@ from campuslake.operators.frames import derive, project, summarise
 from campuslake.operators.joins import attach_summary
 from campuslake.sources.tables import Tables
 
+# The mart's published columns, in order.
 OPPORTUNITY_COLUMNS = """
     opportunity_id opportunity_name
     account_id account_name industry account_country account_annual_revenue account_employees

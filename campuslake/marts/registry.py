@@ -140,7 +140,7 @@ def lookup_keys(silver: Tables, marts: Iterable[Mart]) -> dict[str, Key]:
     keys = {}
     for name in dict.fromkeys(name for mart in marts for name in mart.lookup_keys):
         table, column = name.split(".")
-        keys[name] = Key(silver[table].where(f"{column} IS NOT NULL"), [column])
+        keys[name] = Key.of_join(silver[table], column)
     return keys
 
 

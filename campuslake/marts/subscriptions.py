@@ -8,6 +8,7 @@ from campuslake.marts.dimensions import with_customer, with_product
 from campuslake.operators.frames import project
 from campuslake.sources.tables import Tables
 
+# The mart's published columns, in order.
 COLUMNS = """
     subscription_id customer_id student_id is_student_customer
     customer_segment customer_country customer_created_at

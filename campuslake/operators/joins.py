@@ -43,9 +43,9 @@ def checked_lookup(
     rows: DataFrame, dimension: DataFrame, key: str, cardinality: Cardinality = "many_to_one"
 ) -> DataFrame:
     """A ``lookup`` that first raises if a key repeats where it must not, even an unmatched one."""
-    unique = {"right": Key(dimension, [key])}
+    unique = {"right": Key.of_join(dimension, key)}
     if cardinality == "one_to_one":
-        unique["left"] = Key(rows, [key])
+        unique["left"] = Key.of_join(rows, key)
     if repeats := repeated_keys(unique):
         sides = ", ".join(f"{surplus} surplus row(s) on the {side}" for side, surplus in repeats.items())
         raise RepeatedKeyError(f"The join on {key} is not {cardinality}: {sides}")

@@ -14,6 +14,8 @@ from campuslake.functions.logic import any_of
 from campuslake.functions.quoting import quoted
 from campuslake.operators.frames import derive, project, summarise, union_all
 
+COPIES = "_copies"
+
 _WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 
@@ -23,6 +25,11 @@ class Key(NamedTuple):
     frame: DataFrame
     columns: Sequence[str]
 
+    @classmethod
+    def of_join(cls, frame: DataFrame, column: str) -> "Key":
+        """A join column. Its nulls match nothing, so they are left out and may repeat."""
+        return cls(frame.where(f"{quoted(column)} IS NOT NULL"), [column])
+
 
 class Link(NamedTuple):
     """A column of ``child`` that should hold values of a column of ``parent``."""
@@ -74,15 +81,21 @@ def _pack(key: Key, position: int) -> DataFrame:
 
 
 def repeated_keys(keys: Mapping[str, Key]) -> dict[str, int]:
-    """The surplus rows of each named key that repeats. Null keys match nothing, so they may repeat."""
+    """The surplus rows of each named key that repeats, nulls being equal. Runs one job for all of them."""
     if not keys:
         return {}
     names = list(keys)
-    filled = [Key(frame.dropna(subset=list(columns)), columns) for frame, columns in keys.values()]
-    repeated = key_counts(filled).where("duplicated_rows > 0").collect()
+    repeated = key_counts(list(keys.values())).where("duplicated_rows > 0").collect()
     return {names[row.position]: row.duplicated_rows for row in sorted(repeated)}
 
 
+def with_copy_counts(frame: DataFrame, may_repeat: bool = True) -> DataFrame:
+    """The distinct rows with their number of ``COPIES``. Rows that are known not to repeat are not shuffled."""
+    if may_repeat:
+        return summarise(frame, *map(quoted, frame.columns), **{COPIES: "count(*)"})
+    return derive(frame, **{COPIES: "1L"})
+
+
 def reference_counts(links: Sequence[Link]) -> DataFrame:
     """One row per ``position`` in ``links`` and value of the child column, null included.
 

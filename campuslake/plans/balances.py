@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from campuslake.functions.logic import first_label
 from campuslake.functions.numbers import total, total_amount
 from campuslake.marts.billing import BALANCE, IS_OUTSTANDING
 from campuslake.operators.frames import derive, project, summarise, union_all
@@ -62,10 +63,6 @@ class InvoiceBalances:
         """One row per invoice, with what the latest load did to it in ``last_change``."""
         latest = max(self._accounts.batches(), default=0)
         invoices = derive(self._accounts.read().where("issued_in_load IS NOT NULL"), balance_amount=BALANCE)
-        return project(
-            invoices,
-            *"invoice_id currency invoice_total payment_count paid_amount balance_amount".split(),
-            is_outstanding=IS_OUTSTANDING,
-            last_change=f"CASE {latest}L WHEN issued_in_load THEN 'inserted' "
-            "WHEN batch THEN 'updated' ELSE 'unchanged' END",
-        )
+        changes = {"inserted": f"issued_in_load = {latest}", "updated": f"batch = {latest}"}
+        flagged = derive(invoices, is_outstanding=IS_OUTSTANDING, last_change=first_label(changes, "unchanged"))
+        return flagged.drop("issued_in_load", "batch")

@@ -36,7 +36,14 @@ def build_bronze(raw_root: str, lake: Lake, *, strict: bool = True) -> DataFrame
     )
     shapes = project(
         tally(probes, "domain string, table_name string, raw_rows bigint, raw_columns bigint, bronze_columns bigint"),
-        *"domain table_name raw_rows raw_columns bronze_rows bronze_columns null_cells text_length".split(),
+        "domain",
+        "table_name",
+        "raw_rows",
+        "raw_columns",
+        "bronze_rows",
+        "bronze_columns",
+        "null_cells",
+        "text_length",
         is_valid="raw_rows = bronze_rows AND raw_columns = bronze_columns",
     )
     report = lake.reports.write(REPORT, shapes)

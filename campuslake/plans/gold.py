@@ -116,9 +116,10 @@ def publish_mart(
 
 def _rows_and_keys(table: DataFrame, key: str) -> tuple[int, int]:
     """The number of rows and of distinct non-null keys."""
-    for counts in key_counts([Key(table, [key])]).collect():
-        return counts.row_count, counts.row_count - counts.duplicated_rows - min(counts.null_rows, 1)
-    return 0, 0
+    counts = key_counts([Key(table, [key])]).first()
+    if counts is None:
+        return 0, 0
+    return counts.row_count, counts.row_count - counts.duplicated_rows - min(counts.null_rows, 1)
 
 
 def publication_summary(spark: SparkSession, publications: Iterable[Publication]) -> DataFrame:

@@ -71,5 +71,4 @@ class CustomerHistory:
 
     def read(self) -> DataFrame:
         """Every version, with ``is_current`` for those that are still open."""
-        columns = "version_key customer_id segment running_subscriptions valid_from valid_to".split()
-        return project(self._versions.read(), *columns, is_current="valid_to IS NULL")
+        return derive(self._versions.read().drop("batch"), is_current="valid_to IS NULL")

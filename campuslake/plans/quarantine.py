@@ -11,19 +11,19 @@ from campuslake.model import Table
 from campuslake.operators.cleansing import cleanse
 from campuslake.operators.frames import derive, project, summarise
 from campuslake.operators.joins import lookup
-from campuslake.operators.keys import Key, repeated_keys
+from campuslake.operators.keys import COPIES, Key, repeated_keys, with_copy_counts
 from campuslake.operators.tally import EVERY_ROW, Probe, tally
 from campuslake.quality.rules import RULES, ForeignKey, PrimaryKey, RowRule, Rule, of_kind
 from campuslake.runtime import checkpointed, concurrently
 from campuslake.sources.lake import Lake
-from campuslake.sources.tables import Tables, TableSet
+from campuslake.sources.tables import Tables, TableSet, cleansed
 
 STAGES = ("repeat", "invalid", "orphan")
 
 # The most copies of one row that are spelled out in one piece.
 COPIES_PER_CHUNK = 100_000
 
-_HAS_COPY_ASIDE = "_stage IS NOT NULL OR _copies > 1"
+_HAS_COPY_ASIDE = f"_stage IS NOT NULL OR {COPIES} > 1"
 
 
 def quarantine(bronze: TableSet, lake: Lake, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -36,11 +36,16 @@ def quarantine(bronze: TableSet, lake: Lake, rules: Sequence[Rule] = RULES) -> D
     """
     blocking = [rule for rule in rules if rule.severity == "blocking"]
     keys = {rule.table: rule.columns for rule in of_kind(PrimaryKey, blocking)}
+    typed = cleansed(bronze, lake.declared)
+    repeating = repeated_keys({name: Key(typed[name], key) for name, key in keys.items()})
     judged: dict[str, DataFrame] = {}
     kept: dict[str, DataFrame] = {}
 
     def verdicts(name: str) -> DataFrame:
-        return _judged(bronze[name], lake.declared.get(name), [rule for rule in blocking if rule.table == name], kept)
+        own_rules = [rule for rule in blocking if rule.table == name]
+        rows = with_copy_counts(bronze[name], may_repeat=name in repeating or name not in keys)
+        rows = _with_own_defects(rows, lake.declared.get(name), own_rules)
+        return _with_orphans(rows, typed[name], of_kind(ForeignKey, own_rules), kept)
 
     def settle(name: str, rows: DataFrame) -> None:
         judged[name] = checkpointed(derive(rows, _delivered=f"if({_HAS_COPY_ASIDE}, _delivered, NULL)"))
@@ -48,7 +53,7 @@ def quarantine(bronze: TableSet, lake: Lake, rules: Sequence[Rule] = RULES) -> D
 
     for names in _parents_first(bronze, blocking):
         concurrently(lake.spark, lambda name: settle(name, verdicts(name)), names)
-        for name in repeated_keys({name: Key(kept[name], keys[name]) for name in names if name in keys}):
+        for name in repeated_keys({name: Key(kept[name], keys[name]) for name in names if name in repeating}):
             settle(name, _without_key_conflicts(verdicts(name), keys[name]))
     aside = lake.quarantine.write_all(TableSet(bronze.place, bronze.domains, lambda name: _aside(judged[name])))
 
@@ -71,40 +76,33 @@ def _parents_first(tables: Tables, rules: Sequence[Rule]) -> list[tuple[str, ...
     return groups
 
 
-def _judged(delivered: DataFrame, table: Table | None, rules: Sequence[Rule], parents: Tables) -> DataFrame:
-    """One row per distinct row, in Silver form, with its ``_delivered`` values and its number of ``_copies``.
-
-    ``_stage`` and ``_reason`` say why the row is rejected, and are null if it is sound.
-    """
-    columns = [quoted(column) for column in delivered.columns]
+def _with_own_defects(distinct_rows: DataFrame, table: Table | None, rules: Sequence[Rule]) -> DataFrame:
+    """The rows in Silver form, with their ``_delivered`` values and the first rule that makes them ``_invalid``."""
     breaches = {"bronze": {}, "silver": {}}
     for rule in of_kind(PrimaryKey, rules):
         breaches["silver"][f"{rule.name}: null"] = any_of(f"{quoted(part)} IS NULL" for part in rule.columns)
     for rule in of_kind(RowRule, rules):
         breaches[rule.layer][f"{rule.name}: {rule.column}"] = rule.violation
 
-    rows = derive(
-        summarise(delivered, *columns, _copies="count(*)"),
-        _delivered=f"struct({', '.join(columns)})",
-        _invalid=first_label(breaches["bronze"]),
-    )
-    typed = delivered
-    if table:
-        rows, typed = cleanse(rows, table), cleanse(delivered, table)
-    rows = derive(rows, _invalid=f"coalesce(_invalid, {first_label(breaches['silver'])})")
+    delivered = ", ".join(quoted(column) for column in distinct_rows.columns if column != COPIES)
+    rows = derive(distinct_rows, _delivered=f"struct({delivered})", _invalid=first_label(breaches["bronze"]))
+    rows = cleanse(rows, table) if table else rows
+    return derive(rows, _invalid=f"coalesce(_invalid, {first_label(breaches['silver'])})")
 
+
+def _with_orphans(rows: DataFrame, silver: DataFrame, references: Sequence[ForeignKey], kept: Tables) -> DataFrame:
+    """Add the ``_stage`` and ``_reason`` for which a row is rejected; both are null if it is sound."""
     orphaned = {}
-    for number, rule in enumerate(of_kind(ForeignKey, rules)):
+    for number, rule in enumerate(references):
         column, found = quoted(rule.column), f"_found_{number}"
-        rows = lookup(rows, project(parents[rule.parent], column, **{found: "true"}), rule.column, keys_like=typed)
+        rows = lookup(rows, project(kept[rule.parent], column, **{found: "true"}), rule.column, keys_like=silver)
         excused = f"{column} IS NULL" if rule.allow_nulls else "false"
         orphaned[f"{rule.name}: {rule.column}"] = f"{found} IS NULL AND NOT {excused}"
-
     return project(
         derive(rows, _reason=f"coalesce(_invalid, {first_label(orphaned)})"),
-        *map(quoted, typed.columns),
+        *map(quoted, silver.columns),
         "_delivered",
-        "_copies",
+        COPIES,
         "_reason",
         _stage=first_label({"invalid": "_invalid IS NOT NULL", "orphan": "_reason IS NOT NULL"}),
     )
@@ -122,22 +120,22 @@ def _without_key_conflicts(judged: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _kept(judged: DataFrame) -> DataFrame:
-    return judged.where("_stage IS NULL").drop("_copies", "_reason", "_stage", "_delivered")
+    return judged.where("_stage IS NULL").drop(COPIES, "_reason", "_stage", "_delivered")
 
 
 def _aside(judged: DataFrame) -> DataFrame:
     """Every copy of every row that is not kept. A flood of copies is spelled out in chunks by many tasks."""
-    rows = judged.where(_HAS_COPY_ASIDE).select("_delivered", "_copies", "_stage", "_reason")
+    rows = judged.where(_HAS_COPY_ASIDE).select("_delivered", COPIES, "_stage", "_reason")
     first_chunks = derive(rows, _chunk="0L")
     later_chunks = derive(
-        rows.where(f"_copies > {COPIES_PER_CHUNK}"),
-        _chunk=f"explode(sequence(1L, (_copies - 1) div {COPIES_PER_CHUNK}))",
+        rows.where(f"{COPIES} > {COPIES_PER_CHUNK}"),
+        _chunk=f"explode(sequence(1L, ({COPIES} - 1) div {COPIES_PER_CHUNK}))",
     ).repartition(judged.sparkSession.sparkContext.defaultParallelism, "_chunk", "_delivered")
 
     start = f"_chunk * {COPIES_PER_CHUNK}"
     copies = derive(
         first_chunks.unionByName(later_chunks),
-        _copy=f"explode(sequence({start} + 1, least({start} + {COPIES_PER_CHUNK}, _copies)))",
+        _copy=f"explode(sequence({start} + 1, least({start} + {COPIES_PER_CHUNK}, {COPIES})))",
     )
     return project(
         copies.where("_copy > 1 OR _stage IS NOT NULL"),

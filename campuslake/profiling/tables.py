@@ -1,16 +1,18 @@
 """Profiles with one row per table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DataType, NumericType, StringType
 
-from campuslake.functions.quoting import quoted
 from campuslake.operators.frames import label_counts, project, summarise, union_all
+from campuslake.operators.keys import COPIES, Key, repeated_keys, with_copy_counts
 from campuslake.operators.tally import EVERY_ROW, Probe, null_cells, tally
 from campuslake.sources.raw import file_manifest, raw_tables
 from campuslake.sources.tables import TableSet
 
 BYTES_PER_MB = 1_048_576
 
+_SHAPE = ("domain", "table_name", "row_count", "column_count")
+
 
 def shapes(tables: TableSet) -> DataFrame:
     """The ``row_count`` and ``column_count`` of each table."""
@@ -19,34 +21,46 @@ def shapes(tables: TableSet) -> DataFrame:
         for name, frame in tables.items()
     )
     counts = tally(probes, "domain string, table_name string, column_count bigint")
-    return counts.selectExpr("domain", "table_name", "row_count", "column_count")
+    return counts.selectExpr(*_SHAPE)
 
 
 def dataset_profile(tables: TableSet) -> DataFrame:
-    """Each table's shape, nulls, fully repeated rows and kinds of column, and whether it needs attention."""
-    distinct_rows, labels = [], []
-    for position, (name, frame) in enumerate(tables.items()):
-        groups = summarise(frame, *map(quoted, frame.columns), row_copies="count(*)")
-        distinct_rows.append(project(groups, "row_copies", position=str(position), nulls=null_cells(frame)))
-        kinds = [column.dataType for column in frame.schema]
-        numeric, text = (sum(isinstance(kind, family) for kind in kinds) for family in (NumericType, StringType))
-        labels.append((tables.domains[name], name, len(kinds), numeric, text))
+    """Each table's shape, nulls, fully repeated rows and kinds of column, and whether it needs attention.
 
+    Rows can only repeat if their first column does. That is cheap to check and spares most tables the shuffle.
+    """
+    may_repeat = repeated_keys({name: Key(frame, frame.columns[:1]) for name, frame in tables.items()})
+    distinct_rows = (
+        project(with_copy_counts(frame, name in may_repeat), COPIES, position=str(position), nulls=null_cells(frame))
+        for position, (name, frame) in enumerate(tables.items())
+    )
     counts = summarise(
         union_all(distinct_rows),
         "position",
-        row_count="sum(row_copies)",
-        null_cells="sum(nulls * row_copies)",
-        duplicate_rows="sum(row_copies - 1)",
+        row_count=f"sum({COPIES})",
+        null_cells=f"sum(nulls * {COPIES})",
+        duplicate_rows=f"sum({COPIES} - 1)",
     )
+    labels = [
+        (tables.domains[name], name, len(rows.columns), _columns_of(rows, NumericType), _columns_of(rows, StringType))
+        for name, rows in tables.items()
+    ]
     schema = "domain string, table_name string, column_count bigint, numeric_columns bigint, text_columns bigint"
     return project(
         label_counts(counts, labels, schema),
-        *"domain table_name row_count column_count null_cells duplicate_rows numeric_columns text_columns".split(),
+        *_SHAPE,
+        "null_cells",
+        "duplicate_rows",
+        "numeric_columns",
+        "text_columns",
         has_findings="null_cells > 0 OR duplicate_rows > 0",
     )
 
 
+def _columns_of(frame: DataFrame, family: type[DataType]) -> int:
+    return sum(isinstance(column.dataType, family) for column in frame.schema)
+
+
 def delivery_inventory(spark: SparkSession, raw_root: str) -> DataFrame:
     """Each delivered CSV table with its shape and size on disk, beside the totals of the delivery."""
     sizes = summarise(
