@@ -4,6 +4,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,17 +14,27 @@ from campuslake.errors import DataError, MissingTableError, MixedCurrencyError
 from campuslake.marts.registry import MARTS
 from campuslake.model import TABLES, with_text_keys
 from campuslake.plans import gold, reports
+from campuslake.plans.balances import InvoiceBalances
 from campuslake.plans.bronze import build_bronze
+from campuslake.plans.history import CustomerHistory, customer_snapshot
 from campuslake.plans.quarantine import quarantine
 from campuslake.plans.refresh import layer_contents, refresh_lake
 from campuslake.plans.silver import build_silver, cleansing_summary
 from campuslake.runtime import build_session
 from campuslake.sources.database import Database
+from campuslake.sources.extract import silver_tables
 from campuslake.sources.lake import Lake
 from campuslake.sources.tables import with_typed_numbers
+from campuslake.streaming.jobs import GradeQualityMonitor, InvoiceBalanceStream, ProductSalesStream, SilverStream
 
 Job = Callable[[Lake, argparse.Namespace], DataFrame]
 
+STREAMS = {
+    "product_sales": ProductSalesStream,
+    "invoice_balances": InvoiceBalanceStream,
+    "grade_quality": GradeQualityMonitor,
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one job and print its summary."""
@@ -82,6 +93,33 @@ def _kpis(lake: Lake, _: argparse.Namespace) -> DataFrame:
     return reports.save_kpis(lake.marts(), lake.silver.tables(), lake.reports)
 
 
+def _dashboard(lake: Lake, _: argparse.Namespace) -> DataFrame:
+    return reports.save_dashboard(lake.marts(), lake.silver.tables(), lake.reports)
+
+
+def _scores(lake: Lake, _: argparse.Namespace) -> DataFrame:
+    return reports.save_scores(lake.marts(), lake.reports)
+
+
+def _balances(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    load, balances = silver_tables(lake.spark, options.extract), InvoiceBalances(lake.spark, f"{lake.root}/balances")
+    balances.merge(options.load, load["invoices"], load["payments"])
+    return balances.read().groupBy("last_change").count()
+
+
+def _history(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    history = CustomerHistory(lake.spark, f"{lake.root}/history")
+    history.merge(customer_snapshot(lake.bronze.tables(), options.day), options.day)
+    return history.read().groupBy("is_current").count()
+
+
+def _stream(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    name = options.table
+    job = STREAMS[name](lake, lake.silver.tables()) if name in STREAMS else SilverStream(lake, name)
+    job.start(options.inbox, interval=options.interval).awaitTermination()
+    return job.read().groupBy().count()
+
+
 def _measure(lake: Lake, options: argparse.Namespace) -> DataFrame:
     return slicing.evaluate(lake.marts(), options.measures, options.by, dict(options.where))
 
@@ -98,16 +136,17 @@ def _filter(text: str) -> tuple[str, list[str]]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common, raw, mode, database = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    common, raw, mode, keys, database = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     common.add_argument("--lake", required=True, help="root of all written layers and reports")
     common.add_argument("--namespace", default="gold", help="catalog namespace of the marts (default: gold)")
-    common.add_argument("--text-keys", action="store_true", help="keep ids as text instead of reading them as numbers")
     common.add_argument("--show", type=int, default=100, metavar="ROWS", help="rows to print (default: 100)")
     raw.add_argument("--raw", required=True, help="root of the delivered CSV files")
     mode.add_argument("--report", dest="strict", action="store_false", help="record failed checks and go on")
+    keys.add_argument("--text-keys", action="store_true", help="keep ids as text instead of reading them as numbers")
     database.add_argument("--database", action="store_true", help="also load the marts into PostgreSQL")
 
     parser = argparse.ArgumentParser(prog="campuslake", description="Build and query the lake.")
+    parser.set_defaults(text_keys=False)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, job: Job, summary: str, *groups: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -115,18 +154,33 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    command("refresh", _refresh, "rebuild all layers, or resume a stopped rebuild", raw, mode, database)
-    command("discover", _discover, "profile a delivery without loading it", raw)
+    command("refresh", _refresh, "rebuild all layers, or resume a stopped rebuild", raw, mode, keys, database)
     command("bronze", _bronze, "copy the CSV files to Bronze", raw, mode)
-    command("silver", _silver, "cleanse Bronze into Silver and run the quality gate", mode)
-    command("quarantine", _quarantine, "build Silver from only the rows that pass the gate")
+    command("silver", _silver, "cleanse Bronze into Silver and run the quality gate", mode, keys)
+    command("quarantine", _quarantine, "build Silver from only the rows that pass the gate", keys)
     marts = command("gold", _gold, "build, audit and publish marts from Silver", mode, database)
     marts.add_argument("--marts", nargs="+", choices=MARTS, default=list(MARTS), metavar="MART", help="default: all")
+
+    command("discover", _discover, "profile a delivery without loading it", raw)
     command("inventory", _inventory, "tell which marts are published and complete")
-    command("findings", _findings, "save the reports on source quality")
+    command("findings", _findings, "save the reports on source quality", keys)
     command("kpis", _kpis, "save the KPI reports of the published marts")
+    command("dashboard", _dashboard, "save the tables behind the dashboard")
+    command("scores", _scores, "save lead conversion and dropout scores")
     measure = command("measure", _measure, "evaluate dashboard measures on the published marts")
     measure.add_argument("measures", nargs="+", choices=MEASURES, metavar="MEASURE")
     measure.add_argument("--by", nargs="+", default=[], metavar="MART.COLUMN")
     measure.add_argument("--where", nargs="+", default=[], type=_filter, metavar="MART.COLUMN=A,B")
+
+    balances = command("balances", _balances, "merge a load of invoices and payments into the balance table")
+    balances.add_argument("--extract", required=True, help="folder with invoices.parquet and payments.parquet")
+    balances.add_argument("--load", required=True, type=int, help="number of the load; each is higher than the last")
+    history = command("history", _history, "merge the customers' state on a day into their history")
+    history.add_argument("--day", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    stream = command("stream", _stream, "keep a table current from arriving Parquet files")
+    stream.add_argument(
+        "table", choices=[*STREAMS, *TABLES], metavar="TABLE", help=f"{', '.join(STREAMS)}, or a Silver table"
+    )
+    stream.add_argument("--inbox", required=True, help="folder in which the files arrive")
+    stream.add_argument("--interval", help='keep running, such as every "1 minute" (default: stop when caught up)')
     return parser

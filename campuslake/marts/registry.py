@@ -47,7 +47,7 @@ class Mart:
             **{control.name: total(control.column) for control in controls},
             **self.checks.informational,
         )
-        grain = summarise(key_counts([Key(rows, [self.key])]), **self._grain_counters)
+        grain = summarise(key_counts({0: Key(rows, [self.key])}), **self._grain_counters)
         expected = [summarise(silver[self.grain], expected_rows="count(*)")]
         expected += [summarise(c.source_rows(silver), **{c.expectation: "count(*)"}) for c in controls]
         return project(
@@ -151,6 +151,6 @@ def lookup_key_report(silver: Tables) -> DataFrame:
         (*name.split("."), ", ".join(mart.name for mart in MARTS.values() if name in mart.lookup_keys))
         for name in keys
     ]
-    counts = key_counts(list(keys.values())).drop("null_rows")
+    counts = key_counts(dict(enumerate(keys.values()))).drop("null_rows")
     report = label_counts(counts, labels, "table_name string, column_name string, marts string")
     return derive(report, is_valid="duplicated_rows = 0")

@@ -71,7 +71,10 @@ def lacking_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 def touched_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large table, unique by key, whose key occurs in a batch of changes.
 
-    The batch is counted first. If it is small its keys are broadcast, so the table is scanned but not shuffled.
+    The batch is measured first. Its range of keys lets the scan skip the files that hold only older ids, and if it is
+    small its keys are broadcast, so that the table is not shuffled.
     """
-    keys = batch.select(key)
-    return table.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEY_LIMIT else keys.distinct(), key, "left_semi")
+    keys = batch.select(key).dropna()
+    size, lowest, highest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
+    in_range = table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    return in_range.join(F.broadcast(keys) if size <= BROADCAST_KEY_LIMIT else keys.distinct(), key, "left_semi")

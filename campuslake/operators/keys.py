@@ -1,18 +1,23 @@
 """Exact counts of repeated keys and of references without a parent.
 
-Both are aggregations rather than joins or windows: each task first collapses its own rows, so a key that
-holds a third of a table costs one row per task in the shuffle. Keys of the same type share that shuffle.
+Both are aggregations rather than joins or windows: each task first collapses its own rows, so a key that holds a
+third of a table costs one row per task in the shuffle. Keys of the same type share that shuffle, and results are
+told apart by the ``position`` under which the caller listed them.
+
+Whole-number keys are packed as a block of 64 consecutive values and one bit within that block. Serial ids then
+shrink up to 64-fold before the shuffle, and scattered ids cost no more rows than they would unpacked.
 """
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from campuslake.functions.logic import any_of
 from campuslake.functions.quoting import quoted
-from campuslake.operators.frames import derive, project, summarise, union_all
+from campuslake.operators.frames import derive, literal_table, project, summarise, union_all
+from campuslake.operators.skew import is_small
 
 COPIES = "_copies"
 
@@ -39,21 +44,35 @@ class Link(NamedTuple):
     parent: DataFrame
     parent_column: str
 
+    @property
+    def kind(self) -> str:
+        """The type in which the two columns are compared: their own, or text if they differ."""
+        own = dict(self.child.dtypes)[self.child_column]
+        return own if own == dict(self.parent.dtypes)[self.parent_column] else "string"
+
+    @property
+    def sides(self) -> list[tuple[DataFrame, str, bool]]:
+        """Each side's frame and quoted column, and whether it is the child."""
+        return [(self.child, quoted(self.child_column), True), (self.parent, quoted(self.parent_column), False)]
+
 
-def key_counts(keys: Sequence[Key]) -> DataFrame:
-    """``row_count``, ``null_rows`` and ``duplicated_rows`` by ``position`` in ``keys``.
+def key_counts(keys: Mapping[int, Key]) -> DataFrame:
+    """``row_count``, ``null_rows`` and ``duplicated_rows`` by ``position``. Empty frames give no row.
 
-    A row is null if any key part is. Duplicates are the rows beyond the first of each key, nulls being
-    equal. Empty frames give no row.
+    A row is null if any key part is. Duplicates are the rows beyond the first of each key, nulls being equal.
     """
     by_type = defaultdict(list)
-    for position, key in enumerate(keys):
-        packed = _pack(key, position)
-        by_type[tuple(packed.dtypes)].append(packed)
+    for position, (frame, columns) in keys.items():
+        kinds = tuple(dict(frame.dtypes)[column] for column in columns)
+        parts, bit = [quoted(column) for column in columns], "1L"
+        if kinds[-1] in _WHOLE_TYPES:
+            parts[-1], bit = _block(parts[-1]), _bit(parts[-1])
+        numbered = {f"part_{number}": part for number, part in enumerate(parts)}
+        by_type[kinds].append(project(frame, position=str(position), bit=bit, **numbered))
 
     blocks = []
-    for frames in by_type.values():
-        parts = [name for name in frames[0].columns if name.startswith("part_")]
+    for kinds, frames in by_type.items():
+        parts = [f"part_{number}" for number in range(len(kinds))]
         grouped = summarise(union_all(frames), "position", *parts, held="count(*)", bits="bit_or(bit)")
         has_null = any_of(f"{part} IS NULL" for part in parts)
         blocks.append(project(grouped, "position", "held", "bits", has_null=has_null))
@@ -66,26 +85,12 @@ def key_counts(keys: Sequence[Key]) -> DataFrame:
     )
 
 
-def _pack(key: Key, position: int) -> DataFrame:
-    """Split a whole-number last key part into a block of 64 values and one bit within that block.
-
-    Serial ids then shrink up to 64-fold before the shuffle, and scattered ids cost no more rows than before.
-    """
-    *parts, last = map(quoted, key.columns)
-    bit = "1L"
-    if dict(key.frame.dtypes)[key.columns[-1]] in _WHOLE_TYPES:
-        bit = f"shiftleft(1L, CAST(coalesce({last}, 0) & 63 AS int))"
-        last = f"shiftright(CAST({last} AS bigint), 6)"
-    columns = {f"part_{number}": part for number, part in enumerate([*parts, last])}
-    return project(key.frame, position=str(position), bit=bit, **columns)
-
-
 def repeated_keys(keys: Mapping[str, Key]) -> dict[str, int]:
     """The surplus rows of each named key that repeats, nulls being equal. Runs one job for all of them."""
     if not keys:
         return {}
     names = list(keys)
-    repeated = key_counts(list(keys.values())).where("duplicated_rows > 0").collect()
+    repeated = key_counts(dict(enumerate(keys.values()))).where("duplicated_rows > 0").collect()
     return {names[row.position]: row.duplicated_rows for row in sorted(repeated)}
 
 
@@ -96,23 +101,17 @@ def with_copy_counts(frame: DataFrame, may_repeat: bool = True) -> DataFrame:
     return derive(frame, **{COPIES: "1L"})
 
 
-def reference_counts(links: Sequence[Link]) -> DataFrame:
-    """One row per ``position`` in ``links`` and value of the child column, null included.
+def reference_counts(links: Mapping[int, Link]) -> DataFrame:
+    """One row per ``position`` and value of the child column, null included.
 
     ``value`` is the value as text, ``child_rows`` its frequency, and ``has_parent`` tells whether the parent
     holds it. Null, marked by ``is_null``, has no parent.
     """
     by_type = defaultdict(list)
-    for position, link in enumerate(links):
-        kind = dict(link.child.dtypes)[link.child_column]
-        if kind != dict(link.parent.dtypes)[link.parent_column]:
-            kind = "string"
-        for frame, column, is_child in (
-            (link.child, link.child_column, "true"),
-            (link.parent, link.parent_column, "false"),
-        ):
-            value = f"CAST({quoted(column)} AS {kind})"
-            by_type[kind].append(project(frame, position=str(position), value=value, is_child=is_child))
+    for position, link in links.items():
+        for frame, column, is_child in link.sides:
+            value = f"CAST({column} AS {link.kind})"
+            by_type[link.kind].append(project(frame, position=str(position), value=value, is_child=str(is_child)))
 
     matches = []
     for frames in by_type.values():
@@ -125,3 +124,61 @@ def reference_counts(links: Sequence[Link]) -> DataFrame:
         )
         matches.append(derive(grouped, is_null="value IS NULL", value="string(value)"))
     return union_all(matches).where("child_rows > 0")
+
+
+def unmatched_counts(links: Mapping[int, Link]) -> DataFrame:
+    """``child_rows``, ``null_rows`` and the non-null ``unmatched_rows`` without a parent, by ``position``.
+
+    Large whole-number links are first compared block by block, in a job of its own. That is enough wherever the
+    values of each block are all present or all missing, as in a sound delivery. The rest go value by value.
+    """
+    packable = {at: link for at, link in links.items() if link.kind in _WHOLE_TYPES and not is_small(link.child)}
+    settled = {row.position: row for row in _settled_by_block(packable)} if packable else {}
+    unsettled = {position: link for position, link in links.items() if position not in settled}
+
+    counts = [_link_totals(reference_counts(unsettled))] if unsettled else []
+    if settled:
+        spark = packable[min(settled)].child.sparkSession
+        schema = "position int, child_rows bigint, null_rows bigint, unmatched_rows bigint"
+        counts.append(literal_table(spark, settled.values(), schema))
+    return union_all(counts)
+
+
+def _settled_by_block(links: Mapping[int, Link]) -> list[Row]:
+    """The totals of those links in which no block mixes present and missing values."""
+    packed = union_all(
+        project(frame, position=str(position), block=_block(column), bit=_bit(column), is_child=str(is_child))
+        for position, link in links.items()
+        for frame, column, is_child in link.sides
+    )
+    wanted, present = "bit_or(if(is_child, bit, 0))", "bit_or(if(is_child, 0, bit))"
+    blocks = summarise(
+        packed,
+        "position",
+        "block",
+        child_rows="count_if(is_child)",
+        is_null="block IS NULL",
+        has_parent=f"({wanted} & {present}) != 0",
+        lacks_parent=f"({wanted} & ~{present}) != 0",
+    )
+    totals = _link_totals(blocks, is_mixed="bool_or(has_parent AND lacks_parent)")
+    return totals.where("NOT is_mixed").drop("is_mixed").collect()
+
+
+def _link_totals(matches: DataFrame, **further: str) -> DataFrame:
+    return summarise(
+        matches,
+        "position",
+        child_rows="sum(child_rows)",
+        null_rows="sum(if(is_null, child_rows, 0))",
+        unmatched_rows="sum(if(is_null OR has_parent, 0, child_rows))",
+        **further,
+    )
+
+
+def _block(number: str) -> str:
+    return f"shiftright(CAST({number} AS bigint), 6)"
+
+
+def _bit(number: str) -> str:
+    return f"shiftleft(1L, CAST(coalesce({number}, 0) & 63 AS int))"

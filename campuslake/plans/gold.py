@@ -116,7 +116,7 @@ def publish_mart(
 
 def _rows_and_keys(table: DataFrame, key: str) -> tuple[int, int]:
     """The number of rows and of distinct non-null keys."""
-    counts = key_counts([Key(table, [key])]).first()
+    counts = key_counts({0: Key(table, [key])}).first()
     if counts is None:
         return 0, 0
     return counts.row_count, counts.row_count - counts.duplicated_rows - min(counts.null_rows, 1)

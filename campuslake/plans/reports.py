@@ -1,10 +1,12 @@
 """Packs of reports that are computed in one run and saved under their names."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from campuslake.analytics import kpis
+from campuslake.analytics import breakdowns, kpis, models
+from campuslake.analytics.pages import measure_listing
 from campuslake.errors import DataError
 from campuslake.marts.registry import MARTS
 from campuslake.operators.tally import EVERY_ROW, Probe, tally
@@ -17,6 +19,8 @@ from campuslake.sources.lake import Folder
 from campuslake.sources.raw import raw_tables
 from campuslake.sources.tables import Tables, TableSet
 
+Pack = Mapping[str, Callable[[], DataFrame]]
+
 _STATUS_MARTS = ("academic_performance", "invoice_financial", "subscription_portfolio", "crm_opportunity")
 
 # Each KPI report, followed by the marts that it takes.
@@ -38,43 +42,66 @@ KPI_REPORTS = {
     "kpi_insights": (kpis.insights, *_STATUS_MARTS[:3], "crm_lead", "student_360"),
 }
 
+# Each dashboard table with fixed inputs, followed by the marts that it takes.
+DASHBOARD_TABLES = {
+    "academic_slicer_cube": (breakdowns.academic_cube, "academic_performance"),
+    "grade_by_dimension": (breakdowns.grade_by_dimension, "academic_performance"),
+    "department_course_matrix": (breakdowns.department_course_matrix, "academic_performance"),
+    "sales_by_category": (breakdowns.sales_by_category, "product_sales"),
+    "open_opportunities_by_stage": (breakdowns.open_opportunities_by_stage, "crm_opportunity"),
+    "billing_by_academic_outcome": (breakdowns.billing_by_academic_outcome, "student_360"),
+    "student_segments": (breakdowns.student_segments, "student_360"),
+    "grade_by_subscription_attribute": (
+        breakdowns.grade_by_subscription_attribute,
+        "student_360",
+        "subscription_portfolio",
+    ),
+}
+
 
 def save_discovery(raw_root: str, reports: Folder) -> DataFrame:
     """Save the inventory, column profiles and detected types of a CSV delivery, and return the inventory."""
     delivered = raw_tables(reports.spark, raw_root)
     pack = {
-        "source_inventory": delivery_inventory(reports.spark, raw_root),
-        "discover_raw_files": exact_profile(delivered),
-        "profile_types": detected_types(delivered),
+        "source_inventory": lambda: delivery_inventory(reports.spark, raw_root),
+        "discover_raw_files": lambda: exact_profile(delivered),
+        "profile_types": lambda: detected_types(delivered),
     }
-    return concurrently(reports.spark, lambda name: reports.write(name, pack[name]), pack)["source_inventory"]
+    return _save(pack, reports)["source_inventory"]
 
 
 def save_kpis(marts: Tables, silver: Tables, reports: Folder) -> DataFrame:
-    """Save the fifteen KPI reports of the published marts, and return the shape of each.
+    """Save the fifteen KPI reports of the published marts, and return the shape of each."""
+    return _shapes(_save(_bound(KPI_REPORTS, _complete(marts, silver)), reports))
 
-    Nothing is saved if a mart is missing or stale, that is, has not as many rows as its Silver table.
-    """
-    published = {name: marts[name] for name in MARTS}
-    if stale := mart_inventory(published, silver).where("NOT is_valid").collect():
-        counts = (f"{row.table_name} has {row.row_count} rows, not {row.expected_rows}" for row in stale)
-        raise DataError(f"The marts do not match Silver: {'; '.join(counts)}")
 
-    def save(name: str) -> DataFrame:
-        report, *sources = KPI_REPORTS[name]
-        return reports.write(name, report(*(published[source] for source in sources)))
+def save_dashboard(marts: Tables, silver: Tables, reports: Folder) -> DataFrame:
+    """Save the twelve tables behind the dashboard from the published marts, and return the shape of each."""
+    published = _complete(marts, silver)
+    enrollments = published["academic_performance"]
+    pack = {
+        **_bound(DASHBOARD_TABLES, published),
+        "dashboard_overview": lambda: breakdowns.overview(published),
+        "student_filtered_measures": lambda: breakdowns.by_student_country_and_currency(published),
+        "top_dropout_courses": lambda: breakdowns.top_dropout_courses(enrollments, silver["courses"]),
+        "measures_any_slice": lambda: measure_listing(published),
+    }
+    return _shapes(_save(pack, reports))
 
-    saved = concurrently(reports.spark, save, KPI_REPORTS)
-    probes = (Probe(rows, (name, len(rows.columns)), {"row_count": EVERY_ROW}) for name, rows in saved.items())
-    return tally(probes, "report_name string, column_count bigint").selectExpr(
-        "report_name", "row_count", "column_count"
-    )
+
+def save_scores(marts: Tables, reports: Folder) -> DataFrame:
+    """Train both models on the published marts, save their scores, and return the shape of each table."""
+    pack = {
+        "lead_conversion_model": lambda: models.lead_conversion(marts["crm_lead"]),
+        "dropout_risk_model": lambda: models.dropout_risk(marts["academic_performance"]),
+    }
+    return _shapes(_save(pack, reports))
 
 
 def save_findings(bronze: TableSet, silver: Tables, reports: Folder) -> DataFrame:
     """Save the twelve reports on source quality, and return the rows and findings of each."""
     pack = _findings_pack(bronze, silver)
-    saved = concurrently(reports.spark, lambda name: reports.write(name, pack[name][0]()), pack)
+    saved = _save({name: report for name, (report, _) in pack.items()}, reports)
 
     # A collision is a shared address, however many contacts have it.
     evidence = {**saved, "contact_email_collisions": saved["contact_email_collisions"].select("email").distinct()}
@@ -108,3 +135,27 @@ def _findings_pack(bronze: TableSet, silver: Tables) -> Mapping[str, tuple[Calla
             "students - students_matching_customers",
         ),
     }
+
+
+def _complete(marts: Tables, silver: Tables) -> Tables:
+    """The seven marts. Raises if one is missing or stale, that is, has not as many rows as its Silver table."""
+    published = {name: marts[name] for name in MARTS}
+    if stale := mart_inventory(published, silver).where("NOT is_valid").collect():
+        counts = (f"{row.table_name} has {row.row_count} rows, not {row.expected_rows}" for row in stale)
+        raise DataError(f"The marts do not match Silver: {'; '.join(counts)}")
+    return published
+
+
+def _bound(listed: Mapping[str, tuple], marts: Tables) -> Pack:
+    """Each listed report with its marts filled in."""
+    return {name: partial(report, *(marts[mart] for mart in taken)) for name, (report, *taken) in listed.items()}
+
+
+def _save(pack: Pack, reports: Folder) -> dict[str, DataFrame]:
+    return concurrently(reports.spark, lambda name: reports.write(name, pack[name]()), pack)
+
+
+def _shapes(saved: Tables) -> DataFrame:
+    probes = (Probe(rows, (name, len(rows.columns)), {"row_count": EVERY_ROW}) for name, rows in saved.items())
+    counts = tally(probes, "report_name string, column_count bigint")
+    return counts.selectExpr("report_name", "row_count", "column_count")

@@ -5,6 +5,7 @@ from pyspark.sql.types import DataType, NumericType, StringType
 
 from campuslake.operators.frames import label_counts, project, summarise, union_all
 from campuslake.operators.keys import COPIES, Key, repeated_keys, with_copy_counts
+from campuslake.operators.skew import is_small
 from campuslake.operators.tally import EVERY_ROW, Probe, null_cells, tally
 from campuslake.sources.raw import file_manifest, raw_tables
 from campuslake.sources.tables import TableSet
@@ -27,11 +28,12 @@ def shapes(tables: TableSet) -> DataFrame:
 def dataset_profile(tables: TableSet) -> DataFrame:
     """Each table's shape, nulls, fully repeated rows and kinds of column, and whether it needs attention.
 
-    Rows can only repeat if their first column does. That is cheap to check and spares most tables the shuffle.
+    Rows can only repeat if their first column does. That is cheap to check and spares most large tables the shuffle.
     """
-    may_repeat = repeated_keys({name: Key(frame, frame.columns[:1]) for name, frame in tables.items()})
+    large = {name: Key(frame, frame.columns[:1]) for name, frame in tables.items() if not is_small(frame)}
+    unique = large.keys() - repeated_keys(large).keys()
     distinct_rows = (
-        project(with_copy_counts(frame, name in may_repeat), COPIES, position=str(position), nulls=null_cells(frame))
+        project(with_copy_counts(frame, name not in unique), COPIES, position=str(position), nulls=null_cells(frame))
         for position, (name, frame) in enumerate(tables.items())
     )
     counts = summarise(

@@ -3,14 +3,15 @@
 Each function picks its kind from ``rules`` and evaluates all of them in one plan, with one row per rule.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
+from campuslake.functions.logic import any_of
 from campuslake.functions.numbers import beyond, total
 from campuslake.functions.quoting import quoted
 from campuslake.operators.frames import derive, label_counts, project, summarise, union_all
-from campuslake.operators.keys import Key, Link, key_counts, reference_counts
+from campuslake.operators.keys import Key, Link, key_counts, unmatched_counts
 from campuslake.operators.tally import EVERY_ROW, Probe, tally
 from campuslake.quality.rules import (
     GRADE_WEIGHTS,
@@ -27,6 +28,7 @@ from campuslake.quality.rules import (
     TypeParsing,
     WeightSum,
     of_kind,
+    placed,
 )
 from campuslake.sources.tables import Tables
 
@@ -151,25 +153,19 @@ def grade_weights(silver: Tables) -> DataFrame:
     return weight_sums(silver, GRADE_WEIGHTS).withColumnsRenamed(names)
 
 
-def count_keys(silver: Tables, rules: list[PrimaryKey]) -> DataFrame:
-    """``row_count``, ``null_rows`` and ``duplicated_rows`` by ``position`` in ``rules``."""
-    return key_counts([Key(silver[rule.table], rule.columns) for rule in rules])
+def count_keys(silver: Tables, rules: Sequence[Rule]) -> DataFrame:
+    """``row_count``, ``null_rows`` and ``duplicated_rows`` of each primary key, by ``position`` in ``rules``."""
+    return key_counts({at: Key(silver[rule.table], rule.columns) for at, rule in placed(PrimaryKey, rules).items()})
 
 
-def match_references(silver: Tables, rules: list[ForeignKey]) -> DataFrame:
-    """Every referenced value with its ``child_rows`` and ``has_parent``, by ``position`` in ``rules``."""
-    return reference_counts(
-        [Link(silver[rule.table], rule.column, silver[rule.parent], rule.column) for rule in rules]
-    )
+def count_orphans(silver: Tables, rules: Sequence[Rule]) -> DataFrame:
+    """``child_rows``, ``null_rows`` and ``orphan_rows`` of each reference, by ``position`` in ``rules``."""
+    nulls_allowed = any_of(f"position = {at}" for at, rule in placed(ForeignKey, rules).items() if rule.allow_nulls)
+    orphan_rows = f"unmatched_rows + if({nulls_allowed}, 0, null_rows)"
+    return derive(unmatched_counts(links(silver, rules)), orphan_rows=orphan_rows).drop("unmatched_rows")
 
 
-def count_orphans(silver: Tables, rules: list[ForeignKey]) -> DataFrame:
-    """``child_rows``, ``null_rows`` and ``orphan_rows`` by ``position`` in ``rules``."""
-    nulls_allowed = f"array({', '.join(str(rule.allow_nulls) for rule in rules)})[position]"
-    return summarise(
-        match_references(silver, rules),
-        "position",
-        child_rows="sum(child_rows)",
-        null_rows="sum(if(is_null, child_rows, 0))",
-        orphan_rows=f"sum(if(has_parent OR (is_null AND {nulls_allowed}), 0, child_rows))",
-    )
+def links(silver: Tables, rules: Sequence[Rule]) -> dict[int, Link]:
+    """The two columns behind each reference, by position in ``rules``."""
+    references = placed(ForeignKey, rules).items()
+    return {at: Link(silver[rule.table], rule.column, silver[rule.parent], rule.column) for at, rule in references}

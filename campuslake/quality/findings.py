@@ -11,8 +11,9 @@ from campuslake.operators.cleansing import apply_types
 from campuslake.operators.components import linked_groups
 from campuslake.operators.frames import labels_at_position, project, summarise, union_all
 from campuslake.operators.joins import lookup
+from campuslake.operators.keys import reference_counts
 from campuslake.operators.tally import Probe, tally
-from campuslake.quality.checks import match_references
+from campuslake.quality.checks import links
 from campuslake.quality.rules import RULES, DateOrder, ForeignKey, Rule, of_kind
 from campuslake.sources.tables import Tables
 
@@ -20,7 +21,7 @@ from campuslake.sources.tables import Tables
 def orphan_keys(silver: Tables, rules: Iterable[Rule] = RULES) -> DataFrame:
     """Each non-null value that a reference holds and its parent table lacks, with the rows that hold it."""
     chosen = of_kind(ForeignKey, rules)
-    orphans = match_references(silver, chosen).where("NOT is_null AND NOT has_parent")
+    orphans = reference_counts(links(silver, chosen)).where("NOT is_null AND NOT has_parent")
     labels = [(rule.table, rule.column, rule.parent) for rule in chosen]
     return project(
         orphans,

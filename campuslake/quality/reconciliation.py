@@ -70,7 +70,7 @@ def identity_bridge(
     In strict mode a student id that several customers claim raises. The three tables are stacked and grouped
     once instead of being joined.
     """
-    if strict and (repeats := repeated_keys({"external_ref": Key(customers, ["external_ref"])})):
+    if strict and (repeats := repeated_keys({"external_ref": Key.of_join(customers, "external_ref")})):
         raise RepeatedKeyError(f"{repeats['external_ref']} customer(s) repeat another one's external_ref")
     mentions = union_all(
         [

@@ -201,6 +201,11 @@ def of_kind(kind: type[Kind], rules: Iterable[Rule]) -> list[Kind]:
     return [rule for rule in rules if isinstance(rule, kind)]
 
 
+def placed(kind: type[Kind], rules: Iterable[Rule]) -> dict[int, Kind]:
+    """The rules of one kind, by their position among all rules."""
+    return {position: rule for position, rule in enumerate(rules) if isinstance(rule, kind)}
+
+
 LINE_TOTAL = LineTotal("invoice_items", "line_total", quantity="quantity", unit_price="unit_price")
 GRADE_WEIGHTS = WeightSum("grades", "weight", group="enrollment_id", severity="warning")
 

@@ -6,6 +6,7 @@
     warehouse/<mart>              the files behind the published catalog tables
     gold/<mart>                   Parquet exports of the published marts
     reports/<report>              gate results, audits, findings and KPIs
+    balances/, history/           the tables that incremental loads maintain
     streams/<job>                 the progress and tables of streaming jobs
     journal/                      which layers each refresh has started and finished
 """

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from campuslake.errors import RepeatedKeyError
 from campuslake.operators import joins
 from campuslake.operators.frames import literal_table, side_by_side
-from campuslake.operators.keys import Key, Link, key_counts, reference_counts
+from campuslake.operators.keys import Key, Link, key_counts, reference_counts, unmatched_counts
 from campuslake.operators.ranking import most_frequent, ranked_in_ranges, top_k
 from campuslake.operators.tally import EVERY_ROW, Probe, tally
 from campuslake.runtime import session_settings
@@ -27,7 +27,7 @@ def test_key_counts_equal_a_brute_force_count(spark):
     frame = literal_table(spark, rows, "n bigint, word string, small int").repartition(4)
     keys = [["n"], ["word"], ["small"], ["word", "n"], ["n", "word"], ["n", "small"]]
 
-    counts = by_key(key_counts([Key(frame, key) for key in keys]), "position")
+    counts = by_key(key_counts({position: Key(frame, key) for position, key in enumerate(keys)}), "position")
     for position, key in enumerate(keys):
         held = [tuple(row[frame.columns.index(column)] for column in key) for row in rows]
         expected = (len(rows), sum(None in value for value in held), len(held) - len(set(held)))
@@ -36,7 +36,7 @@ def test_key_counts_equal_a_brute_force_count(spark):
 
 def test_references_of_another_type_are_compared_as_text(spark):
     parents = literal_table(spark, [("1",), (None,)], "id string")
-    matches = reference_counts([Link(ids(spark, 1, 9, 9, None), "id", parents, "id")]).collect()
+    matches = reference_counts({0: Link(ids(spark, 1, 9, 9, None), "id", parents, "id")}).collect()
     assert {row.value: (row.child_rows, row.has_parent) for row in matches} == {
         "1": (1, True),
         "9": (2, False),
@@ -44,6 +44,24 @@ def test_references_of_another_type_are_compared_as_text(spark):
     }
 
 
+@pytest.mark.parametrize("small_up_to", ["10m", -1])
+def test_unmatched_rows_are_exact_whether_counted_by_block_or_by_value(spark, small_up_to):
+    parents = [None, -(2**63), -1, 0, 1, 63, 64]
+    children = [
+        [0, 0, 63, 64, -1, -(2**63), None],
+        [1, 128, 128, 191, -65, None, None],
+        [1, 2, 2, 64, 5_000],
+        [-2, -1, 2**63 - 1],
+    ]
+    links = {at: Link(ids(spark, *held), "id", ids(spark, *parents), "id") for at, held in enumerate(children)}
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": small_up_to}):
+        counts = sorted(map(tuple, unmatched_counts(links).collect()))
+    assert counts == [
+        (position, len(held), held.count(None), sum(value not in parents for value in held))
+        for position, held in enumerate(children)
+    ]
+
+
 def test_a_checked_lookup_refuses_repeated_keys_even_if_unmatched(spark):
     assert joins.checked_lookup(ids(spark, 1, 1, None), ids(spark, 1, None, None), "id").count() == 3
     with pytest.raises(RepeatedKeyError, match="right"):

@@ -11,6 +11,8 @@ from campuslake.crosscheck import statement
 from campuslake.marts import queries as marts
 from campuslake.marts.registry import MARTS
 from campuslake.operators.joins import lookup
+from campuslake.plans.queries import quarantine_blocking_rows
+from campuslake.profiling import queries as profiling
 from campuslake.quality import queries as quality
 from campuslake.runtime import session_settings
 from campuslake.sources.extract import silver_tables
@@ -76,6 +78,12 @@ def test_joins_on_a_hot_key_are_salted_and_give_the_same_result(spark, hot_extra
         assert_matches_sql(result, statement(name), hot_extract)
 
 
+@pytest.mark.parametrize("query", [quality.silver_quality_gate, profiling.profile_dataset, quarantine_blocking_rows])
+def test_the_shortcuts_for_large_tables_change_no_result(spark, extracts, query):
+    with session_settings(spark, NOTHING_IS_SMALL):
+        assert_matches_sql(query(spark, extracts["awkward"]), statement(query.__name__), extracts["awkward"])
+
+
 @pytest.mark.parametrize("hot_key", ["7L", "NULL"])
 def test_a_lookup_spreads_identical_rows_over_its_tasks(spark, hot_key):
     rows = spark.range(60_000, numPartitions=32).selectExpr(f"if(id % 3 = 0, {hot_key}, id + 10) AS key")

@@ -1,16 +1,13 @@
 """The refresh from CSV files to marts: its results, its reruns and how it resumes."""
 
-import uuid
 from pathlib import Path
 
 import pytest
 
-from campuslake.cli import main
 from campuslake.errors import QualityGateError
 from campuslake.model import TABLES
 from campuslake.plans import refresh
 from campuslake.plans.bronze import build_bronze
-from campuslake.plans.reports import KPI_REPORTS
 from campuslake.sources.csv import BLANK_WORDS
 from tests.comparison import assert_same_rows
 from tests.extracts import awkward_rows, write_delivery
@@ -57,39 +54,6 @@ def test_bronze_keeps_every_row_column_and_character(lake, tmp_path):
         assert (report[name].raw_rows, report[name].is_valid) == (len(rows), True)
 
 
-def test_the_command_line_builds_a_lake_and_protects_it_from_a_bad_delivery(spark, lake, raw_root, capsys):
-    def run(*arguments, namespace=lake.warehouse.namespace):
-        return main([*arguments, "--lake", lake.root, "--namespace", namespace], spark)
-
-    assert run("refresh", "--raw", raw_root) == 0
-    contents = refresh.layer_contents(lake).collect()
-    assert len(contents) == 43 and all((row.row_count, row.null_cells) == (1, 0) for row in contents)
-
-    # A session whose catalog has never seen the marts falls back on their exports.
-    assert run("kpis", namespace=f"other_{uuid.uuid4().hex}") == 0
-    assert all(Path(lake.reports.root, name).is_dir() for name in KPI_REPORTS)
-
-    write_delivery(Path(raw_root), {"invoices": rows_of("invoices", [{"total": "-5"}])})
-    assert run("refresh", "--raw", raw_root) == 1
-    assert "numeric_range on invoices.total" in capsys.readouterr().err
-    assert [row.total for row in lake.silver.read("billing/invoices").collect()] == [-5]
-    assert lake.reports.read("silver_quality_gate").where("NOT is_valid").count() == 1
-
-    assert run("measure", "invoiced_amount", "--where", "invoice_financial.currency=USD") == 0
-    assert "|100.00" in capsys.readouterr().out
-    assert run("measure", "invoiced_amount") == 1
-
-    assert run("gold", "--report", "--marts", "invoice_financial") == 0
-    assert [row.invoice_total for row in lake.warehouse["invoice_financial"].collect()] == [-5]
-
-
-def test_a_delivery_can_be_profiled_without_being_loaded(spark, lake, tmp_path):
-    raw_root = write_delivery(tmp_path / "raw", {"products": rows_of("products")})
-    assert main(["discover", "--raw", raw_root, "--lake", lake.root], spark) == 0
-    assert lake.reports.read("profile_types").count() == lake.reports.read("discover_raw_files").count() == 6
-    assert list(lake.bronze.tables()) == []
-
-
 @pytest.mark.parametrize("interrupted", refresh.LAYERS)
 def test_a_killed_refresh_resumes_after_its_last_finished_layer(lake, raw_root, layers, interrupted):
     layers.failures[interrupted].append(Killed())

@@ -3,7 +3,10 @@
 import pytest
 
 from campuslake.crosscheck import statement
+from campuslake.marts.registry import mart_views
 from campuslake.plans.queries import kpi_report, quality_findings_report
+from campuslake.plans.reports import save_dashboard, save_scores
+from campuslake.sources.extract import silver_tables
 from tests.comparison import assert_matches_sql
 
 
@@ -13,3 +16,18 @@ def test_each_saved_report_matches_its_sql(spark, extracts, lake, pack, size):
     assert len(names) == size
     for name in names:
         assert_matches_sql(lake.reports.read(name), statement(name), extracts["awkward"])
+
+
+def test_the_dashboard_and_scores_are_saved_from_the_published_marts(spark, extracts, lake):
+    silver = silver_tables(spark, extracts["awkward"])
+    marts = {name: lake.exports.write(name, rows) for name, rows in mart_views(silver).items()}
+    names = {row.report_name for row in save_dashboard(lake.marts(), silver, lake.reports).collect()}
+    assert len(names) == 12
+    for name in names - {"measures_any_slice"}:
+        assert_matches_sql(lake.reports.read(name), statement(name), extracts["awkward"])
+
+    scored = {row.report_name: row.row_count for row in save_scores(marts, lake.reports).collect()}
+    assert scored == {
+        "lead_conversion_model": silver["leads"].count(),
+        "dropout_risk_model": silver["enrollments"].count(),
+    }
