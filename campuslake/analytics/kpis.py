@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campuslake.analytics.measures import all_measures, formula, formulas, measures_of, share
-from campuslake.functions.numbers import mean, without_noise
+from campuslake.analytics.measures import all_measures, formula, formulas, measures_of
+from campuslake.functions.numbers import mean, share, without_noise
 from campuslake.functions.quoting import literal
 from campuslake.functions.text import as_count, as_decimal, as_percentage
 from campuslake.model import LEAD_STATUSES
@@ -73,10 +73,11 @@ def billing_by_currency(invoices: DataFrame) -> DataFrame:
 
 def top_products(sales: DataFrame, k: int = 10) -> DataFrame:
     """The best-selling products in the currency with the most lines, since currencies cannot be compared."""
-    main_currency = most_frequent(sales, "currency").select("currency").scalar()
+    main_currency = [row.currency for row in most_frequent(sales, "currency").collect()]
     product = ("product_id", "sku", "product_name", "product_category")
+    described = " AND ".join(f"{column} IS NOT NULL" for column in product)
     products = summarise(
-        sales.where(F.col("currency") == main_currency).dropna(subset=product),
+        sales.where(F.col("currency").isin(main_currency)).where(described),
         "currency",
         *product,
         **formulas("units_sold", "sales_amount"),

@@ -8,39 +8,35 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from campuslake.functions.numbers import mean, rate, total, total_amount
+from campuslake.errors import MixedCurrencyError
+from campuslake.functions.numbers import count_if, mean, rate, share, total, total_amount
 from campuslake.operators.frames import summarise
 
 
 @dataclass(frozen=True)
 class Measure:
-    """An aggregate over ``mart``. A money measure only makes sense within one currency."""
+    """An aggregate over ``mart``.
+
+    A money measure only makes sense within one currency. Over no rows a mean is null; all others are 0.
+    """
 
     mart: str
     formula: str
-    is_money: bool = False
-
-
-def _rows(condition: str) -> str:
-    return f"count_if({condition})"
-
-
-def share(condition: str) -> str:
-    """Aggregate: the fraction of rows in which a condition holds."""
-    return rate(_rows(condition), "count(*)")
+    is_money: bool
+    is_mean: bool
 
 
 _FORMULAS = {
     "academic_performance": {
         "total_enrollments": "count(*)",
-        "completed_enrollments": _rows("enrollment_status = 'completed'"),
-        "failed_enrollments": _rows("enrollment_status = 'failed'"),
-        "dropped_enrollments": _rows("enrollment_status = 'dropped'"),
+        "completed_enrollments": count_if("enrollment_status = 'completed'"),
+        "failed_enrollments": count_if("enrollment_status = 'failed'"),
+        "dropped_enrollments": count_if("enrollment_status = 'dropped'"),
         "completion_rate": share("enrollment_status = 'completed'"),
         "failure_rate": share("enrollment_status = 'failed'"),
         "dropout_rate": share("enrollment_status = 'dropped'"),
         "average_normalized_grade": "avg(normalized_grade)",
-        "invalid_weight_enrollments": _rows("has_invalid_weight_sum"),
+        "invalid_weight_enrollments": count_if("has_invalid_weight_sum"),
         "invalid_weight_rate": share("has_invalid_weight_sum"),
     },
     "invoice_financial": {
@@ -49,13 +45,13 @@ _FORMULAS = {
         "paid_amount": total_amount("paid_amount"),
         "outstanding_amount": total_amount("outstanding_amount"),
         "overpayment_amount": total_amount("overpayment_amount"),
-        "outstanding_invoices": _rows("is_outstanding"),
-        "overdue_invoices": _rows("invoice_status = 'overdue'"),
+        "outstanding_invoices": count_if("is_outstanding"),
+        "overdue_invoices": count_if("invoice_status = 'overdue'"),
         "overdue_invoice_rate": share("invoice_status = 'overdue'"),
-        "invoices_without_items": _rows("NOT has_invoice_items"),
-        "invoices_without_payments": _rows("NOT has_payments"),
-        "item_mismatches": _rows("has_invoice_items AND NOT invoice_items_match_header"),
-        "item_quality_alerts": _rows("NOT invoice_items_match_header"),
+        "invoices_without_items": count_if("NOT has_invoice_items"),
+        "invoices_without_payments": count_if("NOT has_payments"),
+        "item_mismatches": count_if("has_invoice_items AND NOT invoice_items_match_header"),
+        "item_quality_alerts": count_if("NOT invoice_items_match_header"),
         "collection_rate": rate("sum(paid_amount)", "sum(invoice_total)"),
     },
     "product_sales": {
@@ -67,42 +63,42 @@ _FORMULAS = {
     },
     "subscription_portfolio": {
         "total_subscriptions": "count(*)",
-        "active_subscriptions": _rows("is_active"),
-        "paused_subscriptions": _rows("subscription_status = 'paused'"),
-        "cancelled_subscriptions": _rows("subscription_status = 'cancelled'"),
+        "active_subscriptions": count_if("is_active"),
+        "paused_subscriptions": count_if("subscription_status = 'paused'"),
+        "cancelled_subscriptions": count_if("subscription_status = 'cancelled'"),
         "active_subscription_rate": share("is_active"),
-        "student_subscriptions": _rows("is_student_customer"),
-        "invalid_end_dates": _rows("invalid_end_date_flag"),
+        "student_subscriptions": count_if("is_student_customer"),
+        "invalid_end_dates": count_if("invalid_end_date_flag"),
         "average_subscription_duration": mean("duration_days"),
     },
     "crm_opportunity": {
         "total_opportunities": "count(*)",
-        "open_opportunities": _rows("is_open"),
-        "closed_opportunities": _rows("is_closed"),
-        "won_opportunities": _rows("is_won"),
-        "lost_opportunities": _rows("is_lost"),
-        "closed_win_rate": rate(_rows("is_won"), _rows("is_closed")),
+        "open_opportunities": count_if("is_open"),
+        "closed_opportunities": count_if("is_closed"),
+        "won_opportunities": count_if("is_won"),
+        "lost_opportunities": count_if("is_lost"),
+        "closed_win_rate": rate(count_if("is_won"), count_if("is_closed")),
         "average_activity_count": mean("activity_count"),
-        "opportunities_without_activities": _rows("NOT has_activities"),
-        "opportunities_without_contacts": _rows("NOT has_contacts"),
-        "invalid_close_dates": _rows("invalid_close_date_flag"),
+        "opportunities_without_activities": count_if("NOT has_activities"),
+        "opportunities_without_contacts": count_if("NOT has_contacts"),
+        "invalid_close_dates": count_if("invalid_close_date_flag"),
     },
     "crm_lead": {
         "total_leads": "count(*)",
-        "converted_leads": _rows("is_converted"),
-        "qualified_leads": _rows("is_qualified"),
-        "lost_leads": _rows("is_lost"),
+        "converted_leads": count_if("is_converted"),
+        "qualified_leads": count_if("is_qualified"),
+        "lost_leads": count_if("is_lost"),
         "lead_conversion_rate": share("is_converted"),
         "average_lead_score": mean("lead_score"),
     },
     "student_360": {
         "total_students": "count(*)",
-        "students_with_academic_activity": _rows("has_academic_activity"),
-        "students_with_billing_activity": _rows("has_billing_activity"),
-        "students_with_subscription_history": _rows("has_subscription_history"),
-        "students_with_active_subscription": _rows("has_active_subscription"),
-        "students_with_outstanding_invoices": _rows("has_outstanding_invoices"),
-        "students_with_overdue_invoices": _rows("has_overdue_invoices"),
+        "students_with_academic_activity": count_if("has_academic_activity"),
+        "students_with_billing_activity": count_if("has_billing_activity"),
+        "students_with_subscription_history": count_if("has_subscription_history"),
+        "students_with_active_subscription": count_if("has_active_subscription"),
+        "students_with_outstanding_invoices": count_if("has_outstanding_invoices"),
+        "students_with_overdue_invoices": count_if("has_overdue_invoices"),
         "student_active_subscription_rate": share("has_active_subscription"),
         "average_student_grade": "avg(average_normalized_grade)",
         "average_completed_courses": mean("courses_completed"),
@@ -120,7 +116,7 @@ _MONEY = {
 }
 
 MEASURES = {
-    name: Measure(mart, formula, name in _MONEY)
+    name: Measure(mart, formula, is_money=name in _MONEY, is_mean=name.startswith("average_"))
     for mart, formulas in _FORMULAS.items()
     for name, formula in formulas.items()
 }
@@ -142,5 +138,7 @@ def formulas(*names: str) -> dict[str, str]:
 
 
 def all_measures(rows: DataFrame, mart: str, *by: str) -> DataFrame:
-    """Every measure of ``mart`` over its ``rows``, per group of ``by``."""
+    """Every measure of ``mart`` over its ``rows``, per group of ``by``. Marts with money need the currency there."""
+    if _MONEY.intersection(_FORMULAS[mart]) and "currency" not in by:
+        raise MixedCurrencyError(f"Group the measures of {mart} by currency")
     return summarise(rows, *by, **_FORMULAS[mart])

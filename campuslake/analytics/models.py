@@ -66,10 +66,11 @@ def dropout_risk(enrollments: DataFrame, hold_out_from: date = HOLD_OUT_FROM) ->
     days = summarise(dated.where("student_id IS NOT NULL AND day IS NOT NULL"), "student_id", "day", **counters)
     # One day more than the delay, because whole days ignore the time of day.
     earlier = (
-        f"PARTITION BY student_id ORDER BY day "
+        "PARTITION BY student_id ORDER BY day "
         f"RANGE BETWEEN UNBOUNDED PRECEDING AND {OUTCOME_DELAY_DAYS + 1} PRECEDING"
     )
-    records = project(days, "student_id", "day", **{name: f"sum({name}) OVER ({earlier})" for name in counters})
+    student_day = "struct(student_id, day)"
+    records = project(days, student_day=student_day, **{name: f"sum({name}) OVER ({earlier})" for name in counters})
 
     # Each share starts at 0 and approaches the student's own rate as the record grows.
     features = {
@@ -80,7 +81,7 @@ def dropout_risk(enrollments: DataFrame, hold_out_from: date = HOLD_OUT_FROM) ->
         "points_share": "points / (graded + 1)",
     }
     examples = project(
-        dated.join(records, ["student_id", "day"], "left"),
+        lookup(derive(dated, student_day=student_day), records, "student_day"),
         "enrollment_id",
         "label",
         observed_at="enrolled_at",

@@ -9,14 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from campuslake.analytics import breakdowns, kpis, models
+from campuslake.analytics.listing import DASHBOARD, Slice, measure_listing
 from campuslake.analytics.measures import all_measures
-from campuslake.analytics.pages import DASHBOARD, Slice, measure_listing
 from campuslake.marts.academic import course_enrollments, enrollment_facts
 from campuslake.marts.billing import invoice_facts, invoice_financial, sales_facts
 from campuslake.marts.crm import crm_lead, crm_opportunity, opportunity_facts
 from campuslake.marts.dimensions import with_customer, with_product, with_semester
 from campuslake.marts.registry import mart_views
-from campuslake.marts.students import student_360
+from campuslake.marts.students import (
+    academic_summary,
+    billing_summary,
+    student_360,
+    students_with,
+    subscription_summary,
+)
 from campuslake.marts.subscriptions import subscription_facts, subscription_portfolio
 from campuslake.operators.ranking import most_frequent
 from campuslake.sources.extract import silver_tables
@@ -224,17 +230,22 @@ def open_opportunities_by_stage(spark: SparkSession, data_dir: str) -> DataFrame
 def grade_by_subscription_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Student grades by subscription status and by subscribed product category."""
     silver = silver_tables(spark, data_dir)
-    return breakdowns.grade_by_subscription_attribute(student_360(silver), subscription_portfolio(silver))
+    students = students_with(silver, academic_summary(course_enrollments(silver)))
+    return breakdowns.grade_by_subscription_attribute(students, subscription_portfolio(silver))
 
 
 def billing_by_academic_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice statuses by the students' academic outcome."""
-    return breakdowns.billing_by_academic_outcome(student_360(silver_tables(spark, data_dir)))
+    silver = silver_tables(spark, data_dir)
+    summaries = academic_summary(course_enrollments(silver)), billing_summary(invoice_financial(silver))
+    return breakdowns.billing_by_academic_outcome(students_with(silver, *summaries))
 
 
 def student_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed courses and subscription uptake by customer segment."""
-    return breakdowns.student_segments(student_360(silver_tables(spark, data_dir)))
+    silver = silver_tables(spark, data_dir)
+    summaries = academic_summary(course_enrollments(silver)), subscription_summary(subscription_portfolio(silver))
+    return breakdowns.student_segments(students_with(silver, *summaries))
 
 
 def lead_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:

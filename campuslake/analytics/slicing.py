@@ -51,7 +51,7 @@ def evaluate(
                 values = F.array(*map(F.lit, dict.fromkeys(filters[field])))
                 summary = summary.withColumn(_alias(field), F.explode(values))
         summaries.append(summary)
-        defaults.update({name: f"coalesce({name}, 0)" for name in aggregates if not _is_mean(name)})
+        defaults.update({name: f"coalesce({name}, 0)" for name in aggregates if not MEASURES[name].is_mean})
 
     merged = summaries[0]
     if len(summaries) > 1:
@@ -116,11 +116,6 @@ def _reaches(field: str, mart: str | None) -> bool:
     return mart == _mart(field) or (mart in PARENTS and _reaches(field, PARENTS[mart][0]))
 
 
-def _is_mean(measure: str) -> bool:
-    """Means are null over no rows; counts, sums and rates are 0."""
-    return measure.startswith("average_")
-
-
 def _mart(field: str) -> str:
     return field.partition(".")[0]
 

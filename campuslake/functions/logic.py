@@ -12,7 +12,7 @@ def holds(condition: str) -> str:
 
 def is_one_of(value: str, *choices: Value) -> str:
     """Whether the value equals one of the choices exactly; false for null."""
-    return holds(f"{value} IN ({', '.join(map(literal, choices))})")
+    return holds(f"{value} IN ({', '.join(map(literal, choices))})") if choices else "false"
 
 
 def any_of(conditions: Iterable[str]) -> str:

@@ -57,6 +57,16 @@ def rounded_quotient(numerator: str, denominator: str, places: int) -> str:
     return f"CAST(bround(try_divide(CAST({numerator} AS decimal(28,4)), {denominator}), {places}) AS double)"
 
 
+def count_if(condition: str) -> str:
+    """Aggregate: the rows in which a condition holds."""
+    return f"count_if({condition})"
+
+
+def share(condition: str) -> str:
+    """Aggregate: the fraction of rows in which a condition holds; 0 without rows."""
+    return rate(count_if(condition), "count(*)")
+
+
 def total(value: str) -> str:
     """Aggregate: the sum, with nulls adding 0 and no rows giving 0."""
     return f"coalesce(sum({value}), 0)"

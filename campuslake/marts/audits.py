@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from campuslake.functions.logic import any_of, holds
-from campuslake.functions.numbers import beyond, rounded_mean, rounded_quotient, row_sum
+from campuslake.functions.numbers import beyond, count_if, rounded_mean, rounded_quotient, row_sum
 from campuslake.marts.students import ACADEMIC_COUNTS, BILLING_COUNTS, SUBSCRIPTION_COUNTS
 from campuslake.model import ACTIVITY_TYPES, ENROLLMENT_STATUSES, LEAD_STATUSES
 from campuslake.operators.joins import lookup
@@ -39,20 +39,16 @@ class Audit:
     control_totals: tuple[ControlTotal, ...] = ()
 
 
-def _rows(condition: str) -> str:
-    return f"count_if({condition})"
-
-
 def _missing(column: str) -> str:
-    return _rows(f"{column} IS NULL")
+    return count_if(f"{column} IS NULL")
 
 
 def _negative(column: str) -> str:
-    return _rows(f"{column} < 0")
+    return count_if(f"{column} < 0")
 
 
 def _wrong_flag(flag: str, definition: str) -> str:
-    return _rows(f"{flag} IS DISTINCT FROM {holds(definition)}")
+    return count_if(f"{flag} IS DISTINCT FROM {holds(definition)}")
 
 
 def _billed_to_students(table: str) -> Callable[[Tables], DataFrame]:
@@ -69,8 +65,8 @@ ACADEMIC_PERFORMANCE = Audit(
         "missing_courses": _missing("course_name"),
         "missing_professors": _missing("professor_name"),
         "missing_semesters": _missing("semester_code"),
-        "zero_weight_sums": _rows("has_grades AND weight_sum = 0"),
-        "invalid_normalized_grades": _rows("normalized_grade NOT BETWEEN 0 AND 100"),
+        "zero_weight_sums": count_if("has_grades AND weight_sum = 0"),
+        "invalid_normalized_grades": count_if("normalized_grade NOT BETWEEN 0 AND 100"),
     },
 )
 
@@ -81,21 +77,21 @@ INVOICE_FINANCIAL = Audit(
         "negative_invoice_totals": _negative("invoice_total"),
         "negative_invoice_item_totals": _negative("invoice_item_total"),
         "negative_paid_amounts": _negative("paid_amount"),
-        "invalid_balance_calculations": _rows(beyond("invoice_total - paid_amount - balance_amount")),
-        "invalid_balance_splits": _rows(beyond("outstanding_amount - overpayment_amount - balance_amount")),
-        "contradictory_balance_flags": _rows("is_outstanding AND is_overpaid"),
+        "invalid_balance_calculations": count_if(beyond("invoice_total - paid_amount - balance_amount")),
+        "invalid_balance_splits": count_if(beyond("outstanding_amount - overpayment_amount - balance_amount")),
+        "contradictory_balance_flags": count_if("is_outstanding AND is_overpaid"),
         "invalid_item_flags": _wrong_flag("has_invoice_items", "invoice_item_count > 0"),
         "invalid_payment_flags": _wrong_flag("has_payments", "payment_count > 0"),
     },
     informational={
-        "student_invoices": _rows("is_student_customer"),
-        "invoices_without_items": _rows("NOT has_invoice_items"),
-        "invoices_without_payments": _rows("NOT has_payments"),
-        "invoice_item_mismatches": _rows("has_invoice_items AND NOT invoice_items_match_header"),
-        "balanced_invoices": _rows("is_balanced"),
-        "outstanding_invoices": _rows("is_outstanding"),
-        "overpaid_invoices": _rows("is_overpaid"),
-        "status_balance_mismatches": _rows("NOT payment_status_matches_balance"),
+        "student_invoices": count_if("is_student_customer"),
+        "invoices_without_items": count_if("NOT has_invoice_items"),
+        "invoices_without_payments": count_if("NOT has_payments"),
+        "invoice_item_mismatches": count_if("has_invoice_items AND NOT invoice_items_match_header"),
+        "balanced_invoices": count_if("is_balanced"),
+        "outstanding_invoices": count_if("is_outstanding"),
+        "overpaid_invoices": count_if("is_overpaid"),
+        "status_balance_mismatches": count_if("NOT payment_status_matches_balance"),
     },
 )
 
@@ -105,14 +101,14 @@ PRODUCT_SALES = Audit(
         "missing_customers": _missing("customer_segment"),
         "missing_products": _missing("sku"),
         "missing_currencies": _missing("currency"),
-        "non_positive_quantities": _rows("quantity <= 0"),
+        "non_positive_quantities": count_if("quantity <= 0"),
         "negative_unit_prices": _negative("unit_price"),
         "negative_line_totals": _negative("line_total"),
-        "invalid_line_calculations": _rows(beyond("line_total - quantity * unit_price")),
+        "invalid_line_calculations": count_if(beyond("line_total - quantity * unit_price")),
     },
     informational={
-        "student_sales_lines": _rows("is_student_customer"),
-        "non_student_sales_lines": _rows("NOT is_student_customer"),
+        "student_sales_lines": count_if("is_student_customer"),
+        "non_student_sales_lines": count_if("NOT is_student_customer"),
         "currency_count": "count(DISTINCT currency)",
         "product_category_count": "count(DISTINCT product_category)",
     },
@@ -126,20 +122,20 @@ SUBSCRIPTION_PORTFOLIO = Audit(
         "missing_start_dates": _missing("start_date"),
         "negative_monthly_prices": _negative("product_monthly_price"),
         "negative_durations": _negative("duration_days"),
-        "invalid_dates_still_present": _rows("invalid_end_date_flag AND end_date IS NOT NULL"),
-        "invalid_valid_date_orders": _rows("NOT invalid_end_date_flag AND end_date < start_date"),
+        "invalid_dates_still_present": count_if("invalid_end_date_flag AND end_date IS NOT NULL"),
+        "invalid_valid_date_orders": count_if("NOT invalid_end_date_flag AND end_date < start_date"),
         "invalid_active_flags": _wrong_flag("is_active", "subscription_status = 'active'"),
         "invalid_student_flags": _wrong_flag("is_student_customer", "student_id IS NOT NULL"),
     },
     informational={
-        "active_subscriptions": _rows("subscription_status = 'active'"),
-        "paused_subscriptions": _rows("subscription_status = 'paused'"),
-        "cancelled_subscriptions": _rows("subscription_status = 'cancelled'"),
-        "student_subscriptions": _rows("is_student_customer"),
-        "non_student_subscriptions": _rows("NOT is_student_customer"),
-        "invalid_end_dates": _rows("invalid_end_date_flag"),
+        "active_subscriptions": count_if("subscription_status = 'active'"),
+        "paused_subscriptions": count_if("subscription_status = 'paused'"),
+        "cancelled_subscriptions": count_if("subscription_status = 'cancelled'"),
+        "student_subscriptions": count_if("is_student_customer"),
+        "non_student_subscriptions": count_if("NOT is_student_customer"),
+        "invalid_end_dates": count_if("invalid_end_date_flag"),
         "subscriptions_without_end_date": _missing("end_date"),
-        "inactive_product_subscriptions": _rows("NOT product_active"),
+        "inactive_product_subscriptions": count_if("NOT product_active"),
         "product_category_count": "count(DISTINCT product_category)",
         "average_duration_days": rounded_mean("duration_days"),
     },
@@ -152,7 +148,7 @@ CRM_OPPORTUNITY = Audit(
         "negative_amounts": _negative("amount"),
         "negative_activity_counts": _negative("activity_count"),
         "negative_contact_counts": _negative("contact_count"),
-        "invalid_activity_type_totals": _rows(
+        "invalid_activity_type_totals": count_if(
             "activity_count != " + row_sum(f"{kind}_activity_count" for kind in ACTIVITY_TYPES)
         ),
         "invalid_activity_flags": _wrong_flag("has_activities", "activity_count > 0"),
@@ -161,15 +157,15 @@ CRM_OPPORTUNITY = Audit(
         "invalid_lost_flags": _wrong_flag("is_lost", "stage = 'lost'"),
         "invalid_closed_flags": _wrong_flag("is_closed", "stage IN ('won', 'lost')"),
         "invalid_open_flags": _wrong_flag("is_open", "stage IS NULL OR stage NOT IN ('won', 'lost')"),
-        "contradictory_open_closed_flags": _rows("is_open AND is_closed"),
-        "invalid_dates_still_present": _rows("invalid_close_date_flag AND close_date IS NOT NULL"),
-        "invalid_valid_date_orders": _rows("NOT invalid_close_date_flag AND close_date < created_at"),
+        "contradictory_open_closed_flags": count_if("is_open AND is_closed"),
+        "invalid_dates_still_present": count_if("invalid_close_date_flag AND close_date IS NOT NULL"),
+        "invalid_valid_date_orders": count_if("NOT invalid_close_date_flag AND close_date < created_at"),
     },
     informational={
-        **{f"{state}_opportunities": _rows(f"is_{state}") for state in ("open", "closed", "won", "lost")},
-        "opportunities_without_activities": _rows("activity_count = 0"),
-        "opportunities_without_contacts": _rows("contact_count = 0"),
-        "invalid_close_dates": _rows("invalid_close_date_flag"),
+        **{f"{state}_opportunities": count_if(f"is_{state}") for state in ("open", "closed", "won", "lost")},
+        "opportunities_without_activities": count_if("activity_count = 0"),
+        "opportunities_without_contacts": count_if("contact_count = 0"),
+        "invalid_close_dates": count_if("invalid_close_date_flag"),
         "average_activity_count": rounded_mean("activity_count"),
         "average_contact_count": rounded_mean("contact_count"),
     },
@@ -181,21 +177,21 @@ CRM_LEAD = Audit(
         "missing_statuses": _missing("lead_status"),
         "missing_scores": _missing("lead_score"),
         "missing_created_dates": _missing("created_at"),
-        "invalid_scores": _rows(f"NOT {holds('lead_score BETWEEN 0 AND 100')}"),
+        "invalid_scores": count_if(f"NOT {holds('lead_score BETWEEN 0 AND 100')}"),
         **{
             f"invalid_{status}_flags": _wrong_flag(f"is_{status}", f"lead_status = '{status}'")
             for status in LEAD_STATUSES
         },
         "invalid_open_flags": _wrong_flag("is_open", "lead_status IN ('new', 'contacted', 'qualified')"),
         "invalid_closed_flags": _wrong_flag("is_closed", "lead_status IN ('converted', 'lost')"),
-        "invalid_status_flag_totals": _rows("1 != " + row_sum(f"is_{status}" for status in LEAD_STATUSES)),
-        "contradictory_open_closed_flags": _rows("is_open AND is_closed"),
+        "invalid_status_flag_totals": count_if("1 != " + row_sum(f"is_{status}" for status in LEAD_STATUSES)),
+        "contradictory_open_closed_flags": count_if("is_open AND is_closed"),
     },
     informational={
-        **{f"{state}_leads": _rows(f"is_{state}") for state in (*LEAD_STATUSES, "open", "closed")},
+        **{f"{state}_leads": count_if(f"is_{state}") for state in (*LEAD_STATUSES, "open", "closed")},
         "lead_source_count": "count(DISTINCT lead_source)",
         "average_lead_score": rounded_mean("lead_score"),
-        "lead_conversion_rate": f"coalesce({rounded_quotient(_rows('is_converted'), 'count(*)', 4)}, 0D)",
+        "lead_conversion_rate": f"coalesce({rounded_quotient(count_if('is_converted'), 'count(*)', 4)}, 0D)",
     },
 )
 
@@ -203,13 +199,13 @@ STUDENT_360 = Audit(
     blocking={
         "missing_customers": _missing("customer_id"),
         "duplicated_customer_ids": "count(*) - count(DISTINCT struct(customer_id))",
-        "negative_metric_rows": _rows(
+        "negative_metric_rows": count_if(
             any_of(f"{count} < 0" for count in (*ACADEMIC_COUNTS, *BILLING_COUNTS, *SUBSCRIPTION_COUNTS))
         ),
-        "invalid_enrollment_status_totals": _rows(
+        "invalid_enrollment_status_totals": count_if(
             "courses_enrolled != " + row_sum(f"courses_{status}" for status in ENROLLMENT_STATUSES)
         ),
-        "invalid_average_grades": _rows("average_normalized_grade NOT BETWEEN 0 AND 100"),
+        "invalid_average_grades": count_if("average_normalized_grade NOT BETWEEN 0 AND 100"),
         "invalid_academic_flags": _wrong_flag("has_academic_activity", "courses_enrolled > 0"),
         "invalid_billing_flags": _wrong_flag("has_billing_activity", "invoice_count > 0"),
         "invalid_subscription_history_flags": _wrong_flag(
@@ -244,11 +240,11 @@ STUDENT_360 = Audit(
         ),
     ),
     informational={
-        "students_without_academic_activity": _rows("NOT has_academic_activity"),
-        "students_without_billing_activity": _rows("NOT has_billing_activity"),
-        "students_without_subscription_history": _rows("NOT has_subscription_history"),
-        "students_with_active_subscription": _rows("has_active_subscription"),
-        "students_with_outstanding_invoices": _rows("has_outstanding_invoices"),
-        "students_with_overdue_invoices": _rows("has_overdue_invoices"),
+        "students_without_academic_activity": count_if("NOT has_academic_activity"),
+        "students_without_billing_activity": count_if("NOT has_billing_activity"),
+        "students_without_subscription_history": count_if("NOT has_subscription_history"),
+        "students_with_active_subscription": count_if("has_active_subscription"),
+        "students_with_outstanding_invoices": count_if("has_outstanding_invoices"),
+        "students_with_overdue_invoices": count_if("has_overdue_invoices"),
     },
 )

@@ -65,6 +65,16 @@ SUBSCRIPTION_COUNTS = {
     "subscription_product_category_count": "count(DISTINCT product_category)",
 }
 
+# Each flag with the count that must be above 0.
+_FLAGS = {
+    "has_academic_activity": "courses_enrolled",
+    "has_billing_activity": "invoice_count",
+    "has_outstanding_invoices": "outstanding_invoice_count",
+    "has_overdue_invoices": "overdue_invoice_count",
+    "has_subscription_history": "subscription_count",
+    "has_active_subscription": "active_subscription_count",
+}
+
 _AVERAGES = ("average_normalized_grade", "average_subscription_duration_days")
 
 
@@ -89,32 +99,29 @@ def _per_student(mart: DataFrame, **aggregates: str) -> DataFrame:
     return summarise(mart.where("student_id IS NOT NULL"), "student_id", **aggregates)
 
 
+def students_with(silver: Tables, *summaries: DataFrame) -> DataFrame:
+    """Every student with their customer, these per-student summaries, and the flags that follow from them.
+
+    Students without any activity stay, with counts of 0.
+    """
+    own = {f"student_{name}": name for name in ("first_name", "last_name", "email", "enrolled_at", "country")}
+    students = project(silver["students"], "student_id", "birth_date", **own)
+    students = students.join(student_customers(silver["customers"]), "student_id", "left")
+    for summary in summaries:
+        students = attach_summary(students, summary, "student_id", nullable=_AVERAGES)
+    return derive(students, **{flag: f"{count} > 0" for flag, count in _FLAGS.items() if count in students.columns})
+
+
 def student_360(
     silver: Tables,
     enrollments: DataFrame | None = None,
     invoices: DataFrame | None = None,
     subscriptions: DataFrame | None = None,
 ) -> DataFrame:
-    """The mart. Students without any activity stay, with counts of 0.
-
-    Pass the three marts that it summarises if they are already written; otherwise they come from Silver.
-    """
-    own = ("first_name", "last_name", "email", "enrolled_at", "country")
-    students = project(silver["students"], "student_id", "birth_date", **{f"student_{c}": c for c in own})
-    students = students.join(student_customers(silver["customers"]), "student_id", "left")
-    for summary in (
+    """The mart. Pass the three marts that it summarises if they are written; otherwise they come from Silver."""
+    return students_with(
+        silver,
         academic_summary(course_enrollments(silver) if enrollments is None else enrollments),
         billing_summary(invoice_financial(silver) if invoices is None else invoices),
         subscription_summary(subscription_portfolio(silver) if subscriptions is None else subscriptions),
-    ):
-        students = attach_summary(students, summary, "student_id", nullable=_AVERAGES)
-    flagged = derive(
-        students,
-        has_academic_activity="courses_enrolled > 0",
-        has_billing_activity="invoice_count > 0",
-        has_outstanding_invoices="outstanding_invoice_count > 0",
-        has_overdue_invoices="overdue_invoice_count > 0",
-        has_subscription_history="subscription_count > 0",
-        has_active_subscription="active_subscription_count > 0",
-    )
-    return flagged.selectExpr(*COLUMNS)
+    ).selectExpr(*COLUMNS)

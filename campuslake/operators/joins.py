@@ -31,7 +31,7 @@ def lookup(
     key column first finds the hot keys, whose rows are then spread over the cluster. If ``rows`` is costly to
     compute, pass in ``keys_like`` a cheaper frame in which the same keys are hot.
     """
-    comparable = rows.schema[key].dataType == dimension.schema[key].dataType
+    comparable = dict(rows.dtypes)[key] == dict(dimension.dtypes)[key]
     if comparable and not skew.is_small(dimension) and not skew.is_small(rows):
         if hot := skew.hot_keys(rows if keys_like is None else keys_like, key):
             rows, dimension = skew.salted(rows, dimension, key, hot)

@@ -38,5 +38,5 @@ def top_k(rows: DataFrame, k: int, *order: Column | str) -> DataFrame:
 
 def most_frequent(rows: DataFrame, column: str) -> DataFrame:
     """The most frequent non-null value and its ``row_count``. The lowest value wins a tie."""
-    counts = summarise(rows.dropna(subset=[column]), column, row_count="count(*)")
+    counts = summarise(rows.where(F.isnotnull(column)), column, row_count="count(*)")
     return counts.orderBy(F.desc("row_count"), column).limit(1)

@@ -34,8 +34,11 @@ class InvoiceBalances:
         whichever load it is delivered, and both steps start from the state before this load, so a merge
         that was stopped or has already run can be repeated safely.
         """
-        if load in self._accounts.batches():
+        merged_loads = self._accounts.batches()
+        if load in merged_loads:
             return
+        if unfinished := set(self._ledger.batches()) - {*merged_loads, load}:
+            raise ValueError(f"Load {min(unfinished)} was stopped halfway; merge it again before load {load}")
         delivered = payments.select("payment_id", "invoice_id", "amount").dropDuplicates(["payment_id"])
         counted = touched_by(self._ledger.read(before=load), payments, "payment_id")
         self._ledger.commit(load, delivered.join(counted, "payment_id", "left_anti"))

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from campuslake.analytics import breakdowns, kpis, models
-from campuslake.analytics.pages import measure_listing
+from campuslake.analytics.listing import measure_listing
 from campuslake.errors import DataError
 from campuslake.marts.registry import MARTS
 from campuslake.operators.tally import EVERY_ROW, Probe, tally

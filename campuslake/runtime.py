@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -95,6 +95,8 @@ def concurrently(
     try:
         # Wrapped once per item: each wrapper carries its own copy of the caller's job group and tags.
         futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        for finished in as_completed(futures.values()):
+            finished.result()
         return {item: future.result() for item, future in futures.items()}
     finally:
         pool.shutdown(cancel_futures=True)

@@ -5,8 +5,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from campuslake.functions.quoting import schema_text
+from campuslake.functions.quoting import quoted, schema_text
 from campuslake.model import Table
+from campuslake.operators.frames import derive, summarise
 from campuslake.runtime import session_settings
 from campuslake.sources.lake import Lake
 
@@ -22,6 +23,19 @@ STATE_SETTINGS = {
 BYTES_PER_BATCH = 16 * 2**30
 
 
+def first_sightings(arrivals: DataFrame, *key: str) -> DataFrame:
+    """One row per key, in the batch in which the key first arrives. The query must run in update mode.
+
+    This is an aggregation because streaming ``dropDuplicates`` shuffles every row, and would send a flood of copies
+    to one task. ``current_timestamp`` is fixed for a batch and saved with it, so a key is new, also when a batch is
+    replayed, exactly if it has been seen under only one such time.
+    """
+    others = {name: f"any_value({quoted(name)})" for name in arrivals.columns if name not in key}
+    stamped = derive(arrivals, _batch_time="current_timestamp()")
+    seen = summarise(stamped, *key, **others, _is_new="min(_batch_time) = max(_batch_time)")
+    return seen.where("_is_new").drop("_is_new")
+
+
 class StreamJob(ABC):
     """A job that keeps one table of a lake current from the arriving Parquet files of the table ``source``.
 

@@ -17,7 +17,7 @@ from campuslake.sources import files
 from campuslake.sources.batches import AppendTable, UpsertTable
 from campuslake.sources.lake import Lake
 from campuslake.sources.tables import Tables
-from campuslake.streaming.base import StreamJob
+from campuslake.streaming.base import StreamJob, first_sightings
 
 
 class SilverStream(StreamJob):
@@ -74,7 +74,7 @@ class ProductSalesStream(_EnrichingJob):
         return self._sales.read().drop("batch")
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.dropDuplicates(["invoice_item_id"]).writeStream.foreachBatch(self._append)
+        return first_sightings(arrivals, "invoice_item_id").writeStream.outputMode("update").foreachBatch(self._append)
 
     def _append(self, batch: DataFrame, number: int) -> None:
         lines = self._landed(batch)
@@ -86,13 +86,14 @@ class ProductSalesStream(_EnrichingJob):
 class InvoiceBalanceStream(_EnrichingJob):
     """Keep each invoice's paid amount and balance current, counting each arriving payment once.
 
-    The running totals are streaming state, and each batch upserts only the invoices whose totals it changed.
+    Each batch adds its new payments to the stored rows of the invoices that they pay, and upserts only those.
+    Payments of unknown invoices are totalled too, in rows that stay hidden.
     """
 
     _SCHEMA = (
         "invoice_id bigint, currency string, invoice_total decimal(18,2), payment_count bigint, "
         "paid_amount decimal(38,2), first_payment_at timestamp_ntz, last_payment_at timestamp_ntz, "
-        "balance_amount decimal(38,2), balance_state string"
+        "balance_amount decimal(38,2), balance_state string, is_known boolean"
     )
     _STATES = {"outstanding": billing.IS_OUTSTANDING, "overpaid": billing.IS_OVERPAID, "balanced": billing.IS_BALANCED}
 
@@ -102,16 +103,26 @@ class InvoiceBalanceStream(_EnrichingJob):
 
     def read(self) -> DataFrame:
         """One row per known invoice that has a payment."""
-        return self._balances.read().drop("batch")
+        return self._balances.read().where("is_known").drop("is_known", "batch")
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        payments = cleanse(arrivals, self.source).dropDuplicates(["payment_id"])
-        return billing.payment_summary(payments).writeStream.outputMode("update").foreachBatch(self._upsert)
+        payments = first_sightings(cleanse(arrivals, self.source), "payment_id")
+        return payments.writeStream.outputMode("update").foreachBatch(self._upsert)
 
     def _upsert(self, batch: DataFrame, number: int) -> None:
-        totals = self._landed(batch)
-        headers = touched_by(billing.invoice_headers(self.silver["invoices"]), totals, "invoice_id")
-        balances = derive(headers.join(totals, "invoice_id"), balance_amount=billing.BALANCE)
+        added = self._landed(billing.payment_summary(batch))
+        stored = touched_by(self._balances.read(before=number), added, "invoice_id")
+        totals = summarise(
+            union_all([added, stored]),
+            "invoice_id",
+            payment_count="sum(payment_count)",
+            paid_amount="sum(paid_amount)",
+            first_payment_at="min(first_payment_at)",
+            last_payment_at="max(last_payment_at)",
+        )
+        headers = touched_by(billing.invoice_headers(self.silver["invoices"]), added, "invoice_id")
+        paid = totals.join(derive(headers, is_known="true"), "invoice_id", "left")
+        balances = derive(paid, balance_amount=billing.BALANCE)
         self._balances.commit(number, derive(balances, balance_state=first_label(self._STATES)))
 
 
@@ -142,9 +153,9 @@ class GradeQualityMonitor(_EnrichingJob):
             bad_weight=ranges["weight"],
         )
         # Repeats are all arrivals minus first sightings, so only the latter need state.
-        sightings = checked.select("grade_id", "graded_day").dropDuplicates(["grade_id"])
+        sightings = first_sightings(checked.select("grade_id", "graded_day"), "grade_id", "graded_day")
         events = union_all([derive(checked, is_arrival="true"), derive(sightings, is_arrival="false")])
-        return events.drop("grade_id").writeStream.foreachBatch(self._update)
+        return events.drop("grade_id").writeStream.outputMode("update").foreachBatch(self._update)
 
     def _update(self, batch: DataFrame, number: int) -> None:
         counts = self._landed(

@@ -72,6 +72,8 @@ def test_a_payment_waits_for_its_invoice_and_counts_once(spark, tmp_path, monkey
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(UpsertTable, "commit", crash)
         merge(*second_load)
+    with pytest.raises(ValueError, match="Load 2 was stopped"):
+        merge(3, [], [])
     for _ in range(2):
         assert merge(*second_load) == {1: (40, "unchanged"), 2: (40, "updated"), 3: (40, "inserted")}
 

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from campuslake.analytics import queries
-from campuslake.analytics.measures import MEASURES
-from campuslake.analytics.pages import Slice, measure_listing
+from campuslake.analytics.listing import Slice, measure_listing
+from campuslake.analytics.measures import MEASURES, all_measures
 from campuslake.analytics.slicing import evaluate
 from campuslake.errors import MixedCurrencyError
 from campuslake.marts.registry import mart_views
@@ -84,6 +84,11 @@ def test_money_across_currencies_is_refused(measure, by, filters):
         evaluate({}, [measure], by, filters)
 
 
+def test_a_whole_mart_with_money_needs_the_currency_too(marts):
+    with pytest.raises(MixedCurrencyError):
+        all_measures(marts["product_sales"], "product_sales", "sku")
+
+
 @pytest.mark.parametrize(
     ("measures", "by", "complaint"),
     [(["profit"], [], "Unknown"), (["total_leads"], ["source"], "mart.column"), (["total_leads"], [COUNTRY], "split")],
