@@ -37,6 +37,8 @@ def summarise(frame: DataFrame, /, *by: str, **aggregates: str) -> DataFrame:
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
+    if not (frames := list(frames)):
+        raise ValueError("There is nothing to stack: name at least one table, rule or column")
     return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)
 
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from campuslake.analytics import queries
 from campuslake.analytics.listing import Slice, measure_listing
-from campuslake.analytics.measures import MEASURES, all_measures
+from campuslake.analytics.measures import MEASURES, all_measures, measures_of
 from campuslake.analytics.slicing import evaluate
+from campuslake.crosscheck import statement
 from campuslake.errors import MixedCurrencyError
 from campuslake.marts.registry import mart_views
 from campuslake.runtime import checkpointed
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, connect
 from tests.helpers import by_key, only_row
 from tests.school import silver_school
 
@@ -110,3 +111,31 @@ def test_the_dashboard_listing_has_every_measure_and_agrees_with_the_kpis(spark,
         group = json.dumps({"currency": row.currency}, ensure_ascii=False, separators=(",", ":"))
         assert listing["billing_by_currency", group, "paid_amount"].exact_amount == row.paid_amount
         assert listing["billing_by_currency", group, "collection_rate"].measure_value == row.collection_rate
+
+
+@pytest.mark.parametrize(
+    ("mart", "by", "sql_name"),
+    [
+        ("academic_performance", ["semester_code"], "measures_academic"),
+        ("invoice_financial", ["currency", "invoice_status"], "measures_billing"),
+        ("product_sales", ["currency", "product_id", "sku"], "measures_product_sales"),
+        ("subscription_portfolio", ["customer_segment"], "measures_subscriptions"),
+        ("crm_opportunity", ["industry"], "measures_opportunities"),
+        ("crm_lead", ["lead_source"], "measures_leads"),
+        ("student_360", ["student_country"], "measures_students"),
+    ],
+)
+def test_a_slice_of_the_callers_own_lists_what_sql_computes(spark, extracts, mart, by, sql_name):
+    measures = measures_of(mart)
+    requested = Slice("mine", measures, [f"{mart}.{column}" for column in by])
+    listing = queries.measures_any_slice(spark, extracts["awkward"], [requested]).collect()
+    with connect(extracts["awkward"]) as connection:
+        expected = connection.sql(statement(sql_name)).fetchall()
+    assert_same_rows(
+        [(*json.loads(row.group_values).values(), row.measure, row.measure_value) for row in listing],
+        [
+            (*row[: len(by)], measure, None if value is None else float(value))
+            for row in expected
+            for measure, value in zip(measures, row[len(by) :], strict=True)
+        ],
+    )
