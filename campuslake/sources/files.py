@@ -41,11 +41,16 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create or replace a small file, such as a marker, along with its folders."""
+    """Create or replace a small text file, such as a marker, along with its folders."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file along with its folders."""
     filesystem, location = _locate(spark, path)
     stream = filesystem.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
