@@ -7,7 +7,7 @@ can be compared without keeping their output.
 from pyspark.sql import DataFrame, SparkSession
 
 from campuslake.functions.quoting import literal
-from campuslake.llm import decontamination, licenses, pii, quality
+from campuslake.llm import decontamination, jaccard, licenses, pii, quality, repeats, tokenization, wrappers
 from campuslake.llm.expressions import struct
 from campuslake.operators.frames import derive, project
 from campuslake.sources.files import read_parquet
@@ -65,5 +65,38 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.overlaps(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated passages, and the digest of what is left without them."""
+    return project(
+        repeats.remove_repeats(_table(spark, data_dir, "documents")),
+        "doc_id",
+        "n_bytes",
+        n_removed="n_bytes - length(kept)",
+        n_spans="bigint(size(removed))",
+        kept_sha256="sha2(kept, 256)",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles and the first document of its group of near duplicates."""
+    return jaccard.components(_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, and its length."""
+    return derive(wrappers.extract(_table(spark, data_dir, "pages")), n_chars="bigint(length(text))")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with the digests of its ids and of the text that they decode to."""
+    return project(
+        tokenization.round_trip(_table(spark, data_dir, "documents")),
+        "doc_id",
+        n_tokens="bigint(size(ids))",
+        ids_sha256="sha2(array_join(cast(ids AS array<string>), ' '), 256)",
+        decoded_sha256="sha2(decoded, 256)",
+    )
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/{name}.parquet")
