@@ -1,5 +1,9 @@
 """File access through Hadoop, so that every path may be local, on HDFS or in an object store."""
 
+import re
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from campuslake.errors import MissingTableError
 
+CONCURRENT_READS = 32
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """A Parquet file or folder. With a schema no footer has to be read while planning."""
@@ -40,6 +46,27 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
+def as_pattern(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def read_bytes(spark: SparkSession, path: str, limit: int = 2**30) -> bytes:
+    """A small file, or the start of a large one."""
+    filesystem, location = _locate(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readNBytes(limit))
+    finally:
+        stream.close()
+
+
+def first_bytes(spark: SparkSession, paths: Sequence[str], limit: int) -> Iterator[bytes]:
+    """The start of each file, several being fetched at a time."""
+    with ThreadPoolExecutor(CONCURRENT_READS) as pool:
+        yield from pool.map(lambda path: read_bytes(spark, path, limit), paths)
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create or replace a small text file, such as a marker, along with its folders."""
     write_bytes(spark, path, text.encode())
