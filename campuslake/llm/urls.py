@@ -99,12 +99,15 @@ def _with_parts(rows: DataFrame) -> DataFrame:
 
 
 def _grams() -> str:
-    """The distinct hashed n-grams of host and path. The same n-gram is another feature in each of the two."""
+    """The distinct hashed n-grams of host and path. The same n-gram is another feature in each of the two.
+
+    All digits count as 0, or the model would learn the page numbers of its few examples.
+    """
     per_part = []
     for part in ("host", "path"):
-        per_length = []
+        folded, per_length = f"regexp_replace(lower({part}), '[0-9]', '0')", []
         for length in GRAM_LENGTHS:
             gram = ", ".join(f"chars[i + {step}]" for step in range(length))
             per_length.append(f"transform({up_to(f'size(chars) - {length - 1}')}, i -> xxhash64('{part}', {gram}))")
-        per_part.append(let("chars", f"split(lower({part}), '')", f"concat({', '.join(per_length)})"))
+        per_part.append(let("chars", f"split({folded}, '')", f"concat({', '.join(per_length)})"))
     return f"array_distinct(concat({', '.join(per_part)}))"
