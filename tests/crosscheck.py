@@ -1,6 +1,6 @@
 """Plain DuckDB SQL for each query, written apart from the Spark code so that one can check the other.
 
-Each ``sql/<name>.sql`` file beside a module is one SELECT over the datasets of an extract. It may write
+Each ``sql/<name>.sql`` file beside a library module is one SELECT over the datasets of an extract. It may write
 ``$name`` to use another file as a table, ``$date(column)`` for date text read as a timestamp, and
 ``$two_places(column)`` for a number rounded half-even.
 """
@@ -9,6 +9,8 @@ import re
 from collections.abc import Iterable
 from pathlib import Path
 
+import campuslake
+
 _SHORTHANDS = {
     "date": (
         "CASE WHEN regexp_full_match(@, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3])(:[0-5][0-9]){2})?')"
@@ -26,7 +28,7 @@ def statement(name: str, other_folders: Iterable[Path] = ()) -> str:
 
     Files in ``<folder>/*/sql/`` of the other folders are found too, and replace those of the same name.
     """
-    folders = (Path(__file__).parent, *other_folders)
+    folders = (Path(campuslake.__file__).parent, *other_folders)
     paths = {path.stem: path for folder in folders for path in folder.glob("*/sql/*.sql")}
     selects: dict[str, str] = {}
 

@@ -9,11 +9,11 @@ from campuslake.analytics import queries
 from campuslake.analytics.listing import Slice, measure_listing
 from campuslake.analytics.measures import MEASURES, all_measures, measures_of
 from campuslake.analytics.slicing import evaluate
-from campuslake.crosscheck import statement
 from campuslake.errors import MixedCurrencyError
 from campuslake.marts.registry import mart_views
 from campuslake.runtime import checkpointed
 from tests.comparison import assert_same_rows, connect
+from tests.crosscheck import statement
 from tests.helpers import by_key, only_row
 from tests.school import silver_school
 

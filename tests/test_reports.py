@@ -2,12 +2,12 @@
 
 import pytest
 
-from campuslake.crosscheck import statement
 from campuslake.marts.registry import mart_views
 from campuslake.plans.queries import kpi_report, quality_findings_report
 from campuslake.plans.reports import save_dashboard, save_scores
 from campuslake.sources.extract import silver_tables
 from tests.comparison import assert_matches_sql
+from tests.crosscheck import statement
 
 
 @pytest.mark.parametrize(("pack", "size"), [(kpi_report, 15), (quality_findings_report, 12)])
