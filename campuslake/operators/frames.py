@@ -1,5 +1,6 @@
 """Projections, aggregations and unions over expressions given as SQL text."""
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -35,6 +36,12 @@ def summarise(frame: DataFrame, /, *by: str, **aggregates: str) -> DataFrame:
     return frame.groupBy(*by).agg(*named(**aggregates))
 
 
+def narrowed_to(frame: DataFrame, expressions: Iterable[str]) -> DataFrame:
+    """Only the first column and those that the expressions name, as a step that is written out needs no others."""
+    names = {frame.columns[0], *re.findall(r"\w+", " ".join(expressions))}
+    return frame.select(*(name for name in frame.columns if name in names))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     if not (frames := list(frames)):

@@ -4,15 +4,16 @@ Two shapes cover every mart. Child rows are aggregated to their parent's key bef
 them, so a hot parent collapses inside each task. In the other direction, ``lookup`` salts the hot keys.
 """
 
+from itertools import pairwise
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campuslake.errors import RepeatedKeyError
-from campuslake.functions.quoting import quoted
+from campuslake.functions.quoting import literal, quoted
 from campuslake.operators import skew
-from campuslake.operators.frames import derive
+from campuslake.operators.frames import derive, summarise
 from campuslake.operators.keys import Key, repeated_keys
 
 Cardinality = Literal["many_to_one", "one_to_one"]
@@ -21,6 +22,10 @@ JoinType = Literal["left", "inner", "left_semi", "left_anti"]
 # At most about 100 MB as a hash table of 64-bit ids.
 BROADCAST_KEY_LIMIT = 2_000_000
 
+# The ids of a batch are looked at in this many equal stretches, and covered by at most this many ranges.
+KEY_STRETCHES = 4_096
+KEY_RANGES = 16
+
 
 def lookup(
     rows: DataFrame, dimension: DataFrame, key: str, how: JoinType = "left", *, keys_like: DataFrame | None = None
@@ -31,9 +36,8 @@ def lookup(
     key column first finds the hot keys, whose rows are then spread over the cluster. If ``rows`` is costly to
     compute, pass in ``keys_like`` a cheaper frame in which the same keys are hot.
     """
-    comparable = dict(rows.dtypes)[key] == dict(dimension.dtypes)[key]
-    if comparable and not skew.is_small(dimension) and not skew.is_small(rows):
-        if hot := skew.hot_keys(rows if keys_like is None else keys_like, key):
+    if not skew.is_small(dimension) and not skew.is_small(rows):
+        if hot := skew.hot_keys(rows if keys_like is None else keys_like, key, skew.common_type(rows, dimension, key)):
             rows, dimension = skew.salted(rows, dimension, key, hot)
             return rows.join(dimension, [key, skew.SALT], how).drop(skew.SALT)
     return rows.join(dimension, key, how)
@@ -71,10 +75,25 @@ def lacking_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 def touched_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large table, unique by key, whose key occurs in a batch of changes.
 
-    The batch is measured first. Its range of keys lets the scan skip the files that hold only older ids, and if it is
-    small its keys are broadcast, so that the table is not shuffled.
+    The batch is measured first. The ranges in which its ids lie let the scan skip all other files, also those
+    between the newest ids and a late or stray one. The keys of a small batch are broadcast, so that the table is
+    not shuffled.
     """
     keys = batch.select(key).dropna()
     size, lowest, highest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
-    in_range = table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    ranges = [(lowest, highest)]
+    if isinstance(lowest, int) and not skew.is_small(table):
+        ranges = _covering_ranges(keys, quoted(key), (highest - lowest) // KEY_STRETCHES + 1)
+    tests = (f"{quoted(key)} BETWEEN {literal(low)} AND {literal(high)}" for low, high in ranges)
+    in_range = table.where(" OR ".join(tests))
     return in_range.join(F.broadcast(keys) if size <= BROADCAST_KEY_LIMIT else keys.distinct(), key, "left_semi")
+
+
+def _covering_ranges(keys: DataFrame, key: str, stretch: int) -> list[tuple[int, int]]:
+    """A few ranges that hold all the ids, leaving out the widest gaps between them."""
+    placed = derive(keys, _stretch=f"{key} div {stretch}L")
+    occupied = sorted(row[1:] for row in summarise(placed, "_stretch", low=f"min({key})", high=f"max({key})").collect())
+    gaps = [(before[1], after[0]) for before, after in pairwise(occupied)]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: KEY_RANGES - 1])
+    edges = [occupied[0][0], *(edge for gap in widest for edge in gap), occupied[-1][1]]
+    return list(zip(edges[::2], edges[1::2]))

@@ -12,15 +12,20 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from campuslake.functions.logic import any_of
 from campuslake.functions.quoting import quoted
 from campuslake.operators.frames import derive, literal_table, project, summarise, union_all
 from campuslake.operators.skew import is_small
+from campuslake.runtime import materialised
 
 COPIES = "_copies"
 
+# At most about 10 MB per link as a hash table.
+BROADCAST_BLOCK_LIMIT = 200_000
+
 _WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 
@@ -107,16 +112,14 @@ def reference_counts(links: Mapping[int, Link]) -> DataFrame:
     ``value`` is the value as text, ``child_rows`` its frequency, and ``has_parent`` tells whether the parent
     holds it. Null, marked by ``is_null``, has no parent.
     """
-    by_type = defaultdict(list)
+    by_type = defaultdict(dict)
     for position, link in links.items():
-        for frame, column, is_child in link.sides:
-            value = f"CAST({column} AS {link.kind})"
-            by_type[link.kind].append(project(frame, position=str(position), value=value, is_child=str(is_child)))
+        by_type[link.kind][position] = link
 
     matches = []
-    for frames in by_type.values():
+    for kind, alike in by_type.items():
         grouped = summarise(
-            union_all(frames),
+            _linked_values(alike, kind),
             "position",
             "value",
             child_rows="count_if(is_child)",
@@ -129,28 +132,19 @@ def reference_counts(links: Mapping[int, Link]) -> DataFrame:
 def unmatched_counts(links: Mapping[int, Link]) -> DataFrame:
     """``child_rows``, ``null_rows`` and the non-null ``unmatched_rows`` without a parent, by ``position``.
 
-    Large whole-number links are first compared block by block, in a job of its own. That is enough wherever the
-    values of each block are all present or all missing, as in a sound delivery. The rest go value by value.
+    Large whole-number links are compared block by block, and the rest value by value.
     """
     packable = {at: link for at, link in links.items() if link.kind in _WHOLE_TYPES and not is_small(link.child)}
-    settled = {row.position: row for row in _settled_by_block(packable)} if packable else {}
-    unsettled = {position: link for position, link in links.items() if position not in settled}
-
-    counts = [_link_totals(reference_counts(unsettled))] if unsettled else []
-    if settled:
-        spark = packable[min(settled)].child.sparkSession
-        schema = "position int, child_rows bigint, null_rows bigint, unmatched_rows bigint"
-        counts.append(literal_table(spark, settled.values(), schema))
+    others = {position: link for position, link in links.items() if position not in packable}
+    counts = [_link_totals(reference_counts(others))] if others else []
+    if packable:
+        counts.append(_counts_by_block(packable))
     return union_all(counts)
 
 
-def _settled_by_block(links: Mapping[int, Link]) -> list[Row]:
-    """The totals of those links in which no block mixes present and missing values."""
-    packed = union_all(
-        project(frame, position=str(position), block=_block(column), bit=_bit(column), is_child=str(is_child))
-        for position, link in links.items()
-        for frame, column, is_child in link.sides
-    )
+def _counts_by_block(links: Mapping[int, Link]) -> DataFrame:
+    """A block is settled if its values are all present or all missing. Only the rows of other blocks are recounted."""
+    packed = derive(_linked_values(links, "bigint"), block=_block("value"), bit=_bit("value"))
     wanted, present = "bit_or(if(is_child, bit, 0))", "bit_or(if(is_child, 0, bit))"
     blocks = summarise(
         packed,
@@ -159,16 +153,44 @@ def _settled_by_block(links: Mapping[int, Link]) -> list[Row]:
         child_rows="count_if(is_child)",
         is_null="block IS NULL",
         has_parent=f"({wanted} & {present}) != 0",
-        lacks_parent=f"({wanted} & ~{present}) != 0",
+        missing=f"{wanted} & ~{present}",
+    )
+    # All settled blocks of a link share the row without a block.
+    marked = derive(blocks, block="if(has_parent AND missing != 0, block, NULL)")
+    totals = materialised(_link_totals(marked, "block", missing="max(missing)"))
+    mixed = totals.where("block IS NOT NULL").select("position", "block", "missing")
+
+    counts = [totals]
+    for position, n_blocks in summarise(mixed, "position", n="count(*)").collect():
+        child, column, _ = links[position].sides[0]
+        masks = mixed.where(f"position = {position}")
+        rows = project(child, block=_block(column), bit=_bit(column), unmatched_rows="1L")
+        if n_blocks <= BROADCAST_BLOCK_LIMIT:
+            masks = F.broadcast(masks)
+        else:
+            rows = summarise(rows, "block", "bit", unmatched_rows="count(*)")
+        counts.append(rows.join(masks, "block").where("bit & missing != 0").select("position", "unmatched_rows"))
+    sums = {name: f"sum({name})" for name in ("child_rows", "null_rows", "unmatched_rows")}
+    return summarise(union_all(counts), "position", **sums)
+
+
+def _linked_values(links: Mapping[int, Link], kind: str) -> DataFrame:
+    """Every ``value`` on both sides of the links. A table is scanned once, as child and as parent of any number."""
+    cells = defaultdict(list)
+    for position, link in links.items():
+        for frame, column, is_child in link.sides:
+            cells[frame].append(f"{position}, CAST({column} AS {kind}), {is_child}")
+    return union_all(
+        frame.selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (position, value, is_child)")
+        for frame, own in cells.items()
     )
-    totals = _link_totals(blocks, is_mixed="bool_or(has_parent AND lacks_parent)")
-    return totals.where("NOT is_mixed").drop("is_mixed").collect()
 
 
-def _link_totals(matches: DataFrame, **further: str) -> DataFrame:
+def _link_totals(matches: DataFrame, *by: str, **further: str) -> DataFrame:
     return summarise(
         matches,
         "position",
+        *by,
         child_rows="sum(child_rows)",
         null_rows="sum(if(is_null, child_rows, 0))",
         unmatched_rows="sum(if(is_null OR has_parent, 0, child_rows))",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from campuslake.functions.quoting import quoted
 from campuslake.operators.frames import derive, project, summarise
+from campuslake.operators.skew import is_small
 from campuslake.runtime import checkpointed
 
 
@@ -23,6 +24,8 @@ def ranked_in_ranges(rows: DataFrame, *order: Column | str, within: str) -> Data
     The rows are sorted across the cluster, and each range continues the numbering of the ranges before it. The
     sorted rows are checkpointed, because a second evaluation could draw the range boundaries differently.
     """
+    if is_small(rows):
+        return ranked(rows, *order, within=(within,))
     ordered = rows.orderBy(within, *order)
     placed = checkpointed(derive(ordered, _range="spark_partition_id()", _place="monotonically_increasing_id()"))
     ranges = summarise(placed, within, "_range", _first="min(_place)", _rows="count(*)")
@@ -36,7 +39,7 @@ def top_k(rows: DataFrame, k: int, *order: Column | str) -> DataFrame:
     return ranked(rows.orderBy(*order).limit(k), *order).select("ranking", *rows.columns)
 
 
-def most_frequent(rows: DataFrame, column: str) -> DataFrame:
-    """The most frequent non-null value and its ``row_count``. The lowest value wins a tie."""
-    counts = summarise(rows.where(F.isnotnull(column)), column, row_count="count(*)")
+def most_frequent(rows: DataFrame, column: str, weight: str = "1") -> DataFrame:
+    """The most frequent non-null value and its ``row_count``, the sum of ``weight``. The lowest value wins a tie."""
+    counts = summarise(rows.where(F.isnotnull(column)), column, row_count=f"sum({weight})")
     return counts.orderBy(F.desc("row_count"), column).limit(1)

@@ -25,9 +25,14 @@ def is_small(frame: DataFrame) -> bool:
     return size <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[int]:
+def common_type(rows: DataFrame, dimension: DataFrame, key: str) -> str:
+    """The type in which a join compares the key, and in which equal keys therefore hash alike."""
+    return rows.select(quoted(key)).union(dimension.select(quoted(key))).dtypes[0][1]
+
+
+def hot_keys(rows: DataFrame, key: str, kind: str | None = None) -> list[int]:
     """The hashes of the keys, null included, that would each fill more than an average shuffle partition."""
-    hashes = project(rows, key_hash=f"xxhash64({quoted(key)})")
+    hashes = project(rows, key_hash=_hashed(key, kind))
     for probed in (hashes.sample(PROBED_SHARE, seed=0), hashes):
         counts = dict(probed.rollup("key_hash").count().orderBy(F.desc("count")).take(MOST_HOT_KEYS + 1))
         probed_rows = counts.pop(None, 0)
@@ -43,7 +48,8 @@ def salted(rows: DataFrame, dimension: DataFrame, key: str, hot: list[int]) -> t
     A hot row is salted by the task that produces it. That also separates identical copies of a row, and unlike
     a random salt it is the same when a lost task is run again. Only the hot keys' dimension rows are repeated.
     """
-    is_hot = f"xxhash64({quoted(key)}) IN ({', '.join(f'{key_hash}L' for key_hash in hot)})"
+    listed = ", ".join(f"{key_hash}L" for key_hash in hot)
+    is_hot = f"{_hashed(key, common_type(rows, dimension, key))} IN ({listed})"
     salts = _shuffle_partitions(rows)
     return (
         derive(rows, **{SALT: f"if({is_hot}, pmod(spark_partition_id(), {salts}), 0)"}),
@@ -51,6 +57,10 @@ def salted(rows: DataFrame, dimension: DataFrame, key: str, hot: list[int]) -> t
     )
 
 
+def _hashed(key: str, kind: str | None) -> str:
+    return f"xxhash64(CAST({quoted(key)} AS {kind}))" if kind else f"xxhash64({quoted(key)})"
+
+
 def _shuffle_partitions(frame: DataFrame) -> int:
     settings = frame.sparkSession.conf
     initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

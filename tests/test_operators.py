@@ -106,7 +106,8 @@ def test_one_row_summaries_merge_without_a_join(spark):
 
 def test_ranking_in_ranges_numbers_across_many_tasks(spark):
     rows = spark.range(3_000).selectExpr("least(id % 9, 2) AS part", "hash(id) AS value", "id")
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with session_settings(spark, many_tasks):
         numbered = ranked_in_ranges(rows, F.desc("value"), "id", within="part").collect()
     seen = Counter()
     assert len(numbered) == 3_000
