@@ -5,6 +5,7 @@ n from the table as it stood ``before`` n can therefore be stopped and rerun at
 the rows that changed. A table has one writer at a time.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,34 +18,42 @@ _MARKER = "_COMMITTED"
 _SNAPSHOT_FOLDERS = ("snapshot-a", "snapshot-b")
 
 
-class AppendTable:
-    """A table to which each batch adds rows. Reads carry the number in a ``batch`` column."""
+class _BatchTable(ABC):
+    """What both kinds of table share. Reads carry each row's batch number in a ``batch`` column."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, schema: str, compact_every: int = 24) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compact_every = compact_every
         self._empty = literal_table(spark, [], f"{schema}, batch bigint")
 
     def batches(self) -> list[int]:
-        """The committed batch numbers, ascending."""
+        """The committed batches that have a folder of their own, ascending. The latest is always among them."""
         return sorted(self._committed("batch-*"))
 
     def commit(self, batch: int, rows: DataFrame) -> None:
-        """Store a batch. A number that is already committed is left as it is."""
+        """Store a batch. One of the ``batches`` is left as it is."""
         committed = self.batches()
-        if batch in committed:
-            return
-        if committed and batch < committed[-1]:
-            raise ValueError(f"Batch {batch} comes too late: {self.root} already holds batch {committed[-1]}")
-        self._store(derive(rows, batch=f"{batch}L"), f"batch-{batch}", batch)
+        if batch not in committed:
+            if committed and batch < committed[-1]:
+                raise ValueError(f"Batch {batch} comes too late: {self.root} already holds batch {committed[-1]}")
+            self._store(derive(rows, batch=f"{batch}L"), self._folder_for(batch), batch)
+        self._compact()
+
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows that one of the ``batches`` brought."""
+        return self._scan([folder for number, folder in self._committed("batch-*").items() if number == batch])
 
+    @abstractmethod
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it stood before a batch."""
-        return self._scan(list(self._committed("batch-*", before).values()))
 
-    def read_batch(self, batch: int) -> DataFrame:
-        """The rows that one batch brought."""
-        return self._scan(list(self._committed(f"batch-{batch}").values()))
+    @abstractmethod
+    def _compact(self) -> None:
+        """Merge the recent batches if there are ``compact_every`` of them."""
+
+    def _folder_for(self, batch: int) -> str:
+        return f"batch-{batch}"
 
     def _committed(self, pattern: str, before: int | None = None) -> dict[int, str]:
         """The complete folders that match a pattern, by the batch number in their marker."""
@@ -63,8 +72,39 @@ class AppendTable:
         return self.spark.read.schema(self._empty.schema).parquet(*(f"{self.root}/{name}" for name in folders))
 
 
-class UpsertTable(AppendTable):
-    """A table in which a row replaces the earlier rows with the same ``key``.
+class AppendTable(_BatchTable):
+    """A table to which each batch adds rows.
+
+    Every ``compact_every`` batches are merged into a segment, which is never rewritten. Their folders are reused
+    only after as many batches again, so that running readers can finish and the folders stay bounded in number.
+    """
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those of the batches before one."""
+        segments, recent = self._folders()
+        rows = self._scan([*segments, *recent])
+        return rows if before is None else rows.where(f"batch < {before}")
+
+    def _compact(self) -> None:
+        if len(recent := self._folders()[1]) >= self.compact_every:
+            through = self.batches()[-1]
+            self._store(self._scan(recent), f"segment-{through}", through)
+
+    def _folder_for(self, batch: int) -> str:
+        folders = list(self._committed("batch-*").values())
+        if len(folders) >= 2 * self.compact_every and folders[0] not in self._folders()[1]:
+            return folders[0]
+        return super()._folder_for(batch)
+
+    def _folders(self) -> tuple[list[str], list[str]]:
+        """The segments, and the batches that are in none of them."""
+        segments = self._committed("segment-*")
+        batches = self._committed("batch-*").items()
+        return list(segments.values()), [folder for number, folder in batches if not segments or number > max(segments)]
+
+
+class UpsertTable(_BatchTable):
+    """A table in which a row replaces the earlier rows with the same ``key``. A batch has one row per key.
 
     Every ``compact_every`` batches the current rows are written as a snapshot, so a read never has to merge
     more batches than that. Two snapshot folders take turns, and the batches remain as a change log.
@@ -73,13 +113,10 @@ class UpsertTable(AppendTable):
     def __init__(
         self, spark: SparkSession, root: str, schema: str, key: Sequence[str], compact_every: int = 24
     ) -> None:
-        super().__init__(spark, root, schema)
+        super().__init__(spark, root, schema, compact_every)
         self.key = list(key)
-        self.compact_every = compact_every
 
-    def commit(self, batch: int, rows: DataFrame) -> None:
-        """Store a batch of new and changed rows, at most one per key."""
-        super().commit(batch, rows)
+    def _compact(self) -> None:
         base, *changes = self._folders()
         if len(changes) >= self.compact_every:
             spare = next(folder for folder in _SNAPSHOT_FOLDERS if folder != base)

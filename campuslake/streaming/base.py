@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from campuslake.functions.quoting import quoted, schema_text
 from campuslake.model import Table
-from campuslake.operators.frames import derive, summarise
+from campuslake.operators.frames import derive, project, summarise, union_all
 from campuslake.runtime import session_settings
 from campuslake.sources.lake import Lake
 
@@ -23,17 +23,23 @@ STATE_SETTINGS = {
 BYTES_PER_BATCH = 16 * 2**30
 
 
-def first_sightings(arrivals: DataFrame, *key: str) -> DataFrame:
-    """One row per key, in the batch in which the key first arrives. The query must run in update mode.
+def with_first_sightings(arrivals: DataFrame, *key: str) -> DataFrame:
+    """The arriving rows, marked ``is_arrival``, plus one bare row per key in the batch in which it first arrives.
 
-    This is an aggregation because streaming ``dropDuplicates`` shuffles every row, and would send a flood of copies
-    to one task. ``current_timestamp`` is fixed for a batch and saved with it, so a key is new, also when a batch is
-    replayed, exactly if it has been seen under only one such time.
+    State holds only the keys. It is an aggregation, to be run in update mode, because streaming ``dropDuplicates``
+    shuffles every row and would send a flood of copies to one task. ``current_timestamp`` is fixed for a batch and
+    saved with it, so a key is new, also when a batch is replayed, exactly if it has been seen under only one time.
     """
-    others = {name: f"any_value({quoted(name)})" for name in arrivals.columns if name not in key}
-    stamped = derive(arrivals, _batch_time="current_timestamp()")
-    seen = summarise(stamped, *key, **others, _is_new="min(_batch_time) = max(_batch_time)")
-    return seen.where("_is_new").drop("_is_new")
+    stamped = project(arrivals, *key, batch_time="current_timestamp()")
+    seen = summarise(stamped, *key, is_new="min(batch_time) = max(batch_time)")
+    return union_all([derive(arrivals, is_arrival="true"), project(seen.where("is_new"), *key, is_arrival="false")])
+
+
+def new_rows(batch: DataFrame, *key: str) -> DataFrame:
+    """From a batch of ``with_first_sightings``, one arriving row of each key that is new."""
+    others = [name for name in batch.columns if name not in (*key, "is_arrival")]
+    values = {name: f"any_value({quoted(name)}) FILTER (WHERE is_arrival)" for name in others}
+    return summarise(batch, *key, **values, is_new="bool_or(NOT is_arrival)").where("is_new").drop("is_new")
 
 
 class StreamJob(ABC):

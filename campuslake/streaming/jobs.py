@@ -17,7 +17,7 @@ from campuslake.sources import files
 from campuslake.sources.batches import AppendTable, UpsertTable
 from campuslake.sources.lake import Lake
 from campuslake.sources.tables import Tables
-from campuslake.streaming.base import StreamJob, first_sightings
+from campuslake.streaming.base import StreamJob, new_rows, with_first_sightings
 
 
 class SilverStream(StreamJob):
@@ -74,10 +74,11 @@ class ProductSalesStream(_EnrichingJob):
         return self._sales.read().drop("batch")
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return first_sightings(arrivals, "invoice_item_id").writeStream.outputMode("update").foreachBatch(self._append)
+        lines = with_first_sightings(arrivals, "invoice_item_id")
+        return lines.writeStream.outputMode("update").foreachBatch(self._append)
 
     def _append(self, batch: DataFrame, number: int) -> None:
-        lines = self._landed(batch)
+        lines = self._landed(new_rows(batch, "invoice_item_id"))
         invoices = touched_by(self.silver["invoices"], lines, "invoice_id")
         products = self.silver["products"].withColumnRenamed("category", "product_category")
         self._sales.commit(number, lookup(lookup(lines, invoices, "invoice_id"), products, "product_id"))
@@ -106,11 +107,11 @@ class InvoiceBalanceStream(_EnrichingJob):
         return self._balances.read().where("is_known").drop("is_known", "batch")
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        payments = first_sightings(cleanse(arrivals, self.source), "payment_id")
+        payments = with_first_sightings(cleanse(arrivals, self.source), "payment_id")
         return payments.writeStream.outputMode("update").foreachBatch(self._upsert)
 
     def _upsert(self, batch: DataFrame, number: int) -> None:
-        added = self._landed(billing.payment_summary(batch))
+        added = self._landed(billing.payment_summary(new_rows(batch, "payment_id")))
         stored = touched_by(self._balances.read(before=number), added, "invoice_id")
         totals = summarise(
             union_all([added, stored]),
@@ -153,8 +154,7 @@ class GradeQualityMonitor(_EnrichingJob):
             bad_weight=ranges["weight"],
         )
         # Repeats are all arrivals minus first sightings, so only the latter need state.
-        sightings = first_sightings(checked.select("grade_id", "graded_day"), "grade_id", "graded_day")
-        events = union_all([derive(checked, is_arrival="true"), derive(sightings, is_arrival="false")])
+        events = with_first_sightings(checked, "grade_id", "graded_day")
         return events.drop("grade_id").writeStream.outputMode("update").foreachBatch(self._update)
 
     def _update(self, batch: DataFrame, number: int) -> None:

@@ -125,3 +125,14 @@ def test_history_opens_and_closes_versions_and_never_changes_a_key(spark, tmp_pa
         (3, third): (1, None, True),
         (4, second): (0, None, True),
     }
+
+
+def test_appended_batches_are_compacted_and_their_folders_reused(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), PAIRS, compact_every=2)
+    for batch in range(9):
+        for _ in range(2):
+            table.commit(10 * batch, literal_table(spark, [(batch, 0)], PAIRS))
+        assert sorted(row.id for row in table.read().collect()) == list(range(batch + 1))
+    assert sorted(row.id for row in table.read(before=30).collect()) == [0, 1, 2]
+    assert [row.id for row in table.read_batch(80).collect()] == [8]
+    assert (len(list(tmp_path.glob("batch-*"))), len(list(tmp_path.glob("segment-*")))) == (4, 4)

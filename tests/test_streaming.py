@@ -44,6 +44,8 @@ def test_each_invoice_line_is_written_once(spark, lake):
         3: ("USD", None),
     }
     assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
+    stored = b"".join(path.read_bytes() for path in Path(lake.root).glob("streams/*/progress/state/**/schema"))
+    assert b"invoice_item_id" in stored and b"decimal" not in stored
 
 
 def test_late_repeated_and_undated_payments_give_the_right_balances(spark, lake):
