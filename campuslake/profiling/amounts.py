@@ -2,21 +2,22 @@
 
 from pyspark.sql import DataFrame
 
+from campuslake.model import AMOUNT
 from campuslake.operators.frames import project, summarise, union_all
 from campuslake.operators.joins import lookup
 from campuslake.sources.tables import Tables
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# An estimate's rank is off by at most 1 / ACCURACY of the group's rows.
-ACCURACY = 2_000
+# A KLL sketch of this size is off by about 0.04% of a group's rows, and holds some 200 kB.
+SKETCH_SIZE = 8_192
 
 
 def amount_quantiles(silver: Tables) -> DataFrame:
     """Exact counts and extremes, and estimated quantiles, of invoice, line and payment amounts.
 
     Each task sends one bounded summary per group, so a dominant currency needs no sort. The summaries hold
-    doubles, which return amounts of up to 15 digits unchanged.
+    whole cents, so every estimate is one of the group's amounts, however many digits it has.
     """
     invoices = silver["invoices"].where("currency IS NOT NULL")
     details = union_all(
@@ -32,17 +33,17 @@ def amount_quantiles(silver: Tables) -> DataFrame:
             project(details, "currency", "amount", amount_name="if(is_line, 'line_total', 'payment_amount')"),
         ]
     )
-    levels = ", ".join(map(str, QUANTILES.values()))
-    estimates = f"percentile_approx(amount, array({levels}), {ACCURACY})"
-    return summarise(
+    groups = summarise(
         amounts.where("amount IS NOT NULL"),
         "amount_name",
         "currency",
         value_count="count(*)",
         minimum="min(amount)",
-        **{
-            name: f"greatest(min(amount), least(max(amount), {estimates}[{place}]))"
-            for place, name in enumerate(QUANTILES)
-        },
         maximum="max(amount)",
+        sketch=f"kll_sketch_agg_bigint(bigint(amount * 100), {SKETCH_SIZE})",
     )
+    estimates = {
+        name: f"CAST(kll_sketch_get_quantile_bigint(sketch, {level}D) * 0.01 AS {AMOUNT})"
+        for name, level in QUANTILES.items()
+    }
+    return project(groups, "amount_name", "currency", "value_count", "minimum", **estimates, maximum="maximum")

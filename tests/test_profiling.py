@@ -1,16 +1,19 @@
 """Column profiles on hand-worked cases, and estimates against exact answers."""
 
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 
-from campuslake.crosscheck import statement
 from campuslake.operators.frames import literal_table
 from campuslake.profiling import columns, queries
+from campuslake.profiling.amounts import amount_quantiles
 from campuslake.profiling.tables import delivery_inventory
 from campuslake.sources.tables import TableSet
 from tests.comparison import connect
-from tests.helpers import by_key, values
+from tests.crosscheck import statement
+from tests.helpers import by_key, only_row, values
+from tests.school import silver_school
 
 SORTED_AMOUNTS = """
     SELECT amount_name, currency, list(amount ORDER BY amount)
@@ -88,3 +91,10 @@ def test_quantile_estimates_are_real_amounts_of_nearly_the_right_rank(spark, dat
             first, last = bisect_left(amounts, estimate) + 1, bisect_right(amounts, estimate)
             slack = 0.002 * size + 1
             assert first <= last and first - slack <= level * size <= last + slack
+
+
+def test_quantiles_of_amounts_with_18_digits_are_amounts_of_the_group(spark):
+    amounts = [Decimal("1234567890123456.01") + Decimal("0.03") * step for step in range(1_000)]
+    silver = silver_school(spark, invoices=[{"total": amount} for amount in amounts], invoice_items=[], payments=[])
+    row = only_row(amount_quantiles(silver))
+    assert [amounts.index(value) + 1 for value in values(row, "p50 p90 p99")] == pytest.approx([500, 900, 990], abs=3)
