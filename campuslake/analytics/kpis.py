@@ -1,6 +1,6 @@
 """The KPI pack for analysts. Each report takes marts, or any frames with the mart columns that it uses."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campuslake.analytics.measures import all_measures, formula, formulas, measures_of
@@ -8,8 +8,8 @@ from campuslake.functions.numbers import mean, share, without_noise
 from campuslake.functions.quoting import literal
 from campuslake.functions.text import as_count, as_decimal, as_percentage
 from campuslake.model import LEAD_STATUSES
-from campuslake.operators.frames import project, summarise, union_all
-from campuslake.operators.ranking import most_frequent, ranked, top_k
+from campuslake.operators.frames import derive, project, summarise, union_all
+from campuslake.operators.ranking import most_frequent, ranked, ranked_in_ranges, top_k
 
 
 def status_counts(
@@ -72,18 +72,29 @@ def billing_by_currency(invoices: DataFrame) -> DataFrame:
 
 
 def top_products(sales: DataFrame, k: int = 10) -> DataFrame:
-    """The best-selling products in the currency with the most lines, since currencies cannot be compared."""
-    main_currency = [row.currency for row in most_frequent(sales, "currency").collect()]
+    """The best-selling products in the currency with the most lines, since currencies cannot be compared.
+
+    The lines are aggregated once, by currency and product, and both choices are made from that summary. Lines of
+    undescribed products share one row per currency, where they count only towards the choice of currency.
+    """
     product = ("product_id", "sku", "product_name", "product_category")
     described = " AND ".join(f"{column} IS NOT NULL" for column in product)
-    products = summarise(
-        sales.where(F.col("currency").isin(main_currency)).where(described),
-        "currency",
-        *product,
-        **formulas("units_sold", "sales_amount"),
-        invoice_count=formula("product_invoice_count"),
+    named = derive(sales.where("currency IS NOT NULL"), **{name: f"if({described}, {name}, NULL)" for name in product})
+    figures = {**formulas("units_sold", "sales_amount"), "invoice_count": formula("product_invoice_count")}
+    products = summarise(named, "currency", *product, **figures, lines="count(*)")
+    leading = top_k(
+        derive(products, currency_lines="sum(lines) OVER (PARTITION BY currency)"),
+        k,
+        *(F.desc("currency_lines"), "currency", F.isnull("product_id"), F.desc("sales_amount"), "product_id"),
     )
-    return top_k(products, k, F.desc("sales_amount"), "product_id")
+    in_main_currency = derive(leading, main="first(currency) OVER (ORDER BY ranking)").where("currency = main")
+    return in_main_currency.where("product_id IS NOT NULL").select("ranking", "currency", *product, *figures)
+
+
+def main_currency(invoices: DataFrame, lines: DataFrame) -> DataFrame:
+    """The currency with the most invoice lines. Lines are counted per invoice before they are joined."""
+    counted = summarise(lines, "invoice_id", lines="count(*)").join(invoices, "invoice_id")
+    return most_frequent(counted, "currency", weight="lines")
 
 
 def subscription_overview(subscriptions: DataFrame) -> DataFrame:
@@ -124,8 +135,17 @@ def lead_overview(leads: DataFrame) -> DataFrame:
 
 
 def conversion_by_source(leads: DataFrame) -> DataFrame:
-    """Lead sources ranked by conversion rate, then by volume."""
-    sources = summarise(
+    """Lead sources ranked by conversion rate, then by volume. Being free text, they can be any number."""
+    sources = derive(_lead_sources(leads), everything="0")
+    return ranked_in_ranges(sources, *_best_source_first(), within="everything").drop("everything")
+
+
+def _best_source_first() -> list[Column]:
+    return [F.desc("conversion_rate"), F.desc("leads"), F.asc("lead_source")]
+
+
+def _lead_sources(leads: DataFrame) -> DataFrame:
+    return summarise(
         leads.where("lead_source IS NOT NULL"),
         "lead_source",
         leads="count(*)",
@@ -133,7 +153,6 @@ def conversion_by_source(leads: DataFrame) -> DataFrame:
         average_score=formula("average_lead_score"),
         conversion_rate=formula("lead_conversion_rate"),
     )
-    return ranked(sources, F.desc("conversion_rate"), F.desc("leads"), "lead_source")
 
 
 def student_overview(students: DataFrame) -> DataFrame:
@@ -220,7 +239,7 @@ def insights(
             ),
             _insight(
                 "crm",
-                conversion_by_source(leads).where("ranking = 1"),
+                _lead_sources(leads).orderBy(*_best_source_first()).limit(1),
                 subject="max(lead_source)",
                 value="max(conversion_rate)",
                 shown=as_percentage("metric_value"),

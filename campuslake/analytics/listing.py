@@ -1,13 +1,15 @@
 """Many slices of the measures as one long table, which is the form that dashboard tools import."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from campuslake.analytics.measures import measures_of
-from campuslake.analytics.slicing import Filters, evaluate, filtered_currency
+from campuslake.analytics.measures import ENGAGEMENT, MEASURES, measures_of
+from campuslake.analytics.slicing import Filters, evaluate, filtered_currency, validate
 from campuslake.functions.quoting import literal
+from campuslake.marts.registry import PARENTS
 from campuslake.operators.frames import project, union_all
 from campuslake.sources.tables import Tables
 
@@ -21,6 +23,9 @@ class Slice:
     by: Sequence[str] = ()
     filters: Filters = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        validate(self.measures, self.by, self.filters)
+
 
 DASHBOARD = (
     Slice(
@@ -48,6 +53,7 @@ DASHBOARD = (
     Slice("opportunities_by_industry", measures_of("crm_opportunity"), by=["crm_opportunity.industry"]),
     Slice("leads_by_source", measures_of("crm_lead"), by=["crm_lead.lead_source"]),
     Slice("students_by_segment", measures_of("student_360"), by=["student_360.customer_segment"]),
+    Slice("engagement", ENGAGEMENT),
 )
 
 
@@ -60,6 +66,23 @@ def measure_listing(marts: Tables, slices: Sequence[Slice] = DASHBOARD) -> DataF
     return union_all(_listing(marts, requested) for requested in slices)
 
 
+def mart_uses(slices: Sequence[Slice]) -> dict[str, list[str]]:
+    """The marts that some slices read, each with the formulas, fields and relationship keys that they use of it."""
+    uses = defaultdict(list)
+    for requested in slices:
+        for name in requested.measures:
+            uses[MEASURES[name].mart].append(MEASURES[name].formula)
+        for sliced in (*requested.by, *requested.filters):
+            mart, _, column = sliced.partition(".")
+            uses[mart] += column, str(requested.filters.get(sliced))
+    # Children come last in PARENTS, so going backwards also reaches a mart that only passes a field on.
+    for mart, (parent, key) in reversed(PARENTS.items()):
+        if mart in uses and (parent in uses or PARENTS.get(parent, (None,))[0] in uses):
+            uses[mart].append(key)
+            uses[parent].append(key)
+    return uses
+
+
 def _listing(marts: Tables, requested: Slice) -> DataFrame:
     wide = evaluate(marts, requested.measures, requested.by, requested.filters)
     groups = wide.columns[: len(requested.by)]

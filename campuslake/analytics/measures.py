@@ -105,6 +105,19 @@ _FORMULAS = {
     },
 }
 
+# Measures that can be sliced like the others, but are on no mart's standard page.
+_ENGAGEMENT_FORMULAS = {
+    "academic_performance": {
+        "active_students": "count(DISTINCT if(enrollment_status = 'active', student_id, NULL))",
+        "ungraded_enrollments": count_if("NOT has_grades"),
+    },
+    "crm_opportunity": {
+        "average_opportunity_amount": mean("amount"),
+        "average_contact_count": mean("contact_count"),
+    },
+}
+ENGAGEMENT = tuple(name for formulas in _ENGAGEMENT_FORMULAS.values() for name in formulas)
+
 _MONEY = {
     "invoiced_amount",
     "paid_amount",
@@ -117,13 +130,13 @@ _MONEY = {
 
 MEASURES = {
     name: Measure(mart, formula, is_money=name in _MONEY, is_mean=name.startswith("average_"))
-    for mart, formulas in _FORMULAS.items()
+    for mart, formulas in (*_FORMULAS.items(), *_ENGAGEMENT_FORMULAS.items())
     for name, formula in formulas.items()
 }
 
 
 def measures_of(mart: str) -> list[str]:
-    """The names of all measures over one mart."""
+    """The names of the standard measures over one mart."""
     return list(_FORMULAS[mart])
 
 
@@ -138,7 +151,7 @@ def formulas(*names: str) -> dict[str, str]:
 
 
 def all_measures(rows: DataFrame, mart: str, *by: str) -> DataFrame:
-    """Every measure of ``mart`` over its ``rows``, per group of ``by``. Marts with money need the currency there."""
+    """The standard measures of ``mart`` per group of ``by``, which must hold the currency if there is money."""
     if _MONEY.intersection(_FORMULAS[mart]) and "currency" not in by:
         raise MixedCurrencyError(f"Group the measures of {mart} by currency")
     return summarise(rows, *by, **_FORMULAS[mart])

@@ -112,7 +112,7 @@ def _scored(examples: DataFrame, key: str, features: Sequence[str]) -> DataFrame
         return project(examples, key, "data_split", "label", probability=f"{base_rate!r}D")
 
     blended = f"(sum(label) + {PRIOR_ROWS * base_rate!r}D) / (count(*) + {PRIOR_ROWS})"
-    effects = summarise(training, "category", effect=f"ln({blended} / (1 - {blended}))")
+    effects = materialised(summarise(training, "category", effect=f"ln({blended} / (1 - {blended}))"))
     encoded = derive(
         lookup(examples, effects, "category"),
         effect=f"coalesce(effect, {math.log(base_rate / (1 - base_rate))!r}D)",

@@ -8,15 +8,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campuslake.analytics import breakdowns, kpis, models
-from campuslake.analytics.listing import DASHBOARD, Slice, measure_listing
-from campuslake.analytics.measures import all_measures
+from campuslake.analytics import breakdowns, kpis, models, slicing
+from campuslake.analytics.listing import DASHBOARD, Slice, mart_uses, measure_listing
+from campuslake.analytics.measures import ENGAGEMENT, all_measures
 from campuslake.marts.academic import course_enrollments, enrollment_facts
 from campuslake.marts.billing import invoice_facts, invoice_financial, sales_facts
 from campuslake.marts.crm import crm_lead, crm_opportunity, opportunity_facts
 from campuslake.marts.dimensions import with_customer, with_product, with_semester
-from campuslake.marts.registry import mart_views
+from campuslake.marts.registry import written_marts
 from campuslake.marts.students import (
+    UPSTREAM_INPUTS,
     academic_summary,
     billing_summary,
     student_360,
@@ -24,7 +25,8 @@ from campuslake.marts.students import (
     subscription_summary,
 )
 from campuslake.marts.subscriptions import subscription_facts, subscription_portfolio
-from campuslake.operators.ranking import most_frequent
+from campuslake.operators.frames import derive, narrowed_to
+from campuslake.runtime import materialised
 from campuslake.sources.extract import silver_tables
 
 
@@ -90,7 +92,11 @@ def kpi_conversion_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students with enrollments, invoices, subscriptions, open balances and overdue invoices."""
-    return kpis.student_overview(student_360(silver_tables(spark, data_dir)))
+    silver = silver_tables(spark, data_dir)
+    # No figure depends on credits or product categories, so their lookups are left out.
+    enrollments = derive(enrollment_facts(silver), credits="bigint(NULL)")
+    subscriptions = derive(with_customer(subscription_facts(silver), silver), product_category="string(NULL)")
+    return kpis.student_overview(student_360(silver, enrollments, subscriptions=subscriptions))
 
 
 def kpi_grade_by_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,13 +115,17 @@ def kpi_quality_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six headline findings for a management summary."""
     silver = silver_tables(spark, data_dir)
-    return kpis.insights(
-        course_enrollments(silver),
-        invoice_facts(silver),
-        subscription_facts(silver),
-        crm_lead(silver),
-        student_360(silver),
-    )
+    used = ["department", *UPSTREAM_INPUTS["academic_performance"]]
+    enrollments = materialised(narrowed_to(course_enrollments(silver), used))
+    students = student_360(silver, enrollments)
+    return kpis.insights(enrollments, invoice_facts(silver), subscription_facts(silver), crm_lead(silver), students)
+
+
+def kpi_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active students, ungraded enrollments, and the mean amount and number of contacts per opportunity."""
+    silver = silver_tables(spark, data_dir)
+    marts = {"academic_performance": enrollment_facts(silver), "crm_opportunity": opportunity_facts(silver)}
+    return slicing.evaluate(marts, ENGAGEMENT)
 
 
 def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,12 +152,14 @@ def academic_slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def student_filtered_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures per student country and currency, with both filters flowing one way through the model."""
     silver = silver_tables(spark, data_dir)
+    subscriptions = with_customer(silver["subscriptions"], silver).select("student_id")
+    invoices = invoice_financial(silver).select("invoice_id", "student_id", "currency", "invoice_total")
     return breakdowns.by_student_country_and_currency(
         {
             "student_360": silver["students"].withColumnRenamed("country", "student_country"),
             "academic_performance": silver["enrollments"],
-            "subscription_portfolio": with_customer(silver["subscriptions"], silver),
-            "invoice_financial": invoice_financial(silver),
+            "subscription_portfolio": materialised(subscriptions),
+            "invoice_financial": materialised(invoices),
             "product_sales": silver["invoice_items"],
         }
     )
@@ -155,7 +167,7 @@ def student_filtered_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measures_any_slice(spark: SparkSession, data_dir: str, slices: Sequence[Slice] = DASHBOARD) -> DataFrame:
     """Chosen measures under chosen groupings and filters; by default all of them, as the dashboard slices them."""
-    return measure_listing(mart_views(silver_tables(spark, data_dir)), slices)
+    return measure_listing(written_marts(silver_tables(spark, data_dir), mart_uses(slices)), slices)
 
 
 def measures_academic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +210,8 @@ def measures_students(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_sales_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The currency with the most invoice lines, in which product sales are ranked."""
-    return most_frequent(sales_facts(silver_tables(spark, data_dir)), "currency")
+    silver = silver_tables(spark, data_dir)
+    return kpis.main_currency(silver["invoices"], silver["invoice_items"])
 
 
 def grade_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,21 +12,13 @@ from pyspark.sql import functions as F
 
 from campuslake.analytics.measures import MEASURES, formulas
 from campuslake.errors import MixedCurrencyError
-from campuslake.marts.registry import MARTS
+from campuslake.marts.registry import MARTS, PARENTS
 from campuslake.operators.frames import derive, side_by_side, summarise
 from campuslake.operators.joins import lookup
 from campuslake.sources.tables import Tables
 
 Filters = Mapping[str, Sequence | Column]
 
-# Each mart's parent, and the key that ties one parent row to many of its rows.
-PARENTS = {
-    "academic_performance": ("student_360", "student_id"),
-    "subscription_portfolio": ("student_360", "student_id"),
-    "invoice_financial": ("student_360", "student_id"),
-    "product_sales": ("invoice_financial", "invoice_id"),
-}
-
 
 def evaluate(
     marts: Tables, measures: Sequence[str], by: Sequence[str] = (), filters: Filters | None = None
@@ -38,7 +30,7 @@ def evaluate(
     grouped by currency or filtered to one.
     """
     filters = _as_lists(filters or {})
-    _validate(measures, by, filters)
+    validate(measures, by, filters)
     columns = [_column(field) for field in by]
 
     summaries, defaults = [], {}
@@ -92,7 +84,9 @@ def _is_among(column: str, values: Sequence) -> Column:
     return listed | F.isnull(column) if None in values else listed
 
 
-def _validate(measures: Sequence[str], by: Sequence[str], filters: Filters) -> None:
+def validate(measures: Sequence[str], by: Sequence[str], filters: Filters) -> None:
+    """Refuse a request that names something unknown or would mix currencies."""
+    filters = _as_lists(filters)
     if not measures:
         raise ValueError("Name at least one measure")
     if unknown := [name for name in measures if name not in MEASURES]:

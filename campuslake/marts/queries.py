@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campuslake.marts import academic, billing, crm, students, subscriptions
 from campuslake.marts.registry import MARTS, lookup_key_report
+from campuslake.operators.frames import narrowed_to
+from campuslake.runtime import materialised
 from campuslake.sources.extract import silver_tables
 
 
@@ -88,5 +90,6 @@ def audit_student_360(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _audit(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The mart is written first, so that its joins run once for both the counters and the key."""
     silver, mart = silver_tables(spark, data_dir), MARTS[name]
-    return mart.audit(mart.build(silver), silver)
+    return mart.audit(materialised(narrowed_to(mart.build(silver), mart.audited_expressions)), silver)

@@ -1,6 +1,7 @@
 """The seven marts in publishing order, with what is needed to build, check and audit each."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,9 @@ from campuslake.functions.logic import all_of
 from campuslake.functions.numbers import total
 from campuslake.marts import academic, audits, billing, crm, students, subscriptions
 from campuslake.model import TABLES
-from campuslake.operators.frames import derive, label_counts, project, side_by_side, summarise
+from campuslake.operators.frames import derive, label_counts, narrowed_to, project, side_by_side, summarise
 from campuslake.operators.keys import Key, key_counts
+from campuslake.runtime import concurrently, materialised
 from campuslake.sources.tables import Tables, TableSet
 
 
@@ -19,7 +21,8 @@ class Mart:
     """A Gold table with exactly one row per row of the Silver table ``grain``.
 
     ``build`` takes Silver, optionally followed by the written ``upstream`` marts. ``lookup_keys`` lists, as
-    ``table.column``, the keys that its joins expect to be unique.
+    ``table.column``, the keys that its many-to-one joins expect to be unique. If it ``has_summaries``, those are
+    joined one-to-one, so the grain's own key must be unique as well.
     """
 
     name: str
@@ -28,12 +31,19 @@ class Mart:
     checks: audits.Audit
     lookup_keys: tuple[str, ...] = ()
     upstream: tuple[str, ...] = ()
+    has_summaries: bool = False
 
     @property
     def key(self) -> str:
         """The mart's primary key."""
         return TABLES[self.grain].key[0]
 
+    @property
+    def audited_expressions(self) -> list[str]:
+        """Everything that the audit evaluates on the mart's rows."""
+        counters = (*self.checks.blocking.values(), *self.checks.informational.values())
+        return [self.key, *counters, *(control.column for control in self.checks.control_totals)]
+
     def audit(self, rows: DataFrame, silver: Tables) -> DataFrame:
         """One row with the audit's counters and ``is_valid``.
 
@@ -63,8 +73,16 @@ class Mart:
 
     def audit_failures(self, result: Mapping[str, object]) -> list[str]:
         """What made an audit result invalid, in words."""
+        return [f"{name} is {result[name]}, not {wanted}" for name, wanted in self.failed_counters(result).items()]
+
+    def failed_counters(self, result: Mapping[str, object]) -> dict[str, object]:
+        """The counters of an audit result that miss their target, each with that target."""
         wanted = {name: result[target] if target else 0 for name, target in self._targets.items()}
-        return [f"{name} is {result[name]}, not {n}" for name, n in wanted.items() if result[name] != n]
+        return {name: target for name, target in wanted.items() if result[name] != target}
+
+    def blocking_total(self, result: Mapping[str, int]) -> int:
+        """The sum of the counters of an audit result that must be 0."""
+        return sum(result[name] for name, target in self._targets.items() if target is None)
 
     @property
     def _grain_counters(self) -> dict[str, str]:
@@ -87,6 +105,7 @@ _MARTS = (
         academic.academic_performance,
         audits.ACADEMIC_PERFORMANCE,
         ("courses.course_id", "professors.professor_id", "semesters.semester_id", "customers.external_ref"),
+        has_summaries=True,
     ),
     Mart(
         "invoice_financial",
@@ -94,6 +113,7 @@ _MARTS = (
         billing.invoice_financial,
         audits.INVOICE_FINANCIAL,
         ("customers.customer_id",),
+        has_summaries=True,
     ),
     Mart(
         "product_sales",
@@ -115,6 +135,7 @@ _MARTS = (
         crm.crm_opportunity,
         audits.CRM_OPPORTUNITY,
         ("accounts.account_id",),
+        has_summaries=True,
     ),
     Mart("crm_lead", "leads", crm.crm_lead, audits.CRM_LEAD),
     Mart(
@@ -124,17 +145,50 @@ _MARTS = (
         audits.STUDENT_360,
         ("courses.course_id", "products.product_id", "customers.customer_id", "customers.external_ref"),
         upstream=("academic_performance", "invoice_financial", "subscription_portfolio"),
+        has_summaries=True,
     ),
 )
 
 MARTS = {mart.name: mart for mart in _MARTS}
 
+# Each mart's parent, and the key that ties one parent row to many of its rows.
+PARENTS = {
+    "academic_performance": ("student_360", "student_id"),
+    "subscription_portfolio": ("student_360", "student_id"),
+    "invoice_financial": ("student_360", "student_id"),
+    "product_sales": ("invoice_financial", "invoice_id"),
+}
+
 
 def mart_views(silver: Tables) -> TableSet:
     """The marts as views over Silver, for questions that do not justify publishing them."""
     return TableSet("the marts", dict.fromkeys(MARTS, "gold"), lambda name: MARTS[name].build(silver))
 
 
+def written_marts(silver: Tables, uses: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
+    """Compute each mart once, into the shared folder, with only the columns that its ``uses`` name.
+
+    This pays where several questions go to one mart, or where the student mart summarises marts that are used too.
+    """
+    written: dict[str, DataFrame] = {}
+
+    def write(name: str) -> DataFrame:
+        mart = MARTS[name]
+        summarised = students.UPSTREAM_INPUTS.get(name, ()) if "student_360" in uses else ()
+        rows = mart.build(silver, *map(written.get, mart.upstream))
+        return materialised(narrowed_to(rows, [*uses[name], *summarised]))
+
+    for wave in build_waves(uses):
+        written.update(concurrently(silver[MARTS[wave[0]].grain].sparkSession, write, wave))
+    return written
+
+
+def build_waves(names: Collection[str]) -> list[list[str]]:
+    """The marts that can be built side by side: first those on Silver alone, then those that summarise them."""
+    waves = ([name for name in names if bool(MARTS[name].upstream) == summarises] for summarises in (False, True))
+    return [wave for wave in waves if wave]
+
+
 def lookup_keys(silver: Tables, marts: Iterable[Mart]) -> dict[str, Key]:
     """The non-null values of every key that these marts' joins expect to be unique, by ``table.column``."""
     keys = {}
@@ -145,12 +199,20 @@ def lookup_keys(silver: Tables, marts: Iterable[Mart]) -> dict[str, Key]:
 
 
 def lookup_key_report(silver: Tables) -> DataFrame:
-    """Per lookup key: the marts that join on it, and the surplus rows that would multiply their rows."""
-    keys = lookup_keys(silver, MARTS.values())
-    labels = [
-        (*name.split("."), ", ".join(mart.name for mart in MARTS.values() if name in mart.lookup_keys))
-        for name in keys
-    ]
-    counts = key_counts(dict(enumerate(keys.values()))).drop("null_rows")
-    report = label_counts(counts, labels, "table_name string, column_name string, marts string")
+    """Per join key and ``cardinality``: the marts that rely on it, and the surplus rows that break it.
+
+    A summary has one row per key by construction, so a one-to-one join rests on the key of its left side.
+    """
+    users = defaultdict(list)
+    for mart in MARTS.values():
+        for name in mart.lookup_keys:
+            users[(*name.split("."), "many_to_one")].append(mart.name)
+        if mart.has_summaries:
+            users[mart.grain, mart.key, "one_to_one"].append(mart.name)
+    keys = {position: Key.of_join(silver[table], column) for position, (table, column, _) in enumerate(users)}
+    report = label_counts(
+        key_counts(keys).drop("null_rows"),
+        [(*key, ", ".join(marts)) for key, marts in users.items()],
+        "table_name string, column_name string, cardinality string, marts string",
+    )
     return derive(report, is_valid="duplicated_rows = 0")

@@ -77,6 +77,13 @@ _FLAGS = {
 
 _AVERAGES = ("average_normalized_grade", "average_subscription_duration_days")
 
+# The expressions that the summaries evaluate on each upstream mart.
+UPSTREAM_INPUTS = {
+    "academic_performance": ("student_id", "normalized_grade", *ACADEMIC_COUNTS.values()),
+    "invoice_financial": ("student_id", *BILLING_COUNTS.values()),
+    "subscription_portfolio": ("student_id", "duration_days", *SUBSCRIPTION_COUNTS.values()),
+}
+
 
 def academic_summary(enrollments: DataFrame) -> DataFrame:
     """``academic_performance`` per student. Every graded enrollment weighs the same in the mean."""

@@ -5,18 +5,20 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from campuslake.analytics import queries as analytics
-from campuslake.crosscheck import statement
 from campuslake.marts import queries as marts
 from campuslake.marts.registry import MARTS
-from campuslake.operators.joins import lookup
+from campuslake.operators import keys, skew
+from campuslake.operators.joins import lookup, touched_by
 from campuslake.plans.queries import quarantine_blocking_rows
 from campuslake.profiling import queries as profiling
 from campuslake.quality import queries as quality
 from campuslake.runtime import session_settings
 from campuslake.sources.extract import silver_tables
 from tests.comparison import DATASETS, assert_matches_sql, connect
+from tests.crosscheck import statement
 from tests.helpers import executed_plan
 
 # A third of the rows of each of these datasets get one and the same value in these columns.
@@ -31,6 +33,7 @@ HOT_COLUMNS = {
 # A large cluster in miniature, where no table fits a broadcast. Adaptive execution is off, so that it cannot
 # hide a join that depends on it.
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+FULL_SCAN_NAMES = {"spark.sql.maxMetadataStringLength": 1000}
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +52,19 @@ def hot_extract(data_root, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of the steps that a query writes out before it returns its result."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(executed_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 def built(name):
     return lambda spark, data_dir: MARTS[name].build(silver_tables(spark, data_dir))
 
@@ -59,6 +75,7 @@ HOT_JOINS = {
     "gold_product_sales": (built("product_sales"), {"customer_id", "invoice_id"}),
     "gold_subscription_portfolio": (built("subscription_portfolio"), {"customer_id"}),
     "gold_crm_opportunity": (built("crm_opportunity"), {"account_id"}),
+    "gold_student_360": (built("student_360"), {"customer_id"}),
     "audit_student_360": (marts.audit_student_360, {"customer_id"}),
     "contact_email_collisions": (quality.contact_email_collisions, {"email"}),
     "contact_duplicate_groups": (quality.contact_duplicate_groups, {"component"}),
@@ -70,11 +87,12 @@ HOT_JOINS = {
 
 
 @pytest.mark.parametrize("name", HOT_JOINS)
-def test_joins_on_a_hot_key_are_salted_and_give_the_same_result(spark, hot_extract, name):
+def test_joins_on_a_hot_key_are_salted_and_give_the_same_result(spark, hot_extract, written_plans, name):
     query, hot_keys = HOT_JOINS[name]
     with session_settings(spark, NOTHING_IS_SMALL):
         result = query(spark, hot_extract)
-        assert set(re.findall(r"Join \[(\w+)#\w+, _salt#", executed_plan(result))) >= hot_keys
+        plans = "".join([*written_plans, executed_plan(result)])
+        assert set(re.findall(r"Join \[(\w+)#\w+, _salt#", plans)) >= hot_keys
         assert_matches_sql(result, statement(name), hot_extract)
 
 
@@ -85,9 +103,10 @@ def test_the_shortcuts_for_large_tables_change_no_result(spark, extracts, query)
 
 
 @pytest.mark.parametrize("hot_key", ["7L", "NULL"])
-def test_a_lookup_spreads_identical_rows_over_its_tasks(spark, hot_key):
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_a_lookup_spreads_identical_rows_over_its_tasks(spark, hot_key, key_type):
     rows = spark.range(60_000, numPartitions=32).selectExpr(f"if(id % 3 = 0, {hot_key}, id + 10) AS key")
-    dimension = spark.range(70_000).selectExpr("id AS key", "id * 2 AS value")
+    dimension = spark.range(70_000).selectExpr(f"{key_type}(id) AS key", "id * 2 AS value")
     with session_settings(spark, {**NOTHING_IS_SMALL, "spark.sql.shuffle.partitions": 32}):
         joined = lookup(rows, dimension, "key").where("value <=> key * 2")
         loads = Counter(joined.selectExpr("spark_partition_id()").collect()).values()
@@ -119,7 +138,7 @@ def scans(frame):
 
 
 def test_a_report_reads_only_the_tables_and_columns_that_it_uses(spark, extracts):
-    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
+    with session_settings(spark, FULL_SCAN_NAMES):
         assert scans(analytics.kpi_billing_by_currency(spark, extracts["realistic"])) == [
             ("invoice_items", "invoice_id,line_total"),
             ("invoices", "invoice_id,status,currency,total"),
@@ -135,6 +154,57 @@ def test_a_report_reads_only_the_tables_and_columns_that_it_uses(spark, extracts
 
 
 def test_the_rules_of_a_table_share_one_scan(spark, extracts):
-    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
+    with session_settings(spark, FULL_SCAN_NAMES):
         read = scans(quality.check_numeric_ranges(spark, extracts["realistic"]))
     assert [columns for dataset, columns in read if dataset == "invoice_items"] == ["quantity,unit_price,line_total"]
+
+
+@pytest.mark.parametrize(
+    ("query", "dataset", "most_scans"),
+    [
+        (analytics.kpi_top_products, "invoice_items", 1),
+        (analytics.main_sales_currency, "products", 0),
+        (analytics.kpi_insights, "grades", 1),
+        (analytics.measures_any_slice, "grades", 1),
+        (analytics.student_filtered_measures, "invoices", 1),
+        (marts.audit_product_sales, "invoices", 1),
+        (marts.audit_invoice_financial, "customers", 1),
+    ],
+)
+def test_a_mart_is_computed_once_per_query_and_no_probe_runs_a_join(
+    spark, extracts, written_plans, monkeypatch, query, dataset, most_scans
+):
+    probes, hot_keys = [], skew.hot_keys
+
+    def recording(rows, key, kind):
+        probes.append(executed_plan(rows.select(key)))
+        return hot_keys(rows, key, kind)
+
+    monkeypatch.setattr(skew, "hot_keys", recording)
+    # Only the tables of fixed size fit a broadcast.
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 15_000, **FULL_SCAN_NAMES}):
+        result = query(spark, extracts["realistic"])
+        plans = "".join([*written_plans, executed_plan(result)])
+    assert plans.count(f"/{dataset}.parquet]") <= most_scans
+    assert not any("Join" in probe for probe in probes)
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 10])
+def test_one_deleted_parent_makes_only_its_block_count_again(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(keys, "BROADCAST_BLOCK_LIMIT", broadcast_limit)
+    children = spark.range(30_000).selectExpr("nullif(id % 10000 - 500, 0) AS id")
+    link = keys.Link(children, "id", spark.range(-500, 9_000).where("id != 4242"), "id")
+    with session_settings(spark, NOTHING_IS_SMALL):
+        counts = keys.unmatched_counts({0: link})
+        assert tuple(counts.first()) == (0, 30_000, 3, 3 * 501)
+        assert "4242" not in executed_plan(counts)
+        assert ("hashpartitioning(block" in executed_plan(counts)) == (broadcast_limit == 0)
+
+
+def test_a_stray_id_does_not_widen_the_scan_of_the_rows_that_a_batch_touches(spark, tmp_path):
+    spark.range(100_000).write.parquet(str(tmp_path / "t"))
+    batch = spark.range(99_000, 99_005).union(spark.range(7, 8))
+    with session_settings(spark, {**NOTHING_IS_SMALL, **FULL_SCAN_NAMES}):
+        touched = touched_by(spark.read.parquet(str(tmp_path / "t")), batch, "id")
+        assert touched.count() == 6
+        assert "LessThanOrEqual(id,7)),And(GreaterThanOrEqual(id,99000)" in executed_plan(touched)
