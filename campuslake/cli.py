@@ -20,6 +20,7 @@ from campuslake.plans.history import CustomerHistory, customer_snapshot
 from campuslake.plans.quarantine import quarantine
 from campuslake.plans.refresh import layer_contents, refresh_lake
 from campuslake.plans.silver import build_silver, cleansing_summary
+from campuslake.plans.undeclared import column_totals, load_undeclared
 from campuslake.runtime import build_session
 from campuslake.sources.database import Database
 from campuslake.sources.extract import silver_tables
@@ -52,7 +53,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _refresh(lake: Lake, options: argparse.Namespace) -> DataFrame:
-    refresh_lake(options.raw, lake, strict=options.strict, database=_database(options))
+    refresh_lake(options.raw, lake, strict=options.strict, database=_database(options), single_line=options.single_line)
     return layer_contents(lake)
 
 
@@ -61,7 +62,11 @@ def _discover(lake: Lake, options: argparse.Namespace) -> DataFrame:
 
 
 def _bronze(lake: Lake, options: argparse.Namespace) -> DataFrame:
-    return build_bronze(options.raw, lake, strict=options.strict)
+    return build_bronze(options.raw, lake, strict=options.strict, single_line=options.single_line)
+
+
+def _undeclared(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    return column_totals(lake.spark, load_undeclared(options.raw, lake))
 
 
 def _silver(lake: Lake, options: argparse.Namespace) -> DataFrame:
@@ -80,6 +85,11 @@ def _gold(lake: Lake, options: argparse.Namespace) -> DataFrame:
     return gold.publication_summary(lake.spark, publications)
 
 
+def _attach(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    lake.warehouse.attach()
+    return lake.spark.sql(options.sql) if options.sql else gold.mart_links(lake.warehouse)
+
+
 def _inventory(lake: Lake, _: argparse.Namespace) -> DataFrame:
     return gold.mart_inventory(lake.marts(), lake.silver.tables())
 
@@ -136,11 +146,14 @@ def _filter(text: str) -> tuple[str, list[str]]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common, raw, mode, keys, database = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    common, raw, lines, mode, keys, database = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     common.add_argument("--lake", required=True, help="root of all written layers and reports")
     common.add_argument("--namespace", default="gold", help="catalog namespace of the marts (default: gold)")
     common.add_argument("--show", type=int, default=100, metavar="ROWS", help="rows to print (default: 100)")
     raw.add_argument("--raw", required=True, help="root of the delivered CSV files")
+    lines.add_argument(
+        "--single-line", nargs="+", default=[], metavar="TABLE", help="tables whose fields hold no line breaks"
+    )
     mode.add_argument("--report", dest="strict", action="store_false", help="record failed checks and go on")
     keys.add_argument("--text-keys", action="store_true", help="keep ids as text instead of reading them as numbers")
     database.add_argument("--database", action="store_true", help="also load the marts into PostgreSQL")
@@ -154,14 +167,17 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    command("refresh", _refresh, "rebuild all layers, or resume a stopped rebuild", raw, mode, keys, database)
-    command("bronze", _bronze, "copy the CSV files to Bronze", raw, mode)
+    command("refresh", _refresh, "rebuild all layers, or resume a stopped rebuild", raw, lines, mode, keys, database)
+    command("bronze", _bronze, "copy the CSV files to Bronze", raw, lines, mode)
+    command("undeclared", _undeclared, "load the tables without a schema in their detected types", raw)
     command("silver", _silver, "cleanse Bronze into Silver and run the quality gate", mode, keys)
     command("quarantine", _quarantine, "build Silver from only the rows that pass the gate", keys)
     marts = command("gold", _gold, "build, audit and publish marts from Silver", mode, database)
     marts.add_argument("--marts", nargs="+", choices=MARTS, default=list(MARTS), metavar="MART", help="default: all")
 
     command("discover", _discover, "profile a delivery without loading it", raw)
+    attach = command("attach", _attach, "register the published marts in this session's catalog")
+    attach.add_argument("--sql", help="a statement to run on them (default: show their shapes and links)")
     command("inventory", _inventory, "tell which marts are published and complete")
     command("findings", _findings, "save the reports on source quality", keys)
     command("kpis", _kpis, "save the KPI reports of the published marts")

@@ -12,10 +12,12 @@ class RepeatedKeyError(DataError):
 
 
 class QualityGateError(DataError):
-    """Blocking rules failed, so no mart may be built."""
+    """Blocking rules failed, or numbers and flags were unreadable, so no mart may be built."""
 
-    def __init__(self, failed_rules: Sequence[str]) -> None:
-        super().__init__(f"{len(failed_rules)} blocking rule(s) failed: {'; '.join(failed_rules)}")
+    def __init__(self, failed_rules: Sequence[str], unreadable_columns: Sequence[str] = ()) -> None:
+        findings = [*unreadable_columns, *failed_rules]
+        super().__init__(f"{len(findings)} blocking rule(s) failed: {'; '.join(findings)}")
+        self.unreadable_columns = tuple(unreadable_columns)
         self.failed_rules = tuple(failed_rules)
 
 

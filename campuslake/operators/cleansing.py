@@ -1,5 +1,6 @@
 """Typing and repair. Cleansing never drops a row: a bad value becomes null and the row stays."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -7,18 +8,23 @@ from pyspark.sql import DataFrame
 from campuslake.functions.dates import Granularity, ends_before_start, parse_timestamp
 from campuslake.functions.logic import holds
 from campuslake.functions.quoting import quoted
-from campuslake.model import MOMENT, TEXT, WHOLE, DateRepair, Table
+from campuslake.model import FLAG, MOMENT, TEXT, WHOLE, DateRepair, Table
 from campuslake.operators.frames import derive
 
 
 def from_text(text: str, kind: str) -> str:
-    """The expression that reads text as the type ``kind``, giving null where it does not fit."""
+    """The expression that reads text as the type ``kind``, giving null unless the whole text states such a value.
+
+    Nothing is trimmed, rounded or guessed: ``+5``, ``1e3``, ``yes`` and a whole number written ``3.0`` are unreadable.
+    """
     if kind == MOMENT:
         return parse_timestamp(text)
-    if kind == WHOLE:
-        # Spreadsheets and data-frame tools write whole numbers as 12.0 once a column has a gap.
-        text = f"if(endswith({text}, '.0'), left({text}, length({text}) - 2), {text})"
-    return f"try_cast({text} AS {kind})"
+    if places := re.fullmatch(r"decimal\(\d+, ?(\d+)\)", kind):
+        spelling = rf"-?[0-9]+(?:\.(?=[0-9])[0-9]{{0,{places[1]}}}+0*)?"
+    else:
+        spelling = {WHOLE: "-?[0-9]+", FLAG: "(?i:true|false)"}.get(kind)
+    converted = f"try_cast({text} AS {kind})"
+    return rf"if({text} RLIKE r'\A{spelling}\z', {converted}, NULL)" if spelling else converted
 
 
 def apply_types(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -1,8 +1,10 @@
 """Raw CSV files to Bronze: the same rows, columns and characters, as Parquet."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Observation
 
-from campuslake.errors import DataError
+from campuslake.errors import DataError, MissingTableError
 from campuslake.functions.numbers import row_sum
 from campuslake.functions.quoting import quoted
 from campuslake.model import TABLES, TEXT
@@ -15,13 +17,17 @@ from campuslake.sources.tables import TableSet
 REPORT = "bronze_ingest"
 
 
-def build_bronze(raw_root: str, lake: Lake, *, strict: bool = True) -> DataFrame:
+def build_bronze(
+    raw_root: str, lake: Lake, *, strict: bool = True, required: Collection[str] = (), single_line: Collection[str] = ()
+) -> DataFrame:
     """Copy every table found below ``raw_root``, and return the saved comparison of raw and Bronze shapes.
 
     Fields stay text, so nothing is lost to a wrong guess at a type. Records are counted while they are
-    copied, so the CSV files are parsed once.
+    copied, so the CSV files are parsed once. Nothing is written if a ``required`` table was not delivered.
     """
-    raw = raw_tables(lake.spark, raw_root)
+    raw = raw_tables(lake.spark, raw_root, single_line)
+    if missing := [name for name in required if name not in raw]:
+        raise MissingTableError(", ".join(missing), raw_root)
     counters = {name: Observation() for name in raw}
     counted = TableSet(raw_root, raw.domains, lambda name: raw[name].observe(counters[name], *named(n="count(*)")))
     bronze = lake.bronze.write_all(counted)

@@ -2,21 +2,26 @@
 
 import json
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from campuslake.errors import PublishError
-from campuslake.marts.registry import MARTS, Mart, lookup_keys
-from campuslake.operators.frames import literal_table, project
+from campuslake.functions.numbers import total
+from campuslake.functions.quoting import literal
+from campuslake.marts.registry import MARTS, PARENTS, Mart, build_waves, lookup_keys
+from campuslake.operators.frames import derive, literal_table, project, side_by_side, summarise
 from campuslake.operators.keys import Key, key_counts, repeated_keys
-from campuslake.operators.tally import EVERY_ROW, Probe, tally
+from campuslake.operators.tally import EVERY_ROW, Probe, null_cells, tally
 from campuslake.runtime import concurrently
 from campuslake.sources import files
 from campuslake.sources.database import Database
 from campuslake.sources.lake import Lake
 from campuslake.sources.tables import Tables
+from campuslake.sources.versions import Staged
+from campuslake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -29,10 +34,12 @@ class Publication:
 
     mart: str
     problems: list[str]
+    repeated_keys: list[str]
     audit: dict | None = None
     published_rows: int | None = None
     distinct_keys: int | None = None
     exported_rows: int | None = None
+    database_load: Literal["loaded", "skipped"] | None = None
 
     @property
     def load_verified(self) -> bool:
@@ -40,6 +47,13 @@ class Publication:
         return self.audit is not None and self.published_rows == self.distinct_keys == self.audit["expected_rows"]
 
 
+class Candidate(NamedTuple):
+    """A checked mart that readers cannot see yet. It has no ``staged`` rows if it was not built."""
+
+    record: Publication
+    staged: Staged | None
+
+
 def build_gold(
     silver: Tables,
     lake: Lake,
@@ -50,70 +64,96 @@ def build_gold(
 ) -> list[Publication]:
     """Publish all marts, or the named ones, and copy them to ``database`` if one is given.
 
-    In strict mode the marts go in order and the first failure stops the run. In report mode nothing can stop
-    it, so independent marts are built at the same time. Marts published in this run feed those built on them.
+    In strict mode a repeated lookup key or a failed audit stops the run, and that mart and all later ones keep
+    their published table and export. In report mode problems are only recorded.
     """
-    names = set(names)
-    if unknown := sorted(names - set(MARTS)):
-        raise ValueError(f"Unknown marts {unknown}; choose from {list(MARTS)}")
-    chosen = [name for name in MARTS if name in names]
-    done: dict[str, Publication] = {}
-
-    def publish(name: str) -> Publication:
-        upstream = {source: lake.warehouse[source] for source in MARTS[name].upstream if source in done}
-        return publish_mart(MARTS[name], silver, lake, upstream, strict=strict, database=database)
-
-    if not strict:
-        done.update(concurrently(lake.spark, publish, [name for name in chosen if not MARTS[name].upstream]))
-    for name in chosen:
-        if name not in done:
-            done[name] = publish(name)
-    return [done[name] for name in chosen]
+    candidates = prepare_marts(silver, lake, names, stop_at_repeated_key=strict)
+    return publish_marts(candidates, lake, strict=strict, database=database)
 
 
 def publish_mart(
-    mart: Mart,
-    silver: Tables,
-    lake: Lake,
-    upstream: Mapping[str, DataFrame] | None = None,
-    *,
-    strict: bool = True,
-    database: Database | None = None,
+    mart: Mart, silver: Tables, lake: Lake, *, strict: bool = True, database: Database | None = None
 ) -> Publication:
-    """Publish one mart, and save the record of the attempt under ``reports/publications``.
+    """``build_gold`` for one mart."""
+    return build_gold(silver, lake, [mart.name], strict=strict, database=database)[0]
+
+
+def prepare_marts(
+    silver: Tables, lake: Lake, names: Iterable[str] = MARTS, *, stop_at_repeated_key: bool = False
+) -> list[Candidate]:
+    """Write the marts side by side where readers cannot see them, audit them there, and save their records.
 
-    The mart is computed once, into a folder that readers cannot see, and audited there. In strict mode a
-    repeated lookup key or a failed audit therefore leaves the published table and its export as they were.
+    Each lookup key is checked once for all marts, and a mart that summarises others reads their written rows.
     """
-    record = Publication(mart.name, problems=[])
-
-    def note(problems: list[str]) -> None:
-        record.problems += problems
-        if problems and strict:
-            raise PublishError(mart.name, problems)
-        for problem in problems:
-            log.warning("Publishing %s although %s", mart.name, problem)
-
-    rows = mart.build(silver, *((upstream or {}).get(source) for source in mart.upstream))
-    try:
-        repeats = repeated_keys(lookup_keys(silver, [mart]))
-        note([f"{key} has {surplus} surplus row(s)" for key, surplus in repeats.items()])
-        staged = lake.warehouse.stage(mart.name, rows)
-        record.audit = mart.audit(staged.rows, silver).first().asDict()
-        note(mart.audit_failures(record.audit))
-
-        published = lake.warehouse.publish(staged)
-        record.published_rows, record.distinct_keys = _rows_and_keys(published, mart.key)
-        if not record.load_verified:
-            note([f"{record.published_rows} rows and {record.distinct_keys} keys were read back"])
-        elif database:
-            database.load(published, mart.name, mart.key, record.published_rows)
-        record.exported_rows = lake.exports.write(mart.name, published).count()
-    finally:
-        files.write_text(lake.spark, f"{lake.reports.root}/{RECORDS}/{mart.name}.json", json.dumps(asdict(record)))
+    names = set(names)
+    if unknown := sorted(names - set(MARTS)):
+        raise ValueError(f"Unknown marts {unknown}; choose from {list(MARTS)}")
+    chosen = [mart for mart in MARTS.values() if mart.name in names]
+    repeats = repeated_keys(lookup_keys(silver, chosen))
+    records, buildable, staged = {}, [], {}
+    for mart in chosen:
+        problems = [f"{key} has {repeats[key]} surplus row(s)" for key in mart.lookup_keys if key in repeats]
+        records[mart.name] = Publication(mart.name, problems, [key for key in mart.lookup_keys if key in repeats])
+        if problems and stop_at_repeated_key:
+            break
+        buildable.append(mart.name)
+
+    def prepare(name: str) -> Staged:
+        mart, record = MARTS[name], records[name]
+        upstream = (staged[source].rows if source in staged else None for source in mart.upstream)
+        written = lake.warehouse.stage(name, mart.build(silver, *upstream))
+        record.audit = mart.audit(written.rows, silver).first().asDict()
+        record.problems += mart.audit_failures(record.audit)
+        _save(record, lake)
+        return written
+
+    for wave in build_waves(buildable):
+        staged.update(concurrently(lake.spark, prepare, wave))
+    return [Candidate(record, staged.get(name)) for name, record in records.items()]
+
+
+def publish_marts(
+    candidates: Sequence[Candidate], lake: Lake, *, strict: bool = True, database: Database | None = None
+) -> list[Publication]:
+    """Publish, verify and export prepared marts: in strict mode in order, up to the first that has a problem."""
+
+    def publish(place: int) -> Publication:
+        try:
+            return _publish(candidates[place], lake, strict, database)
+        finally:
+            _save(candidates[place].record, lake)
+
+    places = range(len(candidates))
+    return list(map(publish, places) if strict else concurrently(lake.spark, publish, places).values())
+
+
+def _publish(candidate: Candidate, lake: Lake, strict: bool, database: Database | None) -> Publication:
+    record, mart = candidate.record, MARTS[candidate.record.mart]
+    if record.problems and strict:
+        raise PublishError(mart.name, record.problems)
+    published = lake.warehouse.publish(candidate.staged)
+    record.published_rows, record.distinct_keys = _rows_and_keys(published, mart.key)
+    if not record.load_verified:
+        record.problems.append(f"{record.published_rows} rows and {record.distinct_keys} keys were read back")
+        if strict:
+            raise PublishError(mart.name, record.problems)
+    for problem in record.problems:
+        log.warning("Published %s although %s", mart.name, problem)
+
+    if database and record.load_verified:
+        database.load(published, mart.name, mart.key, record.published_rows)
+        record.database_load = "loaded"
+    elif database:
+        log.warning("The database keeps its earlier %s, because the new one cannot take a primary key", mart.name)
+        record.database_load = "skipped"
+    record.exported_rows = lake.exports.write(mart.name, published).count()
     return record
 
 
+def _save(record: Publication, lake: Lake) -> None:
+    files.write_text(lake.spark, f"{lake.reports.root}/{RECORDS}/{record.mart}.json", json.dumps(asdict(record)))
+
+
 def _rows_and_keys(table: DataFrame, key: str) -> tuple[int, int]:
     """The number of rows and of distinct non-null keys."""
     counts = key_counts({0: Key(table, [key])}).first()
@@ -161,3 +201,22 @@ def mart_inventory(marts: Tables, silver: Tables) -> DataFrame:
         expected_rows="expected_rows",
         is_valid="is_available AND found_rows = expected_rows",
     )
+
+
+def mart_links(warehouse: Warehouse) -> DataFrame:
+    """Per mart in the catalog: its shape, nulls and keys, and the rows that find their parent in another mart."""
+    summaries = []
+    for name in (name for name in MARTS if name in warehouse):
+        rows, (parent, key) = warehouse[name], PARENTS.get(name, (None, None))
+        keys = key_counts({0: Key.of_join(rows, MARTS[name].key)})
+        figures = [
+            summarise(rows, row_count="count(*)", null_cells=total(null_cells(rows))),
+            summarise(keys, distinct_keys=total("row_count - duplicated_rows")),
+        ]
+        if parent and parent in warehouse:
+            per_key = summarise(rows, key, held="count(*)").join(warehouse[parent], key, "left_semi")
+            figures.append(summarise(per_key, linked_rows=total("held")))
+        summaries += (derive(part, table_name=literal(name), column_count=f"{len(rows.columns)}L") for part in figures)
+    counters = ("row_count", "column_count", "null_cells", "distinct_keys", "linked_rows")
+    nothing = literal_table(warehouse.spark, [], "table_name string, " + ", ".join(f"{c} bigint" for c in counters))
+    return side_by_side([nothing, *summaries], ["table_name"])

@@ -13,7 +13,7 @@ from campuslake.operators.frames import derive, project, summarise
 from campuslake.operators.joins import lookup
 from campuslake.operators.keys import COPIES, Key, repeated_keys, with_copy_counts
 from campuslake.operators.tally import EVERY_ROW, Probe, tally
-from campuslake.quality.rules import RULES, ForeignKey, PrimaryKey, RowRule, Rule, of_kind
+from campuslake.quality.rules import RULES, ForeignKey, PrimaryKey, RowRule, Rule, of_kind, type_rules
 from campuslake.runtime import checkpointed, concurrently
 from campuslake.sources.lake import Lake
 from campuslake.sources.tables import Tables, TableSet, cleansed
@@ -34,7 +34,7 @@ def quarantine(bronze: TableSet, lake: Lake, rules: Sequence[Rule] = RULES) -> D
     ``quarantine_stage`` and ``quarantine_reason``. Parents are judged before their children, so one pass
     follows a defect to any depth. Returns the rows of each table by stage.
     """
-    blocking = [rule for rule in rules if rule.severity == "blocking"]
+    blocking = [*type_rules(bronze, lake.declared), *(rule for rule in rules if rule.severity == "blocking")]
     keys = {rule.table: rule.columns for rule in of_kind(PrimaryKey, blocking)}
     typed = cleansed(bronze, lake.declared)
     repeating = repeated_keys({name: Key(typed[name], key) for name, key in keys.items()})
@@ -55,6 +55,7 @@ def quarantine(bronze: TableSet, lake: Lake, rules: Sequence[Rule] = RULES) -> D
         concurrently(lake.spark, lambda name: settle(name, verdicts(name)), names)
         for name in repeated_keys({name: Key(kept[name], keys[name]) for name in names if name in repeating}):
             settle(name, _without_key_conflicts(verdicts(name), keys[name]))
+    lake.silver.record_contents(bronze.domains)
     aside = lake.quarantine.write_all(TableSet(bronze.place, bronze.domains, lambda name: _aside(judged[name])))
 
     by_stage = {f"{stage}_rows": f"quarantine_stage = '{stage}'" for stage in STAGES}

@@ -2,13 +2,13 @@
 
 import hashlib
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campuslake.errors import DataError, MissingTableError, PublishError, QualityGateError
+from campuslake.errors import DataError, MissingTableError
 from campuslake.marts.registry import MARTS
-from campuslake.operators.frames import literal_table, project, summarise
+from campuslake.operators.frames import summarise
 from campuslake.operators.tally import EVERY_ROW, Probe, null_cells, tally
 from campuslake.plans.bronze import build_bronze
 from campuslake.plans.gold import build_gold
@@ -19,7 +19,6 @@ from campuslake.runtime import concurrently
 from campuslake.sources.database import Database
 from campuslake.sources.lake import Lake
 from campuslake.sources.raw import file_manifest
-from campuslake.sources.tables import TableSet
 
 log = logging.getLogger(__name__)
 
@@ -43,14 +42,18 @@ def refresh_lake(
     rules: Sequence[Rule] = RULES,
     database: Database | None = None,
     retries: int = 1,
+    single_line: Collection[str] = (),
 ) -> Run:
     """Run the layers in order, each from the written tables of the one before, replacing earlier output.
 
+    Only this delivery counts. If it lacks a declared table, the run stops in either mode before anything is
+    written, and undeclared tables that only earlier deliveries had no longer belong to Bronze or Silver.
+
     A layer that fails for a technical reason is tried again. If the run stops all the same, calling this
     again resumes after the last finished layer, unless the raw files, the mode or the rules have changed.
     """
     steps: dict[str, Callable[[], object]] = {
-        "bronze": lambda: build_bronze(raw_root, lake, strict=strict),
+        "bronze": lambda: build_bronze(raw_root, lake, strict=strict, required=lake.declared, single_line=single_line),
         "silver": lambda: build_silver(lake.bronze.tables(), lake, strict=strict, rules=rules),
         "gold": lambda: build_gold(lake.silver.tables(), lake, strict=strict, database=database),
     }
@@ -98,27 +101,3 @@ def layer_contents(lake: Lake) -> DataFrame:
     probes = concurrently(lake.spark, probe, [(layer, name) for layer in LAYERS for name in layers[layer]])
     counts = tally(probes.values(), "layer string, table_name string, column_count bigint")
     return counts.selectExpr("layer", "table_name", "row_count", "column_count", "null_cells")
-
-
-def strict_refresh_outcomes(bronze: TableSet, lake: Lake, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Build Silver and Gold in strict mode, and tell step by step how far the run got instead of raising."""
-    steps = ["silver", *MARTS]
-    stopped_at, failed_rules = len(steps), 0
-    try:
-        build_gold(build_silver(bronze, lake, strict=True, rules=rules), lake, strict=True)
-    except QualityGateError as error:
-        stopped_at, failed_rules = 0, len(error.failed_rules)
-    except PublishError as error:
-        stopped_at = steps.index(error.mart)
-
-    outcomes = ["succeeded"] * stopped_at + ["failed"] + ["skipped"] * len(steps)
-    report = literal_table(
-        lake.spark,
-        [(n + 1, step, outcomes[n], None if n else failed_rules) for n, step in enumerate(steps)],
-        "step_no int, step string, outcome string, failed_rules bigint",
-    )
-    silver = lake.silver.tables()
-    written = [("silver", rows) for rows in concurrently(lake.spark, silver.__getitem__, bronze).values()]
-    written += [(name, lake.warehouse[name]) for name in steps[1:stopped_at]]
-    counts = tally((Probe(rows, (step,), {"written": EVERY_ROW}) for step, rows in written), "step string")
-    return project(report.join(counts, "step", "left"), *report.columns, rows_written="coalesce(written, 0)")

@@ -29,6 +29,7 @@ from campuslake.quality.rules import (
     WeightSum,
     of_kind,
     placed,
+    type_rules,
 )
 from campuslake.sources.tables import Tables
 
@@ -48,6 +49,11 @@ def parsing(bronze: Tables, rules: Iterable[Rule] = RULES) -> DataFrame:
     return derive(tally(probes, "table_name string, column_name string"), is_valid=_NO_INVALID_ROWS)
 
 
+def type_parsing(delivered: Tables) -> DataFrame:
+    """``parsing`` for every declared number and flag of a delivery of text."""
+    return parsing(delivered, type_rules(delivered))
+
+
 def row_counts(bronze: Tables, silver: Tables, rules: Iterable[Rule] = RULES) -> DataFrame:
     """Per table: its rows before and after cleansing."""
     probes = (

@@ -23,12 +23,6 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.foreign_keys(source_tables(spark, data_dir))
 
 
-def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of each table before and after cleansing, which must be equal."""
-    bronze = source_tables(spark, data_dir)
-    return checks.row_counts(bronze, cleansed(bronze))
-
-
 def check_date_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unreadable values in each of the 19 date columns."""
     return checks.parsing(source_tables(spark, data_dir))

@@ -4,7 +4,7 @@ Rules are plain data. To add some, pass ``[*RULES, Condition(...), ...]`` to the
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from decimal import Decimal
 from typing import ClassVar, Literal, TypeVar
@@ -22,8 +22,10 @@ from campuslake.model import (
     SUBSCRIPTION_STATUSES,
     TABLES,
     TEXT,
+    Table,
 )
 from campuslake.operators.cleansing import from_text
+from campuslake.sources.tables import Tables
 
 WHOLE_TABLE = "*"
 
@@ -259,10 +261,13 @@ RULES: tuple[Rule, ...] = (
     ForeignKey("activities", "opportunity_id", "opportunities", allow_nulls=True),
 )
 
-# Optional rules for CSV deliveries, in which numbers and flags arrive as text too.
-TYPE_RULES: tuple[Rule, ...] = tuple(
-    TypeParsing(table.name, column, kind)
-    for table in TABLES.values()
-    for column, kind in table.columns.items()
-    if kind not in (TEXT, MOMENT)
-)
+
+def type_rules(bronze: Tables, declared: Mapping[str, Table] = TABLES) -> list[Rule]:
+    """One rule for each declared number and flag that arrived as text, as they all do in a CSV delivery."""
+    return [
+        TypeParsing(name, column, declared[name].columns[column])
+        for name in bronze
+        if name in declared
+        for column, delivered in bronze[name].dtypes
+        if delivered == TEXT and declared[name].columns.get(column, TEXT) not in (TEXT, MOMENT)
+    ]

@@ -3,14 +3,16 @@
     bronze/<domain>/<table>       every delivered field, as text
     silver/<domain>/<table>       typed and repaired
     quarantine/<domain>/<table>   rows that were set aside, with the reason
-    warehouse/<mart>              the files behind the published catalog tables
-    gold/<mart>                   Parquet exports of the published marts
+    undeclared/<domain>/<table>   tables without a schema, in their detected types
+    warehouse/<mart>/<a or b>     the files behind the published catalog tables
+    gold/<mart>/<a or b>          Parquet exports of the published marts
     reports/<report>              gate results, audits, findings and KPIs
     balances/, history/           the tables that incremental loads maintain
     streams/<job>                 the progress and tables of streaming jobs
     journal/                      which layers each refresh has started and finished
 """
 
+import json
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -22,9 +24,11 @@ from campuslake.model import TABLES, Table
 from campuslake.runtime import concurrently, new_work_folder
 from campuslake.sources import files
 from campuslake.sources.tables import Tables, TableSet
+from campuslake.sources.versions import VersionedFolder
 from campuslake.sources.warehouse import Warehouse
 
 _VISIBLE = "[!_.]*"
+_CONTENTS = "_tables.json"
 
 
 @dataclass(frozen=True)
@@ -50,18 +54,25 @@ class Layer(Folder):
     """Parquet tables at ``<root>/<domain>/<table>``."""
 
     def write_all(self, tables: TableSet) -> TableSet:
-        """Replace all these tables at the same time, and return them as they are read back."""
+        """Make these tables, written at the same time, the layer's contents. Returns them as they are read back."""
         written = concurrently(
             self.spark, lambda name: self.write(f"{tables.domains[name]}/{name}", tables[name]), tables
         )
+        self.record_contents(tables.domains)
         return TableSet(self.root, tables.domains, written.__getitem__)
 
+    def record_contents(self, domains: Mapping[str, str]) -> None:
+        """Note which tables the layer holds. Folders that only earlier deliveries had no longer count."""
+        files.write_text(self.spark, f"{self.root}/{_CONTENTS}", json.dumps(dict(domains)))
+
     def tables(self) -> TableSet:
-        """The tables that the layer holds now, be they folders or single ``<table>.parquet`` files."""
-        paths = {
-            path.split("/")[1].removesuffix(".parquet"): path
-            for path in files.matching(self.spark, self.root, f"{_VISIBLE}/{_VISIBLE}")
-        }
+        """The tables of the last full build or, without one, all folders and single ``<table>.parquet`` files."""
+        if files.matching(self.spark, self.root, _CONTENTS):
+            recorded = json.loads(files.read_bytes(self.spark, f"{self.root}/{_CONTENTS}"))
+            found = [f"{domain}/{name}" for name, domain in recorded.items()]
+        else:
+            found = files.matching(self.spark, self.root, f"{_VISIBLE}/{_VISIBLE}")
+        paths = {path.split("/")[1].removesuffix(".parquet"): path for path in found}
         domains = {name: path.split("/")[0] for name, path in paths.items()}
         return TableSet(self.root, domains, lambda name: self.read(paths[name]))
 
@@ -76,8 +87,9 @@ class Lake:
     bronze: Layer
     silver: Layer
     quarantine: Layer
+    undeclared: Layer
     warehouse: Warehouse
-    exports: Folder
+    exports: VersionedFolder
     reports: Folder
 
     @classmethod
@@ -97,8 +109,9 @@ class Lake:
             bronze=Layer(spark, f"{root}/bronze"),
             silver=Layer(spark, f"{root}/silver"),
             quarantine=Layer(spark, f"{root}/quarantine"),
+            undeclared=Layer(spark, f"{root}/undeclared"),
             warehouse=Warehouse(spark, f"{root}/warehouse", namespace),
-            exports=Folder(spark, f"{root}/gold"),
+            exports=VersionedFolder(spark, f"{root}/gold"),
             reports=Folder(spark, f"{root}/reports"),
         )
 
@@ -111,5 +124,12 @@ class Lake:
         """The published marts: the catalog's tables or, in a session whose catalog lacks them, their exports."""
         if self.spark.catalog.databaseExists(self.warehouse.namespace):
             return self.warehouse
-        names = files.matching(self.spark, self.exports.root, _VISIBLE)
-        return TableSet(self.exports.root, dict.fromkeys(names, "gold"), self.exports.read)
+        return TableSet(self.exports.root, dict.fromkeys(self.exports.names(), "gold"), self.exports.read)
+
+
+def attach(spark: SparkSession, output_root: str, namespace: str = "gold") -> Lake:
+    """Make the marts that were published below a root queryable as ``<namespace>.<mart>``. No file is written."""
+    lake = Lake.at(spark, output_root, namespace)
+    if not lake.warehouse.attach():
+        raise FileNotFoundError(f"No mart has been published below {output_root}")
+    return lake

@@ -1,26 +1,20 @@
 """Published marts: catalog tables that are replaced by switching their location.
 
-Each table has two folders. A new version is written to the one that readers are not using, where it can be
-audited. Publishing is then one catalog update: nothing is copied, and readers never see a partial table.
+A new version is written to a folder that readers are not using, where it can be audited. Publishing marks that
+folder as current and then updates the catalog: nothing is copied, and readers never see a partial table. The marks
+are the lasting record, from which ``attach`` restores a catalog that is new or was left behind by a crash.
 """
 
 import json
 from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from campuslake.errors import MissingTableError
 from campuslake.functions.quoting import literal, quoted, schema_text
 from campuslake.sources import files
-
-
-class Staged(NamedTuple):
-    """A written version of a table that readers cannot see yet."""
-
-    name: str
-    location: str
-    rows: DataFrame
+from campuslake.sources.versions import Staged, VersionedFolder
 
 
 class Warehouse(Mapping[str, DataFrame]):
@@ -30,30 +24,40 @@ class Warehouse(Mapping[str, DataFrame]):
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.namespace = namespace
+        self._versions = VersionedFolder(spark, self.root)
 
     def stage(self, name: str, rows: DataFrame) -> Staged:
         """Write the next version of a table without touching the published one."""
-        in_use = self._location(name) if name in self else ""
-        location = f"{self.root}/{name}/{'b' if in_use.endswith('/a') else 'a'}"
-        return Staged(name, location, files.write_parquet(rows, location))
+        return self._versions.stage(name, rows)
 
     def publish(self, staged: Staged) -> DataFrame:
         """Make a staged version the one that readers get, creating the namespace and table if needed."""
-        table, location = self._identifier(staged.name), literal(staged.location)
-        if staged.name in self and self[staged.name].dtypes == staged.rows.dtypes:
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+        self._register(staged.name, staged.location, self._versions.commit(staged))
+        return self[staged.name]
+
+    def attach(self) -> list[str]:
+        """Make the last published version of every table queryable in this session, and return their names."""
+        names = self._versions.names()
+        for name in names:
+            location = self._versions.location(name)
+            if name not in self or self._location(name) != location:
+                self._register(name, location, files.read_parquet(self.spark, location))
+        return names
+
+    def _register(self, name: str, location: str, rows: DataFrame) -> None:
+        table, place = self._identifier(name), f"LOCATION {literal(location)}"
+        if name in self and self[name].dtypes == rows.dtypes:
+            self.spark.sql(f"ALTER TABLE {table} SET {place}")
         else:
-            columns = schema_text(dict(staged.rows.dtypes))
-            namespace = quoted(self.namespace)
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {literal(self.root)}")
+            # The session catalog cannot change columns and location in one step. Dropping leaves the files.
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.namespace)} LOCATION {literal(self.root)}")
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {location}")
-        return self[staged.name]
+            self.spark.sql(f"CREATE TABLE {table} ({schema_text(dict(rows.dtypes))}) USING parquet {place}")
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
             raise MissingTableError(name, f"namespace {self.namespace}")
-        return self.spark.table(self._identifier(name))
+        return self.spark.sql(f"SELECT * FROM {self._identifier(name)}")
 
     def __contains__(self, name: object) -> bool:
         return self.spark.catalog.tableExists(self._identifier(str(name)))
@@ -71,4 +75,4 @@ class Warehouse(Mapping[str, DataFrame]):
 
     def _location(self, name: str) -> str:
         (description,) = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._identifier(name)} AS JSON").first()
-        return json.loads(description)["location"].rstrip("/")
+        return unquote(json.loads(description)["location"]).rstrip("/")

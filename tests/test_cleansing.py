@@ -47,11 +47,19 @@ def test_text_is_typed_and_undeclared_columns_pass_through(spark):
     typed = apply_types(text, {"id": "bigint", "price": "decimal(18,2)", "active": "boolean"})
     assert list(map(tuple, typed.collect())) == [
         (2**63 - 1, Decimal("1.50"), True, " x "),
-        (12, None, None, None),
+        (None, None, None, None),
         (None, None, None, ""),
     ]
 
 
+def test_numbers_and_flags_are_never_trimmed_rounded_or_guessed(spark):
+    readable = {"bigint": ["-007", "-0"], "decimal(9,4)": ["5", "-0099999.250000"], "boolean": ["tRUE", "false"]}
+    unreadable = ["+5", "1e3", ".5", "5.", " 5", "5\n", "٥", "1.00001", "9223372036854775808", "yes", "t", " true"]
+    for kind, texts in readable.items():
+        rows = literal_table(spark, [(text, text) for text in texts + unreadable], "text string, value string")
+        assert [row.text for row in apply_types(rows, {"value": kind}).dropna().collect()] == texts
+
+
 def test_not_a_number_becomes_null(spark):
     floats = spark.range(1).selectExpr("double('NaN') AS price")
     assert apply_types(floats, {"price": "decimal(18,2)"}).first().price is None

@@ -2,14 +2,16 @@
 
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from campuslake.errors import DataError, MissingTableError, PublishError
-from campuslake.marts.registry import MARTS, mart_views
+from campuslake.marts.registry import MARTS, lookup_key_report, mart_views
 from campuslake.plans.gold import build_gold, mart_inventory, publish_mart
-from campuslake.plans.refresh import strict_refresh_outcomes
+from campuslake.plans.outcomes import outcomes_after_quarantine, strict_refresh_outcomes
 from campuslake.plans.reports import save_kpis
+from campuslake.sources.lake import Lake, attach
 from tests.helpers import by_key, values
 from tests.school import bronze_school, silver_school
 
@@ -85,3 +87,52 @@ def test_kpis_are_not_saved_from_missing_or_stale_marts(spark, lake):
     with pytest.raises(DataError, match="crm_lead has 1 rows, not 2"):
         save_kpis(mart_views(silver), silver_school(spark, leads=[{}, {}]), lake.reports)
     assert not Path(lake.reports.root).exists()
+
+
+def test_a_later_session_attaches_the_last_good_version_and_never_overwrites_it(spark, lake):
+    def unknown_namespace(number):
+        return f"{lake.warehouse.namespace}_{number}"
+
+    for number in (1, 2, 3):
+        publish_mart(LEADS, silver_school(spark, leads=[{}] * number), lake)
+        later = Lake.at(spark, lake.root, unknown_namespace(number))
+        with pytest.raises(PublishError):
+            publish_mart(LEADS, silver_school(spark, leads=[{"score": "250"}] * 9), later)
+        for _ in range(2):
+            attach(spark, lake.root, unknown_namespace(number))
+            assert spark.sql(f"SELECT count(*) FROM {unknown_namespace(number)}.crm_lead").first()[0] == number
+    with pytest.raises(FileNotFoundError):
+        attach(spark, f"{lake.root}/elsewhere")
+
+
+def test_a_crash_during_an_export_leaves_the_old_version_readable(spark, lake):
+    lake.exports.write("numbers", spark.range(3))
+    with pytest.raises(Exception, match="disk full"):
+        lake.exports.write("numbers", spark.range(9).selectExpr("if(id = 8, raise_error('disk full'), id) AS id"))
+    assert lake.exports.read("numbers").count() == 3
+
+
+def test_a_skipped_database_load_is_in_the_record(spark, lake):
+    database = Mock()
+    for leads, outcome in (([{}], "loaded"), ([{}, {"lead_id": 1}], "skipped")):
+        publish_mart(LEADS, silver_school(spark, leads=leads), lake, strict=False, database=database)
+        record = json.loads(Path(lake.reports.root, "publications", "crm_lead.json").read_text())
+        assert (record["database_load"], database.load.call_count) == (outcome, 1)
+
+
+def test_a_repeated_key_on_the_left_of_a_one_to_one_join_is_reported(spark):
+    report = lookup_key_report(silver_school(spark, enrollments=[{}, {"enrollment_id": 1}]))
+    assert [row[:3] for row in report.where("NOT is_valid").collect()] == [("enrollments", "enrollment_id", "one_to_one")]
+
+
+def test_after_the_quarantine_every_mart_is_audited_and_those_before_a_failure_are_published(spark, lake):
+    defects = {"activities": [{"type": "sms"}], "leads": [{}, {"source": None}, {"score": "250"}]}
+    bronze = bronze_school(spark, invoice_items=[{}, {"invoice_id": 9}], **defects)
+    assert [tuple(row)[1:] for row in sorted(outcomes_after_quarantine(bronze, lake).collect())][2:] == [
+        ("product_sales", 1, 0, [], True, "succeeded", 1),
+        ("subscription_portfolio", 1, 0, [], True, "succeeded", 1),
+        ("crm_opportunity", 1, 1, ["invalid_activity_type_totals"], False, "failed", 0),
+        ("crm_lead", 2, 1, ["missing_sources"], False, "skipped", 0),
+        ("student_360", 1, 0, [], True, "skipped", 0),
+    ]
+    assert len(list(Path(lake.reports.root, "publications").glob("*.json"))) == len(MARTS)

@@ -9,7 +9,7 @@ import pytest
 from campuslake.errors import QualityGateError, RepeatedKeyError
 from campuslake.operators.frames import literal_table
 from campuslake.quality import checks, findings, gate, reconciliation
-from campuslake.quality.rules import RULES, TYPE_RULES, Condition, Rule
+from campuslake.quality.rules import RULES, Condition, Rule
 from campuslake.sources.tables import cleansed
 from tests.helpers import by_key, only_row, values
 from tests.school import bronze_school, delivered
@@ -85,9 +85,9 @@ def test_a_rule_that_the_gate_cannot_evaluate_is_refused_rather_than_passed():
 def test_unreadable_numbers_in_text_can_be_checked_too(spark):
     rows = [("1", "2.0", "7.50"), ("2", "two", None), ("3", "3", "7,50")]
     bronze = {"payments": literal_table(spark, rows, "payment_id string, invoice_id string, amount string")}
-    report = checks.parsing(bronze, [rule for rule in TYPE_RULES if rule.table == "payments"])
+    report = checks.type_parsing(bronze)
     unreadable = {row.column_name: row.invalid_rows for row in report.collect()}
-    assert unreadable == {"payment_id": 0, "invoice_id": 1, "amount": 1}
+    assert unreadable == {"payment_id": 0, "invoice_id": 2, "amount": 1}
 
 
 def test_weights_exactly_at_the_tolerance_pass(spark):

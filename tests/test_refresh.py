@@ -1,14 +1,21 @@
 """The refresh from CSV files to marts: its results, its reruns and how it resumes."""
 
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from campuslake.errors import QualityGateError
+from campuslake.errors import MissingTableError, QualityGateError
 from campuslake.model import TABLES
 from campuslake.plans import refresh
 from campuslake.plans.bronze import build_bronze
+from campuslake.plans.outcomes import delivery_outcomes
+from campuslake.plans.undeclared import column_totals, load_undeclared
+from campuslake.quality import checks
+from campuslake.quality.rules import RowCount
 from campuslake.sources.csv import BLANK_WORDS
+from campuslake.sources.lake import Lake
+from campuslake.sources.tables import TableSet
 from tests.comparison import assert_same_rows
 from tests.extracts import awkward_rows, write_delivery
 from tests.helpers import by_key
@@ -88,3 +95,42 @@ def test_a_failed_gate_is_not_retried_and_a_corrected_delivery_is_read_afresh(la
     write_delivery(Path(raw_root), {"leads": rows_of("leads", [{}, {}])})
     refresh.refresh_lake(raw_root, lake)
     assert layers.calls == ["bronze", "silver", *refresh.LAYERS]
+
+
+def test_a_lake_is_built_from_the_current_delivery_alone(spark, lake, raw_root, tmp_path):
+    Path(raw_root, "crm", "notes.csv").write_text("note\nhello\n")
+    first = by_key(delivery_outcomes(raw_root, lake), "step")
+    assert {row.outcome for row in first.values()} == {"succeeded"} and first["silver"].row_count == 19
+
+    tables = {name: rows_of(name) for name in TABLES if name != "payments"} | {"leads": rows_of("leads", [{}, {}])}
+    with pytest.raises(MissingTableError, match="payments"):
+        refresh.refresh_lake(write_delivery(tmp_path / "second", tables), lake, strict=False)
+
+    tables |= {"payments": rows_of("payments"), "activities": rows_of("activities", [{"contact_id": "C-77"}])}
+    third = by_key(delivery_outcomes(write_delivery(tmp_path / "third", tables), lake), "step")
+    assert third["silver"][2:] == ("failed", 19, None, 1, 0)
+    assert third["crm_lead"][2:4] == ("skipped", 1)
+    reopened = Lake.at(spark, lake.root)
+    assert set(reopened.bronze.tables()) == set(reopened.silver.tables()) == set(TABLES)
+
+
+def test_a_lost_file_shows_in_the_row_counts(spark, lake):
+    bronze = TableSet("the test", {"leads": "crm"}, lambda _: spark.range(10, numPartitions=2))
+    lake.silver.write_all(bronze)
+    next(Path(lake.silver.root).glob("crm/leads/part-*")).unlink()
+    assert checks.row_counts(bronze, lake.silver.tables(), [RowCount("leads")]).first() == ("leads", 10, 5, False)
+
+
+def test_undeclared_tables_get_the_types_that_fit_all_their_values(spark, lake, raw_root):
+    lines = ["id,unit price,seen,code,blank", "9223372036854775807,1.5,TRUE,007x,NA", "9223372036854775807,2,,1,"]
+    Path(raw_root, "crm", "visits.csv").write_text("\n".join(lines))
+    assert_same_rows(
+        column_totals(spark, load_undeclared(raw_root, lake)).drop("table_name").collect(),
+        [
+            ("id", "bigint", 2, 0, Decimal(2**64 - 2), None, None, None),
+            ("unit price", "double", 2, 0, None, 3.5, None, None),
+            ("seen", "boolean", 2, 1, None, None, 1, None),
+            ("code", "string", 2, 0, None, None, None, 5),
+            ("blank", "string", 2, 2, None, None, None, 0),
+        ],
+    )
