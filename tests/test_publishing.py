@@ -12,7 +12,7 @@ from campuslake.plans.gold import build_gold, mart_inventory, publish_mart
 from campuslake.plans.outcomes import outcomes_after_quarantine, strict_refresh_outcomes
 from campuslake.plans.reports import save_kpis
 from campuslake.sources.lake import Lake, attach
-from tests.helpers import by_key, values
+from tests.helpers import by_key, only_row, values
 from tests.school import bronze_school, silver_school
 
 LEADS = MARTS["crm_lead"]
@@ -122,7 +122,7 @@ def test_a_skipped_database_load_is_in_the_record(spark, lake):
 
 def test_a_repeated_key_on_the_left_of_a_one_to_one_join_is_reported(spark):
     report = lookup_key_report(silver_school(spark, enrollments=[{}, {"enrollment_id": 1}]))
-    assert [row[:3] for row in report.where("NOT is_valid").collect()] == [("enrollments", "enrollment_id", "one_to_one")]
+    assert only_row(report.where("NOT is_valid"))[:3] == ("enrollments", "enrollment_id", "one_to_one")
 
 
 def test_after_the_quarantine_every_mart_is_audited_and_those_before_a_failure_are_published(spark, lake):
