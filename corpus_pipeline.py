@@ -5,11 +5,14 @@ and ``benchmark`` datasets. All but the last return the columns that they were g
 empty table stays empty. Texts of any length are processed whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from campuslake.llm import decontamination, jaccard, pii, quality, tokenization
 from campuslake.llm.execution import staged
 from campuslake.operators.frames import derive
+from campuslake.runtime import build_session
 from campuslake.sources.files import read_parquet
 
 
@@ -54,3 +57,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the result")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
