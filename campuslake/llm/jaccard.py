@@ -158,23 +158,45 @@ def _around_centres(sets: DataFrame, plans: DataFrame, similarity: Similarity) -
     return derive(verified, cohort="2 * centre + int(linked)", label="if(linked, centre, set_id)")
 
 
-def _links_between_labels(members: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
-    """Verify the candidates that the centres left open. Two cohorts meet only if one probes a list of the other."""
+def _meetings(members: DataFrame) -> DataFrame:
+    """The cohorts that hold open candidates, because one probes a list of the other. The larger is the ``host``."""
     probes = project(members, "cohort", "linked", "largest_partner", list="explode(probes)")
     probes = summarise(probes, "list", "cohort", "linked", largest="max(largest_partner)")
     postings = project(members, "size", other="cohort", list="explode(postings)")
     postings = summarise(postings, "list", "other", smallest="min(size)")
     hits = probes.join(postings, "list").where("smallest <= largest AND NOT (linked AND cohort = other)")
-    meetings = hits.selectExpr("stack(2, cohort, other, other, cohort) AS (cohort, other)").distinct()
 
-    sizes = summarise(members, "cohort", blocks=f"least(ceil(sum(size) / {block_shingles}), count(*))")
-    meetings = meetings.join(sizes, "cohort").join(project(sizes, other="cohort", other_blocks="blocks"), "other")
-    placed = derive(members.join(staged(meetings), "cohort"), number="explode(sequence(0, other_blocks - 1))")
-    placed = derive(placed, block="xxhash64(cohort, pmod(xxhash64(set_id), blocks))", facing="xxhash64(other, number)")
+    sizes = summarise(members, "cohort", own="struct(sum(size) AS shingles, count(*) AS sets, cohort)")
+    pairs = hits.select("cohort", "other").distinct().join(sizes, "cohort")
+    pairs = pairs.join(project(sizes, other="cohort", others="own"), "other")
+    return project(pairs, host="greatest(own, others)", guest="least(own, others)").distinct()
+
+
+def _links_between_labels(members: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+    """Verify each block of a host against each block of its guests. Guests share blocks, however many they are."""
+
+    def blocks(shingles: str, sets: str) -> str:
+        return f"least(ceil({shingles} / {block_shingles}), {sets})"
+
+    meetings = staged(_meetings(members))
+    grids = summarise(
+        meetings,
+        "host",
+        host_blocks=blocks("host.shingles", "host.sets"),
+        guest_blocks=blocks("sum(guest.shingles)", "sum(guest.sets)"),
+    )
+    hosts = project(grids, "host", cohort="host.cohort", is_host="true", own="host_blocks", facing="guest_blocks")
+    guests = meetings.join(grids, "host")
+    guests = project(guests, "host", cohort="guest.cohort", is_host="false", own="guest_blocks", facing="host_blocks")
+    seated = derive(
+        lookup(members, staged(hosts.unionByName(guests)), "cohort", "inner"),
+        block="pmod(xxhash64(set_id), own)",
+        opposite="explode(sequence(0, facing - 1))",
+    )
     tiles = project(
-        placed,
-        *("label", "text", "probes", "postings", "largest_partner", "block", "facing"),
-        tile="xxhash64(least(block, facing), greatest(block, facing))",
+        seated,
+        *("label", "text", "probes", "postings", "largest_partner", "is_host"),
+        tile="xxhash64(host.cohort, if(is_host, array(block, opposite), array(opposite, block)))",
     )
     verify = partial(_verify_tiles, similarity=similarity)
     return map_batches(tiles.repartition("tile").sortWithinPartitions("tile"), verify, "a long, b long")
@@ -245,21 +267,20 @@ def _index_entries(batches: Batches, similarity: Similarity) -> Batches:
 
 def _choose_probes(batches: Batches, similarity: Similarity) -> Batches:
     for batch in filter(len, batches):
-        sets = zip(*(batch[name].to_pylist() for name in ("set_id", "size", "largest_partner")), batch["entries"])
+        sets = zip(batch["size"].to_pylist(), batch["largest_partner"].to_pylist(), batch["entries"])
         plans = (
-            _plan(set_id, entries.values.to_numpy().reshape(-1, 8), similarity.credits(size, largest), similarity)
-            for set_id, size, largest, entries in sets
+            _plan(entries.values.to_numpy().reshape(-1, 8), similarity.credits(size, largest), similarity)
+            for size, largest, entries in sets
         )
         probes, postings, centres = map(list, zip(*plans))
         yield pa.record_batch({"set_id": batch["set_id"], "probes": probes, "postings": postings, "centre": centres})
 
 
-def _plan(
-    set_id: int, entries: np.ndarray, credits: dict[int, int], similarity: Similarity
-) -> tuple[np.ndarray, np.ndarray, int]:
+def _plan(entries: np.ndarray, credits: dict[int, int], similarity: Similarity) -> tuple[np.ndarray, np.ndarray, int]:
     """One set's probes, postings and centre. Lists that hold no other set cost nothing and need no probe.
 
-    The list of whole segments is named by their signature, and the list of deletions by its complement.
+    The list of whole segments is named by their signature, and the list of deletions by its complement. The
+    centre is the set that leads most of its lists, probed or not, so that a group of near copies agrees on one.
     """
     signature, band, segment, deletion, indexed, wholes, deletions, centre = entries.T
     deletion = deletion > 0
@@ -272,9 +293,8 @@ def _plan(
         allocated[here] = pigeonhole.allocate(*costs, needed)[segment[here]]
     equal, near = (allocated >= 1) & (first_cost > 0), (allocated == 2) & (second_cost > 0)
     own_list = np.where(deletion, ~signature, signature)
-    centres, votes = np.unique(centre[equal | near], return_counts=True)
-    chosen = int(centres[votes.argmax()]) if len(centres) else set_id
-    return np.concatenate([own_list[equal], ~own_list[near]]), own_list[indexed > 0], chosen
+    centres, votes = np.unique(centre, return_counts=True)
+    return np.concatenate([own_list[equal], ~own_list[near]]), own_list[indexed > 0], int(centres[votes.argmax()])
 
 
 def _verify_centres(batches: Batches, similarity: Similarity) -> Batches:
@@ -298,7 +318,7 @@ def _verify_tiles(batches: Batches, similarity: Similarity) -> Batches:
 
 def _spanning_links(tile: pa.RecordBatch, similarity: Similarity) -> list[tuple[int, int]]:
     """Look up each set's probes in the facing block, and verify the candidates that are not yet connected to it."""
-    block, facing, largest = (tile[name].to_numpy() for name in ("block", "facing", "largest_partner"))
+    side, largest = (tile[name].to_numpy(zero_copy_only=False) for name in ("is_host", "largest_partner"))
     label = tile["label"].to_numpy().copy()
     sets = exact_sets(tile["text"], similarity.width)
     sizes = _sizes(sets)
@@ -312,7 +332,7 @@ def _spanning_links(tile: pa.RecordBatch, similarity: Similarity) -> list[tuple[
         first = np.searchsorted(lists, probes)
         is_hit = np.zeros(len(tile), dtype=bool)
         is_hit[holders[ranges(first, np.searchsorted(lists, probes, "right") - first)]] = True
-        candidates = np.flatnonzero(is_hit & (block == facing[row]) & (label != label[row]) & (sizes <= largest[row]))
+        candidates = np.flatnonzero(is_hit & (side != side[row]) & (label != label[row]) & (sizes <= largest[row]))
         if not len(candidates):
             continue
         is_held[sets[row]] = True
