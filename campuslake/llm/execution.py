@@ -17,6 +17,10 @@ from campuslake.sources import files
 
 Batches = Iterator[pa.RecordBatch]
 
+# Each task holds a batch several times over, outside the Java heap.
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _PACKAGE = Path(__file__).parents[1]
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -28,8 +32,15 @@ def staged(frame: DataFrame) -> DataFrame:
 
 
 def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` with a function of this library. ``{name}`` in the schema is the type of an input column."""
-    _supply_library(frame.sparkSession)
+    """``mapInArrow`` with a function of this library. ``{name}`` in the schema is the type of an input column.
+
+    Unless the session limits the size of Arrow batches itself, it keeps ``BATCH_BYTES`` from here on, since the
+    result is lazy and only the caller knows when it runs.
+    """
+    spark = frame.sparkSession
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    _supply_library(spark)
     return frame.mapInArrow(function, schema.format_map(dict(frame.dtypes)))
 
 
