@@ -70,7 +70,7 @@ _SECRETS = Detector(
 # Anything that could be an identifier: digits in groups, or a token with a digit or an @ in it.
 _CANDIDATES = Detector(
     "candidate",
-    r"(?<![\w.%+@-])(?:[+(]?[0-9](?:[ ().-]{0,2}+[0-9])++(?![\w@]|[.-]\w)"
+    r"(?<![\w.%+@-])(?:[+(]?[0-9](?:[ ().-]{0,2}+[0-9]){1,40}+(?![\w@]|[.-]\w)"
     r"|(?=[A-Za-z_.%+-]*+[0-9@])[\w@][\w.%+@-]*\w)",
     check="length(value) >= 6",
     hint="has_digit OR contains(text, '@')",

@@ -51,8 +51,10 @@ def test_base_spans_equal_plain_regular_expressions(spark, draw):
 
 def test_very_long_runs_and_very_many_spans_are_handled_whole(spark):
     texts = ["7" * 300_000, "a" * 300_000 + " @", "x@" + "a." * 100_000 + "b", "+1" + " " * 200_000, "é a@b.c" * 20_000]
-    found = by_key(pii.redact(table(spark, enumerate(texts)), pii.Bootstrap(iterations=1)), "doc_id")
-    assert [found[doc_id].text for doc_id in range(5)] == [*texts[:2], "<EMAIL>", texts[3], "é <EMAIL>" * 20_000]
+    texts.append("1 " * 100_000 + "1x")
+    expected = [*texts[:2], "<EMAIL>", texts[3], "é <EMAIL>" * 20_000, texts[5]]
+    found = pii.redact(table(spark, enumerate(texts)), pii.Bootstrap(iterations=1)).orderBy("doc_id")
+    assert [row.text for row in found.collect()] == expected
 
 
 def test_patterns_spread_from_seeds_to_unseen_identifiers_and_on_to_new_patterns(spark, large_tables):
