@@ -1,12 +1,13 @@
 """Grouping near duplicates by an exact Jaccard self-join on word shingles, with the filter of ``pigeonhole``.
 
 1. Documents with equal sets form a class, of which only the first is joined.
-2. A shingle that no other class holds cannot be in an intersection. Counting those bounds the sizes of a set's
-   partners, and most sets turn out to have none.
+2. A shingle that no other class holds cannot be in an intersection. Counting those (``census``) bounds the sizes of
+   a set's partners, and most sets turn out to have none.
 3. The others index their segments and one-deletion neighbourhoods, and choose their probes by the list lengths.
 4. Each set is verified against one centre from its lists. Sets that link to the same centre are connected, so a
    large group of near copies costs one comparison per member.
-5. All other candidates are verified in tiles of two bounded blocks, which report only links that connect something.
+5. All other candidates are verified in bounded tiles (``verification``), which report only links that connect
+   something new.
 
 Sizes and classes rest on 64-bit shingle hashes. Links between classes are verified on the words themselves.
 """
@@ -15,52 +16,35 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
-
-from campuslake.llm import pigeonhole
-from campuslake.llm.execution import (
-    Batches,
-    as_lists,
-    equal_runs,
-    in_slices,
-    in_whole_groups,
-    map_batches,
-    ranges,
-    run_starts,
-    staged,
-)
+from xxhash import xxh3_128_digest
+
+from campuslake.llm import census, pigeonhole, verification
+from campuslake.llm.execution import Batches, in_slices, map_batches, staged
 from campuslake.llm.expressions import keyed_texts, packed
 from campuslake.llm.pigeonhole import Similarity
-from campuslake.llm.shingles import exact_sets, hashed_sets
+from campuslake.llm.shingles import SLICE_BYTES, hashed_sets, sizes_of
+from campuslake.llm.verification import BLOCK_SHINGLES
 from campuslake.operators.components import connected_components
-from campuslake.operators.frames import derive, project, summarise
+from campuslake.operators.frames import derive, project, summarise, union_all
 from campuslake.operators.joins import lookup
 
-SLICE_BYTES = 1 << 22
-
-# Shingles are counted in shards of at most about this size, and in enough shards to keep a small cluster busy.
-SHARD_SHINGLES = 2_000_000
-MIN_SHARDS = 128
-
-# The shingles in each of the two blocks of a verification tile.
-BLOCK_SHINGLES = 100_000
-
-_SEVERAL_OWNERS = -1
+# The links that one task flattens in memory before the components are found across the cluster.
+LINKS_PER_TASK = 200_000
 
 
 def components(
     docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach.
+    """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``class_id``.
 
+    The component is named by the smallest id that links reach, and the class by the smallest id with the same set.
     Whole texts are compared, and a similarity exactly at the threshold links. A null or wordless text has no
     shingles and links with nothing. Repeated rows fall into one component. A null id is kept, and is the
     ``component_id`` only if the component has no other. An empty table gives an empty result.
     """
     grouped = _grouped(docs, similarity, block_shingles)
-    return project(grouped, doc_id="key.id", n_shingles="size", component_id="leader.id")
+    return project(grouped, doc_id="key.id", n_shingles="size", component_id="leader.id", class_id="first.id")
 
 
 def drop_near_duplicates(
@@ -74,36 +58,48 @@ def drop_near_duplicates(
     return packed(docs).join(leaders, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
 
 
-def _grouped(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
-    """Each row's ``key`` and set ``size``, and the first key of its component as ``leader``."""
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """Every link between two of the classes of ``components``: ``class_id``, a larger ``other_id`` and ``similarity``.
+
+    Copies are not expanded, but n different texts that all link still give n² / 2 rows. Use this to inspect links,
+    and ``components`` to deduplicate.
+    """
+    _, sets, plans = _indexed(docs, similarity)
+    members = derive(sets.join(plans, "set_id"), cohort="centre", linked="false", label="set_id")
+    links = verification.links(staged(members), similarity, block_shingles, spanning=False)
+    pairs = staged(project(links, "similarity", a="least(a, b)", b="greatest(a, b)").distinct())
+    named = lookup(pairs, project(sets, a="set_id", one="key"), "a")
+    named = lookup(named, project(sets, b="set_id", other="key"), "b", keys_like=pairs)
+    return project(named, class_id="least(one, other).id", other_id="greatest(one, other).id", similarity="similarity")
+
+
+def _indexed(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All rows with their class ``digest``, the sets that may link, and those sets' probe plans."""
     texts = keyed_texts(docs)
     describe = partial(_describe, width=similarity.width)
     rows = staged(map_batches(texts, describe, "key {key}, size long, digest binary, owner long"))
     classes = summarise(rows.where("size > 0"), "digest", "owner", "size", key="min(key)")
+    sole = census.sole_shingles(texts, similarity.width, summarise(rows, n="coalesce(sum(size), 0)").first().n)
+    sets = staged(_joinable_sets(texts, classes, sole, similarity))
+    return rows, sets, staged(_probe_plans(sets, similarity))
 
-    sets = staged(_joinable_sets(texts, classes, _sole_shingles(texts, rows, similarity.width), similarity))
-    members = staged(_around_centres(sets, staged(_probe_plans(sets, similarity)), similarity))
-    merged = connected_components(_links_between_labels(members, similarity, block_shingles))
 
-    labelled = lookup(members.select("digest", "key", "label"), merged.withColumnRenamed("node", "label"), "label")
+def _grouped(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+    """Each row's ``key`` and set ``size``, the ``first`` key of its class and that of its component as ``leader``."""
+    rows, sets, plans = _indexed(docs, similarity)
+    members = staged(verification.around_centres(sets, plans, similarity))
+    links = staged(verification.links(members, similarity, block_shingles, spanning=True).select("a", "b"))
+    stars = map_batches(links.repartition(links.count() // LINKS_PER_TASK + 1), _as_stars, "a long, b long")
+    merged = connected_components(stars).withColumnRenamed("node", "label")
+
+    labelled = lookup(members.select("digest", "key", "label"), merged, "label")
     labelled = staged(project(labelled, "digest", "key", component="coalesce(component, label)"))
     joined = lookup(labelled, summarise(labelled, "component", leader="min(key)"), "component")
-    leaders = joined.select("digest", "leader").unionByName(project(rows.where("size > 0"), "digest", leader="key"))
-    led = lookup(rows, summarise(leaders, "digest", leader="min(leader)"), "digest")
-    return project(led, "key", "size", leader="coalesce(leader, key)")
-
-
-def _sole_shingles(texts: DataFrame, rows: DataFrame, width: int) -> DataFrame:
-    """Per class (``owner``), a lower bound on the shingles that no other class holds.
-
-    Shingles travel as arrays of 32-bit remainders, one array per shard and batch. A collision makes a shingle
-    look shared, which only weakens the bound.
-    """
-    shards = max(MIN_SHARDS, summarise(rows, n="coalesce(sum(size), 0)").first().n // SHARD_SHINGLES)
-    deal = partial(_deal_shingles, width=width, shards=shards)
-    dealt = map_batches(texts.select("text"), deal, "shard long, shingles array<int>, owners array<long>")
-    by_shard = dealt.repartition("shard").sortWithinPartitions("shard")
-    return summarise(map_batches(by_shard, _count_sole, "owner long, sole long"), "owner", sole="sum(sole)")
+    candidates = union_all([joined.select("digest", "leader"), rows.where("size > 0").select("digest", "key")])
+    led = lookup(rows, summarise(candidates, "digest", leader="min(leader)", first="min(key)"), "digest")
+    return project(led, "key", "size", first="coalesce(first, key)", leader="coalesce(leader, first, key)")
 
 
 def _joinable_sets(texts: DataFrame, classes: DataFrame, sole: DataFrame, similarity: Similarity) -> DataFrame:
@@ -113,8 +109,10 @@ def _joinable_sets(texts: DataFrame, classes: DataFrame, sole: DataFrame, simila
     to a larger one either, so it probes the index without being in it.
     """
     percent = similarity.percent
+    # Should two classes ever share an owner number, its count says nothing about either.
+    trusted = "if(count(*) OVER (PARTITION BY owner) = 1, coalesce(sole, 0), 0)"
     bounded = derive(
-        classes.join(sole, "owner", "left").fillna({"sole": 0}),
+        derive(classes.join(sole, "owner", "left"), sole=trusted),
         largest_partner=f"least(size, (size - sole) * {100 + percent} div {percent} - size)",
         # The set with the least text of its own makes the best centre; the hash only breaks ties.
         rank="shiftleft(int(1024 * sole div size), 20) + int(pmod(owner, 1048576))",
@@ -148,103 +146,11 @@ def _probe_plans(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _around_centres(sets: DataFrame, plans: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets with a ``cohort`` (centre and verdict) and a ``label`` that is equal only for connected sets."""
-    planned = sets.join(plans, "set_id")
-    centres = project(sets, centre="set_id", centre_text="text")
-    paired = lookup(planned, centres, "centre", "inner", keys_like=plans).select(*planned.columns, "centre_text")
-    schema = ", ".join(f"{name} {{{name}}}" for name in planned.columns) + ", linked boolean"
-    verified = map_batches(paired, partial(_verify_centres, similarity=similarity), schema)
-    return derive(verified, cohort="2 * centre + int(linked)", label="if(linked, centre, set_id)")
-
-
-def _meetings(members: DataFrame) -> DataFrame:
-    """The cohorts that hold open candidates, because one probes a list of the other. The larger is the ``host``."""
-    probes = project(members, "cohort", "linked", "largest_partner", list="explode(probes)")
-    probes = summarise(probes, "list", "cohort", "linked", largest="max(largest_partner)")
-    postings = project(members, "size", other="cohort", list="explode(postings)")
-    postings = summarise(postings, "list", "other", smallest="min(size)")
-    hits = probes.join(postings, "list").where("smallest <= largest AND NOT (linked AND cohort = other)")
-
-    sizes = summarise(members, "cohort", own="struct(sum(size) AS shingles, count(*) AS sets, cohort)")
-    pairs = hits.select("cohort", "other").distinct().join(sizes, "cohort")
-    pairs = pairs.join(project(sizes, other="cohort", others="own"), "other")
-    return project(pairs, host="greatest(own, others)", guest="least(own, others)").distinct()
-
-
-def _links_between_labels(members: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
-    """Verify each block of a host against each block of its guests. Guests share blocks, however many they are."""
-
-    def blocks(shingles: str, sets: str) -> str:
-        return f"least(ceil({shingles} / {block_shingles}), {sets})"
-
-    meetings = staged(_meetings(members))
-    grids = summarise(
-        meetings,
-        "host",
-        host_blocks=blocks("host.shingles", "host.sets"),
-        guest_blocks=blocks("sum(guest.shingles)", "sum(guest.sets)"),
-    )
-    hosts = project(grids, "host", cohort="host.cohort", is_host="true", own="host_blocks", facing="guest_blocks")
-    guests = meetings.join(grids, "host")
-    guests = project(guests, "host", cohort="guest.cohort", is_host="false", own="guest_blocks", facing="host_blocks")
-    seated = derive(
-        lookup(members, staged(hosts.unionByName(guests)), "cohort", "inner"),
-        block="pmod(xxhash64(set_id), own)",
-        opposite="explode(sequence(0, facing - 1))",
-    )
-    tiles = project(
-        seated,
-        *("label", "text", "probes", "postings", "largest_partner", "is_host"),
-        tile="xxhash64(host.cohort, if(is_host, array(block, opposite), array(opposite, block)))",
-    )
-    verify = partial(_verify_tiles, similarity=similarity)
-    return map_batches(tiles.repartition("tile").sortWithinPartitions("tile"), verify, "a long, b long")
-
-
-def _owners(sets: list[np.ndarray]) -> np.ndarray:
-    return np.array([xxh3_64_intdigest(tokens) >> 1 for tokens in sets], dtype=np.int64)
-
-
-def _sizes(sets: list[np.ndarray]) -> np.ndarray:
-    return np.fromiter(map(len, sets), np.int64)
-
-
 def _describe(batches: Batches, width: int) -> Batches:
     for batch in in_slices(batches, "text", SLICE_BYTES):
         sets = hashed_sets(batch["text"], width)
-        digests = [xxh3_128_digest(tokens) for tokens in sets]
-        yield pa.record_batch({"key": batch["key"], "size": _sizes(sets), "digest": digests, "owner": _owners(sets)})
-
-
-def _one_owner_each(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct shingles, each with its only owner or the mark for several."""
-    order = np.argsort(shingles)
-    shingles, owners = shingles[order], owners[order]
-    first = run_starts(shingles)
-    disputed = shingles[run_starts(owners) & ~first]
-    shingles, owners = shingles[first], owners[first]
-    owners[np.searchsorted(shingles, disputed)] = _SEVERAL_OWNERS
-    return shingles, owners
-
-
-def _deal_shingles(batches: Batches, width: int, shards: int) -> Batches:
-    for batch in in_slices(batches, "text", SLICE_BYTES):
-        sets = hashed_sets(batch["text"], width)
-        shingles, owners = _one_owner_each(np.concatenate(sets), np.repeat(_owners(sets), _sizes(sets)))
-        shard = ((shingles >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
-        firsts = np.flatnonzero(run_starts(shard))
-        counts = np.diff(firsts, append=len(shard))
-        remainders = as_lists(shingles.astype(np.int32), counts)
-        yield pa.record_batch({"shard": shard[firsts], "shingles": remainders, "owners": as_lists(owners, counts)})
-
-
-def _count_sole(batches: Batches) -> Batches:
-    for batch in in_whole_groups(batches, "shard"):
-        for start, stop in equal_runs(batch["shard"].to_numpy()):
-            _, owners = _one_owner_each(*(column[start:stop].flatten().to_numpy() for column in batch.columns[1:]))
-            owner, sole = np.unique(owners[owners != _SEVERAL_OWNERS], return_counts=True)
-            yield pa.record_batch({"owner": owner, "sole": sole})
+        digests, owners = [xxh3_128_digest(tokens) for tokens in sets], census.owners_of(sets)
+        yield pa.record_batch({"key": batch["key"], "size": sizes_of(sets), "digest": digests, "owner": owners})
 
 
 def _index_entries(batches: Batches, similarity: Similarity) -> Batches:
@@ -297,49 +203,17 @@ def _plan(entries: np.ndarray, credits: dict[int, int], similarity: Similarity)
     return np.concatenate([own_list[equal], ~own_list[near]]), own_list[indexed > 0], int(centres[votes.argmax()])
 
 
-def _verify_centres(batches: Batches, similarity: Similarity) -> Batches:
-    for batch in in_slices(batches, "text", SLICE_BYTES // 4):
-        linked = batch["set_id"].to_numpy() == batch["centre"].to_numpy()
-        pairs = batch.select(["text", "centre_text"]).filter(~linked)
-        sets = exact_sets(pa.concat_arrays(pairs.columns), similarity.width)
-        linked[~linked] = [
-            similarity.links(len(np.intersect1d(own, centre, assume_unique=True)), len(own) + len(centre))
-            for own, centre in zip(sets, sets[len(pairs) :])
-        ]
-        yield batch.drop_columns("centre_text").append_column("linked", pa.array(linked))
-
-
-def _verify_tiles(batches: Batches, similarity: Similarity) -> Batches:
-    for batch in in_whole_groups(batches, "tile"):
-        tiles = (batch[start:stop] for start, stop in equal_runs(batch["tile"].to_numpy()))
-        links = np.array([link for tile in tiles for link in _spanning_links(tile, similarity)], dtype=np.int64)
-        yield pa.record_batch(list(links.reshape(-1, 2).T), names=["a", "b"])
-
-
-def _spanning_links(tile: pa.RecordBatch, similarity: Similarity) -> list[tuple[int, int]]:
-    """Look up each set's probes in the facing block, and verify the candidates that are not yet connected to it."""
-    side, largest = (tile[name].to_numpy(zero_copy_only=False) for name in ("is_host", "largest_partner"))
-    label = tile["label"].to_numpy().copy()
-    sets = exact_sets(tile["text"], similarity.width)
-    sizes = _sizes(sets)
-    is_held = np.zeros(max(tokens[-1] for tokens in sets) + 1, dtype=bool)
-    lists = tile["postings"].flatten().to_numpy()
-    order = np.argsort(lists)
-    lists, holders = lists[order], pc.list_parent_indices(tile["postings"]).to_numpy()[order]
-
-    links = []
-    for row, probes in enumerate(tile["probes"].to_numpy(zero_copy_only=False)):
-        first = np.searchsorted(lists, probes)
-        is_hit = np.zeros(len(tile), dtype=bool)
-        is_hit[holders[ranges(first, np.searchsorted(lists, probes, "right") - first)]] = True
-        candidates = np.flatnonzero(is_hit & (side != side[row]) & (label != label[row]) & (sizes <= largest[row]))
-        if not len(candidates):
-            continue
-        is_held[sets[row]] = True
-        shared = is_held.take(np.concatenate([sets[candidate] for candidate in candidates.tolist()]))
-        is_held[sets[row]] = False
-        overlap = np.add.reduceat(shared, np.cumsum(sizes[candidates]) - sizes[candidates])
-        reached = np.unique(label[candidates[similarity.links(overlap, sizes[row] + sizes[candidates])]])
-        links += [(label[row], other) for other in reached]
-        label[np.isin(label, reached)] = label[row]
-    return links
+def _as_stars(batches: Batches) -> Batches:
+    """Replace a task's links by one from each label to the root of what they connect, which shortens all chains."""
+    parents: dict[int, int] = {}
+
+    def root(label: int) -> int:
+        while (parent := parents.setdefault(label, label)) != label:
+            parents[label] = label = parents[parent]
+        return label
+
+    for batch in batches:
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            parents[root(a)] = root(b)
+    leaves = [label for label, parent in parents.items() if parent != label]
+    yield pa.record_batch({"a": pa.array(leaves, pa.int64()), "b": pa.array(map(root, leaves), pa.int64())})

@@ -11,6 +11,9 @@ from xxhash import xxh3_64_intdigest
 
 from campuslake.llm.execution import run_starts
 
+# The text to convert in one call. Working arrays take some twenty times as much.
+SLICE_BYTES = 1 << 22
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -36,6 +39,11 @@ def exact_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return _sets(shingles, places)
 
 
+def sizes_of(sets: list[np.ndarray]) -> np.ndarray:
+    """The number of shingles in each set."""
+    return np.fromiter(map(len, sets), np.int64)
+
+
 def _words(texts: pa.Array, width: int) -> tuple[pa.Array, np.ndarray, list[tuple[int, int]]]:
     """The distinct words, all words as numbers from 1, and the range in which each text's shingles start.
 

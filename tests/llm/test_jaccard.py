@@ -1,5 +1,8 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
+from collections import defaultdict
+from itertools import combinations
+
 import numpy as np
 import pytest
 
@@ -9,22 +12,40 @@ from tests.comparison import assert_same_rows
 from tests.llm.corpus import prose, stored, table, with_odd_rows
 
 
-def brute_force(rows, similarity=Similarity()):
+def all_links(rows, similarity):
+    """Each row's set, the smallest id with that set, and every linked pair of rows with its similarity."""
     sets = []
     for _, text in rows:
         words = (text or "").encode().lower().split()
         starts = range(max(1, len(words) - similarity.width + 1)) if words else ()
-        sets.append({b" ".join(words[at : at + similarity.width]) for at in starts})
-    group = list(range(len(rows)))
-    for i, first in enumerate(sets):
-        for j, second in enumerate(sets[:i] if first else ()):
-            overlap = len(first & second)
-            if 100 * overlap >= similarity.percent * (len(first) + len(second) - overlap):
-                group = [group[j] if label == group[i] else label for label in group]
-    return [
-        (doc_id, len(own), min((row[0] for row, g in zip(rows, group) if g == label and row[0] is not None), default=None))
-        for (doc_id, _), own, label in zip(rows, sets, group)
-    ]
+        sets.append(frozenset(b" ".join(words[at : at + similarity.width]) for at in starts))
+    links = []
+    for (i, first), (j, second) in combinations(enumerate(sets), 2):
+        overlap = len(first & second)
+        if overlap and 100 * overlap >= similarity.percent * (union := len(first) + len(second) - overlap):
+            links.append((i, j, overlap / union))
+    return sets, smallest_ids(rows, [own or place for place, own in enumerate(sets)]), links
+
+
+def smallest_ids(rows, groups):
+    ids = defaultdict(set)
+    for (doc_id, _), group in zip(rows, groups):
+        ids[group] |= {doc_id} - {None}
+    return [min(ids[group], default=None) for group in groups]
+
+
+def brute_force(rows, similarity=Similarity()):
+    sets, classes, links = all_links(rows, similarity)
+    groups = list(range(len(rows)))
+    for i, j, _ in links:
+        groups = [groups[j] if group == groups[i] else group for group in groups]
+    return list(zip((doc_id for doc_id, _ in rows), map(len, sets), smallest_ids(rows, groups), classes))
+
+
+def assert_all_pairs(spark, rows, similarity):
+    _, classes, links = all_links(rows, similarity)
+    expected = {(*sorted((classes[i], classes[j])), value) for i, j, value in links if value < 1}
+    assert_same_rows(jaccard.similar_pairs(table(spark, rows), similarity, block_shingles=900).collect(), expected)
 
 
 def edited(draw, words, edits):
@@ -59,6 +80,11 @@ def test_no_link_is_lost_when_every_token_is_common(spark, draw, percent):
     rows = list(enumerate(" ".join(draw.sample(vocabulary, draw.randint(1, 11))) for _ in range(300)))
     similarity = Similarity(percent, width=1)
     assert_same_rows(jaccard.components(table(spark, rows), similarity).collect(), brute_force(rows, similarity))
+    assert_all_pairs(spark, rows, similarity)
+
+
+def test_every_link_between_different_sets_is_listed_once(spark, draw):
+    assert_all_pairs(spark, with_odd_rows(families(draw)), Similarity())
 
 
 def test_the_threshold_is_inclusive_and_only_ascii_case_and_space_are_ignored(spark, draw):

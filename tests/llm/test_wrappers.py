@@ -67,7 +67,7 @@ def test_odd_rows_and_a_host_of_copies_keep_their_text(spark):
         ("<p>a &amp;amp; b&#x21;&nbsp;\n c&lt;p&gt;", "a &amp; b! c<p>"),
         ("<title>x</title><script>var t='</p>'</script><style>p{}</style><!-- <p>no --><P>yes", "yes"),
         ("<p><b>one<br><p>t<i>w</i>o <a title='a > b'>link</a> 1 < 2", "one\ntwo link 1 < 2"),
-        ("<article>lead<ul><li>a<li>b</ul>tail<p hidden>no<p>end<button>no</button></article>", "lead\na\nb\ntail\nend"),
+        ("<article>a<ul><li>b<li>c</ul>d<p hidden>no<p>e<button>no</button></article>", "a\nb\nc\nd\ne"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
         ("plain text <unfinished", "plain text"),
     ],
