@@ -1,5 +1,6 @@
 """Web pages as trees of block elements, and the alignment of two trees by simple tree matching (Yang, 1991)."""
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -45,6 +46,9 @@ MAX_DEPTH = 100
 MAX_LAYOUT_SIBLINGS = 8
 MAX_CHILD_LABELS = 64
 
+# Longer attributes, such as inline images, are not worth remembering.
+MAX_CACHED_CHARS = 500
+
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
         |(script|style|title|textarea)(?![^\s/>]).*?(?:</\1\s*>|\Z)
@@ -65,6 +69,7 @@ class Node:
     children: list["Node"] = field(default_factory=list)
     blocks: list[tuple[int, str]] = field(default_factory=list)
     unlinked_chars: int = 0
+    repeats: int = 1
 
     def walk(self) -> Iterator["Node"]:
         """This node and all below it, parents first."""
@@ -72,6 +77,17 @@ class Node:
         for child in self.children:
             yield from child.walk()
 
+    def weights(self, records: int = 1) -> Iterator[int]:
+        """How much the own text of each node, parents first, speaks for an article.
+
+        Links do not count, and text counts less the more like boxes it is spread over, as reader comments are.
+        """
+        if self.children and self.tag != "section":
+            records = max(records, self.repeats)
+        yield math.ceil(self.unlinked_chars / math.sqrt(records))
+        for child in self.children:
+            yield from child.weights(records)
+
     def shape(self) -> Shape:
         return self.label, tuple(child.shape() for child in self.children)
 
@@ -107,7 +123,8 @@ class _TreeBuilder:
         if tag in BLOCKS:
             while (last := self._open[-1].node.tag) == "p" or last in IMPLIED_ENDS.get(tag, ()):
                 self.end(last)
-        label, furniture, hidden = _described(tag, attributes)
+        describe = _described if len(attributes) > MAX_CACHED_CHARS else _described_once
+        label, furniture, hidden = describe(tag, attributes)
         _, node, depth, inside_hidden, in_link = self._open[-1]
         if tag in BLOCKS and depth < MAX_DEPTH:
             node.children.append(Node(tag, label, furniture))
@@ -189,12 +206,12 @@ def _fold(node: Node) -> None:
                 first.children += child.children
                 first.blocks += child.blocks
                 first.unlinked_chars += child.unlinked_chars
+                first.repeats += 1
         node.children = list(folded.values())
     for child in node.children:
         _fold(child)
 
 
-@lru_cache(maxsize=4096)
 def _described(tag: str, attributes: str) -> tuple[str, bool, bool]:
     """An element's label, whether its markup calls it furniture, and whether it is hidden.
 
@@ -210,6 +227,9 @@ def _described(tag: str, attributes: str) -> tuple[str, bool, bool]:
     return label, furniture, hidden
 
 
+_described_once = lru_cache(maxsize=4096)(_described)
+
+
 def _decoded(text: str) -> str:
     """Decode character references. A number beyond any character would overflow the integer parser."""
     if "&#" in text:

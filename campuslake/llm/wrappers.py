@@ -9,6 +9,7 @@ broadcast if they are small enough, and otherwise joined with hot hosts salted.
 """
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,12 +29,21 @@ from campuslake.operators.joins import lookup
 MIN_PAGES = 3
 MIN_SHARE = 0.25
 
-# The article is not narrowed to one box if paragraphs or like boxes beside it hold this share of the varying text.
+# The article is narrowed to a box that holds the title or this many times the varying text of any other box, unless
+# paragraphs or like boxes beside it hold this share.
+CLEAR_LEAD = 1.5
 SIBLING_SHARE = 0.15
 
 SLICE_BYTES = 1 << 23
 
 _HOST = "nullif(lower(regexp_extract(url, '://([^/?#]*)', 1)), '')"
+_HEADER = re.compile("header|masthead|banner|nav")
+# Usual captions of the boxes around an article.
+_CAPTION = re.compile(
+    r"(\d+ |reader )?(comments?|replies|responses)( \(\d+\))?|leave a \w+"
+    r"|related (articles|posts|stories)|advertisement",
+    re.IGNORECASE,
+)
 _FIGURES = {"filled": "sum", "low": "min", "high": "max", "chars": "sum"}
 _NODES = pa.list_(pa.struct([(name, pa.int64()) for name in ("node", *_FIGURES)]))
 
@@ -93,9 +103,10 @@ def main_text(html: str, wrapper: str | None = None) -> str:
     """The article of one page."""
     root = dom.parse(html)
     layout, learned = _loaded(wrapper)
-    page = _region(root, map(learned.get, _slots(root.shape(), layout)))
-    if not page.varying:
-        page = _region(root, iter(()))
+    own = [(False, weight) for weight in root.weights()]
+    page = _region(root, map(learned.get, _slots(root.shape(), layout), own)) if layout else None
+    if not page or not page.varying:
+        page = _region(root, iter(own))
 
     article, titles = page, []
     while inner := _narrowed(article):
@@ -115,14 +126,14 @@ def main_text(html: str, wrapper: str | None = None) -> str:
     return "\n".join(text for _, text in sorted(block for node in kept for block in node.blocks))
 
 
-def _region(node: dom.Node, slots: Iterator[tuple[bool, float] | None], in_article: bool = False) -> _Region:
+def _region(node: dom.Node, slots: Iterator[tuple[bool, float]], in_article: bool = False) -> _Region:
     """Weigh a tree by its slots, given parents first, and leave out its furniture."""
-    is_template, chars = next(slots, None) or (False, node.unlinked_chars)
+    is_template, chars = next(slots)
     in_article = in_article or node.tag in ("article", "main")
     parts = []
     for child in node.children:
         part = _region(child, slots, in_article)
-        if not child.furniture or _wraps_page(child):
+        if not _is_furniture(child):
             parts.append(part)
         elif in_article and "header" in child.label:
             parts += [region for region in part.walk() if region.node.tag in dom.HEADINGS]
@@ -131,10 +142,22 @@ def _region(node: dom.Node, slots: Iterator[tuple[bool, float] | None], in_artic
     return _Region(node, is_template, varying, constant, parts)
 
 
-def _wraps_page(node: dom.Node) -> bool:
-    """Whether a form, or a box with a name like "sidebar-layout", holds the article rather than stands beside it."""
+def _is_furniture(node: dom.Node) -> bool:
+    """Whether its markup, or a caption such as "3 comments", sets a box apart from the article.
+
+    A form, or a box with a name like "sidebar-layout", may also wrap the whole page. It then holds the title.
+    """
+    if not node.furniture and not _has_furniture_caption(node):
+        return False
     tags = {below.tag for below in node.walk()}
-    return "main" in tags or ("h1" in tags and ("article" in tags or node.tag == "form"))
+    may_wrap = node.tag in ("div", "section", "article", "form") and not _HEADER.search(node.label)
+    return not ("main" in tags or (may_wrap and "h1" in tags))
+
+
+def _has_furniture_caption(node: dom.Node) -> bool:
+    if not node.children or (caption := node.children[0]).tag not in dom.HEADINGS or len(caption.blocks) != 1:
+        return False
+    return node.tag != "article" and node.repeats == 1 and bool(_CAPTION.fullmatch(caption.blocks[0][1]))
 
 
 def _is_menu(node: dom.Node) -> bool:
@@ -145,13 +168,13 @@ def _narrowed(region: _Region) -> _Region | None:
     """The one box inside a region that holds its article, if there is one."""
     if region.node.tag == "article" or not region.parts:
         return None
-    heaviest = max(region.parts, key=lambda part: part.varying)
-    declared = [part for part in region.parts if part.node.tag in ("article", "main")]
-    if declared and heaviest.node.tag not in dom.PROSE and not any(r.node.tag == "h1" for r in heaviest.walk()):
-        return max(declared, key=lambda part: part.varying)
-    if heaviest.node.tag in ("article", "main"):
-        return heaviest
-    if heaviest.node.tag in dom.PROSE or 2 * heaviest.varying <= region.varying:
+    heaviest, *lighter = sorted(region.parts, key=lambda part: -part.varying)
+    has_title = any(below.node.tag == "h1" for below in heaviest.walk())
+    declared = [part for part in (heaviest, *lighter) if part.node.tag in ("article", "main") and part.varying]
+    if declared and heaviest.node.tag not in dom.PROSE and (declared[0] is heaviest or not has_title):
+        return declared[0]
+    stands_out = has_title or not lighter or heaviest.varying > CLEAR_LEAD * lighter[0].varying
+    if heaviest.node.tag in dom.PROSE or not heaviest.varying or not stands_out:
         return None
     unrelated = sum(
         part.varying
@@ -162,7 +185,7 @@ def _narrowed(region: _Region) -> _Region | None:
 
 
 @lru_cache(maxsize=256)
-def _slots(shape: dom.Shape, layout: dom.Shape | None) -> list[int]:
+def _slots(shape: dom.Shape, layout: dom.Shape) -> list[int]:
     """The slot of each node, parents first: its partner in the layout, or else its label below its parent's slot."""
 
     def assign(shape: dom.Shape, slot: int, matching: dom.Matching) -> Iterator[int]:
@@ -173,7 +196,7 @@ def _slots(shape: dom.Shape, layout: dom.Shape | None) -> list[int]:
             partner, below = matching.get(place, ((child[0], unmatched[child[0]]), {}))
             yield from assign(child, _hashed(f"{slot}/{partner}"), below)
 
-    return list(assign(shape, 0, dom.match(shape, layout)[1])) if layout else []
+    return list(assign(shape, 0, dom.match(shape, layout)[1]))
 
 
 def _hashed(text: str) -> int:
@@ -205,11 +228,11 @@ def _observe(batches: Batches) -> Batches:
             root = dom.parse(html)
             pages[group := (host, root.shape())] += 1
             nodes = figures.setdefault(group, {})
-            for place, node in enumerate(root.walk()):
+            for place, (node, weight) in enumerate(zip(root.walk(), root.weights())):
                 if node.blocks:
                     digest = _hashed("\n".join(text for _, text in node.blocks))
                     _, filled, low, high, chars = nodes.get(place, (place, 0, digest, digest, 0))
-                    nodes[place] = place, filled + 1, min(low, digest), max(high, digest), chars + node.unlinked_chars
+                    nodes[place] = place, filled + 1, min(low, digest), max(high, digest), chars + weight
         yield pa.record_batch(
             {
                 "host": [host for host, _ in pages],

@@ -14,7 +14,8 @@ from tests.llm.corpus import prose, stored, table
 PAGES = "page_id long, url string, html string"
 LEGAL = "These long terms are the same on every page of the site. " * 20
 
-# Only the first layout names its parts. In the others, nothing but the alignment tells template from content.
+# Only the first layout names its parts. In the next three, nothing but the alignment tells template from content, and
+# in the last two the readers write more than the author.
 LAYOUTS = (
     "<header>{noise}</header><main><article><header><h1>{title}</h1><p>{noise}</p></header>{body}<div class='ad'>"
     "{noise}</div><section id='comments'><p>{noise}</section></article></main><aside>{noise}</aside>",
@@ -22,6 +23,8 @@ LAYOUTS = (
     "Tell your friends</div></div><div class='e'><p>{noise}</div></div><div class='f'>{noise}</div>",
     "{extra}<div><ul><li><a href='/'>{noise}</a></ul></div><div><h1>{title}</h1>{body}</div><div><p>{legal}</div>",
     "<form><table><tr><td>{legal}<td><h1>{title}</h1>{body}<td><a href='/x'>{noise}</a></table></form>",
+    "<div class='sidebar-layout'><div class='a'><h1>{title}</h1>{body}</div><div class='b'>{posts}</div></div>",
+    "<article><h1>{title}</h1>{body}<div class='a'><h3>30 comments</h3>{posts}</div></article>",
 )
 
 
@@ -31,7 +34,8 @@ def site(draw, number, count):
         title, noise, *paragraphs = (" ".join(prose(draw, size)) for size in (4, 5, *[20] * draw.randint(2, 6)))
         body = "".join(f"<p>{paragraph}" + draw.choice(("", "</p>")) for paragraph in paragraphs)
         extra = "<div>Today only</div>" * (page % 3 == 0)
-        source = LAYOUTS[number].format(title=title, body=body, noise=noise, legal=LEGAL, extra=extra)
+        posts = f"<div class='c'><p>{noise}</p></div>" * 30
+        source = LAYOUTS[number].format(title=title, body=body, noise=noise, legal=LEGAL, extra=extra, posts=posts)
         yield 1000 * number + page, f"https://site{number}.example.com/{page}", source, "\n".join([title, *paragraphs])
 
 
@@ -41,8 +45,8 @@ def assert_extracts(spark, cases, learned=None):
 
 
 def test_articles_are_extracted_exactly_from_every_layout_and_a_hot_host(spark, draw, large_tables):
-    cases = [case for number, count in enumerate((6, 300, 12, 12)) for case in site(draw, number, count)]
-    assert LEGAL.strip() in wrappers.main_text(cases[-1][2])
+    cases = [case for number, count in enumerate((6, 300, 12, 12, 5, 5)) for case in site(draw, number, count)]
+    assert LEGAL.strip() in wrappers.main_text(next(site(draw, 3, 1))[2])
     assert_extracts(spark, cases)
 
 
