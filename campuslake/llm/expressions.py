@@ -8,8 +8,10 @@ from campuslake.functions.quoting import literal
 from campuslake.operators.frames import project
 
 # Identifies a document in joins. It is never null, tells apart different texts under one id, and sorts by id with
-# missing ids last. Rows with the same id and text are repeats of one document.
-DOCUMENT_KEY = "named_struct('unnamed', doc_id IS NULL, 'id', doc_id, 'text_hash', xxhash64(text))"
+# missing ids last. Rows with the same id and text are repeats of one document. Its fields are declared nullable, as
+# they are when read from Parquet, or joins would cast the key and lose its partitioning.
+_KEY_FIELDS = {"unnamed": "doc_id IS NULL", "id": "doc_id", "text_hash": "xxhash64(text)"}
+DOCUMENT_KEY = "struct({})".format(", ".join(f"if(true, {part}, NULL) AS {name}" for name, part in _KEY_FIELDS.items()))
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
