@@ -50,6 +50,8 @@ def in_slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Batc
         ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
         for start, stop in equal_runs(ends // size):
             yield batch.slice(start, stop - start)
+        # Workers outlive their tasks, and would otherwise hold on to the most memory that they ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def in_whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Batches:

@@ -24,7 +24,7 @@ from campuslake.llm.execution import Batches, as_lists, in_slices, map_batches
 from campuslake.operators.frames import project
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 3 << 20
 
 # The byte-level alphabet: printable bytes stand for themselves, and the others take the code points from 256 on.
 _UNPRINTABLE = (*range(0x00, 0x21), *range(0x7F, 0xA1), 0xAD)
