@@ -1,8 +1,8 @@
 """Jobs that take the Parquet extract in ``data_dir`` as their Bronze layer and report what they wrote.
 
-Output goes to ``lake``. Without one a job is a rehearsal, in a new folder of ``spark.checkpoint.dir`` and a new
-namespace, so that published marts are never touched by accident. Unless a job says otherwise it runs in report mode:
-failed checks are recorded and stop nothing.
+Output goes to ``lake``. By default that is a new folder in ``spark.checkpoint.dir``, whose marts never take the place
+of those of a lasting lake (see ``Lake.scratch``). Unless a job says otherwise it runs in report mode: failed checks
+are recorded and stop nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,73 +22,73 @@ from campuslake.sources.tables import cleansed
 def silver_refresh(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write all Silver tables, run the gate, and tell what cleansing did to each table."""
     bronze = source_tables(spark, data_dir)
-    return silver.cleansing_summary(bronze, silver.build_silver(bronze, lake or Lake.empty(spark), strict=False))
+    return silver.cleansing_summary(bronze, silver.build_silver(bronze, lake or Lake.at(spark), strict=False))
 
 
 def check_row_counts(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write Silver, and compare the rows read back from each table with those that were delivered."""
-    bronze, lake = source_tables(spark, data_dir), lake or Lake.empty(spark)
+    bronze, lake = source_tables(spark, data_dir), lake or Lake.at(spark)
     return checks.row_counts(bronze, lake.silver.write_all(cleansed(bronze, lake.declared)))
 
 
 def silver_subscriptions(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write and return subscriptions with typed dates and impossible end dates blanked and flagged."""
-    return silver.build_silver_table(source_tables(spark, data_dir), lake or Lake.empty(spark), "subscriptions")
+    return silver.build_silver_table(source_tables(spark, data_dir), lake or Lake.at(spark), "subscriptions")
 
 
 def silver_opportunities(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write and return opportunities with typed dates and impossible close dates blanked and flagged."""
-    return silver.build_silver_table(source_tables(spark, data_dir), lake or Lake.empty(spark), "opportunities")
+    return silver.build_silver_table(source_tables(spark, data_dir), lake or Lake.at(spark), "opportunities")
 
 
 def quarantine_blocking_rows(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Set aside the rows that fail the gate and all that depend on them, and count them by stage."""
-    return quarantine(source_tables(spark, data_dir), lake or Lake.empty(spark))
+    return quarantine(source_tables(spark, data_dir), lake or Lake.at(spark))
 
 
 def gold_refresh(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build, audit, publish, verify and export all seven marts."""
-    publications = gold.build_gold(silver_tables(spark, data_dir), lake or Lake.empty(spark), strict=False)
+    publications = gold.build_gold(silver_tables(spark, data_dir), lake or Lake.scratch(spark), strict=False)
     return gold.publication_summary(spark, publications)
 
 
 def gold_academic_performance(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish and return one row per enrollment, with course, professor, semester, customer and grade."""
-    return _published("academic_performance", data_dir, lake or Lake.empty(spark))
+    return _published("academic_performance", data_dir, lake or Lake.scratch(spark))
 
 
 def gold_invoice_financial(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish and return one row per invoice, reconciled with its lines and payments."""
-    return _published("invoice_financial", data_dir, lake or Lake.empty(spark))
+    return _published("invoice_financial", data_dir, lake or Lake.scratch(spark))
 
 
 def gold_product_sales(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish and return one row per invoice line, with invoice, product and customer."""
-    return _published("product_sales", data_dir, lake or Lake.empty(spark))
+    return _published("product_sales", data_dir, lake or Lake.scratch(spark))
 
 
 def gold_subscription_portfolio(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish and return one row per subscription, with product, customer and duration."""
-    return _published("subscription_portfolio", data_dir, lake or Lake.empty(spark))
+    return _published("subscription_portfolio", data_dir, lake or Lake.scratch(spark))
 
 
 def gold_crm_opportunity(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish and return one row per opportunity, with account, activities and contacts."""
-    return _published("crm_opportunity", data_dir, lake or Lake.empty(spark))
+    return _published("crm_opportunity", data_dir, lake or Lake.scratch(spark))
 
 
 def gold_crm_lead(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish and return one row per lead, with its funnel flags."""
-    return _published("crm_lead", data_dir, lake or Lake.empty(spark))
+    return _published("crm_lead", data_dir, lake or Lake.scratch(spark))
 
 
 def gold_student_360(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish and return one row per student, across academics, billing and subscriptions."""
-    return _published("student_360", data_dir, lake or Lake.empty(spark))
+    return _published("student_360", data_dir, lake or Lake.scratch(spark))
 
 
 def refresh_stops_on_failure(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Run a strict refresh, and tell at which step it stops."""
+    """Run a strict refresh, by default into a new, empty namespace, and tell at which step it stops."""
     return outcomes.strict_refresh_outcomes(source_tables(spark, data_dir), lake or Lake.empty(spark))
 
 
@@ -99,13 +99,13 @@ def refresh_after_quarantine(spark: SparkSession, data_dir: str, lake: Lake | No
 
 def quality_findings_report(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Save all twelve reports on source quality, and count the findings of each."""
-    bronze, lake = source_tables(spark, data_dir), lake or Lake.empty(spark)
+    bronze, lake = source_tables(spark, data_dir), lake or Lake.at(spark)
     return reports.save_findings(bronze, cleansed(bronze), lake.reports)
 
 
 def kpi_report(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish the marts, then save the whole KPI pack from the published tables."""
-    tables, lake = silver_tables(spark, data_dir), lake or Lake.empty(spark)
+    tables, lake = silver_tables(spark, data_dir), lake or Lake.scratch(spark)
     gold.build_gold(tables, lake, strict=False)
     return reports.save_kpis(lake.warehouse, tables, lake.reports)
 
@@ -116,7 +116,7 @@ def mart_database_load(spark: SparkSession, data_dir: str, lake: Lake | None = N
     The target is an embedded database, which only a local session can reach. On a cluster, pass
     ``Database.from_environment()`` to ``build_gold`` instead.
     """
-    tables, mart, lake = silver_tables(spark, data_dir), MARTS["subscription_portfolio"], lake or Lake.empty(spark)
+    tables, mart, lake = silver_tables(spark, data_dir), MARTS["subscription_portfolio"], lake or Lake.at(spark)
     expected_rows = tables[mart.grain].count()
     with embedded_database(spark) as database:
         database.load(mart.build(tables), mart.name, mart.key, expected_rows)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from campuslake.model import TABLES, Table
-from campuslake.runtime import concurrently, new_work_folder
+from campuslake.runtime import concurrently, new_work_folder, shared_folder
 from campuslake.sources import files
 from campuslake.sources.tables import Tables, TableSet
 from campuslake.sources.versions import VersionedFolder
@@ -120,6 +120,12 @@ class Lake:
         """A lake for a rehearsal, in a new folder and a new namespace, so that nothing published is touched."""
         return cls.at(spark, namespace=f"gold_{uuid.uuid4().hex}")
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "Lake":
+        """A lake in a new scratch folder. It publishes to ``gold`` only while no lasting table lives there."""
+        lake = cls.at(spark)
+        return cls.empty(spark) if lake.warehouse.has_tables_outside(shared_folder(spark)) else lake
+
     def marts(self) -> Tables:
         """The published marts: the catalog's tables or, in a session whose catalog lacks them, their exports."""
         if self.spark.catalog.databaseExists(self.warehouse.namespace):

@@ -44,6 +44,11 @@ class Warehouse(Mapping[str, DataFrame]):
                 self._register(name, location, files.read_parquet(self.spark, location))
         return names
 
+    def has_tables_outside(self, folder: str) -> bool:
+        """Whether the namespace has a table whose files do not lie below a folder."""
+        inside = f"{files.qualified(self.spark, folder)}/"
+        return not all(self._location(name).startswith(inside) for name in self)
+
     def _register(self, name: str, location: str, rows: DataFrame) -> None:
         table, place = self._identifier(name), f"LOCATION {literal(location)}"
         if name in self and self[name].dtypes == rows.dtypes:
@@ -64,8 +69,8 @@ class Warehouse(Mapping[str, DataFrame]):
 
     def __iter__(self) -> Iterator[str]:
         if self.spark.catalog.databaseExists(self.namespace):
-            tables = self.spark.catalog.listTables(self.namespace)
-            yield from (table.name for table in tables if not table.isTemporary)
+            tables = self.spark.sql(f"SHOW TABLES IN {quoted(self.namespace)}").collect()
+            yield from (table.tableName for table in tables if not table.isTemporary)
 
     def __len__(self) -> int:
         return sum(1 for _ in self)

@@ -10,6 +10,7 @@ from campuslake.errors import DataError, MissingTableError, PublishError
 from campuslake.marts.registry import MARTS, lookup_key_report, mart_views
 from campuslake.plans.gold import build_gold, mart_inventory, publish_mart
 from campuslake.plans.outcomes import outcomes_after_quarantine, strict_refresh_outcomes
+from campuslake.plans.queries import gold_crm_lead
 from campuslake.plans.reports import save_kpis
 from campuslake.sources.lake import Lake, attach
 from tests.helpers import by_key, only_row, values
@@ -136,3 +137,12 @@ def test_after_the_quarantine_every_mart_is_audited_and_those_before_a_failure_a
         ("student_360", 1, 0, [], True, "skipped", 0),
     ]
     assert len(list(Path(lake.reports.root, "publications").glob("*.json"))) == len(MARTS)
+
+
+def test_a_job_without_a_lake_never_replaces_the_marts_of_a_lasting_one(spark, extracts, tmp_path):
+    publish_mart(LEADS, silver_school(spark), Lake.at(spark, str(tmp_path)))
+    assert gold_crm_lead(spark, extracts["empty"]).count() == 0 and spark.table("gold.crm_lead").count() == 1
+    for name in list(Lake.at(spark).warehouse):
+        spark.sql(f"DROP TABLE gold.{name}")
+    for extract in ("awkward", "empty"):
+        assert gold_crm_lead(spark, extracts[extract]).count() == spark.table("gold.crm_lead").count()
