@@ -50,7 +50,9 @@ def _meetings(members: DataFrame) -> DataFrame:
     postings = summarise(postings, "list", "other", smallest="min(size)")
     hits = probes.join(postings, "list").where("smallest <= largest AND NOT (linked AND cohort = other)")
 
-    sizes = summarise(members, "cohort", own="struct(sum(size) AS shingles, count(*) AS sets, cohort)")
+    # A text that repeats itself has few distinct shingles, but still fills a block.
+    load = "sum(greatest(size, octet_length(text) div 8))"
+    sizes = summarise(members, "cohort", own=f"struct({load} AS shingles, count(*) AS sets, cohort)")
     pairs = hits.select("cohort", "other").distinct().join(sizes, "cohort")
     pairs = pairs.join(project(sizes, other="cohort", others="own"), "other")
     return project(pairs, host="greatest(own, others)", guest="least(own, others)").distinct()
