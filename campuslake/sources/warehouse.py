@@ -80,4 +80,4 @@ class Warehouse(Mapping[str, DataFrame]):
 
     def _location(self, name: str) -> str:
         (description,) = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._identifier(name)} AS JSON").first()
-        return unquote(json.loads(description)["location"]).rstrip("/")
+        return unquote(json.loads(description).get("location", "")).rstrip("/")
