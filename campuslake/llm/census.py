@@ -30,26 +30,39 @@ def sole_shingles(texts: DataFrame, width: int, n_shingles: int) -> DataFrame:
     once. A collision makes a shingle look shared, which only weakens the bound.
     """
     deal = partial(_deal_shingles, width=width, shards=max(MIN_SHARDS, n_shingles // SHARD_SHINGLES))
-    dealt = map_batches(texts.select("text"), deal, "shard long, shingles array<int>, owners array<long>")
+    schema = "shard long, shingles array<int>, owners array<long>, held array<int>"
+    dealt = map_batches(texts.select("text"), deal, schema)
     by_shard = dealt.repartition("shard").sortWithinPartitions("shard")
     return summarise(map_batches(by_shard, _count_sole, "owner long, sole long"), "owner", sole="sum(sole)")
 
 
 def _deal_shingles(batches: Batches, width: int, shards: int) -> Batches:
+    """One row per shard. Its shingles are ordered by owner, and each owner is named once, with how many it ``held``."""
     for batch in in_slices(batches, "text", SLICE_BYTES):
         sets = hashed_sets(batch["text"], width)
-        shingles, owners = _one_owner_each(np.concatenate(sets), np.repeat(owners_of(sets), sizes_of(sets)))
+        names, numbers = np.unique(owners_of(sets), return_inverse=True)
+        shingles, owners = _one_owner_each(np.concatenate(sets), np.repeat(numbers, sizes_of(sets)))
         shard = ((shingles >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
-        firsts = np.flatnonzero(run_starts(shard))
-        counts = np.diff(firsts, append=len(shard))
-        remainders = as_lists(shingles.astype(np.int32), counts)
-        yield pa.record_batch({"shard": shard[firsts], "shingles": remainders, "owners": as_lists(owners, counts)})
+        order = np.argsort(shard * (len(names) + 1) + owners)
+        shingles, owners = shingles[order], np.append(names, _SEVERAL_OWNERS)[owners[order]]
+
+        rows, runs = np.flatnonzero(run_starts(shard)), np.flatnonzero(run_starts(shard) | run_starts(owners))
+        runs_per_row = np.diff(np.searchsorted(runs, rows), append=len(runs))
+        yield pa.record_batch(
+            {
+                "shard": shard[rows],
+                "shingles": as_lists(shingles.astype(np.int32), np.diff(rows, append=len(shard))),
+                "owners": as_lists(owners[runs], runs_per_row),
+                "held": as_lists(np.diff(runs, append=len(shard)).astype(np.int32), runs_per_row),
+            }
+        )
 
 
 def _count_sole(batches: Batches) -> Batches:
     for batch in in_whole_groups(batches, "shard"):
         for start, stop in equal_runs(batch["shard"].to_numpy()):
-            _, owners = _one_owner_each(*(column[start:stop].flatten().to_numpy() for column in batch.columns[1:]))
+            shingles, owners, held = (column[start:stop].flatten().to_numpy() for column in batch.columns[1:])
+            _, owners = _one_owner_each(shingles, np.repeat(owners, held))
             owner, sole = np.unique(owners[owners != _SEVERAL_OWNERS], return_counts=True)
             yield pa.record_batch({"owner": owner, "sole": sole})
 
