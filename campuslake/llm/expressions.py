@@ -3,9 +3,10 @@
 import json
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from campuslake.functions.quoting import literal
-from campuslake.operators.frames import project
+from campuslake.operators.frames import project, summarise
 
 # Identifies a document in joins. It is never null, tells apart different texts under one id, and sorts by id with
 # missing ids last. Rows with the same id and text are repeats of one document. Its fields are declared nullable, as
@@ -13,6 +14,9 @@ from campuslake.operators.frames import project
 _KEY_FIELDS = {"unnamed": "doc_id IS NULL", "id": "doc_id", "text_hash": "xxhash64(text)"}
 DOCUMENT_KEY = "struct({})".format(", ".join(f"if(true, {part}, NULL) AS {name}" for name, part in _KEY_FIELDS.items()))
 
+# At most about 130 MB as a hash table.
+SIEVE_WORDS = 1 << 22
+
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """The ``key`` and ``text`` of each document, a null text being empty."""
@@ -24,6 +28,19 @@ def packed(docs: DataFrame) -> DataFrame:
     return project(docs, key=DOCUMENT_KEY, document="struct(*)")
 
 
+def probably_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is wanted, and a few others, so that a join need not shuffle all texts.
+
+    This is a Bloom filter, broadcast as at most ``SIEVE_WORDS`` rows of 64 bits. Beyond some 30 million keys it
+    lets more and more rows through, but it never loses one.
+    """
+    word = f"pmod(xxhash64(key), {SIEVE_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, shiftright(hash(key), {shift}) & 63)" for shift in (0, 6, 12))
+    sieve = summarise(project(wanted, word=word, bits=bits), "word", set_bits="bit_or(bits)")
+    tested = project(docs, "*", word=word, bits=bits).join(F.broadcast(sieve), "word")
+    return tested.where("bits & set_bits = bits").select(*docs.columns)
+
+
 def computed(frame: DataFrame, /, **columns: str) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 

@@ -21,7 +21,7 @@ from xxhash import xxh3_128_digest
 
 from campuslake.llm import census, pigeonhole, verification
 from campuslake.llm.execution import Batches, in_slices, map_batches, staged
-from campuslake.llm.expressions import keyed_texts, packed
+from campuslake.llm.expressions import keyed_texts, packed, probably_among
 from campuslake.llm.pigeonhole import Similarity
 from campuslake.llm.shingles import SLICE_BYTES, hashed_sets, sizes_of
 from campuslake.llm.verification import BLOCK_SHINGLES
@@ -118,7 +118,8 @@ def _joinable_sets(texts: DataFrame, classes: DataFrame, sole: DataFrame, simila
         rank="shiftleft(int(1024 * sole div size), 20) + int(pmod(owner, 1048576))",
     )
     joinable = staged(bounded.where(f"100 * largest_partner >= {percent} * size").drop("owner", "sole"))
-    return derive(texts.join(joinable, "key").dropDuplicates(["key"]), set_id="monotonically_increasing_id()")
+    with_text = probably_among(texts, joinable).join(joinable, "key").dropDuplicates(["key"])
+    return derive(with_text, set_id="monotonically_increasing_id()")
 
 
 def _probe_plans(sets: DataFrame, similarity: Similarity) -> DataFrame:
