@@ -8,6 +8,7 @@ Nothing shuffles, and the tokenizer file is needed only on the machine that subm
 import json
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -20,11 +21,15 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from campuslake.llm.bpe import PrefixEncoder
-from campuslake.llm.execution import Batches, as_lists, in_slices, map_batches
+from campuslake.llm.execution import Batches, as_lists, equal_runs, in_slices, map_batches
 from campuslake.operators.frames import project
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-SLICE_BYTES = 3 << 20
+
+# The more text is encoded at once, the fewer words are encoded twice. Decoding gains nothing from large slices.
+SLICE_BYTES = 10 << 20
+SLICE_TOKENS = 1 << 18
+PYTHON_STRINGS = 1 << 11
 
 # The byte-level alphabet: printable bytes stand for themselves, and the others take the code points from 256 on.
 _UNPRINTABLE = (*range(0x00, 0x21), *range(0x7F, 0xA1), 0xAD)
@@ -79,15 +84,11 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Python sees each distinct chunk of text once, and Arrow does the rest."""
-        chunks = pc.ascii_split_whitespace(texts) if self._drops_space else as_lists(texts, np.ones(len(texts), int))
-        distinct = chunks.flatten().dictionary_encode()
-        counts, words = [], []
-        for chunk in distinct.dictionary.to_numpy(zero_copy_only=False):
-            counts.append(len(found := self._words(chunk)))
-            words += found
-        words = pa.array(words, pa.string()).dictionary_encode()
-        per_chunk = _concatenated(self._encode_words(words.dictionary).take(words.indices), counts)
-        return _concatenated(per_chunk.take(distinct.indices), chunks.value_lengths().to_numpy())
+        chunks, chunks_per_text = self._chunks(texts)
+        words, words_per_chunk = self._words_of_chunks(chunks.dictionary)
+        pa.default_memory_pool().release_unused()
+        per_chunk = _concatenated(self._encode_words(words.dictionary).take(words.indices), words_per_chunk)
+        return _concatenated(per_chunk.take(chunks.indices), chunks_per_text)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. A tokenizer without a decoder joins its tokens with spaces."""
@@ -95,12 +96,23 @@ class Codec:
         known = (flat >= 0) & (flat < len(self._pieces))
         counts = ids.value_lengths().to_numpy()
         if not known.all():
-            counts = np.bincount(pc.list_parent_indices(ids).to_numpy()[known], minlength=len(ids))
+            counts = np.bincount(np.repeat(np.arange(len(ids)), counts)[known], minlength=len(ids))
         pieces = as_lists(self._pieces.take(flat[known]), counts)
         if not self._decodes_bytes:
             return pc.binary_join(pieces, b" ").view(pa.string())
         return pa.array([text.decode(errors="replace") for text in pc.binary_join(pieces, b"").to_pylist()], pa.utf8())
 
+    def _chunks(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        chunks = pc.ascii_split_whitespace(texts) if self._drops_space else as_lists(texts, np.ones(len(texts), int))
+        return chunks.flatten().dictionary_encode(), chunks.value_lengths().to_numpy()
+
+    def _words_of_chunks(self, chunks: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        def split(some: np.ndarray) -> pa.ListArray:
+            return pa.array(list(map(self._words, some)), pa.list_(pa.string()))
+
+        words = _piecewise(chunks, split)
+        return words.flatten().dictionary_encode(), words.value_lengths().to_numpy()
+
     def _words(self, chunk: str) -> list[str]:
         """The words in the byte-level alphabet. It has no space, so a leading space marks a special token."""
         if not self._special.search(chunk):
@@ -120,12 +132,13 @@ class Codec:
         return [word for word, _ in self._splitter.pre_tokenizer.pre_tokenize_str(text)]
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        order = pc.sort_indices(words)
-        ordered = words.take(order).to_numpy(zero_copy_only=False)
-        specials = [self._special_ids[word[1:]] for word in ordered[: np.searchsorted(ordered, "!")]]
-        ids, counts = self._encoder.encode(ordered[len(specials) :])
-        encoded = as_lists(np.array(specials + ids, np.int32), np.array([1] * len(specials) + counts, int))
-        return encoded.take(np.argsort(order.to_numpy()))
+        def encode_sorted(some: np.ndarray) -> pa.ListArray:
+            specials = [self._special_ids[word[1:]] for word in some[: np.searchsorted(some, "!")]]
+            ids, counts = self._encoder.encode(some[len(specials) :])
+            return as_lists(np.array(specials + ids, np.int32), np.array([1] * len(specials) + counts, int))
+
+        order = pc.sort_indices(words).to_numpy()
+        return _piecewise(words.take(order), encode_sorted).take(np.argsort(order))
 
     def _piece(self, token: str) -> bytes:
         return token.translate(_BYTE_OF_SYMBOL).encode("latin-1") if self._decodes_bytes else token.encode()
@@ -165,8 +178,10 @@ def _converted(rows: DataFrame, tokenizer_path: str | None, **outputs: str) -> D
         codec = _codec(definition.value)
         for batch in in_slices(batches, "text", SLICE_BYTES) if from_text else batches:
             ids = codec.encode(batch["text"]) if from_text else batch["ids"]
-            columns = {name: ids if name == "ids" else codec.decode(ids) for name in outputs}
-            yield pa.record_batch({"doc_id": batch["doc_id"], **columns})
+            for start, stop in equal_runs(ids.offsets.to_numpy()[1:] // SLICE_TOKENS):
+                part = ids[start:stop]
+                columns = {name: part if name == "ids" else codec.decode(part) for name in outputs}
+                yield pa.record_batch({"doc_id": batch["doc_id"][start:stop], **columns})
 
     return map_batches(rows, convert, ", ".join(["doc_id {doc_id}", *map(" ".join, outputs.items())]))
 
@@ -177,6 +192,12 @@ def _codec(definition: str) -> Codec:
     return Codec(definition)
 
 
-def _concatenated(lists: pa.ListArray, counts: np.ndarray | list[int]) -> pa.ListArray:
+def _piecewise(strings: pa.Array, convert: Callable[[np.ndarray], pa.Array]) -> pa.Array:
+    """Convert a few strings at a time, since as Python objects they take five times the memory."""
+    pieces = (strings[start : start + PYTHON_STRINGS] for start in range(0, len(strings) or 1, PYTHON_STRINGS))
+    return pa.concat_arrays([convert(piece.to_numpy(zero_copy_only=False)) for piece in pieces])
+
+
+def _concatenated(lists: pa.ListArray, counts: np.ndarray) -> pa.ListArray:
     """Join each ``count`` consecutive lists into one."""
     return pa.ListArray.from_arrays(lists.offsets.take(np.append(0, np.cumsum(counts, dtype=np.int64))), lists.values)
