@@ -14,13 +14,14 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from campuslake.functions.quoting import literal
 from campuslake.llm.execution import Batches, in_slices, map_batches, staged
 from campuslake.llm.expressions import struct
-from campuslake.operators.frames import derive, project, summarise
+from campuslake.operators.frames import derive, project, summarise, union_all
 from campuslake.operators.joins import lookup
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
@@ -30,6 +31,9 @@ SECTION_TURNS = 10_000
 PART_CHARS = 1 << 22
 SLICE_BYTES = 1 << 22
 
+# How much of a text the boundary between two sections may hold. Within a section, whole texts order the turns.
+BOUNDARY_CHARS = 64
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -134,24 +138,17 @@ def format_conversations(
     """The training ``text`` of each conversation, and the ``loss_spans`` (code points) of its assistant texts.
 
     A conversation is normally one row, which is marked ``whole``. A huge one is cut between turns into rows that
-    are ordered by ``section`` and ``part``; nothing is dropped. Turns follow their position, null last, and ties
-    follow role and text. Repeated rows are repeated turns, all null ids form one conversation, and an empty table
-    gives an empty result. Roles and texts are ``escaped``, so that no content can forge a marker.
+    are ordered by ``section`` and ``part``; where the cuts fall may differ between runs, but nothing is dropped.
+    Turns follow their position, null last, and ties follow role and text. Repeated rows are repeated turns, all
+    null ids form one conversation, and an empty table gives an empty result. Roles and texts are ``escaped``, so
+    that no content can forge a marker.
     """
-    turns = canonical_turns(records, layouts)
-    extents = summarise(turns, "conv_id", n="count(*)", low="double(min(position))", high="double(max(position))")
-    long = staged(derive(extents.where(f"n > {section_turns}"), sections=f"ceil(n / {section_turns})"))
-    placed = project(
-        lookup(turns, long, "conv_id"),
-        *("conv_id", "position", "role", "text"),
-        section="coalesce(floor((position - low) / (high - low + 1) * sections), sections, 0)",
-        unsplit="sections IS NULL",
-    )
-    ordered = placed.repartition("conv_id", "section").sortWithinPartitions(
-        "conv_id", "section", placed["position"].asc_nulls_last(), "role", "text"
-    )
+    order = ("conv_id", F.asc_nulls_last("position"), "role", "text")
+    groups = _in_sections(canonical_turns(records, layouts), section_turns)
+    ordered = union_all(group.sortWithinPartitions(*order) for group in groups)
     columns = "section long, part long, whole boolean, text string, loss_spans array<struct<start: long, end: long>>"
-    return _map_rows(ordered.drop("position"), partial(_render, part_chars=part_chars), columns)
+    turns = ordered.select("conv_id", "section", "unsplit", "role", "text")
+    return _map_rows(turns, partial(_render, part_chars=part_chars), columns)
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -183,6 +180,23 @@ def parse_turns(formatted: str) -> Iterator[tuple[str, str]]:
         yield unescaped(role.replace("<|newline|>", "\n")), unescaped(text)
 
 
+def _in_sections(turns: DataFrame, section_turns: int) -> Iterator[DataFrame]:
+    """The turns of long and of short conversations, partitioned so that each ``section`` lies in one task.
+
+    Long conversations are cut into ranges of equal size, so gaps, ties and nulls among the positions do no harm.
+    """
+    # Unlike the id, its hash is never null. A collision only sends a short conversation the way of the long ones.
+    turns = derive(turns, conversation="xxhash64(conv_id)")
+    long = staged(summarise(turns, "conversation", n="count(*)").where(f"n > {section_turns}"))
+    if sections := summarise(long, sections=f"ceil(sum(n) / {section_turns})").first().sections:
+        tasks = min(sections, int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        bounds = ("conv_id", F.asc_nulls_last("position"), "role", F.substring("text", 1, BOUNDARY_CHARS))
+        ranges = lookup(turns, long, "conversation", "left_semi").repartitionByRange(tasks, *bounds)
+        yield derive(ranges, section="bigint(spark_partition_id())", unsplit="false")
+        turns = lookup(turns, long, "conversation", "left_anti")
+    yield derive(turns.repartition("conv_id"), section="0L", unsplit="true")
+
+
 def _render(turns: Iterator[dict], part_chars: int) -> Iterator[tuple]:
     for (conv_id, section, unsplit), group in groupby(turns, itemgetter("conv_id", "section", "unsplit")):
         part, pieces, spans, length = 0, [], [], 0

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from campuslake.llm import chat
 from campuslake.operators.frames import union_all
+from campuslake.runtime import materialised
 from tests.comparison import assert_same_rows
 from tests.helpers import only_row
 from tests.llm.corpus import stored, table
@@ -83,6 +84,20 @@ def test_odd_rows_and_a_huge_conversation_come_back_exactly(spark, draw, large_t
     assert_round_trip(formatted, rows)
 
 
+@pytest.mark.parametrize(
+    ("conv_id", "positions"),
+    [(1, [*range(399), 2**62]), (1, [None] * 400), (1, [7] * 400), (None, range(400))],
+    ids=["stray position", "null positions", "tied positions", "null id"],
+)
+def test_a_hot_conversation_is_cut_into_even_sections(spark, conv_id, positions):
+    rows = [(conv_id, position, "assistant", f"turn {number}") for number, position in enumerate(positions)]
+    rows.append((2, 0, "user", "short"))
+    formatted = materialised(chat.format_conversations(table(spark, rows, TURN_ROWS), section_turns=100))
+    assert max(len(row.loss_spans) for row in formatted.collect()) <= 150
+    assert [row.conv_id for row in formatted.where("whole").collect()] == [2]
+    assert_round_trip(formatted, rows)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert_round_trip(chat.format_conversations(table(spark, [], TURN_ROWS)), [])
 
