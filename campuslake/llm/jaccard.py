@@ -55,7 +55,7 @@ def drop_near_duplicates(
     Of rows that repeat both id and text, any one stays. Wordless documents link with nothing, so they all stay.
     """
     leaders = staged(_grouped(docs, similarity, block_shingles).where("key = leader").select("key"))
-    return packed(docs).join(leaders, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
+    return lookup(packed(docs), leaders, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
 
 
 def similar_pairs(
@@ -80,9 +80,8 @@ def _indexed(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
     texts = keyed_texts(docs)
     describe = partial(_describe, width=similarity.width)
     rows = staged(map_batches(texts, describe, "key {key}, size long, digest binary, owner long"))
-    classes = summarise(rows.where("size > 0"), "digest", "owner", "size", key="min(key)")
     sole = census.sole_shingles(texts, similarity.width, summarise(rows, n="coalesce(sum(size), 0)").first().n)
-    sets = staged(_joinable_sets(texts, classes, sole, similarity))
+    sets = staged(_joinable_sets(texts, rows, sole, similarity))
     return rows, sets, staged(_probe_plans(sets, similarity))
 
 
@@ -102,13 +101,14 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Da
     return project(led, "key", "size", first="coalesce(first, key)", leader="coalesce(leader, first, key)")
 
 
-def _joinable_sets(texts: DataFrame, classes: DataFrame, sole: DataFrame, similarity: Similarity) -> DataFrame:
+def _joinable_sets(texts: DataFrame, rows: DataFrame, sole: DataFrame, similarity: Similarity) -> DataFrame:
     """The classes that share enough shingles to link, with their text and the size of their largest partner.
 
     Sets look only for partners up to their own size. One that could not link to a set of its own size cannot link
     to a larger one either, so it probes the index without being in it.
     """
     percent = similarity.percent
+    classes = summarise(rows.where("size > 0"), "digest", "owner", "size", key="min(key)")
     # Should two classes ever share an owner number, its count says nothing about either.
     trusted = "if(count(*) OVER (PARTITION BY owner) = 1, coalesce(sole, 0), 0)"
     bounded = derive(
@@ -118,8 +118,8 @@ def _joinable_sets(texts: DataFrame, classes: DataFrame, sole: DataFrame, simila
         rank="shiftleft(int(1024 * sole div size), 20) + int(pmod(owner, 1048576))",
     )
     joinable = staged(bounded.where(f"100 * largest_partner >= {percent} * size").drop("owner", "sole"))
-    with_text = probably_among(texts, joinable).join(joinable, "key").dropDuplicates(["key"])
-    return derive(with_text, set_id="monotonically_increasing_id()")
+    with_text = lookup(probably_among(texts, joinable), joinable, "key", "inner", keys_like=rows)
+    return derive(with_text.dropDuplicates(["key"]), set_id="monotonically_increasing_id()")
 
 
 def _probe_plans(sets: DataFrame, similarity: Similarity) -> DataFrame:

@@ -106,7 +106,7 @@ def find_spans(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame
     """
     span = "struct(start, end, kind, base, confidence)"
     found = summarise(_spans(docs, bootstrap), "key", spans=f"sort_array(collect_list({span}))")
-    rows = keyed_texts(docs).select("key").join(found, "key", "left")
+    rows = lookup(keyed_texts(docs).select("key"), found, "key")
     return project(rows, doc_id="key.id", spans=f"coalesce(spans, cast(array() AS {_SPANS_TYPE}))")
 
 
@@ -122,7 +122,7 @@ def redact(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     # Slicing an array of characters takes constant time to reach an offset, which slicing a string does not.
     pieces = "transform(cuts, cut -> concat_ws('', slice(chars, cut.since + 1, cut.until - cut.since), cut.tag))"
     text = let("chars", "split(document.text, '')", f"concat_ws('', {pieces}, slice(chars, rest + 1, size(chars)))")
-    rows = packed(docs).join(staged(cuts), "key", "left")
+    rows = lookup(packed(docs), staged(cuts), "key")
     document = F.col("document").withField("text", F.col("redacted")).alias("document")
     return computed(rows, redacted=f"if(cuts IS NULL, document.text, {text})").select(document).select("document.*")
 
@@ -139,7 +139,8 @@ def _spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
 
 def _mentions(docs: DataFrame) -> DataFrame:
     """Detected spans, and the candidates that overlap none, with their ``instance`` and lexical ``patterns``."""
-    found = _matches(docs).repartition("key").dropDuplicates(["key", "kind", "place"])
+    # The matches of repeated rows collapse inside each task, before the windows gather those of one document.
+    found = _matches(docs).distinct()
     placed = derive(found, end="sum(gap + chars) OVER (PARTITION BY key, kind ORDER BY place)")
     valid = derive(placed, start="end - chars").where("is_valid")
     ends, starts = (f"if(kind = 'candidate', NULL, {edge})" for edge in ("end", "start"))

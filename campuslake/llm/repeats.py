@@ -54,7 +54,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, bucket_runs: int
     )
     # Reporting what is unique, rather than what repeats, needs no way back from a hot group to its members.
     marks = union_all([project(tied, "key", "start", "windows", step="1"), derive(sorted_out, step="-1")])
-    marked = texts.join(summarise(marks, "key", marks="collect_list(array(start, windows, step))"), "key", "left")
+    # Repeated rows share a key and bring the same marks, which the set holds once.
+    per_text = summarise(marks, "key", marks="collect_set(array(start, windows, step))")
+    marked = lookup(texts, per_text, "key")
     return map_batches(
         project(marked, "text", "marks", doc_id="key.id"),
         partial(_cut, window=window),
@@ -80,7 +82,7 @@ def _distinct_pieces(texts: DataFrame, runs: DataFrame, window: int) -> DataFram
         runs="collect_list(struct(bucket, copies, start, windows, anchor_at))",
     )
     schema = "key {key}, bucket long, copies long, start int, windows int, anchor_at int, piece binary"
-    return map_batches(texts.join(wanted, "key"), partial(_pieces, window=window), schema)
+    return map_batches(lookup(texts, wanted, "key", "inner"), partial(_pieces, window=window), schema)
 
 
 def _small_buckets(pieces: DataFrame, window: int, bucket_runs: int) -> DataFrame:
