@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campuslake.llm.execution import staged
-from campuslake.llm.expressions import computed, keyed_texts, matches, packed, up_to
+from campuslake.llm.expressions import computed, join_findings, keyed_texts, matches, packed, up_to
 from campuslake.operators.frames import derive, project, summarise, union_all
-from campuslake.operators.joins import lookup
 
 # Words are lower-cased runs of letters and digits, so case, punctuation and layout hide nothing.
 _WORD_HASHES = "transform({}, word -> xxhash64(word))".format(matches("lower(text)", r"[\p{L}\p{M}\p{N}]+"))
@@ -92,7 +91,7 @@ def decontaminate(
 ) -> DataFrame:
     """The rows without ``overlaps``, with all their columns. Clean repeats and rows without text stay."""
     leaked = staged(_matching_windows(docs, benchmark, seeds, block_words).select("key").distinct())
-    return lookup(packed(docs), leaked, "key", "left_anti").select("document.*")
+    return join_findings(packed(docs), leaked, "left_anti").select("document.*")
 
 
 def _matching_windows(docs: DataFrame, benchmark: DataFrame, seeds: Seeds, block_words: int) -> DataFrame:

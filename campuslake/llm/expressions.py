@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campuslake.functions.quoting import literal
+from campuslake.operators import skew
 from campuslake.operators.frames import project, summarise
+from campuslake.operators.joins import JoinType, lookup
 
 # Identifies a document in joins. It is never null, tells apart different texts under one id, and sorts by id with
 # missing ids last. Rows with the same id and text are repeats of one document. Its fields are declared nullable, as
@@ -28,6 +30,16 @@ def packed(docs: DataFrame) -> DataFrame:
     return project(docs, key=DOCUMENT_KEY, document="struct(*)")
 
 
+def join_findings(docs: DataFrame, findings: DataFrame, how: JoinType = "left") -> DataFrame:
+    """Join documents to at most one row per ``key``, and spread a document that is repeated very often.
+
+    Looking for hot keys reads every text. Only a hot id can have one, so the ids alone are looked at first.
+    """
+    if skew.is_small(findings) or not skew.hot_keys(project(docs, id="key.id"), "id"):
+        return docs.join(findings, "key", how)
+    return lookup(docs, findings, "key", how)
+
+
 def probably_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose ``key`` is wanted, and a few others, so that a join need not shuffle all texts.
 

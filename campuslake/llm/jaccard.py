@@ -21,7 +21,7 @@ from xxhash import xxh3_128_digest
 
 from campuslake.llm import census, pigeonhole, verification
 from campuslake.llm.execution import Batches, in_slices, map_batches, staged
-from campuslake.llm.expressions import keyed_texts, packed, probably_among
+from campuslake.llm.expressions import join_findings, keyed_texts, packed, probably_among
 from campuslake.llm.pigeonhole import Similarity
 from campuslake.llm.shingles import SLICE_BYTES, hashed_sets, sizes_of
 from campuslake.llm.verification import BLOCK_SHINGLES
@@ -55,7 +55,7 @@ def drop_near_duplicates(
     Of rows that repeat both id and text, any one stays. Wordless documents link with nothing, so they all stay.
     """
     leaders = staged(_grouped(docs, similarity, block_shingles).where("key = leader").select("key"))
-    return lookup(packed(docs), leaders, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
+    return join_findings(packed(docs), leaders, "left_semi").dropDuplicates(["key"]).select("document.*")
 
 
 def similar_pairs(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from campuslake.functions.quoting import literal
 from campuslake.llm.execution import staged
-from campuslake.llm.expressions import computed, keyed_texts, let, matches, packed, struct
+from campuslake.llm.expressions import computed, join_findings, keyed_texts, let, matches, packed, struct
 from campuslake.operators.frames import derive, project, summarise, union_all
 from campuslake.operators.joins import lookup
 
@@ -106,7 +106,7 @@ def find_spans(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame
     """
     span = "struct(start, end, kind, base, confidence)"
     found = summarise(_spans(docs, bootstrap), "key", spans=f"sort_array(collect_list({span}))")
-    rows = lookup(keyed_texts(docs).select("key"), found, "key")
+    rows = join_findings(keyed_texts(docs).select("key"), found)
     return project(rows, doc_id="key.id", spans=f"coalesce(spans, cast(array() AS {_SPANS_TYPE}))")
 
 
@@ -122,7 +122,7 @@ def redact(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     # Slicing an array of characters takes constant time to reach an offset, which slicing a string does not.
     pieces = "transform(cuts, cut -> concat_ws('', slice(chars, cut.since + 1, cut.until - cut.since), cut.tag))"
     text = let("chars", "split(document.text, '')", f"concat_ws('', {pieces}, slice(chars, rest + 1, size(chars)))")
-    rows = lookup(packed(docs), staged(cuts), "key")
+    rows = join_findings(packed(docs), staged(cuts))
     document = F.col("document").withField("text", F.col("redacted")).alias("document")
     return computed(rows, redacted=f"if(cuts IS NULL, document.text, {text})").select(document).select("document.*")
 

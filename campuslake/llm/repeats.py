@@ -21,7 +21,7 @@ from xxhash import xxh3_64_digest
 
 from campuslake.llm import suffixes
 from campuslake.llm.execution import Batches, in_slices, in_whole_groups, map_batches, ranges, run_starts, staged
-from campuslake.llm.expressions import keyed_texts
+from campuslake.llm.expressions import join_findings, keyed_texts
 from campuslake.operators.frames import derive, project, summarise, union_all
 from campuslake.operators.joins import lookup
 
@@ -56,7 +56,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, bucket_runs: int
     marks = union_all([project(tied, "key", "start", "windows", step="1"), derive(sorted_out, step="-1")])
     # Repeated rows share a key and bring the same marks, which the set holds once.
     per_text = summarise(marks, "key", marks="collect_set(array(start, windows, step))")
-    marked = lookup(texts, per_text, "key")
+    marked = join_findings(texts, per_text)
     return map_batches(
         project(marked, "text", "marks", doc_id="key.id"),
         partial(_cut, window=window),
@@ -82,7 +82,7 @@ def _distinct_pieces(texts: DataFrame, runs: DataFrame, window: int) -> DataFram
         runs="collect_list(struct(bucket, copies, start, windows, anchor_at))",
     )
     schema = "key {key}, bucket long, copies long, start int, windows int, anchor_at int, piece binary"
-    return map_batches(lookup(texts, wanted, "key", "inner"), partial(_pieces, window=window), schema)
+    return map_batches(join_findings(texts, wanted, "inner"), partial(_pieces, window=window), schema)
 
 
 def _small_buckets(pieces: DataFrame, window: int, bucket_runs: int) -> DataFrame:

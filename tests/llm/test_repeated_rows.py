@@ -1,11 +1,14 @@
 """Tables in which one row, id included, is repeated thousands of times. The address in it is made up."""
 
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from campuslake.llm import decontamination, jaccard, pii, repeats
+from campuslake.llm.expressions import join_findings, packed
+from campuslake.operators import skew
 from campuslake.runtime import materialised, session_settings
 from tests.llm.corpus import prose, table
 
@@ -32,6 +35,19 @@ def spread_rows(result):
     return Counter(row[:-1] for row in rows)
 
 
+def test_no_text_is_read_to_look_for_hot_keys_among_distinct_ids(spark, large_tables, monkeypatch, capsys):
+    distinct = packed(materialised(table(spark, enumerate(["same text"] * 100))))
+    hot_keys = skew.hot_keys
+
+    def explaining(rows, *arguments):
+        rows.explain("formatted")
+        return hot_keys(rows, *arguments)
+
+    monkeypatch.setattr(skew, "hot_keys", explaining)
+    assert join_findings(distinct, distinct.select("key")).count() == 100
+    assert re.findall("ReadSchema: (.*)", capsys.readouterr().out) == ["struct<doc_id:bigint>"]
+
+
 def test_passages_are_removed_from_every_copy(docs):
     kept = repeats.remove_repeats(docs).selectExpr("doc_id", "string(kept)")
     assert spread_rows(kept) == {(1, ""): COPIES, (2, "!"): 1, (3, "unrelated"): 1}
