@@ -6,7 +6,7 @@ from campuslake.functions.logic import holds, is_one_of
 from campuslake.functions.numbers import TOLERANCE, positive_part, to_cents, total_amount, wide_amount, within
 from campuslake.marts.dimensions import with_customer, with_product
 from campuslake.operators.frames import derive, project, summarise
-from campuslake.operators.joins import attach_summary, lookup
+from campuslake.operators.joins import attach_summary, bounded_lookup
 from campuslake.sources.tables import Tables
 
 # The marts' published columns, in order.
@@ -132,4 +132,4 @@ def _sales(headers: DataFrame, silver: Tables) -> DataFrame:
         "line_total",
         unit_price=to_cents("unit_price"),
     )
-    return with_product(lookup(lines, headers, "invoice_id"), silver)
+    return with_product(bounded_lookup(lines, headers, "invoice_id"), silver)

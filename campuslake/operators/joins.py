@@ -5,6 +5,7 @@ them, so a hot parent collapses inside each task. In the other direction, ``look
 """
 
 from itertools import pairwise
+from math import ceil
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,10 @@ BROADCAST_KEY_LIMIT = 2_000_000
 KEY_STRETCHES = 4_096
 KEY_RANGES = 16
 
+# The rows that a task of a bounded lookup gets, and how many such shares one key may fill before it is salted.
+ROWS_PER_TASK = 400_000
+SHARES_PER_KEY = 4
+
 
 def lookup(
     rows: DataFrame, dimension: DataFrame, key: str, how: JoinType = "left", *, keys_like: DataFrame | None = None
@@ -43,6 +48,23 @@ def lookup(
     return rows.join(dimension, key, how)
 
 
+def bounded_lookup(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """A left ``lookup`` in which more rows make more tasks, not larger ones. ``rows`` should be cheap to count.
+
+    Use it where the joining task also keeps state per row, as for a distinct count of the key. Adaptive execution
+    cannot allow for that: it goes by the compressed bytes of the shuffle, and only merges the session's partitions.
+    """
+    tasks = 0 if skew.is_small(dimension) or skew.is_small(rows) else ceil(rows.count() / ROWS_PER_TASK)
+    if tasks <= min(rows.sparkSession.sparkContext.defaultParallelism, skew.shuffle_partitions(rows)):
+        return lookup(rows, dimension, key)
+    on = [key]
+    if hot := skew.hot_keys(rows, key, skew.common_type(rows, dimension, key), tasks // SHARES_PER_KEY):
+        rows, dimension = skew.salted(rows, dimension, key, hot, tasks)
+        on.append(skew.SALT)
+    rows, dimension = (side.repartition(tasks, *map(quoted, on)) for side in (rows, dimension))
+    return rows.join(dimension, on, "left").drop(skew.SALT)
+
+
 def checked_lookup(
     rows: DataFrame, dimension: DataFrame, key: str, cardinality: Cardinality = "many_to_one"
 ) -> DataFrame:
