@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from campuslake.analytics import measures
+from campuslake.analytics import kpis, measures
 from campuslake.marts.billing import sales_facts
 from campuslake.operators import joins
 from campuslake.operators.frames import derive
@@ -35,3 +35,9 @@ def test_the_tasks_of_the_sales_measures_follow_the_number_of_lines(sales):
     report = measures.all_measures(sales, "product_sales", "currency", "product_id", "sku")
     assert values(only_row(report), "invoice_lines units_sold product_invoice_count") == (2_400, 4_800, 600)
     assert joining_tasks(report) == {"24"}
+
+
+def test_the_tasks_of_the_top_products_follow_the_number_of_lines(sales):
+    report = kpis.top_products(sales)
+    assert values(only_row(report), "ranking units_sold invoice_count") == (1, 4_800, 600)
+    assert joining_tasks(report) == {"24"}
