@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from campuslake.analytics import kpis, measures
+from campuslake.analytics import breakdowns, kpis, measures
 from campuslake.marts.billing import sales_facts
 from campuslake.operators import joins
 from campuslake.operators.frames import derive
@@ -41,3 +41,9 @@ def test_the_tasks_of_the_top_products_follow_the_number_of_lines(sales):
     report = kpis.top_products(sales)
     assert values(only_row(report), "ranking units_sold invoice_count") == (1, 4_800, 600)
     assert joining_tasks(report) == {"24"}
+
+
+def test_the_tasks_of_the_sales_by_category_follow_the_number_of_lines(sales):
+    report = breakdowns.sales_by_category(sales)
+    assert values(only_row(report), "line_count units_sold invoice_count") == (2_400, 4_800, 600)
+    assert joining_tasks(report) == {"24"}
