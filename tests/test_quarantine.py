@@ -1,12 +1,15 @@
 """Setting rows aside loses none of them and leaves tables that pass the gate."""
 
+import re
+
 from campuslake.plans import quarantine as job
 from campuslake.quality import gate
 from campuslake.quality.rules import RULES
+from campuslake.runtime import checkpointed, session_settings
 from campuslake.sources.extract import source_tables
 from campuslake.sources.lake import Lake
 from campuslake.sources.tables import TableSet
-from tests.helpers import by_key, values
+from tests.helpers import by_key, executed_plan, values
 from tests.school import bronze_school
 
 
@@ -68,3 +71,20 @@ def test_sound_rows_that_contradict_each_other_are_all_set_aside(spark, lake):
     assert values(summary["invoices"], "orphan_rows kept_rows") == (1, 1)
     conflicting = lake.quarantine.read("billing/customers").where("quarantine_reason = 'primary_key: conflict'")
     assert sorted(row.segment for row in conflicting.collect()) == ["individual", "institution"]
+
+
+def test_rows_are_typed_only_after_the_shuffle_to_their_parents(spark, lake, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(executed_plan(rows))
+        return checkpointed(rows)
+
+    monkeypatch.setattr(job, "checkpointed", recording)
+    school = bronze_school(spark, customers=[{}], invoices=[{}, {"customer_id": 9}])
+    tables, rules = part_of(school, "customers", "invoices")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        counts = by_key(job.quarantine(lake.bronze.write_all(tables), lake, rules), "table_name")
+    assert values(counts["invoices"], "orphan_rows kept_rows") == (1, 1)
+    after_join, before_join = re.split(r"\w+Join", plans[-1], maxsplit=1)
+    assert "timestamp_ntz" in after_join and "timestamp_ntz" not in before_join
