@@ -19,3 +19,8 @@ def test_layers_and_exports_take_far_less_room_than_with_snappy(spark, lake, tmp
     for folder in (lake.silver, lake.exports):
         assert folder.write("ids", ids).count() == 50_000
         assert 0 < size(folder.root) < size(str(tmp_path / "snappy")) / 2
+
+
+def test_a_table_that_one_task_wrote_can_be_read_by_several(spark, lake):
+    lake.bronze.write("billing/ids", spark.range(600_000, numPartitions=1))
+    assert [group.num_rows for group in row_groups(lake.bronze.root)] == [250_000, 250_000, 100_000]
