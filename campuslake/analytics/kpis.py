@@ -9,6 +9,7 @@ from campuslake.functions.quoting import literal
 from campuslake.functions.text import as_count, as_decimal, as_percentage
 from campuslake.model import LEAD_STATUSES
 from campuslake.operators.frames import derive, project, summarise, union_all
+from campuslake.operators.joins import bounded_summary
 from campuslake.operators.ranking import most_frequent, ranked, ranked_in_ranges, top_k
 
 
@@ -81,7 +82,7 @@ def top_products(sales: DataFrame, k: int = 10) -> DataFrame:
     described = " AND ".join(f"{column} IS NOT NULL" for column in product)
     named = derive(sales.where("currency IS NOT NULL"), **{name: f"if({described}, {name}, NULL)" for name in product})
     figures = {**formulas("units_sold", "sales_amount"), "invoice_count": formula("product_invoice_count")}
-    products = summarise(named, "currency", *product, **figures, lines="count(*)")
+    products = bounded_summary(named, "invoice_id", "currency", *product, **figures, lines="count(*)")
     leading = top_k(
         derive(products, currency_lines="sum(lines) OVER (PARTITION BY currency)"),
         k,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from campuslake.errors import MixedCurrencyError
 from campuslake.functions.numbers import count_if, mean, rate, share, total, total_amount
 from campuslake.operators.frames import summarise
+from campuslake.operators.joins import bounded_summary
 
 
 @dataclass(frozen=True)
@@ -154,4 +155,6 @@ def all_measures(rows: DataFrame, mart: str, *by: str) -> DataFrame:
     """The standard measures of ``mart`` per group of ``by``, which must hold the currency if there is money."""
     if _MONEY.intersection(_FORMULAS[mart]) and "currency" not in by:
         raise MixedCurrencyError(f"Group the measures of {mart} by currency")
+    if mart == "product_sales":
+        return bounded_summary(rows, "invoice_id", *by, **_FORMULAS[mart])
     return summarise(rows, *by, **_FORMULAS[mart])

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from campuslake.functions.logic import holds, is_one_of
 from campuslake.functions.numbers import TOLERANCE, positive_part, to_cents, total_amount, wide_amount, within
-from campuslake.marts.dimensions import with_customer, with_product
+from campuslake.marts.dimensions import product_attributes, with_customer, with_product
 from campuslake.operators.frames import derive, project, summarise
 from campuslake.operators.joins import attach_summary, bounded_lookup
+from campuslake.operators.skew import SALT, is_small
 from campuslake.sources.tables import Tables
 
 # The marts' published columns, in order.
@@ -132,4 +133,8 @@ def _sales(headers: DataFrame, silver: Tables) -> DataFrame:
         "line_total",
         unit_price=to_cents("unit_price"),
     )
-    return with_product(bounded_lookup(lines, headers, "invoice_id"), silver)
+    if is_small(silver["products"]):
+        return with_product(bounded_lookup(lines, headers, "invoice_id"), silver)
+    # A catalogue that needs a shuffle comes first, so that the lines of an invoice end up in one task.
+    described = bounded_lookup(lines, product_attributes(silver), "product_id").drop(SALT)
+    return bounded_lookup(described, headers, "invoice_id", keys_like=lines)

@@ -53,8 +53,13 @@ def with_customer(rows: DataFrame, silver: Tables) -> DataFrame:
 
 
 def with_product(rows: DataFrame, silver: Tables) -> DataFrame:
-    """Add the product's attributes, with its list price in whole cents."""
-    products = project(
+    """Add the ``product_attributes``."""
+    return lookup(rows, product_attributes(silver), "product_id")
+
+
+def product_attributes(silver: Tables) -> DataFrame:
+    """Products under the column names of the marts, with their list price in whole cents."""
+    return project(
         silver["products"],
         "product_id",
         "sku",
@@ -63,7 +68,6 @@ def with_product(rows: DataFrame, silver: Tables) -> DataFrame:
         product_monthly_price=to_cents("monthly_price"),
         product_active="active",
     )
-    return lookup(rows, products, "product_id")
 
 
 def with_account(rows: DataFrame, silver: Tables) -> DataFrame:

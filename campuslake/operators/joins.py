@@ -48,21 +48,41 @@ def lookup(
     return rows.join(dimension, key, how)
 
 
-def bounded_lookup(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """A left ``lookup`` in which more rows make more tasks, not larger ones. ``rows`` should be cheap to count.
+def bounded_lookup(rows: DataFrame, dimension: DataFrame, key: str, *, keys_like: DataFrame | None = None) -> DataFrame:
+    """A left ``lookup`` in which more rows make more tasks, not larger ones. It counts ``keys_like``, or else ``rows``.
 
     Use it where the joining task also keeps state per row, as for a distinct count of the key. Adaptive execution
     cannot allow for that: it goes by the compressed bytes of the shuffle, and only merges the session's partitions.
+
+    Rows that had to be dealt out keep the column ``skew.SALT``, by which ``bounded_summary`` stays in the same tasks.
     """
-    tasks = 0 if skew.is_small(dimension) or skew.is_small(rows) else ceil(rows.count() / ROWS_PER_TASK)
+    probed = rows if keys_like is None else keys_like
+    tasks = 0 if skew.is_small(dimension) or skew.is_small(rows) else ceil(probed.count() / ROWS_PER_TASK)
     if tasks <= min(rows.sparkSession.sparkContext.defaultParallelism, skew.shuffle_partitions(rows)):
-        return lookup(rows, dimension, key)
+        return lookup(rows, dimension, key, keys_like=keys_like)
     on = [key]
-    if hot := skew.hot_keys(rows, key, skew.common_type(rows, dimension, key), tasks // SHARES_PER_KEY):
+    if hot := skew.hot_keys(probed, key, skew.common_type(rows, dimension, key), tasks // SHARES_PER_KEY):
         rows, dimension = skew.salted(rows, dimension, key, hot, tasks)
         on.append(skew.SALT)
     rows, dimension = (side.repartition(tasks, *map(quoted, on)) for side in (rows, dimension))
-    return rows.join(dimension, on, "left").drop(skew.SALT)
+    joined = rows.join(dimension, on, "left")
+    return joined if hot else derive(joined, **{skew.SALT: str(skew.UNSALTED)})
+
+
+def bounded_summary(rows: DataFrame, key: str, /, *by: str, **aggregates: str) -> DataFrame:
+    """``summarise``, where ``count(DISTINCT <key>)`` needs neither a shuffle of the keys nor a table of them.
+
+    After a ``bounded_lookup`` on the key, each task sorts its rows and counts the first of every key and group. Only
+    the few hot keys, which lie in many tasks, have to meet again. Rows from anywhere else are summarised as usual.
+    """
+    if skew.SALT not in rows.columns:
+        return summarise(rows, *by, **aggregates)
+    own, is_hot = quoted(key), f"{skew.SALT} != {skew.UNSALTED}"
+    alike = ", ".join(map(quoted, (key, skew.SALT, *by)))
+    numbered = derive(rows, _place=f"row_number() OVER (PARTITION BY {alike} ORDER BY {own})")
+    counted = f"(count(if(_place > 1 OR {is_hot}, NULL, {own})) + count(DISTINCT if({is_hot}, {own}, NULL)))"
+    in_place = {name: formula.replace(f"count(DISTINCT {key})", counted) for name, formula in aggregates.items()}
+    return summarise(numbered, *by, **in_place)
 
 
 def checked_lookup(

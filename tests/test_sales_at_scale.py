@@ -7,8 +7,9 @@ import pytest
 from campuslake.analytics import breakdowns, kpis, measures
 from campuslake.marts.billing import sales_facts
 from campuslake.operators import joins
-from campuslake.operators.frames import derive
+from campuslake.operators.frames import derive, summarise
 from campuslake.runtime import session_settings
+from tests.comparison import assert_same_rows
 from tests.helpers import executed_plan, only_row, values
 from tests.school import silver_school
 
@@ -31,6 +32,11 @@ def joining_tasks(report):
     return set(re.findall(r"hashpartitioning\(invoice_id#\w+, (?:_salt#\w+, )?(\d+)\)", executed_plan(report)))
 
 
+def groupings_by_invoice(report):
+    """The aggregations that keep an entry for every invoice."""
+    return re.findall(r"Aggregate\(keys?=\[(?:[^\]]*, )?invoice_id#\w+[,\]]", executed_plan(report))
+
+
 def test_the_tasks_of_the_sales_measures_follow_the_number_of_lines(sales):
     report = measures.all_measures(sales, "product_sales", "currency", "product_id", "sku")
     assert values(only_row(report), "invoice_lines units_sold product_invoice_count") == (2_400, 4_800, 600)
@@ -47,3 +53,28 @@ def test_the_tasks_of_the_sales_by_category_follow_the_number_of_lines(sales):
     report = breakdowns.sales_by_category(sales)
     assert values(only_row(report), "line_count units_sold invoice_count") == (2_400, 4_800, 600)
     assert joining_tasks(report) == {"24"}
+
+
+def test_the_top_products_keep_no_entry_per_invoice(sales):
+    report = kpis.top_products(sales)
+    assert only_row(report).invoice_count == 600
+    assert not groupings_by_invoice(report)
+
+
+def test_the_sales_measures_keep_no_entry_per_invoice(sales):
+    report = measures.all_measures(sales, "product_sales", "currency")
+    assert only_row(report).product_invoice_count == 600
+    assert not groupings_by_invoice(report)
+
+
+@pytest.mark.parametrize("hot_key", ["id % 700", "7", "NULL"])
+def test_a_bounded_summary_counts_hot_null_unknown_and_repeated_keys_exactly(spark, monkeypatch, hot_key):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    key = f"nullif(if(id % 3 = 0, {hot_key}, id % 700), 11)"
+    rows = spark.range(2_400, numPartitions=6).selectExpr(f"{key} AS key", "nullif(id % 8, 0) AS kind")
+    dimension = spark.range(650).selectExpr("id % 600 AS key", "id % 7 AS region")
+    figures = {"held": "count(*)", "keys": "count(DISTINCT key)"}
+    expected = summarise(rows.join(dimension, "key", "left"), "kind", "region", **figures).collect()
+    with session_settings(spark, NO_BROADCASTS):
+        joined = joins.bounded_lookup(rows, dimension, "key")
+        assert_same_rows(joins.bounded_summary(joined, "key", "kind", "region", **figures).collect(), expected)
