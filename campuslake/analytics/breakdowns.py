@@ -9,6 +9,7 @@ from campuslake.functions.logic import first_label
 from campuslake.functions.numbers import mean, rate, total_amount
 from campuslake.model import CURRENCIES
 from campuslake.operators.frames import derive, named, project, summarise
+from campuslake.operators.joins import bounded_summary
 from campuslake.operators.ranking import top_k
 from campuslake.sources.tables import Tables
 
@@ -128,8 +129,9 @@ def top_dropout_courses(enrollments: DataFrame, courses: DataFrame, k: int = 10)
 
 def sales_by_category(sales: DataFrame) -> DataFrame:
     """Units, sales and invoices of each product category within each currency."""
-    return summarise(
+    return bounded_summary(
         sales.where("currency IS NOT NULL AND product_category IS NOT NULL"),
+        "invoice_id",
         "currency",
         "product_category",
         line_count="count(*)",

@@ -78,3 +78,9 @@ def test_a_bounded_summary_counts_hot_null_unknown_and_repeated_keys_exactly(spa
     with session_settings(spark, NO_BROADCASTS):
         joined = joins.bounded_lookup(rows, dimension, "key")
         assert_same_rows(joins.bounded_summary(joined, "key", "kind", "region", **figures).collect(), expected)
+
+
+def test_the_sales_by_category_keep_no_entry_per_invoice(sales):
+    report = breakdowns.sales_by_category(sales)
+    assert only_row(report).invoice_count == 600
+    assert not groupings_by_invoice(report)
