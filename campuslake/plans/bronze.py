@@ -9,10 +9,10 @@ from campuslake.functions.numbers import row_sum
 from campuslake.functions.quoting import quoted
 from campuslake.model import TABLES, TEXT
 from campuslake.operators.frames import named, project
-from campuslake.operators.tally import EVERY_ROW, Probe, null_cells, tally
+from campuslake.operators.tally import Counter, Probe, tally
 from campuslake.sources.lake import Lake
 from campuslake.sources.raw import raw_tables
-from campuslake.sources.tables import TableSet
+from campuslake.sources.tables import TableSet, null_counter, row_counter
 
 REPORT = "bronze_ingest"
 
@@ -36,7 +36,11 @@ def build_bronze(
         Probe(
             rows,
             (raw.domains[name], name, counters[name].get["n"], len(raw[name].columns), len(rows.columns)),
-            {"bronze_rows": EVERY_ROW, "null_cells": null_cells(rows), "text_length": _text_length(name, rows)},
+            {
+                "bronze_rows": row_counter(bronze, name),
+                "null_cells": null_counter(bronze, name),
+                "text_length": _text_length(name, rows),
+            },
         )
         for name, rows in bronze.items()
     )
@@ -58,8 +62,8 @@ def build_bronze(
     return report
 
 
-def _text_length(name: str, rows: DataFrame) -> str:
+def _text_length(name: str, rows: DataFrame) -> Counter:
     """The counter of characters in all columns that are not declared as numbers or flags."""
     declared = TABLES[name].delivered_types if name in TABLES else {}
-    texts = (column for column in rows.columns if declared.get(column, TEXT) == TEXT)
-    return row_sum(f"coalesce(length({quoted(column)}), 0)" for column in texts)
+    texts = [column for column in rows.columns if declared.get(column, TEXT) == TEXT]
+    return row_sum(f"coalesce(length({quoted(column)}), 0)" for column in texts) if texts else 0

@@ -146,7 +146,7 @@ def _publish(candidate: Candidate, lake: Lake, strict: bool, database: Database
     elif database:
         log.warning("The database keeps its earlier %s, because the new one cannot take a primary key", mart.name)
         record.database_load = "skipped"
-    record.exported_rows = lake.exports.write(mart.name, published).count()
+    record.exported_rows = lake.exports.copy(mart.name, published).count()
     return record
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from campuslake.errors import DataError, MissingTableError
 from campuslake.marts.registry import MARTS
 from campuslake.operators.frames import summarise
-from campuslake.operators.tally import EVERY_ROW, Probe, null_cells, tally
+from campuslake.operators.tally import Probe, tally
 from campuslake.plans.bronze import build_bronze
 from campuslake.plans.gold import build_gold
 from campuslake.plans.journal import Run
@@ -19,6 +19,7 @@ from campuslake.runtime import concurrently
 from campuslake.sources.database import Database
 from campuslake.sources.lake import Lake
 from campuslake.sources.raw import file_manifest
+from campuslake.sources.tables import null_counter, row_counter
 
 log = logging.getLogger(__name__)
 
@@ -91,12 +92,12 @@ def _fingerprint(spark: SparkSession, raw_root: str, *settings: object) -> str:
 
 def layer_contents(lake: Lake) -> DataFrame:
     """The shape and nulls of every Bronze and Silver table and every published mart, read back."""
-    published = {name: lake.warehouse[name] for name in MARTS if name in lake.warehouse}
-    layers = dict(zip(LAYERS, (lake.bronze.tables(), lake.silver.tables(), published)))
+    layers = dict(zip(LAYERS, (lake.bronze.tables(), lake.silver.tables(), lake.warehouse.tables(MARTS))))
 
     def probe(place: tuple[str, str]) -> Probe:
-        rows = layers[place[0]][place[1]]
-        return Probe(rows, (*place, len(rows.columns)), {"row_count": EVERY_ROW, "null_cells": null_cells(rows)})
+        tables, name = layers[place[0]], place[1]
+        counters = {"row_count": row_counter(tables, name), "null_cells": null_counter(tables, name)}
+        return Probe(tables[name], (*place, len(tables[name].columns)), counters)
 
     probes = concurrently(lake.spark, probe, [(layer, name) for layer in LAYERS for name in layers[layer]])
     counts = tally(probes.values(), "layer string, table_name string, column_count bigint")
