@@ -66,14 +66,18 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated passages, and the digest of what is left without them."""
+    """How much of each document lies in repeated passages, and the digest of what is left without them.
+
+    ``n_passage_words`` counts the words in repeated passages of 50 words or more, also those too short to be removed.
+    """
     return project(
-        repeats.remove_repeats(_table(spark, data_dir, "documents")),
+        repeats.remove_repeats(_table(spark, data_dir, "documents"), passage_words=repeats.PASSAGE_WORDS),
         "doc_id",
         "n_bytes",
         n_removed="n_bytes - length(kept)",
         n_spans="bigint(size(removed))",
         kept_sha256="sha2(kept, 256)",
+        n_passage_words="aggregate(passages, 0L, (words, p) -> words + p.end - p.start)",
     )
 
 

@@ -8,6 +8,9 @@ sort when it is alone in its group, and the groups that remain at full depth are
 2. Runs with the same digest are one run with several copies, so even a passage in every document is sorted once.
 3. Buckets that are too large for a task are split by the next bytes around the anchor, in further shuffles.
 4. Each task finishes its buckets on the bytes themselves, eight at a time.
+
+Lengths and positions count symbols of ``unit`` bytes. A symbol is a byte of the text or, where passages are measured
+in words, the hash of a word.
 """
 
 from functools import partial
@@ -19,60 +22,84 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_digest
 
-from campuslake.llm import suffixes
+from campuslake.llm import shingles, suffixes
 from campuslake.llm.execution import Batches, in_slices, in_whole_groups, map_batches, ranges, run_starts, staged
 from campuslake.llm.expressions import join_findings, keyed_texts
 from campuslake.operators.frames import derive, project, summarise, union_all
 from campuslake.operators.joins import lookup
 
 WINDOW_BYTES = 400
+PASSAGE_WORDS = 50
 
 # The most distinct runs that one bucket may hold when a task sorts it, and by how much a pass narrows larger ones.
 BUCKET_RUNS = 2_000
 FAN_OUT = 8
 
+_BYTE, _WORD = 1, 8
+_SPANS_TYPE = "array<struct<start: long, end: long>>"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, bucket_runs: int = BUCKET_RUNS) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = WINDOW_BYTES, bucket_runs: int = BUCKET_RUNS, *, passage_words: int | None = None
+) -> DataFrame:
     """Cut out every byte that lies in a ``window``-byte string which also starts anywhere else.
 
     Returns one row per input row: ``doc_id``, ``n_bytes`` of its UTF-8 ``text``, the maximal ``removed`` spans
     (end exclusive) and the ``kept`` bytes, which may split a character. All occurrences go, overlapping ones in
     the same text too, and no match crosses documents. A null text is empty, and a text shorter than the window
     stays whole. Repeated rows repeat each other, null ids are kept, and an empty table gives an empty result.
+
+    A passage of short words, or one whose lines are wrapped anew, can repeat without filling a window. Given
+    ``passage_words``, a further column ``passages`` reports the maximal spans, in words from 0, under sequences of
+    that many words which also start anywhere else. Words are those of ``shingles``, compared by 64-bit hashes.
+    The report does not change what is removed.
     """
     if not 1 <= window <= suffixes.WINDOWS_AT_ONCE:
         raise ValueError(f"The window must have 1 to {suffixes.WINDOWS_AT_ONCE} bytes")
+    if passage_words is not None and not 1 <= passage_words <= suffixes.WINDOWS_AT_ONCE:
+        raise ValueError(f"A passage must have 1 to {suffixes.WINDOWS_AT_ONCE} words")
     texts = derive(keyed_texts(docs), text="binary(text)")
-    tied = staged(_runs_with_shared_anchor(texts, window))
-    buckets = _small_buckets(_distinct_pieces(texts, tied.where("contested"), window), window, bucket_runs)
+    found, reported = _marks(texts, window, _BYTE, bucket_runs), {}
+    schema = f"doc_id {{doc_id}}, n_bytes long, removed {_SPANS_TYPE}, kept binary"
+    if passage_words is not None:
+        found = found.join(staged(_word_passages(texts, passage_words, bucket_runs)), "key", "full")
+        reported = {"passages": "coalesce(passages, array())"}
+        schema += f", passages {_SPANS_TYPE}"
+    marked = project(join_findings(texts, found), "text", "marks", doc_id="key.id", **reported)
+    return map_batches(marked, partial(_cut, window=window), schema)
+
+
+def _word_passages(texts: DataFrame, window: int, bucket_runs: int) -> DataFrame:
+    """The ``passages`` under repeated windows of words, for each text that may have some."""
+    marks = _marks(texts, window, _WORD, bucket_runs)
+    return map_batches(marks, partial(_passages, window=window), f"key {{key}}, passages {_SPANS_TYPE}")
+
+
+def _marks(texts: DataFrame, window: int, unit: int, bucket_runs: int) -> DataFrame:
+    """Sort all suffixes, and give each text with tied ones the ``marks`` that add up to its repeated windows."""
+    tied = staged(_runs_with_shared_anchor(texts, window, unit))
+    buckets = _small_buckets(_distinct_pieces(texts, tied.where("contested"), window, unit), window, unit, bucket_runs)
     sorted_out = map_batches(
         buckets.repartition("bucket").sortWithinPartitions("bucket"),
-        partial(_unique_windows, window=window),
+        partial(_unique_windows, window=window, unit=unit),
         "key {key}, start int, windows int",
     )
     # Reporting what is unique, rather than what repeats, needs no way back from a hot group to its members.
     marks = union_all([project(tied, "key", "start", "windows", step="1"), derive(sorted_out, step="-1")])
     # Repeated rows share a key and bring the same marks, which the set holds once.
-    per_text = summarise(marks, "key", marks="collect_set(array(start, windows, step))")
-    marked = join_findings(texts, per_text)
-    return map_batches(
-        project(marked, "text", "marks", doc_id="key.id"),
-        partial(_cut, window=window),
-        "doc_id {doc_id}, n_bytes long, removed array<struct<start: long, end: long>>, kept binary",
-    )
+    return summarise(marks, "key", marks="collect_set(array(start, windows, step))")
 
 
-def _runs_with_shared_anchor(texts: DataFrame, window: int) -> DataFrame:
+def _runs_with_shared_anchor(texts: DataFrame, window: int, unit: int) -> DataFrame:
     """The runs that survive the first digit. A bucket is ``contested`` unless all its runs are copies of one."""
     schema = "key {key}, start int, windows int, anchor_at int, bucket long, digest_high long, digest_low long"
-    runs = staged(map_batches(texts, partial(_runs, window=window), schema))
+    runs = staged(map_batches(texts, partial(_runs, window=window, unit=unit), schema))
     buckets = summarise(runs, "bucket", runs="count(*)", contested="min(digest_high) != max(digest_high)")
     return lookup(runs, buckets.where("runs > 1").drop("runs"), "bucket", "inner")
 
 
-def _distinct_pieces(texts: DataFrame, runs: DataFrame, window: int) -> DataFrame:
+def _distinct_pieces(texts: DataFrame, runs: DataFrame, window: int, unit: int) -> DataFrame:
     """The bytes of each distinct run as its ``piece``, with its number of ``copies`` and the place of one."""
     place = "min(struct(key, start, windows, anchor_at))"
     distinct = summarise(runs, "bucket", "digest_high", "digest_low", copies="count(*)", place=place)
@@ -82,10 +109,10 @@ def _distinct_pieces(texts: DataFrame, runs: DataFrame, window: int) -> DataFram
         runs="collect_list(struct(bucket, copies, start, windows, anchor_at))",
     )
     schema = "key {key}, bucket long, copies long, start int, windows int, anchor_at int, piece binary"
-    return map_batches(join_findings(texts, wanted, "inner"), partial(_pieces, window=window), schema)
+    return map_batches(join_findings(texts, wanted, "inner"), partial(_pieces, window=window, unit=unit), schema)
 
 
-def _small_buckets(pieces: DataFrame, window: int, bucket_runs: int) -> DataFrame:
+def _small_buckets(pieces: DataFrame, window: int, unit: int, bucket_runs: int) -> DataFrame:
     """Split crowded buckets until none is left. At a width of one offset, a bucket is a single distinct window."""
     small = []
     width = window
@@ -96,11 +123,11 @@ def _small_buckets(pieces: DataFrame, window: int, bucket_runs: int) -> DataFram
             break
         width = max(1, width // FAN_OUT)
         small.append(lookup(pieces, crowded, "bucket", "left_anti"))
-        pieces = _next_digit(lookup(pieces, crowded, "bucket", "left_semi"), window, width)
+        pieces = _next_digit(lookup(pieces, crowded, "bucket", "left_semi"), window, unit, width)
     return union_all([*small, pieces])
 
 
-def _next_digit(pieces: DataFrame, window: int, width: int) -> DataFrame:
+def _next_digit(pieces: DataFrame, window: int, unit: int, width: int) -> DataFrame:
     """Cut pieces into bands of ``width`` anchor offsets, bucketed by the bytes that all windows of a band hold."""
     bands = derive(pieces, band=f"explode(sequence((anchor_at - windows + 1) div {width}, anchor_at div {width}))")
     bands = derive(bands, core=f"int(anchor_at - band * {width})")
@@ -109,26 +136,33 @@ def _next_digit(pieces: DataFrame, window: int, width: int) -> DataFrame:
         bands,
         "key",
         "copies",
-        bucket=f"xxhash64({width}, band, substring(piece, core + 1, {window - width + 1}))",
+        bucket=f"xxhash64({width}, band, substring(piece, core * {unit} + 1, {(window - width + 1) * unit}))",
         start="start + first",
         windows="last - first + 1",
         anchor_at="anchor_at - first",
-        piece=f"substring(piece, first + 1, last - first + {window})",
+        piece=f"substring(piece, first * {unit} + 1, (last - first + {window}) * {unit})",
     )
     place = "min(struct(key, start, windows, anchor_at))"
     distinct = summarise(narrowed, "bucket", "piece", copies="sum(copies)", place=place)
     return distinct.select("bucket", "piece", "copies", "place.*")
 
 
-def _runs(batches: Batches, window: int) -> Batches:
+def _symbols(texts: pa.Array, unit: int) -> list[bytes]:
+    """Each text as it is, or as the hashes of its words."""
+    if unit == _BYTE:
+        return texts.to_pylist()
+    return [words.tobytes() for words in shingles.hashed_words(texts.cast(pa.string(), safe=False))]
+
+
+def _runs(batches: Batches, window: int, unit: int) -> Batches:
     anchor_length = suffixes.anchor_length(window)
     for batch in in_slices(batches, "text", 1 << 20):
         places, hashes = [], bytearray()
-        for row, text in enumerate(batch["text"].to_pylist()):
-            for start, windows, anchor in suffixes.anchored_runs(text, window):
+        for row, text in enumerate(_symbols(batch["text"], unit)):
+            for start, windows, anchor in suffixes.anchored_runs(text, window, unit):
                 places += row, start, windows, anchor - start
-                hashes += xxh3_64_digest(text[anchor : anchor + anchor_length])
-                hashes += blake2b(text[start : start + windows + window - 1], digest_size=16).digest()
+                hashes += xxh3_64_digest(text[anchor * unit : (anchor + anchor_length) * unit])
+                hashes += blake2b(text[start * unit : (start + windows + window - 1) * unit], digest_size=16).digest()
         rows, *numbers = np.array(places, dtype=np.int32).reshape(-1, 4).T
         yield pa.record_batch(
             [batch["key"].take(rows), *numbers, *np.frombuffer(hashes, dtype="<i8").reshape(-1, 3).T],
@@ -136,26 +170,26 @@ def _runs(batches: Batches, window: int) -> Batches:
         )
 
 
-def _pieces(batches: Batches, window: int) -> Batches:
+def _pieces(batches: Batches, window: int, unit: int) -> Batches:
     for batch in in_slices(batches, "text", 1 << 22):
-        texts, rows = batch["text"].to_pylist(), pc.list_parent_indices(batch["runs"])
+        texts, rows = _symbols(batch["text"], unit), pc.list_parent_indices(batch["runs"])
         runs = pa.RecordBatch.from_struct_array(batch["runs"].flatten())
         places = zip(*(numbers.to_numpy().tolist() for numbers in (rows, runs["start"], runs["windows"])))
-        pieces = [texts[row][start : start + windows + window - 1] for row, start, windows in places]
+        pieces = [texts[row][start * unit : (start + windows + window - 1) * unit] for row, start, windows in places]
         yield runs.add_column(0, "key", batch["key"].take(rows)).append_column("piece", pa.array(pieces, pa.binary()))
 
 
-def _unique_windows(batches: Batches, window: int) -> Batches:
+def _unique_windows(batches: Batches, window: int, unit: int) -> Batches:
     """Sort whole buckets to full depth, and report the runs of windows that occur once."""
     for batch in in_whole_groups(in_slices(batches, "piece", 1 << 18), "bucket"):
         windows, anchor_at, start = (batch[name].to_numpy() for name in ("windows", "anchor_at", "start"))
         piece = np.repeat(np.arange(len(batch)), windows)
         within = ranges(np.zeros_like(windows), windows)
-        positions = np.arange(len(piece)) + piece * (window - 1)
+        positions = (np.arange(len(piece)) + piece * (window - 1)) * unit
         buckets = np.cumsum(run_starts(batch["bucket"].to_numpy()))[piece] * window + anchor_at[piece] - within
         data = b"".join(batch["piece"].to_pylist())
         is_tied = np.zeros(len(data), dtype=bool)
-        is_tied[suffixes.tied_suffixes(data, positions, buckets, window)] = True
+        is_tied[suffixes.tied_suffixes(data, positions, buckets, window * unit)] = True
 
         unique = np.flatnonzero(~is_tied[positions] & (batch["copies"].to_numpy() == 1)[piece])
         firsts = np.flatnonzero(run_starts(unique - np.arange(len(unique))) | run_starts(piece[unique]))
@@ -169,14 +203,20 @@ def _unique_windows(batches: Batches, window: int) -> Batches:
         )
 
 
+def _passages(batches: Batches, window: int) -> Batches:
+    for batch in batches:
+        passages = [list(zip(*_covered(marks, window))) for marks in batch["marks"]]
+        yield pa.record_batch({"key": batch["key"], "passages": pa.array(passages, _SPANS)})
+
+
 def _cut(batches: Batches, window: int) -> Batches:
     for batch in in_slices(batches, "text", 1 << 22):
         kept, removed = batch["text"].to_pylist(), [[]] * len(batch)
         for row in pc.indices_nonzero(batch["marks"].is_valid()).to_pylist():
-            starts, ends = _covered(batch["marks"][row].values.flatten().to_numpy().reshape(-1, 3), window)
+            starts, ends = _covered(batch["marks"][row], window)
             removed[row] = list(zip(starts, ends))
             kept[row] = b"".join(kept[row][since:until] for since, until in zip([0, *ends], [*starts, None]))
-        yield pa.record_batch(
+        cut = pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
@@ -184,11 +224,12 @@ def _cut(batches: Batches, window: int) -> Batches:
                 "kept": pa.array(kept, pa.binary()),
             }
         )
+        yield cut.append_column("passages", batch["passages"]) if "passages" in batch.schema.names else cut
 
 
-def _covered(marks: np.ndarray, window: int) -> tuple[list[int], list[int]]:
-    """The starts and ends of the maximal byte ranges under windows whose marks add up to more than 0."""
-    first, windows, step = marks.T
+def _covered(marks: pa.ListScalar, window: int) -> tuple[list[int], list[int]]:
+    """The starts and ends of the maximal ranges under windows whose marks add up to more than 0."""
+    first, windows, step = marks.values.flatten().to_numpy().reshape(-1, 3).T
     edges, edge_of_step = np.unique(np.concatenate([first, first + windows]), return_inverse=True)
     repeated = np.flatnonzero(np.cumsum(np.bincount(edge_of_step, np.concatenate([step, -step]))) > 0)
     starts, ends = edges[repeated], edges[repeated + 1] + window - 1

@@ -39,6 +39,14 @@ def exact_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return _sets(shingles, places)
 
 
+def hashed_words(texts: pa.Array) -> list[np.ndarray]:
+    """Each text's words in their order as 64-bit hashes, which are the same in every task."""
+    words, codes, places = _words(texts, 1)
+    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxh3_64_intdigest, spellings), "<u8")[codes - 1]
+    return [hashes[start:stop] for start, stop in places]
+
+
 def sizes_of(sets: list[np.ndarray]) -> np.ndarray:
     """The number of shingles in each set."""
     return np.fromiter(map(len, sets), np.int64)

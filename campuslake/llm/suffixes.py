@@ -17,17 +17,18 @@ def anchor_length(window: int) -> int:
     return max(1, window // 6)
 
 
-def anchored_runs(text: bytes, window: int) -> list[tuple[int, int, int]]:
+def anchored_runs(text: bytes, window: int, unit: int = 1) -> list[tuple[int, int, int]]:
     """The windows of a text as runs with a common anchor: first window, number of windows, anchor position.
 
     A window's anchor is its substring whose first bytes hash lowest, the leftmost on a tie. It depends on nothing
-    outside the window, so equal windows have the same anchor at the same offset.
+    outside the window, so equal windows have the same anchor at the same offset. Lengths and positions count
+    symbols of ``unit`` bytes.
     """
     choices = window - anchor_length(window) + 1
     runs = []
-    for first in range(0, len(text) - window + 1, WINDOWS_AT_ONCE):
-        part = text[first : first + WINDOWS_AT_ONCE + window - 1]
-        leads = _digits(part)[: len(part) - window + choices] >> _unused_bits(anchor_length(window))
+    for first in range(0, len(text) // unit - window + 1, WINDOWS_AT_ONCE):
+        digits = _digits(text[first * unit : (first + WINDOWS_AT_ONCE + window - 1) * unit])[::unit]
+        leads = digits[: len(digits) - window + choices] >> _unused_bits(anchor_length(window) * unit)
         lowest = (leads * _SCRAMBLE) & ~_POSITION | np.arange(len(leads), dtype=np.uint64)
         seen = 1
         while step := min(seen, choices - seen):

@@ -32,6 +32,27 @@ def assert_exact(spark, rows, window, **options):
     assert_same_rows(plain, brute_force(rows, window))
 
 
+def brute_force_passages(rows, length):
+    texts = [tuple((text or "").encode().lower().split()) for _, text in rows]
+    seen = Counter(words[at : at + length] for words in texts for at in range(len(words) - length + 1))
+    for words in texts:
+        covered = bytearray(len(words))
+        for at in range(len(words) - length + 1):
+            if seen[words[at : at + length]] > 1:
+                covered[at : at + length] = b"x" * length
+        yield [span.span() for span in re.finditer(b"x+", covered)]
+
+
+def assert_exact_with_passages(spark, rows, window, length, **options):
+    found = repeats.remove_repeats(table(spark, rows), window, passage_words=length, **options).collect()
+    plain = [
+        (row.doc_id, row.n_bytes, list(map(tuple, row.removed)), bytes(row.kept), list(map(tuple, row.passages)))
+        for row in found
+    ]
+    expected = zip(brute_force(rows, window), brute_force_passages(rows, length))
+    assert_same_rows(plain, [(*cut, passages) for cut, passages in expected])
+
+
 @settings(deadline=None, database=None)
 @given(st.text("ab\x00", max_size=80), st.integers(1, 20))
 def test_the_suffixes_that_still_tie_at_full_depth_are_the_repeated_windows(text, depth):
@@ -75,10 +96,32 @@ def test_an_empty_table_gives_no_rows(spark):
     assert_exact(spark, [], 400)
 
 
+def test_passages_are_reported_from_exactly_50_words_on_however_few_bytes_they_have(spark, draw):
+    passages = [[word[:3] for word in prose(draw, length)] for length in (49, 50, 51, 200)]
+    texts = [gap.join([*prose(draw, 30), *words, *prose(draw, 30)]) for words in passages for gap in (" ", "\r\n")]
+    halves = prose(draw, 80)
+    texts += [" ".join(halves), " ".join(halves[:40]), " ".join(halves[40:]), "a " * 50, "b B " * 26, "c" * 401]
+    assert_exact_with_passages(spark, with_odd_rows([" ".join(prose(draw, 90)), "short", *texts]), 400, 50)
+
+
+def test_crowded_buckets_of_words_are_split_without_changing_the_passages(spark, draw, large_tables):
+    def noise():
+        return " ".join(draw.choices(["a", "bé"], k=draw.randint(0, 30)))
+
+    texts = [f"{noise()} a hot passage of seven words here {noise()}" for _ in range(150)]
+    assert_exact_with_passages(spark, with_odd_rows(texts), 400, 17, bucket_runs=3)
+
+
+def test_an_empty_table_gives_no_passages(spark):
+    assert_exact_with_passages(spark, [], 400, 50)
+
+
 def test_the_query_digests_what_is_left(spark, data_root):
     folder = data_root / "sf0.001"
+    rows = stored(folder, "documents", "doc_id", "text")
+    passage_words = (sum(end - start for start, end in passages) for passages in brute_force_passages(rows, 50))
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force(stored(folder, "documents", "doc_id", "text"), 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), words)
+        for (doc_id, size, spans, kept), words in zip(brute_force(rows, 400), passage_words)
     ]
     assert_same_rows(queries.repeated_passages(spark, str(folder)).collect(), expected)
